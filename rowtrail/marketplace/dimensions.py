@@ -66,7 +66,8 @@ def dimension_catch_up_after_stop(spark: SparkSession, data_dir: str) -> DataFra
     """A recovery drill: build after the first snapshot, miss all builds but the last, and catch up in that one."""
     job = DimensionJob.open(Warehouse.scratch(spark), LISTING)
     extracts = Extracts(LISTING_EXTRACTS.read(spark, data_dir))
-    for state in job.pending(extracts):
+    job.create(extracts.rows.drop(extracts.clock))
+    for state in job.snapshots.pending(extracts):
         job.snapshots.apply(state)
         if state.run_at in (extracts.clocks[0], extracts.clocks[-1]):
             job.build(state)

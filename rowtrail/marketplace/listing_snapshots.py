@@ -23,11 +23,10 @@ from rowtrail.plans.snapshot_job import SnapshotJob, SourceQuery
 from rowtrail.plans.states import Extracts, screened_rows, screened_state
 from rowtrail.sources.scratch import materialize
 from rowtrail.sources.warehouse import Warehouse
-from rowtrail.specs import ALL_COLUMNS, SnapshotSpec
+from rowtrail.specs import ALL_COLUMNS, STAMP_COLUMNS, SnapshotSpec
 
 _VALUES = ("seller_id", "event_id", "total_price")
-_STAMPS = ("row_updated_at", "valid_from", "valid_to")
-_HISTORY = ("scd_id", "listing_key", "list_id", *_VALUES, "t1_key", *_STAMPS)
+_HISTORY = ("scd_id", "listing_key", "list_id", *_VALUES, "t1_key", *STAMP_COLUMNS)
 
 
 def listing_snapshot_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -55,7 +54,7 @@ def snapshot_change_set(
     spec = SnapshotSpec(key=LISTING.key, tracked=LISTING.type2, hard_deletes=True)
     with screened_state(LISTING_SOURCE.read(spark, data_dir), run_at, spec.key, quarantine) as state:
         changes = snapshot_changes(state, LISTING_HISTORY.read(spark, data_dir).drop("listing_key", "t1_key"), spec)
-        return materialize(changes.select("change_type", "scd_id", "list_id", *_VALUES, *_STAMPS), "changes")
+        return materialize(changes.select("change_type", "scd_id", "list_id", *_VALUES, *STAMP_COLUMNS), "changes")
 
 
 def snapshot_hard_deletes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import instant, to_local_time
 from rowtrail.functions.validity import is_open
-from rowtrail.operators.skew import HotKeys, join_lookup
-from rowtrail.specs import DimensionSpec, fields_named
+from rowtrail.operators.skew import join_lookup
+from rowtrail.specs import STAMP_COLUMNS, DimensionSpec
+
+BUILD_FLAGS = ("ambiguous", "inserted", "closed", "overwritten")
 
 
 def dimension_initial(history: DataFrame, source: DataFrame, spec: DimensionSpec, run_at: datetime) -> DataFrame:
@@ -41,72 +43,100 @@ def dimension_incremental(
 
 
 def dimension_build(
-    history: DataFrame,
-    source: DataFrame,
-    previous: DataFrame | None,
-    spec: DimensionSpec,
-    run_at: datetime,
-    hot: HotKeys | None = None,
+    history: DataFrame, source: DataFrame, previous: DataFrame | None, spec: DimensionSpec, run_at: datetime
 ) -> DataFrame:
     """What a build does to each row key.
 
-    The columns are ``row``, the struct to publish or null, and the flags ``ambiguous``, ``inserted``,
-    ``closed`` and ``overwritten``. The upsert is the same full join that finds the published values, and
-    the uniqueness check rides on that join's shuffle.
+    The columns are ``row``, the struct to publish or null, and the flags in ``BUILD_FLAGS``. The upsert is the
+    same full join that finds the published values, and the check of the key rides on that join's shuffle.
     """
-    versions = local_versions(history, spec)
-    live_values = source.select(*spec.key, F.struct(*spec.type1).alias("live"))
-    keys = (
-        join_lookup(versions, live_values, spec.key, hot=hot)
+    names = dimension_columns(spec)
+    pairs = (
+        join_lookup(history.select(*names), _live_values(source, spec), spec.key)
         .groupBy(spec.row_key)
         .agg(
-            F.count("*").alias("versions"),
-            F.first(F.struct(*versions.columns)).alias("version"),
+            (F.count(spec.row_key) == 1).alias("usable"),
+            F.first(F.struct(*names)).alias("version"),
             F.first("live").alias("live"),
         )
     )
-    version, live = F.col("version"), F.col("live")
+    row_type = history.select(*names).schema.toNullable()
     if previous is None:
         # With nothing published, a version is compared with the live values directly.
-        published, basis = F.lit(None).cast(versions.schema), version
-    else:
-        rows = previous.to(versions.schema.toNullable()).select(spec.row_key, F.struct("*").alias("published"))
-        keys = keys.join(rows, spec.row_key, "full")
-        published = basis = F.col("published")
+        return _applied(pairs.withColumn("published", F.lit(None).cast(row_type)), "version", spec, run_at)
+    published = previous.to(row_type).select(spec.row_key, F.struct("*").alias("published"))
+    return _applied(pairs.join(published, spec.row_key, "full"), "published", spec, run_at)
 
-    usable = F.isnotnull(spec.row_key) & (F.col("versions") == 1)
-    stays_open, was_open = is_open(spec.open_end, version["valid_to"]), is_open(spec.open_end, basis["valid_to"])
-    moved = live.isNotNull() & basis.isNotNull() & row_changed(basis, live, fields_named(source.schema, spec.type1))
-    overwritten, unmoved = moved & was_open, F.coalesce(basis, version)
-
-    stamp = F.when(moved & stays_open, to_local_time(instant(run_at), spec.zone))
-    refreshed = version.withField("row_updated_at", stamp.otherwise(unmoved["row_updated_at"]))
-    for name in spec.type1:
-        refreshed = refreshed.withField(name, F.when(overwritten, live[name]).otherwise(unmoved[name]))
-    return keys.select(
-        F.when(usable, refreshed).otherwise(published).alias("row"),
-        (~usable & version.isNotNull()).alias("ambiguous"),
-        (usable & published.isNull()).alias("inserted"),
-        (usable & published.isNotNull() & was_open & ~stays_open).alias("closed"),
-        (usable & overwritten).alias("overwritten"),
+
+def dimension_build_recent(
+    recent: DataFrame, source: DataFrame, open_rows: DataFrame, spec: DimensionSpec, run_at: datetime
+) -> DataFrame:
+    """``dimension_build`` for the open and newly closed versions of a sound history, and the dimension's open rows.
+
+    Each open row has its version in ``recent`` and each key has one open row at most. Both joins can
+    therefore be on the business key and share one shuffle. Row keys are not checked.
+    """
+    key, row = list(spec.key), F.struct(*dimension_columns(spec))
+    is_same_version = F.col("published")[spec.row_key] == F.col("version")[spec.row_key]
+    pairs = (
+        recent.select(*key, row.alias("version"))
+        .join(_live_values(source, spec), key, "left")
+        .join(open_rows.select(*key, row.alias("published")), key, "left")
+        .withColumns({"published": F.when(is_same_version, F.col("published")), "usable": F.lit(True)})
     )
+    return _applied(pairs, "published", spec, run_at)
 
 
 def published_rows(build: DataFrame) -> DataFrame:
-    """The dimension that results from a ``dimension_build``."""
+    """The dimension that results from a build."""
     return build.where(F.isnotnull("row")).select("row.*")
 
 
+def dimension_columns(spec: DimensionSpec) -> list[str]:
+    """The columns of a dimension, in order."""
+    names = [spec.row_key, spec.version_key, *spec.key, *spec.type2, *spec.type1, *STAMP_COLUMNS]
+    return list(dict.fromkeys(names))
+
+
 def local_versions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The history in the dimension's columns and time zone, without any overwrite."""
-    names = dict.fromkeys([spec.row_key, spec.version_key, *spec.key, *spec.type2, *spec.type1])
-    return history.select(
-        *names,
-        to_local_time("row_updated_at", spec.zone).alias("row_updated_at"),
-        to_local_time("valid_from", spec.zone).alias("valid_from"),
-        _local_end(spec).alias("valid_to"),
+    return history.select(*dimension_columns(spec)).withColumns(_local_stamps(F.struct(*STAMP_COLUMNS), spec))
+
+
+def _live_values(source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    return source.select(*spec.key, F.struct(*spec.type1).alias("live"))
+
+
+def _applied(pairs: DataFrame, compared: str, spec: DimensionSpec, run_at: datetime) -> DataFrame:
+    """The rules of the dimension, over the structs ``version`` (in UTC), ``live`` and ``published``."""
+    version, live, published, basis, usable = map(F.col, ("version", "live", "published", compared, "usable"))
+    is_published = F.isnotnull(published)
+    stays_open, was_open = is_open(spec.open_end, version["valid_to"]), is_open(spec.open_end, basis["valid_to"])
+    moved = F.isnotnull(live) & F.isnotnull(basis) & row_changed(basis, live, pairs.schema["live"].dataType)
+    overwritten = moved & was_open
+
+    def chosen(name: str, changes: Column, changed: Column, first: Column) -> Column:
+        return F.when(changes, changed).when(is_published, published[name]).otherwise(first)
+
+    values = _local_stamps(version, spec)
+    local_clock = to_local_time(instant(run_at), spec.zone)
+    values["row_updated_at"] = chosen("row_updated_at", moved & stays_open, local_clock, values["row_updated_at"])
+    values |= {name: chosen(name, overwritten, live[name], version[name]) for name in spec.type1}
+    refreshed = version
+    for name, value in values.items():
+        refreshed = refreshed.withField(name, value)
+    return pairs.select(
+        F.when(usable, refreshed).otherwise(published).alias("row"),
+        (~usable).alias("ambiguous"),
+        (usable & ~is_published).alias("inserted"),
+        (usable & is_published & was_open & ~stays_open).alias("closed"),
+        (usable & overwritten).alias("overwritten"),
     )
 
 
-def _local_end(spec: DimensionSpec) -> Column:
-    return F.when(is_open(spec.open_end), F.col("valid_to")).otherwise(to_local_time("valid_to", spec.zone))
+def _local_stamps(version: Column, spec: DimensionSpec) -> dict[str, Column]:
+    stamps = {name: to_local_time(version[name], spec.zone) for name in STAMP_COLUMNS}
+    if spec.open_end:
+        end = version["valid_to"]
+        stamps["valid_to"] = F.when(is_open(spec.open_end, end), end).otherwise(stamps["valid_to"])
+    return stamps

@@ -26,7 +26,7 @@ class VersionLookup:
 
     No row is ever paired with all versions of a long history. Every key takes one of two exact ways:
 
-    - A key with at most ``short_history`` versions has them in one array, which each row searches.
+    - A key with at most ``short_history`` versions is joined directly, which bounds the comparisons per row.
     - For longer histories, rows and versions are sorted together, in slices, and each row takes the
       version that started last. Only where versions overlap can an earlier one hold as well. Those
       overlaps are cut into aligned blocks of time, as in a segment tree, and found by an equi-join.
@@ -44,8 +44,7 @@ class VersionLookup:
 
     def latest_at(self, rows: DataFrame, time: str) -> DataFrame:
         """Each distinct row with the version that holds at its ``time`` and started last, or with null."""
-        holding = self._holding_in_short_histories(self._short(rows), time)
-        result = holding.withColumn("version", F.try_element_at("version", F.lit(-1))).dropDuplicates(rows.columns)
+        result = self._in_short_histories(rows, time, "left").groupBy(*rows.columns).agg(_latest())
         if self._is_long is None:
             return result
 
@@ -60,8 +59,7 @@ class VersionLookup:
 
     def all_at(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once for every version that holds at its ``time``."""
-        holding = self._holding_in_short_histories(self._short(rows), time)
-        result = holding.withColumn("version", F.explode("version"))
+        result = self._in_short_histories(rows, time, "inner")
         if self._is_long is None:
             return result
 
@@ -71,15 +69,11 @@ class VersionLookup:
             return result
         return result.unionByName(self._in_blocks(long, time, self._blocks(self._overlaps)))
 
-    def _short(self, rows: DataFrame) -> DataFrame:
-        return rows if self._is_long is None else rows.where(~self._is_long)
-
-    def _holding_in_short_histories(self, rows: DataFrame, time: str) -> DataFrame:
-        """``rows`` with ``version`` as the array of the versions that hold, in order of their start."""
-        ordered = F.sort_array(F.collect_list("version"))
-        histories = self._short(self._versions).groupBy(*self._key).agg(ordered.alias("version"))
-        holding = F.filter("version", lambda version: _holds(version, F.col(time)))
-        return join_lookup(rows, histories, self._key).select(*rows.columns, holding.alias("version"))
+    def _in_short_histories(self, rows: DataFrame, time: str, how: str) -> DataFrame:
+        versions = self._versions
+        if self._is_long is not None:
+            rows, versions = rows.where(~self._is_long), versions.where(~self._is_long)
+        return join_lookup(rows, versions, self._key, how, condition=_holds(F.col("version"), F.col(time)))
 
     def _last_started(self, rows: DataFrame, time: str) -> DataFrame:
         """``rows`` with the version that started last by their time, if it still holds."""

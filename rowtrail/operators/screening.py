@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rowtrail.functions.compare import any_of, comparable, holds_map
+from rowtrail.functions.compare import any_of, comparable, differs, holds_map
 from rowtrail.operators.skew import join_lookup
 from rowtrail.specs import fields_except
 
@@ -36,19 +36,9 @@ def judge_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(reason.alias(REASON), *values).select(*rows.columns, REASON)
 
 
-def accepted(verdicts: DataFrame) -> DataFrame:
-    """The accepted rows among the verdicts of ``judge_keys``."""
-    return verdicts.where(F.isnull(REASON)).drop(REASON)
-
-
-def refused(verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rejected keys among the verdicts of ``judge_keys``, with the reason."""
-    return verdicts.where(F.isnotnull(REASON)).select(*key, REASON)
-
-
 def accepted_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each non-null key whose rows are all identical."""
-    return accepted(judge_keys(rows, key))
+    return judge_keys(rows, key).where(F.isnull(REASON)).drop(REASON)
 
 
 def rejected_rows(rows: DataFrame, conflicting_keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,4 +51,4 @@ def rejected_rows(rows: DataFrame, conflicting_keys: DataFrame, key: Sequence[st
 def _varies(field: StructField) -> Column:
     """Aggregate: whether a column holds different values, or both null and a value."""
     value = comparable(F.col(field.name), field.dataType)
-    return F.min(value).isNotNull() & ((F.min(value) != F.max(value)) | (F.count(value) < F.count("*")))
+    return differs(F.min(value), F.when(F.count(value) == F.count("*"), F.max(value)))

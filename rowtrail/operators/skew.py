@@ -76,6 +76,7 @@ def join_lookup(
     key: Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may repeat without limit, to a ``lookup`` with few rows per key.
 
@@ -85,19 +86,28 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``full``, ``left_semi`` or ``left_anti``.
         hot: The hot keys of ``rows``, if they are known or cheaper to find in one of its inputs.
+        condition: What a pair must meet besides equal keys. Not for full joins.
     """
-    key = list(key)
-    hot = hot_keys(rows, key) if hot is None else hot
+
+    def joined(left: DataFrame, right: DataFrame, kind: str = how) -> DataFrame:
+        if condition is None:
+            return left.join(right, list(key), kind)
+        twins = {name: f"_lookup_{name}" for name in key}
+        equal_keys = [F.col(name) == F.col(twin) for name, twin in twins.items()]
+        return left.join(right.withColumnsRenamed(twins), [*equal_keys, condition], kind).drop(*twins.values())
+
+    if hot is None:
+        hot = NO_HOT_KEYS if how != "full" and _fits_broadcast(lookup) else hot_keys(rows, key)
     if not hot:
-        return rows.join(lookup, key, how)
+        return joined(rows, lookup)
 
     is_hot = hot.contain_row()
     hot_rows, hot_lookup = rows.where(is_hot), lookup.where(is_hot)
-    ordinary = rows.where(~is_hot).join(lookup.where(~is_hot), key, how)
+    ordinary = joined(rows.where(~is_hot), lookup.where(~is_hot))
     if how != "full":
-        return ordinary.unionByName(hot_rows.join(F.broadcast(hot_lookup), key, how))
-    matched = hot_rows.join(F.broadcast(hot_lookup), key, "left")
-    unmatched = hot_lookup.join(hot_rows.select(*key).distinct(), key, "left_anti")
+        return ordinary.unionByName(joined(hot_rows, F.broadcast(hot_lookup)))
+    matched = joined(hot_rows, F.broadcast(hot_lookup), "left")
+    unmatched = joined(hot_lookup, hot_rows.select(*key).distinct(), "left_anti")
     return ordinary.unionByName(matched).unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -110,3 +120,9 @@ def _input_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``. Spark reports an input of unknown size as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check will broadcast ``rows``, so that the other side of a join is not shuffled."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

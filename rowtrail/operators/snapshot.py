@@ -17,12 +17,10 @@ from rowtrail.operators.versioning import (
     identity_columns,
     proposed_versions,
 )
-from rowtrail.specs import SnapshotSpec
+from rowtrail.specs import STAMP_COLUMNS, SnapshotSpec
 
 INSERT, UPDATE, DELETE, STALE = "insert", "update", "delete", "stale"
 
-_STAMPS = ("row_updated_at", "valid_from", "valid_to")
-
 
 def open_versions(history: DataFrame, open_end: datetime | None = None) -> DataFrame:
     """The versions that are open under the given marker."""
@@ -32,7 +30,7 @@ def open_versions(history: DataFrame, open_end: datetime | None = None) -> DataF
 def snapshot_initial(state: SourceState, spec: SnapshotSpec) -> DataFrame:
     """A first load: every source row becomes an open version. Nothing is shuffled or checked."""
     identity = identity_columns(spec)
-    return proposed_versions(state, spec).withColumns(identity).select(*state.rows.columns, *identity, *_STAMPS)
+    return proposed_versions(state, spec).withColumns(identity).select(*state.rows.columns, *identity, *STAMP_COLUMNS)
 
 
 def snapshot(state: SourceState, history: DataFrame | None, spec: SnapshotSpec) -> DataFrame:
@@ -106,7 +104,7 @@ def _change(change_type: str, applies: Column, row: Column) -> Column:
 
 def _tombstone(comparison: Comparison, run_at: datetime) -> Column:
     """A row that holds only the key and, in all three stamps, the run clock."""
-    known = {name.lower(): F.col(name) for name in comparison.spec.key} | dict.fromkeys(_STAMPS, instant(run_at))
+    known = {name.lower(): F.col(name) for name in comparison.spec.key} | dict.fromkeys(STAMP_COLUMNS, instant(run_at))
     nothing = F.lit(None)
     values = [known.get(name.lower(), nothing) for name in comparison.row_type.names]
     return F.struct(*values).cast(comparison.row_type)

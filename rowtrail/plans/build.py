@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,11 @@ _RUN_LOG = """
 """
 
 
-def run_side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], None]]) -> None:
-    """Run jobs that share no table at the same time. All of them finish before any failure is raised."""
+def run_side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run jobs that write to different tables at the same time. All finish before any failure is raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]
 
 
 def run_report(targets: Mapping[str, VersionTable]) -> DataFrame:

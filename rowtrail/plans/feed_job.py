@@ -71,12 +71,11 @@ def load_and_snapshot(feed: DataFrame, run_at: Column, mirror: Mirror, snapshots
     """Apply a feed in batches and snapshot the table after each. ``run_at`` gives each row's batch its clock."""
     key = mirror.spec.key
     snapshots.create(feed.select(*key, *mirror.spec.values))
-    batches = Extracts(feed.withColumn("run_at", run_at), "run_at")
+    batches = Extracts(feed.withColumns({"run_at": run_at, REASON: F.when(has_null(key), "null_key")}), "run_at")
     for clocks in batches.clock_groups(after=snapshots.history.last_run):
-        pending = batches.between(clocks[0], clocks[-1])
-        keyless = pending.rows.where(has_null(key)).withColumn(REASON, F.lit("null_key"))
-        quarantine_runs(Extracts(keyless, pending.clock), clocks, snapshots.quarantine)
-        with split_by_run(Extracts(pending.rows.where(~has_null(key)), pending.clock), clocks) as (_, runs):
+        with split_by_run(batches.between(clocks[0], clocks[-1]), clocks) as (runs, keyless):
+            if keyless is not None:
+                quarantine_runs(Extracts(keyless, batches.clock), clocks, snapshots.quarantine)
             for clock, changes in zip(clocks, runs, strict=True):
                 mirror.apply(changes, clock.isoformat())
                 snapshots.apply(SourceState(mirror.live_rows().drop(mirror.spec.position), clock))

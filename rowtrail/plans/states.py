@@ -9,17 +9,20 @@ from datetime import datetime
 from functools import cached_property
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtrail.functions.times import instant, run_clock
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
-from rowtrail.operators.screening import REASON, accepted, judge_keys, refused, rejected_rows
+from rowtrail.operators.screening import REASON, judge_keys, rejected_rows
 from rowtrail.operators.versioning import SourceState
 from rowtrail.sources.quarantine import Quarantine
-from rowtrail.sources.scratch import temporary_copy, temporary_location
-from rowtrail.sources.tables import PART, StoredTable
+from rowtrail.sources.scratch import temporary_location
+from rowtrail.sources.tables import PART, Revision, StoredTable
+from rowtrail.specs import fields_except
 
+_ACCEPTED, _REFUSED = "accepted", "refused"
 _SCREENED = "screened_through"
 
 
@@ -44,17 +47,17 @@ class Extracts:
 
 
 @contextmanager
-def split_by_run(extracts: Extracts, clocks: Sequence[datetime]) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
-    """Write the rows once, a folder per run, so that no run has to scan the rows of the others.
+def split_by_run(judged: Extracts, clocks: Sequence[datetime]) -> Iterator[tuple[list[DataFrame], DataFrame | None]]:
+    """Write rows once, a folder per run, so that no run has to scan the rows of the others.
 
-    Yields all the written rows, and those of each clock without the clock column.
+    Yields the rows of each clock that have no ``quarantine_reason``, and all that have one, if there are any.
     """
-    spark = extracts.rows.sparkSession
-    with temporary_location(spark, "runs") as location:
-        staging = StoredTable(spark, location)
-        staged = staging.draft(extracts.rows.withColumn(PART, _run_number(extracts.clock, clocks)))
-        runs = [staging.read([str(number)], staged).drop(extracts.clock) for number in range(1, len(clocks) + 1)]
-        yield staging.read(revision=staged), runs
+    run_number = F.array_position(F.array(*map(instant, clocks)), F.col(judged.clock)).cast("string")
+    divided = judged.rows.withColumn(PART, F.when(F.isnull(REASON), run_number).otherwise(_REFUSED))
+    with _staged(divided) as (staging, staged):
+        values = StructType(fields_except(staged.schema, [judged.clock, REASON]))
+        runs = [staging.read_folders(staged.folders([str(number + 1)]), values) for number in range(len(clocks))]
+        yield runs, staging.read([_REFUSED], staged) if _REFUSED in staged.written else None
 
 
 @contextmanager
@@ -62,16 +65,14 @@ def screened_states(
     extracts: Extracts, clocks: Sequence[datetime], key: Sequence[str], quarantine: Quarantine
 ) -> Iterator[list[SourceState]]:
     """Screen the copies of the given runs in one pass, and quarantine the rejected rows of each run once."""
-    run_key = [extracts.clock, *key]
-    found = Observation()
-    verdicts = judge_keys(extracts.rows, run_key).observe(found, F.count(REASON).alias("refused"))
-    with split_by_run(Extracts(verdicts, extracts.clock), clocks) as (all_verdicts, runs):
-        if found.get["refused"]:
-            rejected = rejected_rows(extracts.rows, refused(all_verdicts, run_key), run_key)
-            quarantine_runs(Extracts(rejected, extracts.clock), clocks, quarantine)
-        yield [
-            SourceState(accepted(rows), run_at, refused(rows, key)) for run_at, rows in zip(clocks, runs, strict=True)
-        ]
+    clock, run_key = extracts.clock, [extracts.clock, *key]
+    with split_by_run(Extracts(judge_keys(extracts.rows, run_key), clock), clocks) as (runs, refusals):
+        if refusals is None:
+            yield list(map(SourceState, runs, clocks))
+        else:
+            quarantine_runs(Extracts(rejected_rows(extracts.rows, refusals, run_key), clock), clocks, quarantine)
+            withheld = [refusals.where(F.equal_null(clock, instant(run_at))) for run_at in clocks]
+            yield list(map(SourceState, runs, clocks, withheld))
 
 
 @contextmanager
@@ -88,9 +89,11 @@ def screened_state(
 @contextmanager
 def screened_rows(rows: DataFrame, key: Sequence[str], quarantine: Quarantine) -> Iterator[DataFrame]:
     """Screen rows that belong to no run: quarantine the rejected ones and yield one accepted row per key."""
-    with temporary_copy(judge_keys(rows, key), "verdicts") as verdicts:
-        quarantine.append(rejected_rows(rows, refused(verdicts, key), key))
-        yield accepted(verdicts)
+    verdicts = judge_keys(rows, key).withColumn(PART, F.when(F.isnull(REASON), _ACCEPTED).otherwise(_REFUSED))
+    with _staged(verdicts) as (staging, staged):
+        if _REFUSED in staged.written:
+            quarantine.append(rejected_rows(rows, staging.read([_REFUSED], staged), key))
+        yield staging.read([_ACCEPTED], staged).drop(REASON)
 
 
 def pending_states(
@@ -110,5 +113,9 @@ def quarantine_runs(rejected: Extracts, clocks: Sequence[datetime], quarantine:
         quarantine.add_once(rows, _SCREENED, unrecorded[-1].isoformat())
 
 
-def _run_number(clock: str, clocks: Sequence[datetime]) -> Column:
-    return F.array_position(F.array(*map(instant, clocks)), F.col(clock))
+@contextmanager
+def _staged(rows: DataFrame) -> Iterator[tuple[StoredTable, Revision]]:
+    """Refused keys get a part of their own, so that Spark sees how few they are and broadcasts them if it can."""
+    with temporary_location(rows.sparkSession, "screened") as location:
+        staging = StoredTable(rows.sparkSession, location)
+        yield staging, staging.draft(rows)

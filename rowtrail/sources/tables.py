@@ -27,6 +27,11 @@ PART = "_part"
 
 _REVISIONS = "revisions"
 _UNDIVIDED = "all"
+_WRITE_OPTIONS = {
+    # The revision file marks success, and a dictionary of version ids would never be hit twice.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "parquet.enable.dictionary#scd_id": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -144,12 +149,13 @@ class StoredTable:
         """
         base = self.draft_unchanged()
         name = self._folder.reserve(str(base.number))
+        writer = rows.write.options(**_WRITE_OPTIONS)
         if PART in rows.columns:
-            rows.write.partitionBy(PART).parquet(self._folder.path(name))
+            writer.partitionBy(PART).parquet(self._folder.path(name))
             entries = [entry for entry in self._folder.names(name) if entry.startswith(f"{PART}=")]
             written = {entry.removeprefix(f"{PART}="): f"{name}/{entry}" for entry in entries}
         else:
-            rows.write.parquet(self._folder.path(name))
+            writer.parquet(self._folder.path(name))
             written = {_UNDIVIDED: name}
 
         schema, kept = StructType(fields_except(rows.schema, [PART])).toNullable(), {}

@@ -15,7 +15,8 @@ from rowtrail.functions.times import FAR_FUTURE
 ALL_COLUMNS = ("*",)
 
 # The columns that a history adds to those of its source.
-VERSION_COLUMNS = ("scd_id", "row_updated_at", "valid_from", "valid_to")
+STAMP_COLUMNS = ("row_updated_at", "valid_from", "valid_to")
+VERSION_COLUMNS = ("scd_id", *STAMP_COLUMNS)
 
 
 def fields_named(schema: StructType, names: Sequence[str]) -> list[StructField]:
