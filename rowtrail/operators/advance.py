@@ -59,11 +59,7 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
     A window over neighbouring sightings would not do. A row is compared with the open version, which under
     a custom change test or an event time depends on all the earlier runs.
     """
-    sighting = F.struct("new", "present")
-    sides = [
-        comparison.new_side(state).select(*comparison.spec.key, F.struct(F.lit(index), sighting).alias("seen"))
-        for index, state in enumerate(states)
-    ]
+    sides = [_sightings(state, index, comparison) for index, state in enumerate(states)]
     stacked = reduce(DataFrame.union, sides).unionByName(comparison.old_side(open_rows), allowMissingColumns=True)
     keys = stacked.groupBy(*comparison.spec.key).agg(
         F.first("old", ignorenulls=True).alias("old"), F.map_from_entries(F.collect_list("seen")).alias("seen")
@@ -93,6 +89,16 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
     return keys.select(F.inline(results))
 
 
+def _sightings(state: SourceState, index: int, comparison: Comparison) -> DataFrame:
+    """The key of each row of a state, with ``seen``: the run's index and what it saw.
+
+    Going through ``inline`` hides how the state is partitioned. States that are alike in this, such as results
+    of one aggregation, would otherwise be stacked without a shuffle, into tasks that were sized for one of them.
+    """
+    seen = F.struct(F.lit(index), F.struct("new", "present")).alias("seen")
+    return comparison.new_side(state).select(F.inline(F.array(F.struct(*comparison.spec.key, seen))))
+
+
 def _so_far(open_version: Column, done: Column) -> Column:
     return F.struct(open_version.alias("open"), done.alias("done"))
 

@@ -34,7 +34,9 @@ class VersionLookup:
     Matches come back in the struct column ``version``, with ``scd_id``, ``valid_from`` and ``columns``.
     """
 
-    def __init__(self, history: DataFrame, key: Sequence[str], columns: Sequence[str], short_history: int = 256):
+    def __init__(
+        self, history: DataFrame, key: Sequence[str], columns: Sequence[str], short_history: int = 256
+    ) -> None:
         self._key = list(key)
         carried = dict.fromkeys(["valid_from", "scd_id", *columns])
         self._versions = history.where(~has_null(key) & ever_holds()).select(
@@ -48,14 +50,15 @@ class VersionLookup:
         if self._is_long is None:
             return result
 
-        sorted_in = materialize(self._last_started(rows.where(self._is_long).distinct(), time), "lookup")
-        unmatched = sorted_in.where(F.isnull("version"))
-        if self._overlaps is not None:
-            winners = self._blocks(self._overlaps.groupBy(*self._key, "_first", "_after").agg(_latest()))
-            winners = winners.groupBy(*self._key, "_level", "_block").agg(_latest())
-            found = unmatched.unionByName(self._in_blocks(unmatched.drop("version"), time, winners))
-            unmatched = found.groupBy(*rows.columns).agg(_latest())
-        return result.unionByName(sorted_in.where(F.isnotnull("version"))).unionByName(unmatched)
+        contenders, blocks = self._possible_winners
+        found = _last_started(rows.where(self._is_long), time, contenders, self._key, distinct=True)
+        if blocks is not None:
+            stored = materialize(found, "lookup")
+            unmatched = stored.where(F.isnull("version"))
+            in_overlaps = _in_blocks(unmatched.drop("version"), time, blocks, self._key)
+            settled = unmatched.unionByName(in_overlaps).groupBy(*rows.columns).agg(_latest())
+            found = stored.where(F.isnotnull("version")).unionByName(settled)
+        return result.unionByName(found)
 
     def all_at(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once for every version that holds at its ``time``."""
@@ -63,11 +66,10 @@ class VersionLookup:
         if self._is_long is None:
             return result
 
-        long = rows.where(self._is_long)
-        result = result.unionByName(self._last_started(long, time).where(F.isnotnull("version")))
-        if self._overlaps is None:
-            return result
-        return result.unionByName(self._in_blocks(long, time, self._blocks(self._overlaps)))
+        long, versions = rows.where(self._is_long), self._versions.where(self._is_long)
+        result = result.unionByName(_last_started(long, time, versions, self._key).where(F.isnotnull("version")))
+        blocks = _overlap_blocks(versions, self._key)
+        return result if blocks is None else result.unionByName(_in_blocks(long, time, blocks, self._key))
 
     def _in_short_histories(self, rows: DataFrame, time: str, how: str) -> DataFrame:
         versions = self._versions
@@ -75,54 +77,15 @@ class VersionLookup:
             rows, versions = rows.where(~self._is_long), versions.where(~self._is_long)
         return join_lookup(rows, versions, self._key, how, condition=_holds(F.col("version"), F.col(time)))
 
-    def _last_started(self, rows: DataFrame, time: str) -> DataFrame:
-        """``rows`` with the version that started last by their time, if it still holds."""
-        starts = self._versions.where(self._is_long).select(
-            *self._key, "version", *_sort_columns(F.col("version.valid_from"), 0, F.col("version.scd_id"))
-        )
-        # The hash spreads rows of equal time over the slices.
-        placed = rows.select(
-            *self._key, F.struct("*").alias("row"), *_sort_columns(F.col(time), 1, F.hash("*").cast("string"))
-        )
-        together = starts.unionByName(placed, allowMissingColumns=True)
-        ordering = Ordering(together, self._key, ["_time", "_side", "_tie"])
-        started = F.col("_started")
-        return (
-            ordering.annotate(together, _started=last_known("version"))
-            .where(F.isnotnull("row"))
-            .select("row.*", F.when(_holds(started, F.col("_time")), started).alias("version"))
-        )
-
     @cached_property
-    def _overlaps(self) -> DataFrame | None:
-        """The stretches, in microseconds, by which versions of long histories outlast the next start."""
-        versions = self._versions.where(self._is_long).select("*", "version.valid_from", "version.scd_id")
-        ends, next_start = F.col("version._end"), F.col("_next_start")
-        stretches = (
-            Ordering.of_versions(versions, self._key)
-            .annotate(versions, _next_start=following("valid_from"))
-            .where(ends > next_start)
-            .select(*self._key, "version", epoch_micros(next_start).alias("_first"), epoch_micros(ends).alias("_after"))
-        )
-        stored, count = materialize_counted(stretches, "overlaps")
-        return stored if count else None
-
-    def _blocks(self, stretches: DataFrame) -> DataFrame:
-        """Cut each stretch into the fewest aligned blocks: at each level, at most one at either end."""
-        first, after = F.expr("shiftright(_first - 1, _level) + 1"), F.expr("shiftright(_after, _level)")
-        unpaired = F.array(F.when(first % 2 != 0, first), F.when(after % 2 != 0, after - 1))
-        return (
-            stretches.withColumn("_level", _each_level())
-            .where(first < after)
-            .select(*self._key, "version", "_level", F.explode(unpaired).alias("_block"))
-            .where(F.isnotnull("_block"))
-        )
-
-    def _in_blocks(self, rows: DataFrame, time: str, blocks: DataFrame) -> DataFrame:
-        """Each row with the version of every block that contains its time."""
-        probes = rows.withColumn("_micros", epoch_micros(F.col(time))).withColumn("_level", _each_level())
-        probes = probes.withColumn("_block", F.expr("shiftright(_micros, _level)"))
-        return probes.join(blocks, [*self._key, "_level", "_block"]).select(*rows.columns, "version")
+    def _possible_winners(self) -> tuple[DataFrame, DataFrame | None]:
+        """Of the long histories, the best version for each interval and for each block of an overlap."""
+        intervals = self._versions.where(self._is_long).groupBy(*self._key, "version.valid_from", "version._end")
+        contenders = materialize(intervals.agg(_latest()).select(*self._key, "version"), "versions")
+        blocks = _overlap_blocks(contenders, self._key)
+        if blocks is None:
+            return contenders, None
+        return contenders, materialize(blocks.groupBy(*self._key, "_level", "_block").agg(_latest()), "blocks")
 
 
 def _long_history_test(versions: DataFrame, key: Sequence[str], short_history: int) -> Column | None:
@@ -135,6 +98,57 @@ def _long_history_test(versions: DataFrame, key: Sequence[str], short_history: i
     return HotKeys(fields, hashes).contain_row() if hashes else None
 
 
+def _last_started(rows: DataFrame, time: str, versions: DataFrame, key: list[str], distinct: bool = False) -> DataFrame:
+    """``rows`` with the version that started last by their time, if that one still holds."""
+    starts = versions.select(*key, "version", *_sort_columns(F.col("version.valid_from"), 0, F.col("version.scd_id")))
+
+    def with_starts(placed: DataFrame) -> DataFrame:
+        # The hash lets rows of equal time spread over several slices.
+        position = _sort_columns(F.col(time), 1, F.hash("*").cast("string"))
+        return starts.unionByName(placed.select(*key, F.struct("*").alias("row"), *position), allowMissingColumns=True)
+
+    started = F.col("_started")
+    return (
+        Ordering(with_starts(rows), key, ["_time", "_side", "_tie"])
+        .annotate(with_starts(rows.distinct() if distinct else rows), _started=last_known("version"))
+        .where(F.isnotnull("row"))
+        .select("row.*", F.when(_holds(started, F.col("_time")), started).alias("version"))
+    )
+
+
+def _overlap_blocks(versions: DataFrame, key: list[str]) -> DataFrame | None:
+    """The stretches by which versions outlast the next start, in blocks; ``None`` if there is no such stretch.
+
+    A block of level ``n`` is ``2 ** n`` microseconds long. A stretch needs at most one per level at either end.
+    """
+    flat = versions.select("*", "version.valid_from", "version.scd_id")
+    ends, next_start = F.col("version._end"), F.col("_next_start")
+    stretches, count = materialize_counted(
+        Ordering.of_versions(flat, key)
+        .annotate(flat, _next_start=following("valid_from"))
+        .where(ends > next_start)
+        .select(*key, "version", epoch_micros(next_start).alias("_first"), epoch_micros(ends).alias("_after")),
+        "overlaps",
+    )
+    if not count:
+        return None
+    first, after = F.expr("shiftright(_first - 1, _level) + 1"), F.expr("shiftright(_after, _level)")
+    unpaired = F.array(F.when(first % 2 != 0, first), F.when(after % 2 != 0, after - 1))
+    return (
+        stretches.withColumn("_level", _each_level())
+        .where(first < after)
+        .select(*key, "version", "_level", F.explode(unpaired).alias("_block"))
+        .where(F.isnotnull("_block"))
+    )
+
+
+def _in_blocks(rows: DataFrame, time: str, blocks: DataFrame, key: list[str]) -> DataFrame:
+    """Each row with the version of every block that contains its time."""
+    probes = rows.withColumn("_micros", epoch_micros(F.col(time))).withColumn("_level", _each_level())
+    probes = probes.withColumn("_block", F.expr("shiftright(_micros, _level)"))
+    return probes.join(blocks, [*key, "_level", "_block"]).select(*rows.columns, "version")
+
+
 def _holds(version: Column, time: Column) -> Column:
     return (version["valid_from"] <= time) & (time < version["_end"])
 

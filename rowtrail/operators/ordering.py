@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from rowtrail.operators.skew import HotKeys, hot_keys, key_hash
 
-_SLICE = "_slice"
-_SLICES_PER_TASK = 4
+SLICE = "_slice"
+
+_SLICES_PER_TASK = 16
 _MOST_SLICES = 8192
 _SAMPLED_ROWS_PER_SLICE = 16
 
@@ -27,7 +28,8 @@ class Scan:
 
     Attributes:
         value: What is read from each row.
-        over: The window function. It is applied to rows within a slice and to summaries across slices.
+        over: The window function, applied to rows within a slice and to summaries across slices. A running
+            one must leave out the current row, or a slice would be handed its own summary.
         summary: Reduces a slice's values to one, given each row's position.
         combine: Joins a row's result within its slice and the result carried to that slice.
     """
@@ -62,9 +64,9 @@ def last_known(value: Column | str) -> Scan:
     """The latest non-null ``value`` up to and including the row."""
     return Scan(
         _column(value),
-        lambda known, window: F.last(known, ignorenulls=True).over(_up_to(window, Window.currentRow)),
+        lambda known, window: F.last(known, ignorenulls=True).over(_up_to(window, -1)),
         lambda known, position: F.max_by(known, F.when(known.isNotNull(), position)),
-        F.coalesce,
+        lambda within, carried: F.coalesce(value, within, carried),
     )
 
 
@@ -100,27 +102,36 @@ class Ordering:
     several steps over a table and what is derived from it. Rows that tie in ``order`` are never cut apart.
     """
 
-    def __init__(self, sample: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None = None):
+    def __init__(
+        self, sample: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    ) -> None:
         self.key, self.order = list(key), list(order)
         self.hot = hot_keys(sample, key) if hot is None else hot
-        self._slice = _slice_number(sample, self.order, self.hot) if self.hot else None
+        self._slicing = _slicing_steps(sample, self.order, self.hot) if self.hot else []
 
     @classmethod
     def of_versions(cls, history: DataFrame, key: Sequence[str], tie_breaker: str = "scd_id") -> Ordering:
         """The versions of each key by their start."""
         return cls(history, key, ["valid_from", tie_breaker])
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_slice``, if there are hot keys. Slice first to let several steps share a shuffle."""
+        for step in self._slicing:
+            rows = rows.withColumn(SLICE, step)
+        return rows
+
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each scan."""
-        if self._slice is None:
+        if not self.hot:
             return rows.withColumns(self._results(scans, self.key, lambda _: F.lit(None)))
+        if SLICE not in rows.columns:
+            return self.annotate(self.sliced(rows), **scans).drop(SLICE)
 
-        sliced = rows.withColumn(_SLICE, self._slice)
-        partition = [*self.key, _SLICE]
-        carried = F.broadcast(self._carried(sliced, scans))
-        joined = sliced.join(carried, F.struct(*partition) == F.col("_receiver"), "left")
+        partition = [*self.key, SLICE]
+        receiver = F.when(F.isnotnull(SLICE), F.struct(*partition))
+        joined = rows.join(F.broadcast(self._carried(rows, scans)), receiver == F.col("_receiver"), "left")
         results = self._results(scans, partition, lambda name: F.col("_carried")[name])
-        return joined.withColumns(results).drop(_SLICE, "_receiver", "_carried")
+        return joined.withColumns(results).drop("_receiver", "_carried")
 
     def _results(
         self, scans: dict[str, Scan], partition: list[str], carried: Callable[[str], Column]
@@ -129,20 +140,20 @@ class Ordering:
         return {name: scan.combine(scan.over(scan.value, window), carried(name)) for name, scan in scans.items()}
 
     def _carried(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """One row per slice of a hot key, so at most a few thousand, with what the other slices hand to it."""
+        """One row per slice of a hot key, so at most some thousands, with what the other slices hand to it."""
         position = F.struct(*self.order)
         summaries = (
             sliced.where(self.hot.contain_row())
-            .groupBy(*self.key, _SLICE)
+            .groupBy(*self.key, SLICE)
             .agg(*[scan.summary(scan.value, position).alias(name) for name, scan in scans.items()])
         )
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
+        across = Window.partitionBy(*self.key).orderBy(SLICE)
         handed = [scan.over(F.col(name), across).alias(name) for name, scan in scans.items()]
-        return summaries.select(F.struct(*self.key, _SLICE).alias("_receiver"), F.struct(*handed).alias("_carried"))
+        return summaries.select(F.struct(*self.key, SLICE).alias("_receiver"), F.struct(*handed).alias("_carried"))
 
 
-def _slice_number(sample: DataFrame, order: list[str], hot: HotKeys) -> Column:
-    """For rows of hot keys, the number of cuts at or before the row; 0 for all others.
+def _slicing_steps(sample: DataFrame, order: list[str], hot: HotKeys) -> list[Column]:
+    """The steps of a binary search that counts the cuts at or before a row. Rows of other keys get null.
 
     The cuts are a constant of the plan, so a task that is run again puts every row in the same slice.
     """
@@ -158,13 +169,10 @@ def _slice_number(sample: DataFrame, order: list[str], hot: HotKeys) -> Column:
     text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
     cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
 
-    strides = F.lit([1 << power for power in range(count.bit_length(), -1, -1)])
-    binary_search = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
-    return F.when(hot.contain_row(), binary_search).otherwise(0)
+    passed = F.col(SLICE)
+    strides = [1 << power for power in reversed(range(count.bit_length()))]
+    halvings = [F.when(F.get(cuts, passed + (n - 1)) <= position, passed + n).otherwise(passed) for n in strides]
+    return [F.when(hot.contain_row(), 0), *halvings]
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

@@ -44,7 +44,9 @@ def compact_versions(history: DataFrame, key: Sequence[str], tracked: Sequence[s
     values = comparable_row(fields_named(history.schema, tracked))
     start, end = _edge("valid_from", values), _edge("valid_to", values)
     ordering = Ordering.of_versions(history, key)
-    members = ordering.annotate(history, _before=previous(end), _after=following(start), _place=row_number())
+    members = ordering.annotate(
+        ordering.sliced(history), _before=previous(end), _after=following(start), _place=row_number()
+    )
     members = members.withColumns(
         {
             "_is_first": has_null(key) | differs(F.col("_before"), start),

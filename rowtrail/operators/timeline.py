@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.compare import comparable_row, differs
 from rowtrail.functions.validity import ever_holds
-from rowtrail.operators.ordering import Ordering, following, last_known, previous
+from rowtrail.operators.ordering import SLICE, Ordering, following, last_known, previous
 from rowtrail.operators.screening import has_null
 from rowtrail.operators.skew import HotKeys
 from rowtrail.specs import fields_except, fields_named
@@ -52,9 +52,9 @@ def versions_from_changes(changes: DataFrame, tracked: Sequence[str], ordering:
     closes the open version. Any other opens one unless the open version has the same tracked values.
     """
     state = F.when(~F.col("deleted"), comparable_row(fields_named(changes.schema, tracked)))
-    turns = ordering.annotate(changes, _before=previous(state)).where(differs(F.col("_before"), state))
+    turns = ordering.annotate(ordering.sliced(changes), _before=previous(state)).where(differs("_before", state))
     versions = ordering.annotate(turns, valid_to=following("valid_from"))
-    return versions.where(~F.col("deleted")).drop("_before", "deleted")
+    return versions.where(~F.col("deleted")).drop("_before", "deleted", SLICE)
 
 
 def join_timelines(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
