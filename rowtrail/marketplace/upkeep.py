@@ -62,6 +62,7 @@ def history_archive(
     history, archive = warehouse.history("status"), warehouse.table(SNAPSHOT, "status_archive")
     history.seed(STATUS_HISTORY.read(spark, data_dir))
     archive_closed(history, archive, closed_before)
-    archived = archive.read().withColumns({"stored_in": F.lit("archive"), "closed_month": month_text(F.col("valid_to"))})
+    month = month_text(F.col("valid_to"))
+    archived = archive.read().withColumns({"stored_in": F.lit("archive"), "closed_month": month})
     active = history.read().withColumn("stored_in", F.lit("active"))
     return with_text_end(archived.unionByName(active, allowMissingColumns=True))

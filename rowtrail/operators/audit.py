@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +38,7 @@ def integrity_problems(history: DataFrame, spec: SnapshotSpec) -> DataFrame:
 
 
 def version_key_collisions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The readable keys that several versions share. The ``cause`` is ``same_second``, ``repeated_hour`` or ``other``."""
+    """The readable keys that versions share. The ``cause`` is ``same_second``, ``repeated_hour`` or ``other``."""
     keys = (
         history.where(F.isnotnull(spec.version_key))
         .groupBy(spec.version_key)
@@ -72,7 +70,10 @@ def reconcile(history: DataFrame, dimension: DataFrame, spec: DimensionSpec) ->
     versions = (
         local_versions(history.where(F.isnotnull(spec.row_key)), spec)
         .groupBy(spec.row_key)
-        .agg(F.count("*").alias("history_rows"), F.struct(*[F.first(name).alias(name) for name in compared]).alias("version"))
+        .agg(
+            F.count("*").alias("history_rows"),
+            F.struct(*[F.first(name).alias(name) for name in compared]).alias("version"),
+        )
     )
     both = versions.join(dimension.select(spec.row_key, F.struct(*compared).alias("published")), spec.row_key, "full")
     version, published = F.col("version"), F.col("published")

@@ -45,7 +45,8 @@ def check_report(rows: DataFrame, checks: Mapping[str, Sequence[str]]) -> DataFr
 def check_tables(tables: Mapping[str, tuple[DataFrame, Mapping[str, Sequence[str]]]]) -> DataFrame:
     """One ``check_report`` over several tables, each given by name with its rows and its checks."""
     reports = [
-        check_report(rows, checks).select(F.lit(name).alias("table_name"), "*") for name, (rows, checks) in tables.items()
+        check_report(rows, checks).select(F.lit(name).alias("table_name"), "*")
+        for name, (rows, checks) in tables.items()
     ]
     return reduce(DataFrame.union, reports)
 

@@ -5,27 +5,34 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis", IC
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.operators.skew import HotKeys, hot_keys, join_lookup
+from rowtrail.operators.skew import hot_keys, join_lookup
 from rowtrail.sources.scratch import materialize, materialize_counted
 
+# At Spark's default batch size, a task holds a million edges at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each distinct ``node`` with the least node of its ``component`` and that component's ``size``.
 
-    ``nodes`` has one column and ``edges`` two, without nulls. In every pass each node merges into the
-    neighbour that comes first in a fresh pseudo-random order. The graph shrinks by a constant factor in
-    expectation, so even a long chain takes a logarithmic number of passes, each smaller than the last.
+    ``nodes`` has one column and ``edges`` two, without nulls. Every pass puts the nodes in a fresh
+    pseudo-random order and merges each into the first that it is known to reach: a neighbour, or any node
+    linked to it by edges that lie in the same task. The graph shrinks by a constant factor in expectation,
+    so even a long chain takes a logarithmic number of passes, each smaller than the last.
     """
     merges = []
     edges, remaining = materialize_counted(_simple(edges.toDF("node", "other")), "edges")
     while remaining:
-        ends = edges.union(edges.select("other", "node"))
-        merge = materialize(_merge_targets(ends, seed=len(merges)), "merges")
-        merges.append(merge)
-        edges, remaining = materialize_counted(_contracted(edges, merge, hot_keys(ends, ["node"])), "edges")
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        edges, remaining = materialize_counted(_contracted(edges, merges[-1]), "edges")
 
     labels = nodes.toDF("node").distinct().withColumn("label", F.col("node"))
     if merges:
@@ -41,17 +48,44 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("node") != F.col("other")).distinct()
 
 
-def _merge_targets(ends: DataFrame, seed: int) -> DataFrame:
-    def rank(node: Column | str) -> Column:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, as ``label``, the first in the pass's order among those that some task found it linked to."""
+
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    neighbour = F.min_by("other", rank("other"))
-    label = F.when(rank(neighbour) < rank("node"), neighbour).otherwise(F.col("node"))
-    return ends.groupBy("node").agg(label.alias("label"))
+    ranked = edges.select("node", "other", rank("node").alias("node_rank"), rank("other").alias("other_rank"))
+    local = ranked.mapInArrow(_local_labeller(), edges.toDF("node", "label").schema)
+    return local.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+
+
+def _local_labeller() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work inside a task. As a closure it is shipped by value, so executors need not have this package."""
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            ends, ranks = np.concatenate(columns[:2]), np.concatenate(columns[2:])
+            nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
+            by_rank = np.argsort(ranks[first_seen])
+            links = np.argsort(by_rank)[numbers].reshape(2, -1)
+
+            # Hook the later root of every link to the earlier one, and flatten the trees, until all agree.
+            roots = np.arange(len(nodes))
+            while (links[0] != links[1]).any():
+                np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                links = roots[links]
+            ordered = pa.array(nodes[by_rank], chunk[0].schema.field("node").type)
+            yield pa.record_batch([ordered, ordered.take(roots)], names=["node", "label"])
+
+    return label
 
 
-def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Relabel one end and swap the two, twice."""
+    hubs = hot_keys(edges.select("node").union(edges.select("other")), ["node"])
     for _ in range(2):
         edges = join_lookup(edges, merge, ["node"], "inner", hubs).select("other", "label").toDF("node", "other")
     return _simple(edges)
@@ -70,4 +104,5 @@ def _followed(labels: DataFrame, later: DataFrame) -> DataFrame:
     popular = hot_keys(labels, ["label"])
     # A join around hot keys reads its lookup twice, which must not compound along the chain of passes.
     lookup = (materialize(later, "labels") if popular else later).toDF("label", "_later")
-    return join_lookup(labels, lookup, ["label"], hot=popular).select("node", F.coalesce("_later", "label").alias("label"))
+    joined = join_lookup(labels, lookup, ["label"], hot=popular)
+    return joined.select("node", F.coalesce("_later", "label").alias("label"))

@@ -70,7 +70,8 @@ class OverwriteModel:
             self.group_prior_weight,
         )
         probability = _shrunk(own_overwrites, own_trials, group_rate, self.key_prior_weight)
-        return join_lookup(record.where("is_current"), totals, [self.group]).select(*key, probability.alias("probability"))
+        current = join_lookup(record.where("is_current"), totals, [self.group])
+        return current.select(*key, probability.alias("probability"))
 
 
 def _group_totals(record: DataFrame, group: str) -> DataFrame:

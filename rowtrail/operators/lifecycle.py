@@ -72,7 +72,8 @@ def daily_counts(history: DataFrame, key: Sequence[str], column: str) -> DataFra
 
     # Both windows hold at most one row per day.
     value = F.when(F.isnotnull("version"), F.struct(F.col("version")[column].alias(column)))
-    moves = held.select(day, value.alias("entered"), F.lag(value).over(Window.partitionBy(*key).orderBy(day)).alias("left"))
+    value_before = F.lag(value).over(Window.partitionBy(*key).orderBy(day))
+    moves = held.select(day, value.alias("entered"), value_before.alias("left"))
     net_moves = (
         moves.unpivot("as_of_date", ["entered", "left"], "direction", "value")
         .where(F.isnotnull("value"))
@@ -83,7 +84,8 @@ def daily_counts(history: DataFrame, key: Sequence[str], column: str) -> DataFra
     levels = net_moves.withColumns(
         {"n_ids": F.sum("net").over(calendar), "until": F.coalesce(F.lead(day).over(calendar) - 1, last_day)}
     )
-    return levels.where(F.col("n_ids") > 0).select(F.explode(F.sequence(day, "until")).alias("as_of_date"), column, "n_ids")
+    each_day = F.explode(F.sequence(day, "until"))
+    return levels.where(F.col("n_ids") > 0).select(each_day.alias("as_of_date"), column, "n_ids")
 
 
 def lifetime_quantiles(history: DataFrame, column: str, quantiles: Mapping[str, float]) -> DataFrame:

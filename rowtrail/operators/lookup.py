@@ -75,7 +75,10 @@ class VersionLookup:
         versions = self._versions
         if self._is_long is not None:
             rows, versions = rows.where(~self._is_long), versions.where(~self._is_long)
-        return join_lookup(rows, versions, self._key, how, condition=_holds(F.col("version"), F.col(time)))
+        start, end, moment = F.col("_start"), F.col("_end"), F.col(time)
+        intervals = versions.withColumns({"_start": F.col("version.valid_from"), "_end": F.col("version._end")})
+        pairs = join_lookup(rows, intervals, self._key, how, condition=(start <= moment) & (moment < end))
+        return pairs.drop("_start", "_end")
 
     @cached_property
     def _possible_winners(self) -> tuple[DataFrame, DataFrame | None]:

@@ -1,106 +1,65 @@
-"""Restating a history and its dimension when a missed source state turns up after later runs."""
+"""Restating a history and its dimension when missed source states turn up after later runs."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.functions.times import instant, to_local_time
-from rowtrail.functions.validity import holds_at, interval_end
-from rowtrail.operators.dimension import local_versions
-from rowtrail.operators.screening import REASON, accepted_rows, has_null
+from rowtrail.operators import restating
+from rowtrail.operators.mutations import last_changes
+from rowtrail.operators.screening import REASON, accepted_rows
 from rowtrail.operators.skew import join_lookup
-from rowtrail.operators.snapshot import snapshot_changes
 from rowtrail.operators.versioning import SourceState
 from rowtrail.plans.dimension_job import DimensionJob
 from rowtrail.plans.snapshot_job import SnapshotJob
-from rowtrail.plans.states import Extracts, screened_states
+from rowtrail.plans.states import Extracts
 from rowtrail.sources.quarantine import Quarantine
 from rowtrail.sources.scratch import temporary_copy, temporary_location
 from rowtrail.sources.versions import VersionTable, as_sound
-from rowtrail.specs import DimensionSpec
 
 
-def restate(job: DimensionJob, extracts: Extracts, missed_at: datetime, quarantine: Quarantine) -> None:
-    """Work the state of ``missed_at`` into tables that have already absorbed later states.
+def restate(job: DimensionJob, extracts: Extracts, since: datetime, quarantine: Quarantine) -> None:
+    """Work missed states, the earliest taken at ``since``, into tables that have absorbed later ones.
 
-    ``extracts`` must hold the missed state and all later ones that were applied. Only the keys that the
-    missed state would have changed are touched: they are wound back to that instant and replayed, so their
-    intervals become those of an undisturbed job. What consumers already hold is kept where it can be:
+    The history is wound back to that instant and every state from there on is replayed, so its intervals
+    become those of an undisturbed job. What consumers already hold is kept where it can be:
 
     - A version that turns out to have started earlier keeps its ``scd_id`` and its published key.
-    - Published rows keep their overwrites, and a version that resumes after the missed one inherits them.
+    - Published rows keep their overwrites, and a version that resumes after a missed one inherits them.
 
-    Keys whose versions overlap at ``missed_at`` are left alone and go to ``quarantine``, as do the rejected
-    rows of the missed state. Restating again changes nothing.
+    Keys whose versions overlap at ``since`` cannot be wound back. They stay as they are and are listed in
+    ``quarantine``, with the rows that the replay rejects. Restating again, or after a stop, is safe.
     """
-    spec, last_run = job.writer.spec, job.history.last_run
-    if last_run is None or missed_at >= last_run:
-        raise ValueError(f"the state of {missed_at} is not late; apply it as a regular run")
-    since_missed = extracts.between(missed_at, last_run)
-    with screened_states(extracts.between(missed_at, missed_at), [missed_at], spec.key, quarantine) as (missed,):
-        _restate_history(job.history, since_missed, missed, spec, quarantine)
-        _restate_dimension(job, since_missed, missed)
-
-
-def _restate_history(
-    history: VersionTable, extracts: Extracts, missed: SourceState, spec: DimensionSpec, quarantine: Quarantine
-) -> None:
-    key, moment, stored = list(spec.key), instant(missed.run_at), history.read()
-    wound_back = stored.where(holds_at(moment) & ~has_null(key)).withColumn("valid_to", instant(spec.open_end))
-    changed = snapshot_changes(missed, wound_back, spec.snapshot).select(*key).distinct()
-    overlapping = wound_back.groupBy(*key).agg(F.when(F.count("*") > 1, "overlapping_versions").alias(REASON))
-
-    with (
-        temporary_copy(changed.join(overlapping, key, "left"), "keys") as judged,
-        temporary_location(history.spark, "replay") as location,
-    ):
-        quarantine.add_once(judged.where(F.isnotnull(REASON)), "restated_through", missed.run_at.isoformat())
-        affected = judged.where(F.isnull(REASON)).select(*key)
-
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, affected, key, "left_semi").select(*rows.columns)
-
-        replayed = VersionTable(history.spark, f"{location}/history")
-        replayed.publish(as_sound(replayed.draft(of_affected(wound_back)), spec.open_end))
-        rejected_before = Quarantine(history.spark, f"{location}/rejected")
-        SnapshotJob(replayed, rejected_before, spec.snapshot).replay(Extracts(of_affected(extracts.rows), extracts.clock))
-
-        marked = join_lookup(stored, affected.withColumn("_affected", F.lit(True)), key)
-        untouched = marked.where(F.isnull("_affected") | (interval_end() <= moment)).select(*stored.columns)
-        superseded = of_affected(stored.where(F.col("valid_from") > moment))
-        history.overwrite(untouched.unionByName(_with_published_identity(replayed.read(), superseded, moment, spec)))
-
-
-def _with_published_identity(replayed: DataFrame, superseded: DataFrame, moment: Column, spec: DimensionSpec) -> DataFrame:
-    """Where the version opened at ``moment`` swallows one that had been opened later, it takes that one's keys."""
-    key, identity = list(spec.key), ["scd_id", spec.version_key]
-    first_later = superseded.groupBy(*key).agg(F.min(F.struct("valid_from", *identity)).alias("_later"))
-    later = F.col("_later")
-    swallows = (F.col("valid_from") == moment) & holds_at(later["valid_from"])
-    kept = {name: F.when(swallows, later[name]).otherwise(F.col(name)) for name in identity}
-    return replayed.join(first_later, key, "left").withColumns(kept).drop("_later")
-
-
-def _restate_dimension(job: DimensionJob, extracts: Extracts, missed: SourceState) -> None:
-    spec, history, published = job.writer.spec, job.history.read(), job.dimension.read()
-    key, moment = list(spec.key), instant(missed.run_at)
-    # The missed values are still the latest only for keys that no later run accepted.
-    later = accepted_rows(extracts.rows.where(F.col(extracts.clock) > moment), [extracts.clock, *key])
-    still_live = SourceState(missed.rows.join(later, key, "left_anti"), missed.run_at)
-    previous = published.unionByName(_resumed_rows(history, published, moment, spec))
-    job.dimension.publish(job.writer.prepare_whole(history, still_live, previous))
-
-
-def _resumed_rows(history: DataFrame, published: DataFrame, moment: Column, spec: DimensionSpec) -> DataFrame:
-    """Unpublished versions that finish a published row cut at ``moment``, with that row's overwrites."""
-    same_end = [*spec.key, "_end"]
-    cut = published.where(holds_at(to_local_time(moment, spec.zone))).groupBy(*spec.key, interval_end().alias("_end"))
-    overwrites = cut.agg(F.max_by(F.struct("row_updated_at", *spec.type1), spec.row_key).alias("_cut"))
-    versions = local_versions(history.where(F.col("valid_from") > moment), spec)
-    resumed = versions.join(published, spec.row_key, "left_anti").withColumn("_end", interval_end()).join(overwrites, same_end)
-    inherited = {name: F.col("_cut")[name] for name in spec.type1}
-    stamp = F.greatest("row_updated_at", "_cut.row_updated_at")
-    return resumed.withColumns({**inherited, "row_updated_at": stamp}).select(*versions.columns)
+    last_run = job.history.last_run
+    if last_run is None or since >= last_run:
+        raise ValueError(f"the state of {since} is not late; apply it as a regular run")
+    replayed = extracts.between(since, last_run)
+    lacking = {run_at for run_at in job.history.published_runs() if run_at >= since}.difference(replayed.clocks)
+    if lacking:
+        raise ValueError(f"the extracts lack the run of {min(lacking)}, whose versions would be lost")
+    _restate_history(job, replayed, since, quarantine)
+    _restate_dimension(job, replayed, since)
+
+
+def _restate_history(job: DimensionJob, extracts: Extracts, since: datetime, quarantine: Quarantine) -> None:
+    spark, spec, stored = job.history.spark, job.writer.spec, job.history.read()
+    wound_back = restating.open_before(stored, since, spec)
+    overlapping = wound_back.groupBy(*spec.key).count().where(F.col("count") > 1).drop("count")
+    with temporary_copy(overlapping, "keys") as damaged, temporary_location(spark, "replay") as location:
+        if not damaged.isEmpty():
+            findings = damaged.withColumn(REASON, F.lit("overlapping_versions"))
+            quarantine.add_once(findings, "wound_back_to", since.isoformat())
+        scratch = VersionTable(spark, location)
+        start = join_lookup(wound_back, damaged, spec.key, "left_anti")
+        scratch.publish(as_sound(scratch.draft(start), spec.open_end))
+        SnapshotJob(scratch, quarantine, spec.snapshot).replay(extracts)
+        job.history.overwrite(restating.with_replayed(stored, scratch.read(), damaged, since, spec))
+
+
+def _restate_dimension(job: DimensionJob, extracts: Extracts, since: datetime) -> None:
+    """A key's newest values may come from a missed state, so they are overwritten once more from all states."""
+    spec, history, clock = job.writer.spec, job.history.read(), extracts.clock
+    newest = last_changes(accepted_rows(extracts.rows, [clock, *spec.key]), spec.key, clock)
+    previous = restating.with_unpublished(job.dimension.read(), history, since, spec)
+    job.dimension.publish(job.writer.prepare_whole(history, SourceState(newest, job.history.last_run), previous))

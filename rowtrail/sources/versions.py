@@ -34,6 +34,11 @@ class VersionTable(StoredTable):
         """Whether the open part is known to hold one version per key, none null, under a single marker."""
         return self.progress.get("sound_under") is not None
 
+    def published_runs(self) -> set[datetime]:
+        """The clocks of the runs after which the table was published."""
+        clocks = {revision.progress.get("run_at") for revision in self.revisions()}
+        return {datetime.fromisoformat(text) for text in clocks if text}
+
     def was_sound_since(self, number: int) -> bool:
         """Whether revision ``number`` was sound and only runs have changed the table since."""
         return all(revision.progress.get("sound_under") for revision in self.revisions(after=number - 1))

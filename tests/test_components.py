@@ -4,9 +4,13 @@ from itertools import pairwise
 import pytest
 
 from rowtrail.operators.components import connected_components
-from tests.samples import bag, table
+from tests.samples import bag, settings, table
 
-pytestmark = pytest.mark.usefixtures("spark")
+
+@pytest.fixture(autouse=True)
+def edges_are_spread_over_many_tasks(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def assert_finds(groups, edges):

@@ -57,7 +57,7 @@ def test_result_equals_its_statement(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
-def test_result_equals_its_statement_with_hot_keys_and_nothing_to_broadcast(spark, skewed_dir, small_keys_are_hot, name):
+def test_result_is_the_same_with_hot_keys_and_nothing_to_broadcast(spark, skewed_dir, small_keys_are_hot, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(ENTRY_POINTS[name](spark, skewed_dir), STATEMENTS[name], skewed_dir)
 

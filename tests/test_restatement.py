@@ -10,20 +10,21 @@ from rowtrail.plans.restatement import restate
 from tests.samples import CLOCKS, L1, L2, L3, L4, OFFER, OFFERS, T1, T2, T3, T4, bag, extracts
 
 
-def job_that_missed_the_second(warehouse, spec, states):
+def job_that_missed(missed, warehouse, spec, states):
     job = DimensionJob.open(warehouse, spec)
-    job.catch_up(extracts(OFFER, {at: rows for at, rows in states.items() if at != T2}))
+    job.catch_up(extracts(OFFER, {at: rows for at, rows in states.items() if at not in missed}))
     return job
 
 
+@pytest.mark.parametrize("missed", [[T2], [T2, T3]], ids=["one missed", "two missed"])
 @pytest.mark.parametrize("spec", [OFFERS, replace(OFFERS, hard_deletes=True, open_end=FAR_FUTURE)])
-def test_restated_intervals_equal_those_of_an_undisturbed_job_and_no_published_key_is_lost(warehouse, spec):
+def test_restated_intervals_equal_those_of_an_undisturbed_job_and_no_published_key_is_lost(warehouse, spec, missed):
     possible = [[], [(1, 10)], [(2, 20)], [(None, 10)], [(1, 10), (2, 10)]]
     lives = list(enumerate(product(possible, repeat=len(CLOCKS))))
     states = {at: [(key, *row) for key, life in lives for row in life[no]] for no, at in enumerate(CLOCKS)}
     undisturbed = DimensionJob.open(Warehouse.scratch(warehouse.spark), spec)
     undisturbed.snapshots.replay(extracts(OFFER, states))
-    job = job_that_missed_the_second(warehouse, spec, states)
+    job = job_that_missed(missed, warehouse, spec, states)
     published = bag(job.dimension.read(), "offer_key", "seller")
 
     restate(job, extracts(OFFER, states), T2, warehouse.quarantine("late"))
@@ -41,7 +42,7 @@ def test_keys_and_overwrites_are_kept_and_restating_again_changes_nothing(wareho
         T3: [(1, 1, 10), (2, 2, 10)],
         T4: [(1, 1, 40), (2, 2, 40)],
     }
-    job = job_that_missed_the_second(warehouse, OFFERS, states)
+    job = job_that_missed([T2], warehouse, OFFERS, states)
     for _ in range(2):
         restate(job, extracts(OFFER, states), T2, warehouse.quarantine("late"))
         assert bag(job.dimension.read().drop("id")) == Counter(
@@ -51,8 +52,11 @@ def test_keys_and_overwrites_are_kept_and_restating_again_changes_nothing(wareho
                 ("1-20230303070000", 1, 40, L4, L3, None),
                 ("2-20230301070000", 1, 10, L1, L1, L2),
                 ("2-20230303070000", 2, 40, L4, L2, None),
-                ("3-20230301070000", 1, 15, L2, L1, None),
+                # An overwrite that only the missed state holds is stamped with the latest run, not backdated.
+                ("3-20230301070000", 1, 15, L4, L1, None),
             ]
         )
     with pytest.raises(ValueError, match="not late"):
         restate(job, extracts(OFFER, states), T4, warehouse.quarantine("late"))
+    with pytest.raises(ValueError, match="would be lost"):
+        restate(job, extracts(OFFER, {T2: states[T2], T4: states[T4]}), T2, warehouse.quarantine("late"))
