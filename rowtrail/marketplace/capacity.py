@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtrail.marketplace.project import LISTING, LISTING_EXTRACTS, STATUS_FEED
 from rowtrail.operators import profile
 from rowtrail.operators.forecast import OverwriteModel, overwrite_record
-from rowtrail.operators.screening import accepted_rows
+from rowtrail.operators.screening import accepted_states
 from rowtrail.plans.states import Extracts
 from rowtrail.sources.scratch import materialize
 
@@ -39,6 +39,6 @@ def listing_reprice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     known = extracts.clocks[:-1]
     if len(known) < 2:
         return extracts.rows.select("list_id", F.lit(0.0).alias("probability")).where(F.lit(False))
-    states = accepted_rows(extracts.between(known[0], known[-1]).rows, [extracts.clock, *LISTING.key])
+    states = accepted_states(extracts.between(known[0], known[-1]).rows, LISTING.key, extracts.clock)
     record = materialize(overwrite_record(states, extracts.clock, known, LISTING, "seller_id"), "overwrites")
     return OverwriteModel.fit(record, "seller_id").predict(record, LISTING.key)

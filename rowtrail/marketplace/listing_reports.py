@@ -19,7 +19,7 @@ from rowtrail.marketplace.project import (
 from rowtrail.operators import holdings
 from rowtrail.operators.as_of import as_of
 from rowtrail.operators.lookup import VersionLookup
-from rowtrail.operators.screening import accepted_rows
+from rowtrail.operators.screening import accepted_states
 from rowtrail.operators.skew import NO_HOT_KEYS
 from rowtrail.operators.snapshot import open_versions
 from rowtrail.operators.timeline import backfill, join_timelines
@@ -111,5 +111,5 @@ def history_timeline_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_of(column: str, extracts: DataFrame) -> DataFrame:
-    states = accepted_rows(extracts.select("extracted_at", "list_id", column), ["extracted_at", "list_id"])
+    states = accepted_states(extracts.select("extracted_at", "list_id", column), LISTING.key, "extracted_at")
     return backfill(states, LISTING.key, [column], "extracted_at").select("list_id", column, "valid_from", "valid_to")

@@ -38,8 +38,9 @@ def status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order: when it reached each milestone, however that was spelled, and its latest status."""
-    reached = {f"{status}_at": plain_spelling("status") == status for status in _MILESTONES}
-    orders = lifecycle.milestones(STATUS_HISTORY.read(spark, data_dir), STATUS.key, "status", reached)
+    history = STATUS_HISTORY.read(spark, data_dir).withColumn("meaning", plain_spelling("status"))
+    reached = {f"{status}_at": F.col("meaning") == status for status in _MILESTONES}
+    orders = lifecycle.milestones(history, STATUS.key, "status", reached)
     duration = seconds_between(F.col("placed_at"), F.col("delivered_at"))
     return orders.withColumn("seconds_to_deliver", duration.cast("double"))
 

@@ -7,7 +7,6 @@ one step with one shuffle, and closed versions need not be read at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ def _step(state: SourceState, open_rows: DataFrame, comparison: Comparison) -> D
     """One run is one full join, from which each key yields its old version, a new one, or both."""
     pairs = comparison.old_side(open_rows).join(comparison.new_side(state), list(comparison.spec.key), "full")
     old, new = F.col("old"), F.col("new")
-    opens, stale, deleted = comparison.outcome(old, new, F.col("present"))
+    opens, stale, deleted = comparison.outcome(old, new, F.col("seen_at"))
     old_end = F.when(opens, new["valid_from"]).when(deleted, instant(state.run_at)).otherwise(old["valid_to"])
     results = F.array(_ended(old, old_end), _result(F.when(opens | stale, new), stale))
     return pairs.select(F.inline(results))
@@ -59,15 +58,17 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
     A window over neighbouring sightings would not do. A row is compared with the open version, which under
     a custom change test or an event time depends on all the earlier runs.
     """
-    sides = [_sightings(state, index, comparison) for index, state in enumerate(states)]
-    stacked = reduce(DataFrame.union, sides).unionByName(comparison.old_side(open_rows), allowMissingColumns=True)
-    keys = stacked.groupBy(*comparison.spec.key).agg(
-        F.first("old", ignorenulls=True).alias("old"), F.map_from_entries(F.collect_list("seen")).alias("seen")
-    )
+    key = comparison.spec.key
+    stacked = comparison.new_side(*states).unionByName(comparison.old_side(open_rows), allowMissingColumns=True)
+    # No key can be hot, and gathering sightings before the shuffle would make it no smaller.
+    keys = stacked.repartition(*key).groupBy(*key)
+    sightings = F.collect_list(F.when(F.isnotnull("seen_at"), F.struct("seen_at", F.struct("seen_at", "new"))))
+    gathered = keys.agg(F.first("old", ignorenulls=True).alias("old"), F.map_from_entries(sightings).alias("seen"))
 
     def apply_run(so_far: Column, run: Column) -> Column:
-        old, done, new = so_far["open"], so_far["done"], run["seen"]["new"]
-        opens, stale, deleted = comparison.outcome(old, new, run["seen"]["present"])
+        old, done, seen = so_far["open"], so_far["done"], run["seen"]
+        new = seen["new"]
+        opens, stale, deleted = comparison.outcome(old, new, seen["seen_at"])
         return (
             F.when(opens, _so_far(new, F.concat(done, F.array(_ended(old, new["valid_from"])))))
             .when(deleted, _so_far(F.lit(None), F.concat(done, F.array(_ended(old, run["clock"])))))
@@ -77,7 +78,7 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
 
     runs = F.transform(
         F.array(*[instant(state.run_at) for state in states]),
-        lambda clock, index: F.struct(clock.alias("clock"), F.col("seen")[index].alias("seen")),
+        lambda clock: F.struct(clock.alias("clock"), F.col("seen")[clock].alias("seen")),
     )
     result_type = StructType().add("row", comparison.row_type).add(IS_STALE, BooleanType())
     results = F.aggregate(
@@ -86,17 +87,7 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
         apply_run,
         lambda so_far: F.concat(so_far["done"], F.array(_result(so_far["open"], F.lit(False)))),
     )
-    return keys.select(F.inline(results))
-
-
-def _sightings(state: SourceState, index: int, comparison: Comparison) -> DataFrame:
-    """The key of each row of a state, with ``seen``: the run's index and what it saw.
-
-    Going through ``inline`` hides how the state is partitioned. States that are alike in this, such as results
-    of one aggregation, would otherwise be stacked without a shuffle, into tasks that were sized for one of them.
-    """
-    seen = F.struct(F.lit(index), F.struct("new", "present")).alias("seen")
-    return comparison.new_side(state).select(F.inline(F.array(F.struct(*comparison.spec.key, seen))))
+    return gathered.select(F.inline(results))
 
 
 def _so_far(open_version: Column, done: Column) -> Column:

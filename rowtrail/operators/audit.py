@@ -9,9 +9,9 @@ from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import compact_timestamp, run_clock, to_local_time
 from rowtrail.functions.validity import is_open
 from rowtrail.operators.dimension import dimension_initial, local_versions
-from rowtrail.operators.ordering import Ordering, following
-from rowtrail.operators.screening import REASON, has_null, judge_keys
-from rowtrail.operators.skew import join_lookup
+from rowtrail.operators.ordering import Ordering, following, previous
+from rowtrail.operators.screening import REASON, first_row, has_null, judge_keys
+from rowtrail.operators.skew import colocated, join_lookup
 from rowtrail.operators.snapshot import open_versions
 from rowtrail.specs import DimensionSpec, SnapshotSpec, fields_named
 
@@ -70,10 +70,7 @@ def reconcile(history: DataFrame, dimension: DataFrame, spec: DimensionSpec) ->
     versions = (
         local_versions(history.where(F.isnotnull(spec.row_key)), spec)
         .groupBy(spec.row_key)
-        .agg(
-            F.count("*").alias("history_rows"),
-            F.struct(*[F.first(name).alias(name) for name in compared]).alias("version"),
-        )
+        .agg(F.count("*").alias("history_rows"), first_row(F.struct(*compared), compared).alias("version"))
     )
     both = versions.join(dimension.select(spec.row_key, F.struct(*compared).alias("published")), spec.row_key, "full")
     version, published = F.col("version"), F.col("published")
@@ -117,7 +114,8 @@ def source_drift(history: DataFrame, source: DataFrame, spec: DimensionSpec) ->
 
 
 def flag_shared_values(rows: DataFrame, column: str, row_id: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row with another ``row_id`` has the same non-null value in ``column``."""
-    shared = (F.min(row_id) != F.max(row_id)).alias(flag)
-    values = rows.where(F.isnotnull(column)).groupBy(column).agg(shared).where(flag)
-    return join_lookup(rows, values, [column]).select(*rows.columns, F.isnotnull(flag).alias(flag))
+    """The distinct rows, one per ``row_id``, with ``flag``: whether another has the same non-null ``column``."""
+    ordering = Ordering(rows, [column], [row_id])
+    distinct = colocated(rows, [column], ordering.hot).distinct()
+    neighbours = ordering.annotate(distinct, _before=previous(column), _after=following(column))
+    return neighbours.select(*rows.columns, F.isnotnull(F.coalesce("_before", "_after")).alias(flag))

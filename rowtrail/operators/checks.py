@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.compare import comparable
 from rowtrail.operators.screening import has_null
+from rowtrail.operators.skew import colocated
 from rowtrail.specs import fields_except
 
 UNIQUE = "unique"
@@ -23,7 +24,7 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ``n_rows`` counts a key's rows and ``n_variants`` the different ones, so 1 means harmless copies.
     """
     others = [comparable(F.col(field.name), field.dataType) for field in fields_except(rows.schema, key)]
-    variants = rows.where(~has_null(key)).groupBy(*key, *others).agg(F.count("*").alias("_copies"))
+    variants = colocated(rows.where(~has_null(key)), key).groupBy(*key, *others).agg(F.count("*").alias("_copies"))
     counts = variants.groupBy(*key).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
     return counts.where(F.col("n_rows") > 1)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import instant, to_local_time
 from rowtrail.functions.validity import is_open
+from rowtrail.operators.screening import first_row
 from rowtrail.operators.skew import join_lookup
 from rowtrail.specs import STAMP_COLUMNS, DimensionSpec
 
@@ -47,17 +48,18 @@ def dimension_build(
 ) -> DataFrame:
     """What a build does to each row key.
 
-    The columns are ``row``, the struct to publish or null, and the flags in ``BUILD_FLAGS``. The upsert is the
+    The columns are the struct ``row``, to be published if ``has_row``, and the ``BUILD_FLAGS``. The upsert is the
     same full join that finds the published values, and the check of the key rides on that join's shuffle.
     """
     names = dimension_columns(spec)
+    version, live = F.struct(*names), F.col("live")
     pairs = (
         join_lookup(history.select(*names), _live_values(source, spec), spec.key)
         .groupBy(spec.row_key)
         .agg(
             (F.count(spec.row_key) == 1).alias("usable"),
-            F.first(F.struct(*names)).alias("version"),
-            F.first("live").alias("live"),
+            first_row(version, names).alias("version"),
+            F.when(F.count(live) > 0, first_row(live, spec.type1)).alias("live"),
         )
     )
     row_type = history.select(*names).schema.toNullable()
@@ -89,7 +91,7 @@ def dimension_build_recent(
 
 def published_rows(build: DataFrame) -> DataFrame:
     """The dimension that results from a build."""
-    return build.where(F.isnotnull("row")).select("row.*")
+    return build.where("has_row").select("row.*")
 
 
 def dimension_columns(spec: DimensionSpec) -> list[str]:
@@ -127,6 +129,7 @@ def _applied(pairs: DataFrame, compared: str, spec: DimensionSpec, run_at: datet
         refreshed = refreshed.withField(name, value)
     return pairs.select(
         F.when(usable, refreshed).otherwise(published).alias("row"),
+        (usable | is_published).alias("has_row"),
         (~usable).alias("ambiguous"),
         (usable & ~is_published).alias("inserted"),
         (usable & is_published & was_open & ~stays_open).alias("closed"),

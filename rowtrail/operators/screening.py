@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rowtrail.functions.compare import any_of, comparable, differs, holds_map
-from rowtrail.operators.skew import join_lookup
+from rowtrail.operators.skew import colocated, join_lookup
 from rowtrail.specs import fields_except
 
 REASON = "quarantine_reason"
@@ -24,6 +24,11 @@ def has_null(columns: Sequence[str]) -> Column:
     return any_of(F.isnull(name) for name in columns)
 
 
+def first_row(row: Column, names: Sequence[str]) -> Column:
+    """Aggregate: some fields of a group's first struct. Taken one by one, they let Spark hash instead of sort."""
+    return F.struct(*[F.first(row[name]).alias(name) for name in names])
+
+
 def judge_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with ``quarantine_reason`` null if it is accepted. Only then are its values meaningful.
 
@@ -41,6 +46,11 @@ def accepted_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return judge_keys(rows, key).where(F.isnull(REASON)).drop(REASON)
 
 
+def accepted_states(extracts: DataFrame, key: Sequence[str], clock: str) -> DataFrame:
+    """The accepted rows of stacked states, partitioned for further work along each key where that is safe."""
+    return accepted_rows(colocated(extracts, key), [clock, *key])
+
+
 def rejected_rows(rows: DataFrame, conflicting_keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row, as received, whose key is null or among ``conflicting_keys``, with ``quarantine_reason``."""
     conflicts = conflicting_keys.select(*key, F.lit("conflicting_key").alias(REASON))

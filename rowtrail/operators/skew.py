@@ -70,6 +70,15 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return HotKeys(fields, sorted(hot), round(sum(hot.values())), round(task_rows))
 
 
+def colocated(rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """``rows`` partitioned by ``key``, so that all groupings and windows that include it share one shuffle.
+
+    If a key is hot they are left as they are, so that the first grouping still combines it before shuffling.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    return rows if hot else rows.repartition(*key)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

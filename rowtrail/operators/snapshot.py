@@ -30,7 +30,8 @@ def open_versions(history: DataFrame, open_end: datetime | None = None) -> DataF
 def snapshot_initial(state: SourceState, spec: SnapshotSpec) -> DataFrame:
     """A first load: every source row becomes an open version. Nothing is shuffled or checked."""
     identity = identity_columns(spec)
-    return proposed_versions(state, spec).withColumns(identity).select(*state.rows.columns, *identity, *STAMP_COLUMNS)
+    versions = proposed_versions([state], spec).withColumns(identity)
+    return versions.select(*state.rows.columns, *identity, *STAMP_COLUMNS)
 
 
 def snapshot(state: SourceState, history: DataFrame | None, spec: SnapshotSpec) -> DataFrame:
@@ -59,7 +60,7 @@ def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec)
     pairs = join_lookup(comparison.old_side(open_versions(history, spec.open_end)), proposals, key, "full")
 
     old, new = F.col("old"), F.col("new")
-    outcome = comparison.outcome(old, new, F.col("present"), latest_start)
+    outcome = comparison.outcome(old, new, F.col("seen_at"), latest_start)
     possible = F.array(
         _change(INSERT, outcome.opens, new),
         _change(STALE, outcome.stale, new),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,15 +49,14 @@ class Outcome(NamedTuple):
     deleted: Column
 
 
-def proposed_versions(state: SourceState, spec: SnapshotSpec) -> DataFrame:
-    """Every source row as the open version it would become, still without its identity."""
-    taken = {name.lower() for name in state.rows.columns}.intersection(VERSION_COLUMNS)
+def proposed_versions(states: Sequence[SourceState], spec: SnapshotSpec) -> DataFrame:
+    """Every row of the states as the open version it would become, still without its identity."""
+    taken = {name.lower() for name in states[0].rows.columns}.intersection(VERSION_COLUMNS)
     if taken:
         raise ValueError(f"a history needs the names {', '.join(sorted(taken))}; rename them in the source")
-    clock = instant(state.run_at)
-    start = F.expr(spec.event_time).cast("timestamp_ntz") if spec.event_time else clock
-    stamps = {"row_updated_at": start, "valid_from": start, "valid_to": instant(spec.open_end)}
-    return state.rows.withColumns({**stamps, PROPOSED_AT: clock})
+    start = F.expr(spec.event_time).cast("timestamp_ntz") if spec.event_time else F.col(PROPOSED_AT)
+    rows = _stacked([(state.rows, state.run_at) for state in states])
+    return rows.withColumns({"row_updated_at": start, "valid_from": start, "valid_to": instant(spec.open_end)})
 
 
 def identity_columns(spec: SnapshotSpec) -> dict[str, Column]:
@@ -81,26 +82,27 @@ class Comparison:
         self._identity = identity_columns(spec)
         self._tracked = spec.tracked_fields(state.rows.schema)
         self.tracks_new_column = tracks_new_column(spec, state.rows.schema, history.schema)
-        proposed = proposed_versions(state, spec).withColumns(self._identity).schema
+        proposed = proposed_versions([state], spec).withColumns(self._identity).schema
         self.row_type = StructType([*history.schema, *fields_except(proposed, history.columns)]).toNullable()
 
     def old_side(self, open_rows: DataFrame) -> DataFrame:
         """The key and ``old`` of every open version."""
         return open_rows.to(self.row_type).select(*self.spec.key, F.struct("*").alias("old"))
 
-    def new_side(self, state: SourceState) -> DataFrame:
-        """The key, ``new`` and ``present`` of every source key. ``new`` is null for withheld keys."""
-        rows = proposed_versions(state, self.spec).to(self.row_type)
-        side = rows.select(*self.spec.key, F.struct("*").alias("new"))
-        if self.spec.hard_deletes and state.withheld is not None:
-            side = side.unionByName(state.withheld.select(*self.spec.key), allowMissingColumns=True)
-        return side.withColumn("present", F.lit(True))
+    def new_side(self, *states: SourceState) -> DataFrame:
+        """For each key of each state: the key, ``new`` and the clock ``seen_at``. Withheld keys have no ``new``."""
+        key, seen_at = self.spec.key, F.col(PROPOSED_AT).alias("seen_at")
+        side = proposed_versions(states, self.spec).to(self.row_type).select(*key, F.struct("*").alias("new"), seen_at)
+        withheld = [(state.withheld, state.run_at) for state in states if state.withheld is not None]
+        if self.spec.hard_deletes and withheld:
+            return side.unionByName(_stacked(withheld).select(*key, seen_at), allowMissingColumns=True)
+        return side
 
-    def outcome(self, old: Column, new: Column, present: Column, latest_start: Column | None = None) -> Outcome:
+    def outcome(self, old: Column, new: Column, seen_at: Column, latest_start: Column | None = None) -> Outcome:
         """Judge a key. Its latest start is that of ``old``, unless the caller knows a later one."""
         no_version, never = old.isNull(), F.lit(False)
         is_change = new.isNotNull() & (no_version | self._changed(old, new))
-        deleted = ~no_version & present.isNull() if self.spec.hard_deletes else never
+        deleted = ~no_version & seen_at.isNull() if self.spec.hard_deletes else never
         if not self.spec.event_time:
             return Outcome(is_change, never, deleted)
         start = new["valid_from"]
@@ -121,3 +123,13 @@ class Comparison:
         if self.spec.changed:
             return F.coalesce(self.spec.changed(old, new), F.lit(False))
         return row_changed(old, new, self._tracked)
+
+
+def _stacked(runs: Sequence[tuple[DataFrame, datetime]]) -> DataFrame:
+    """The rows of several runs in one table, each with the clock of its run."""
+    if len(runs) == 1:
+        return runs[0][0].withColumn(PROPOSED_AT, instant(runs[0][1]))
+    # Going through inline hides how the rows are partitioned. Runs that are alike in this, such as results of
+    # one aggregation, would otherwise be stacked task by task, into tasks that were sized for one of them.
+    dated = [rows.select(F.inline(F.array(F.struct("*", instant(at).alias(PROPOSED_AT))))) for rows, at in runs]
+    return reduce(DataFrame.unionByName, dated)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.operators import restating
 from rowtrail.operators.mutations import last_changes
-from rowtrail.operators.screening import REASON, accepted_rows
+from rowtrail.operators.screening import REASON, accepted_states
 from rowtrail.operators.skew import join_lookup
 from rowtrail.operators.versioning import SourceState
 from rowtrail.plans.dimension_job import DimensionJob
@@ -60,6 +60,6 @@ def _restate_history(job: DimensionJob, extracts: Extracts, since: datetime, qua
 def _restate_dimension(job: DimensionJob, extracts: Extracts, since: datetime) -> None:
     """A key's newest values may come from a missed state, so they are overwritten once more from all states."""
     spec, history, clock = job.writer.spec, job.history.read(), extracts.clock
-    newest = last_changes(accepted_rows(extracts.rows, [clock, *spec.key]), spec.key, clock)
+    newest = last_changes(accepted_states(extracts.rows, spec.key, clock), spec.key, clock)
     previous = restating.with_unpublished(job.dimension.read(), history, since, spec)
     job.dimension.publish(job.writer.prepare_whole(history, SourceState(newest, job.history.last_run), previous))
