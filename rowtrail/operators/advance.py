@@ -7,6 +7,7 @@ one step with one shuffle, and closed versions need not be read at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def advance(states: Sequence[SourceState], open_rows: DataFrame, spec: SnapshotS
     """
     if not 0 < len(states) <= MOST_STATES_PER_PASS:
         raise ValueError(f"one pass takes 1 to {MOST_STATES_PER_PASS} states, not {len(states)}")
-    comparison = Comparison(states[0], open_rows, spec)
+    comparison = Comparison.between(spec, states[0].rows.schema, open_rows.schema)
     if len(states) == 1:
         results = _step(states[0], open_rows, comparison)
     elif comparison.tracks_new_column:
@@ -44,12 +45,17 @@ def advance(states: Sequence[SourceState], open_rows: DataFrame, spec: SnapshotS
 
 def _step(state: SourceState, open_rows: DataFrame, comparison: Comparison) -> DataFrame:
     """One run is one full join, from which each key yields its old version, a new one, or both."""
-    pairs = comparison.old_side(open_rows).join(comparison.new_side(state), list(comparison.spec.key), "full")
+    stored = comparison.old_side(open_rows).withColumn("clock", instant(state.run_at))
+    return stored.join(comparison.new_side(state), list(comparison.spec.key), "full").select(_step_results(comparison))
+
+
+@lru_cache
+def _step_results(comparison: Comparison) -> Column:
+    """The clock comes in as a column, so that every run reuses this expression and the code generated for it."""
     old, new = F.col("old"), F.col("new")
     opens, stale, deleted = comparison.outcome(old, new, F.col("seen_at"))
-    old_end = F.when(opens, new["valid_from"]).when(deleted, instant(state.run_at)).otherwise(old["valid_to"])
-    results = F.array(_ended(old, old_end), _result(F.when(opens | stale, new), stale))
-    return pairs.select(F.inline(results))
+    old_end = F.when(opens, new["valid_from"]).when(deleted, F.col("clock")).otherwise(old["valid_to"])
+    return F.inline(F.array(_ended(old, old_end), _result(F.when(opens | stale, new), stale)))
 
 
 def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Comparison) -> DataFrame:

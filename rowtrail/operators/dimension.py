@@ -11,9 +11,11 @@ Three things differ from the textbook, and consumers rely on them:
 from __future__ import annotations
 
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import instant, to_local_time
@@ -54,20 +56,21 @@ def dimension_build(
     names = dimension_columns(spec)
     version, live = F.struct(*names), F.col("live")
     pairs = (
-        join_lookup(history.select(*names), _live_values(source, spec), spec.key)
+        join_lookup(history.select(*names), _live_values(source, spec, run_at), spec.key)
         .groupBy(spec.row_key)
         .agg(
             (F.count(spec.row_key) == 1).alias("usable"),
             first_row(version, names).alias("version"),
             F.when(F.count(live) > 0, first_row(live, spec.type1)).alias("live"),
+            F.first("local_clock").alias("local_clock"),
         )
     )
     row_type = history.select(*names).schema.toNullable()
     if previous is None:
         # With nothing published, a version is compared with the live values directly.
-        return _applied(pairs.withColumn("published", F.lit(None).cast(row_type)), "version", spec, run_at)
+        return _applied(pairs.withColumn("published", F.lit(None).cast(row_type)), "version", spec)
     published = previous.to(row_type).select(spec.row_key, F.struct("*").alias("published"))
-    return _applied(pairs.join(published, spec.row_key, "full"), "published", spec, run_at)
+    return _applied(pairs.join(published, spec.row_key, "full"), "published", spec)
 
 
 def dimension_build_recent(
@@ -82,11 +85,11 @@ def dimension_build_recent(
     is_same_version = F.col("published")[spec.row_key] == F.col("version")[spec.row_key]
     pairs = (
         recent.select(*key, row.alias("version"))
-        .join(_live_values(source, spec), key, "left")
+        .join(_live_values(source, spec, run_at), key, "left")
         .join(open_rows.select(*key, row.alias("published")), key, "left")
         .withColumns({"published": F.when(is_same_version, F.col("published")), "usable": F.lit(True)})
     )
-    return _applied(pairs, "published", spec, run_at)
+    return _applied(pairs, "published", spec)
 
 
 def published_rows(build: DataFrame) -> DataFrame:
@@ -105,29 +108,38 @@ def local_versions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     return history.select(*dimension_columns(spec)).withColumns(_local_stamps(F.struct(*STAMP_COLUMNS), spec))
 
 
-def _live_values(source: DataFrame, spec: DimensionSpec) -> DataFrame:
-    return source.select(*spec.key, F.struct(*spec.type1).alias("live"))
+def _live_values(source: DataFrame, spec: DimensionSpec, run_at: datetime) -> DataFrame:
+    local_clock = to_local_time(instant(run_at), spec.zone)
+    return source.select(*spec.key, F.struct(*spec.type1).alias("live"), local_clock.alias("local_clock"))
+
+
+def _applied(pairs: DataFrame, compared: str, spec: DimensionSpec) -> DataFrame:
+    return pairs.select(*_rules(spec, compared, pairs.schema["live"].dataType))
 
 
-def _applied(pairs: DataFrame, compared: str, spec: DimensionSpec, run_at: datetime) -> DataFrame:
-    """The rules of the dimension, over the structs ``version`` (in UTC), ``live`` and ``published``."""
+@lru_cache
+def _rules(spec: DimensionSpec, compared: str, type1: StructType) -> tuple[Column, ...]:
+    """The rules of the dimension, over the structs ``version`` (in UTC), ``live`` and ``published``.
+
+    The clock comes in as a column, so that every build reuses these expressions and the code generated for them.
+    """
     version, live, published, basis, usable = map(F.col, ("version", "live", "published", compared, "usable"))
     is_published = F.isnotnull(published)
     stays_open, was_open = is_open(spec.open_end, version["valid_to"]), is_open(spec.open_end, basis["valid_to"])
-    moved = F.isnotnull(live) & F.isnotnull(basis) & row_changed(basis, live, pairs.schema["live"].dataType)
+    moved = F.isnotnull(live) & F.isnotnull(basis) & row_changed(basis, live, type1)
     overwritten = moved & was_open
 
     def chosen(name: str, changes: Column, changed: Column, first: Column) -> Column:
         return F.when(changes, changed).when(is_published, published[name]).otherwise(first)
 
     values = _local_stamps(version, spec)
-    local_clock = to_local_time(instant(run_at), spec.zone)
-    values["row_updated_at"] = chosen("row_updated_at", moved & stays_open, local_clock, values["row_updated_at"])
+    stamp = "row_updated_at"
+    values[stamp] = chosen(stamp, moved & stays_open, F.col("local_clock"), values[stamp])
     values |= {name: chosen(name, overwritten, live[name], version[name]) for name in spec.type1}
     refreshed = version
     for name, value in values.items():
         refreshed = refreshed.withField(name, value)
-    return pairs.select(
+    return (
         F.when(usable, refreshed).otherwise(published).alias("row"),
         (usable | is_published).alias("has_row"),
         (~usable).alias("ambiguous"),

@@ -51,7 +51,7 @@ def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec)
 
     One join finds all four. The history may be damaged: each open version of a key is judged on its own.
     """
-    comparison = Comparison(state, history, spec)
+    comparison = Comparison.between(spec, state.rows.schema, history.schema)
     key = list(spec.key)
     proposals, latest_start = comparison.new_side(state), None
     if spec.event_time:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtrail.functions.compare import row_changed
-from rowtrail.functions.times import instant
+from rowtrail.functions.times import instant, run_clock
 from rowtrail.specs import VERSION_COLUMNS, SnapshotSpec, fields_except
 
 # The clock of the run that proposes a version. It is null in versions that are stored already.
@@ -77,13 +77,21 @@ class Comparison:
     so they are computed and shuffled only for the few rows that do start a version.
     """
 
-    def __init__(self, state: SourceState, history: DataFrame, spec: SnapshotSpec) -> None:
+    def __init__(self, spec: SnapshotSpec, source: StructType, history: StructType) -> None:
         self.spec = spec
-        self._identity = identity_columns(spec)
-        self._tracked = spec.tracked_fields(state.rows.schema)
-        self.tracks_new_column = tracks_new_column(spec, state.rows.schema, history.schema)
-        proposed = proposed_versions([state], spec).withColumns(self._identity).schema
-        self.row_type = StructType([*history.schema, *fields_except(proposed, history.columns)]).toNullable()
+        self.tracks_new_column = tracks_new_column(spec, source, history)
+        self._tracked = spec.tracked_fields(source)
+        identity, is_proposed = identity_columns(spec), F.isnotnull(PROPOSED_AT)
+        self._identity = {name: F.when(is_proposed, value).otherwise(F.col(name)) for name, value in identity.items()}
+        no_rows = SourceState(SparkSession.active().range(0).select().to(source.toNullable()), run_clock())
+        proposed = proposed_versions([no_rows], spec).withColumns(identity).schema
+        self.row_type = StructType([*history, *fields_except(proposed, history.names)]).toNullable()
+
+    @staticmethod
+    @lru_cache
+    def between(spec: SnapshotSpec, source: StructType, history: StructType) -> Comparison:
+        """The comparison for two schemas. Successive runs share it, since building expressions is slow."""
+        return Comparison(spec, source, history)
 
     def old_side(self, open_rows: DataFrame) -> DataFrame:
         """The key and ``old`` of every open version."""
@@ -112,10 +120,7 @@ class Comparison:
 
     def identified(self, versions: DataFrame) -> DataFrame:
         """Fill in the identity of the proposed versions among flat rows of ``row_type``."""
-        proposed = F.isnotnull(PROPOSED_AT)
-        return versions.withColumns(
-            {name: F.when(proposed, value).otherwise(F.col(name)) for name, value in self._identity.items()}
-        )
+        return versions.withColumns(self._identity)
 
     def _changed(self, old: Column, new: Column) -> Column:
         if self.tracks_new_column:

@@ -59,7 +59,7 @@ class SnapshotSpec:
     captured: Callable[[Column], Mapping[str, Column]] | None = None
 
     def __post_init__(self) -> None:
-        _require_columns(key=self.key, tracked=self.tracked)
+        _freeze_columns(self, "key", "tracked")
         _require_marker(self.open_end)
 
     def tracked_fields(self, source: StructType) -> list[StructField]:
@@ -95,7 +95,7 @@ class DimensionSpec:
     keyed_by_version_id: bool = False
 
     def __post_init__(self) -> None:
-        _require_columns(key=self.key, type2=self.type2, type1=self.type1)
+        _freeze_columns(self, "key", "type2", "type1")
         _require_marker(self.open_end)
         names = [name.lower() for name in (*self.key, *self.type2, *self.type1)]
         if len(set(names)) < len(names):
@@ -129,10 +129,13 @@ class DimensionSpec:
         }
 
 
-def _require_columns(**lists: Sequence[str]) -> None:
-    for option, names in lists.items():
+def _freeze_columns(spec: SnapshotSpec | DimensionSpec, *options: str) -> None:
+    """Check the lists of column names and make them tuples, so that a spec can be hashed."""
+    for option in options:
+        names = getattr(spec, option)
         if isinstance(names, str) or not names:
             raise ValueError(f"{option} must be a non-empty list of column names, not {names!r}")
+        object.__setattr__(spec, option, tuple(names))
 
 
 def _require_marker(open_end: datetime | None) -> None:
