@@ -27,7 +27,7 @@ from rowtrail.operators.snapshot import open_versions
 from rowtrail.plans.dimension_job import DimensionJob
 from rowtrail.plans.feed_job import FeedSpec
 from rowtrail.plans.states import Extracts
-from rowtrail.sources.warehouse import MODEL, RAW, SNAPSHOT, Warehouse
+from rowtrail.sources.warehouse import MODEL, SNAPSHOT, Warehouse
 from rowtrail.streaming.feed import EventHistorySink, MirrorSink, id_blocks
 from rowtrail.streaming.inbox import Inbox
 from rowtrail.streaming.totals import TotalsSink
@@ -96,7 +96,7 @@ def status_history_sink(warehouse: Warehouse) -> EventHistorySink:
     history.create("id BIGINT, status STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ")
     return EventHistorySink(
         history=history,
-        log=warehouse.table(RAW, "status_changes"),
+        log=warehouse.stream_state("status_history", "log"),
         quarantine=warehouse.quarantine("status_events"),
         spec=FeedSpec(key=["id"], values=["status"]),
         event_time="updated_at",
@@ -125,7 +125,7 @@ def feed_checks_sink(warehouse: Warehouse) -> TotalsSink:
     )
     return TotalsSink(
         totals=totals,
-        ledger=warehouse.table(RAW, "feed_arrivals"),
+        ledger=warehouse.stream_state("feed_checks", "ledger"),
         row_id="change_id",
         time_group=("window_start", start_of_hour(F.col("received_at"))),
         amounts=failures,
@@ -150,7 +150,7 @@ def event_revenue_sink(warehouse: Warehouse, listing_history: DataFrame) -> Tota
     totals.create("event_id BIGINT, local_date DATE, purchases BIGINT, tickets BIGINT, revenue DECIMAL(22,2)")
     return TotalsSink(
         totals=totals,
-        ledger=warehouse.table(RAW, "purchase_arrivals"),
+        ledger=warehouse.stream_state("event_revenue", "ledger"),
         row_id="purchase_id",
         time_group=("local_date", to_local_time("purchased_at", LOCAL_ZONE).cast("date")),
         other_groups=["event_id"],

@@ -28,8 +28,9 @@ from rowtrail.operators.snapshot import (
 from rowtrail.operators.versioning import SourceState, tracks_new_column
 from rowtrail.plans.states import Extracts, pending_states, screened_state
 from rowtrail.sources.quarantine import Quarantine
+from rowtrail.sources.revisions import Revision
 from rowtrail.sources.scratch import materialize_counted, temporary_copy
-from rowtrail.sources.tables import PART, Revision
+from rowtrail.sources.tables import PART
 from rowtrail.sources.versions import OPEN, VersionTable, as_sound, version_part
 from rowtrail.sources.warehouse import Warehouse
 from rowtrail.specs import SnapshotSpec
@@ -107,9 +108,9 @@ class SnapshotJob:
         self.history.require_marker(self.spec.open_end)
         queried = [self._queried(state) for state in states]
         if self.history.is_empty:
-            draft = as_sound(self._draft_flagged(self._first_versions(queried), queried[-1]), self.spec.open_end)
+            draft = as_sound(self._draft_flagged(self._first_versions(queried), queried), self.spec.open_end)
         elif self._can_advance():
-            draft = self._draft_flagged(advance(queried, self.history.read([OPEN]), self.spec), queried[-1])
+            draft = self._draft_flagged(advance(queried, self.history.read([OPEN]), self.spec), queried)
         else:
             draft = self._draft_merged(*queried)
         return draft.with_progress(run_at=states[-1].run_at.isoformat())
@@ -122,7 +123,7 @@ class SnapshotJob:
         findings, count = materialize_counted(keys.where("faulty").drop("faulty"), "findings")
         if count:
             raise CheckFailed(f"{count} keys of {self.history.name} have faulty open versions", findings)
-        certified = as_sound(self.history.draft_unchanged(), self.spec.open_end)
+        certified = as_sound(self.history.latest.successor(), self.spec.open_end)
         (latest_start,) = self.history.read().agg(F.max("valid_from")).first()
         if latest_start and not self.spec.event_time and not self.history.has_finished(latest_start):
             certified = certified.with_progress(run_at=latest_start.isoformat())
@@ -150,7 +151,7 @@ class SnapshotJob:
             return advance(states, versions.limit(0), self.spec)
         return versions.withColumns({IS_NEW: F.lit(True), IS_STALE: F.isnull("valid_from")})
 
-    def _draft_flagged(self, flagged: DataFrame, last: SourceState) -> Revision:
+    def _draft_flagged(self, flagged: DataFrame, states: Sequence[SourceState]) -> Revision:
         """Write the result of ``advance`` in place of the open part. One write also counts and sorts out."""
         stale = F.col(IS_STALE)
         counts = Observation()
@@ -160,9 +161,10 @@ class SnapshotJob:
             F.count_if(~is_open(self.spec.open_end)).alias("closed"),
         )
         divided = observed.withColumn(PART, F.when(stale, STALE).otherwise(version_part()))
-        draft = self.history.draft(divided.drop(IS_NEW, IS_STALE), replacing=[OPEN])
+        is_one_join = len(states) == 1 and not self.history.is_empty
+        draft = self.history.draft(divided.drop(IS_NEW, IS_STALE), replacing=[OPEN], in_buckets=is_one_join)
         if STALE in draft.written:
-            self._quarantine_stale(self.history.read([STALE], draft), last)
+            self._quarantine_stale(self.history.read([STALE], draft), states[-1])
         return draft.without_written(STALE).with_summary(**counts.get)
 
     def _draft_merged(self, state: SourceState) -> Revision:

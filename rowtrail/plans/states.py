@@ -11,16 +11,15 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtrail.functions.times import instant, run_clock
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
 from rowtrail.operators.screening import REASON, judge_keys, rejected_rows
 from rowtrail.operators.versioning import SourceState
 from rowtrail.sources.quarantine import Quarantine
+from rowtrail.sources.revisions import Revision
 from rowtrail.sources.scratch import temporary_location
-from rowtrail.sources.tables import PART, Revision, StoredTable
-from rowtrail.specs import fields_except
+from rowtrail.sources.tables import PART, StoredTable
 
 _ACCEPTED, _REFUSED = "accepted", "refused"
 _SCREENED = "screened_through"
@@ -55,8 +54,7 @@ def split_by_run(judged: Extracts, clocks: Sequence[datetime]) -> Iterator[tuple
     run_number = F.array_position(F.array(*map(instant, clocks)), F.col(judged.clock)).cast("string")
     divided = judged.rows.withColumn(PART, F.when(F.isnull(REASON), run_number).otherwise(_REFUSED))
     with _staged(divided) as (staging, staged):
-        values = StructType(fields_except(staged.schema, [judged.clock, REASON]))
-        runs = [staging.read_folders(staged.folders([str(number + 1)]), values) for number in range(len(clocks))]
+        runs = [staging.read([str(number + 1)], staged).drop(judged.clock, REASON) for number in range(len(clocks))]
         yield runs, staging.read([_REFUSED], staged) if _REFUSED in staged.written else None
 
 

@@ -5,21 +5,24 @@ writes to a new folder, checks what it wrote, and then publishes one small file
 folders. Until then readers, and a restarted job, see the table as it was.
 
 A table is divided into named parts, such as ``open`` and ``closed``. A write replaces some parts and adds
-to the others, so its cost follows the rows it touches and not the size of the table.
+to the others, so its cost follows the parts it touches and not the size of the table.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtrail.errors import ConcurrentWrite
+from rowtrail.sources.catalog import Buckets, register_files, sql_text
 from rowtrail.sources.folders import Folder
+from rowtrail.sources.revisions import Revision
 from rowtrail.specs import fields_except
 
 # The column that assigns rows to parts, by short labels of letters, digits and dashes. It is not stored.
@@ -34,49 +37,6 @@ _WRITE_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Revision:
-    """One state of a stored table.
-
-    Attributes:
-        number: Counts the table's revisions from 1.
-        columns: The schema, in Spark's JSON form.
-        written: For each part, the folder that this revision wrote.
-        kept: For each part, the folders taken over from earlier revisions.
-        progress: What the table has absorbed so far, such as the last run. Later revisions inherit it.
-        summary: What this revision alone did.
-    """
-
-    number: int
-    columns: Mapping[str, Any]
-    written: Mapping[str, str]
-    kept: Mapping[str, list[str]]
-    progress: Mapping[str, Any]
-    summary: Mapping[str, Any] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders of the given parts, by default of the whole table."""
-        held = [(part, folder) for part, folders in self.kept.items() for folder in folders]
-        return [folder for part, folder in (*held, *self.written.items()) if parts is None or part in parts]
-
-    def without_kept(self) -> Revision:
-        """The revision reduced to the rows that it wrote itself."""
-        return replace(self, kept={})
-
-    def without_written(self, part: str) -> Revision:
-        return replace(self, written={other: folder for other, folder in self.written.items() if other != part})
-
-    def with_progress(self, **progress: Any) -> Revision:
-        return replace(self, progress={**self.progress, **progress})
-
-    def with_summary(self, **summary: Any) -> Revision:
-        return replace(self, summary=summary)
-
-
 class StoredTable:
     """A table at a location, with one writer at a time. Given a name, it is also kept in Spark's catalog."""
 
@@ -85,7 +45,8 @@ class StoredTable:
         self.name = name
         self._folder = Folder(spark, location)
         self._latest: Revision | None = None
-        self._registered: StructType | None = None
+        self._own_folders: set[str] = set()
+        self._registered_as: tuple[StructType, str] | None = None
         published = [entry for entry in self._folder.names(_REVISIONS) if entry.endswith(".json")]
         if published:
             self._latest = self.revision(int(published[-1].removesuffix(".json")))
@@ -119,7 +80,7 @@ class StoredTable:
         return reached is not None and reached >= position
 
     def revision(self, number: int) -> Revision:
-        return Revision(**json.loads(self._folder.read_text(_revision_file(number))))
+        return Revision.from_json(self._folder.read_text(_revision_file(number)))
 
     def revisions(self, after: int = 0) -> list[Revision]:
         """The published revisions that follow number ``after``, oldest first."""
@@ -130,107 +91,119 @@ class StoredTable:
         revision = revision or self.latest
         if revision is None:
             raise FileNotFoundError(f"nothing has been published at {self._folder.location}")
-        return self.read_folders(revision.folders(parts), revision.schema)
-
-    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        """The rows in some of the table's folders. Columns added since they were written are null."""
-        return self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
+        return self._read_folders(revision.folders(parts), revision)
 
     def read_log(self, schema: str) -> DataFrame:
         """One row per published revision, with the fields of ``Revision`` that the DDL text ``schema`` names."""
         return self.spark.read.json(self._folder.make(_REVISIONS), schema, pathGlobFilter="*.json")
 
-    def draft(self, rows: DataFrame, replacing: Collection[str] | None = None) -> Revision:
+    def draft(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None = None,
+        buckets: Buckets | None = None,
+        in_buckets: bool = False,
+    ) -> Revision:
         """Write the next revision without publishing it.
 
         Args:
             rows: The rows to write, divided by their ``_part`` column if they have one. They may add columns.
             replacing: The parts whose present rows are dropped. By default all are; ``()`` appends.
+            buckets: A new bucketing, when all parts are replaced. By default the table keeps the one it has.
+            in_buckets: The rows come from a join on the table's buckets, so need no shuffle to go back into them.
         """
-        base = self.draft_unchanged()
-        name = self._folder.reserve(str(base.number))
-        writer = rows.write.options(**_WRITE_OPTIONS)
-        if PART in rows.columns:
-            writer.partitionBy(PART).parquet(self._folder.path(name))
-            entries = [entry for entry in self._folder.names(name) if entry.startswith(f"{PART}=")]
-            written = {entry.removeprefix(f"{PART}="): f"{name}/{entry}" for entry in entries}
-        else:
-            writer.parquet(self._folder.path(name))
-            written = {_UNDIVIDED: name}
-
+        latest = self.latest
+        base = latest.successor() if latest else Revision()
         schema, kept = StructType(fields_except(rows.schema, [PART])).toNullable(), {}
         if replacing is not None:
             schema = StructType([*schema, *fields_except(base.schema, schema.names)])
             kept = {part: folders for part, folders in base.kept.items() if part not in replacing}
-        return replace(base, columns=schema.jsonValue(), written=written, kept=kept)
-
-    def draft_unchanged(self) -> Revision:
-        """A next revision with the very rows of the present one."""
-        latest = self.latest
-        if latest is None:
-            return Revision(1, StructType().jsonValue(), {}, {}, {})
-        kept = {part: latest.folders([part]) for part in sorted({*latest.kept, *latest.written})}
-        return Revision(latest.number + 1, latest.columns, {}, kept, latest.progress)
+        buckets = base.buckets if kept else buckets or base.buckets
+        if buckets and not in_buckets:
+            rows = rows.repartition(buckets.number, *buckets.columns)
+        return self._write(rows, replace(base, schema=schema, kept=kept, buckets=buckets))
 
     def publish(self, draft: Revision) -> None:
         """Make a draft the table's content, together with its progress."""
         try:
-            self._folder.create_text(_revision_file(draft.number), json.dumps(asdict(draft)))
+            self._folder.create_text(_revision_file(draft.number), draft.to_json())
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self._folder.location} already has revision {draft.number}") from error
-        self._latest = draft
+        previous, self._latest = self._latest, draft
         self._register(draft)
-        self._release_superseded(draft.number)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. ``rows`` may be computed from the table itself."""
-        self.publish(self.draft(rows))
-
-    def append(self, rows: DataFrame) -> None:
-        self.publish(self.draft(rows, replacing=()))
+        self._release_superseded(draft, previous)
 
     def create(self, schema: StructType | str) -> None:
         """Start the table empty, unless it exists. The schema may be DDL text."""
         if not self.exists:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.publish(replace(self.draft_unchanged(), columns=columns.toNullable().jsonValue()))
+            self.publish(Revision(schema=columns.toNullable()))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless it exists."""
         if not self.exists:
             self.overwrite(rows)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table. ``rows`` may be computed from the table itself."""
+        self.publish(self.draft(rows))
+
+    def append(self, rows: DataFrame) -> None:
+        self.publish(self.draft(rows, replacing=()))
+
+    def consolidate(self, buckets: Buckets | None = None) -> None:
+        """Rewrite the same rows into one folder per part, as every append leaves one more.
+
+        Given ``buckets``, the table is bucketed from now on, and joins on those columns no longer shuffle it.
+        """
+        parts = [self.read([part]).withColumn(PART, F.lit(part)) for part in self.latest.parts or [_UNDIVIDED]]
+        self.publish(self.draft(reduce(DataFrame.union, parts), buckets=buckets))
+
+    def superseded_locations(self) -> list[str]:
+        """The folders that only older revisions use, for a retention job to remove once their readers have left."""
+        older = {folder for revision in self.revisions() for folder in revision.written.values()}
+        unused = sorted(older.difference(self.latest.folders()))
+        return [self._folder.path(folder) for folder in unused if self._folder.exists(folder)]
+
+    def _write(self, rows: DataFrame, draft: Revision) -> Revision:
+        """Write rows to a new folder, and note in the draft where each part lies."""
+        folder, is_divided = self._folder.reserve(str(draft.number)), PART in rows.columns
+        writer = (rows.write.partitionBy(PART) if is_divided else rows.write).options(**_WRITE_OPTIONS)
+        if draft.buckets:
+            draft.buckets.write(self.spark, writer, self._folder.path(folder))
+        else:
+            writer.parquet(self._folder.path(folder))
+        if not is_divided:
+            return replace(draft, written={_UNDIVIDED: folder})
+        entries = [entry for entry in self._folder.names(folder) if entry.startswith(f"{PART}=")]
+        return replace(draft, written={entry.removeprefix(f"{PART}="): f"{folder}/{entry}" for entry in entries})
+
+    def _read_folders(self, folders: Sequence[str], revision: Revision) -> DataFrame:
+        """Columns that were added after a folder was written are null in its rows."""
+        if revision.buckets:
+            return revision.buckets.read(self.spark, revision.schema, self._glob(folders))
+        return self.spark.read.schema(revision.schema).parquet(*map(self._folder.path, folders))
+
+    def _glob(self, folders: Sequence[str]) -> str:
+        return self._folder.path("{" + ",".join(folders) + "}") if folders else self._folder.make("empty")
+
     def _register(self, revision: Revision) -> None:
         """Point the catalog at the revision's folders. One glob names them all, so they switch at once."""
         if self.name is None:
             return
-        folders = revision.folders()
-        location = self._folder.path("{" + ",".join(folders) + "}") if folders else self._folder.make("empty")
-        if self._registered == revision.schema:
+        location, using = self._glob(revision.folders()), revision.buckets.using if revision.buckets else "parquet"
+        if self._registered_as == (revision.schema, using):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
         else:
-            register_files(self.spark, self.name, revision.schema.toDDL(), location)
-            self._registered = revision.schema
-
-    def _release_superseded(self, number: int) -> None:
-        """Free the folders this object wrote that fell out of use a revision ago, when readers have left."""
-        if number > 2:
-            for folder in set(self.revision(number - 2).folders()) - set(self.revision(number - 1).folders()):
-                self._folder.release(folder)
-
-
-def register_files(spark: SparkSession, name: str, columns: str, location: str, format: str = "parquet") -> None:
-    """Enter files in the catalog as an external table, in place of an earlier external table of that name."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view or by a table that owns its files")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING {format} LOCATION {sql_text(location)}")
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            register_files(self.spark, self.name, revision.schema.toDDL(), location, using)
+            self._registered_as = (revision.schema, using)
+
+    def _release_superseded(self, latest: Revision, previous: Revision | None) -> None:
+        """Free the folders that this very object wrote, once neither the latest nor the previous readers need them."""
+        self._own_folders.update(latest.written.values())
+        for folder in self._own_folders.difference(latest.folders(), previous.folders() if previous else ()):
+            self._folder.release(folder)
+            self._own_folders.remove(folder)
 
 
 def _number_after(revision: Revision | None) -> int:

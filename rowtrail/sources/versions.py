@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.times import run_clock
 from rowtrail.functions.validity import has_open_marker
-from rowtrail.sources.tables import PART, Revision, StoredTable
+from rowtrail.sources.revisions import Revision
+from rowtrail.sources.tables import PART, StoredTable
 
 OPEN = "open"
 CLOSED = "closed"
@@ -39,10 +40,6 @@ class VersionTable(StoredTable):
         clocks = {revision.progress.get("run_at") for revision in self.revisions()}
         return {datetime.fromisoformat(text) for text in clocks if text}
 
-    def was_sound_since(self, number: int) -> bool:
-        """Whether revision ``number`` was sound and only runs have changed the table since."""
-        return all(revision.progress.get("sound_under") for revision in self.revisions(after=number - 1))
-
     def has_finished(self, run_at: datetime) -> bool:
         return self.has_reached("run_at", run_clock(run_at).isoformat())
 
@@ -52,29 +49,35 @@ class VersionTable(StoredTable):
         if stored not in (None, _marker_name(open_end)):
             raise ValueError(f"the open versions of {self.name} end in {stored}; migrate the marker first")
 
-    def draft(self, rows: DataFrame, replacing: Collection[str] | None = None) -> Revision:
+    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Replace the table, or some parts, by versions made outside a run. Nothing is assumed of them."""
+        self.publish(self.draft(rows, parts).with_progress(sound_under=None, history_revision=None))
+
+    def append(self, rows: DataFrame) -> None:
+        self.overwrite(rows, parts=())
+
+    def read_changed_since(self, number: int) -> DataFrame | None:
+        """The open versions, and those closed after revision ``number``.
+
+        The result is ``None`` unless the table was sound then and only runs have changed it since.
+        """
+        revisions = self.revisions(after=number - 1)
+        latest, settled = revisions[-1], set(revisions[0].folders([CLOSED]))
+        if not settled.issubset(latest.folders()) or not all(each.progress.get("sound_under") for each in revisions):
+            return None
+        return self._read_folders([folder for folder in latest.folders() if folder not in settled], latest)
+
+    def _write(self, rows: DataFrame, draft: Revision) -> Revision:
         """Write versions, each to its part, and keep the row count of both parts in the progress."""
         divided = rows if PART in rows.columns else rows.withColumn(PART, version_part())
         written = Observation()
         counts = [F.count_if(F.col(PART) == part).alias(part) for part in (OPEN, CLOSED)]
-        draft = super().draft(divided.observe(written, *counts), replacing)
+        draft = super()._write(divided.observe(written, *counts), draft)
         before = draft.progress.get("rows", {})
         return draft.with_progress(
             rows={part: count + (before[part] if part in draft.kept else 0) for part, count in written.get.items()}
         )
 
-    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Replace the table, or some parts, by versions made outside a run. Nothing is assumed of them."""
-        self.publish(self.draft(rows, parts).with_progress(sound_under=None))
-
-    def append(self, rows: DataFrame) -> None:
-        self.overwrite(rows, parts=())
-
-    def read_changed_since(self, number: int) -> DataFrame:
-        """The open versions, and those closed after revision ``number``."""
-        latest, settled = self.latest, set(self.revision(number).folders([CLOSED]))
-        return self.read_folders([folder for folder in latest.folders() if folder not in settled], latest.schema)
-
 
 def version_part() -> Column:
     """The part that a version belongs to. Either open marker counts, so the layout needs no spec."""

@@ -7,17 +7,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtrail.sources.catalog import register_files, sql_text
 from rowtrail.sources.declared import Source
 from rowtrail.sources.folders import Folder
 from rowtrail.sources.quarantine import Quarantine
 from rowtrail.sources.scratch import scratch_location
-from rowtrail.sources.tables import StoredTable, register_files, sql_text
+from rowtrail.sources.tables import StoredTable
 from rowtrail.sources.versions import VersionTable
 
 RAW = "raw"
 SNAPSHOT = "snapshot"
 MODEL = "model"
 QUARANTINE = "quarantine"
+STREAMS = "streams"
 
 
 class Warehouse:
@@ -56,6 +58,10 @@ class Warehouse:
     def table(self, layer: str, name: str) -> StoredTable:
         return StoredTable(self.spark, self.location(layer, name), self.qualified_name(layer, name))
 
+    def stream_state(self, stream: str, name: str) -> StoredTable:
+        """A table that only its stream reads, and that is therefore not in the catalog."""
+        return StoredTable(self.spark, self.location(STREAMS, stream, name))
+
     def history(self, name: str) -> VersionTable:
         return VersionTable(self.spark, self.location(SNAPSHOT, name), self.qualified_name(SNAPSHOT, name))
 

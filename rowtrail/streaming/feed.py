@@ -18,7 +18,8 @@ from rowtrail.operators.skew import join_lookup
 from rowtrail.operators.timeline import versions_from_changes
 from rowtrail.plans.feed_job import FeedSpec, Mirror
 from rowtrail.sources.quarantine import Quarantine
-from rowtrail.sources.tables import PART, Revision, StoredTable
+from rowtrail.sources.revisions import Revision
+from rowtrail.sources.tables import PART, StoredTable
 
 
 def id_blocks(column: str, block: int = 1 << 24, shards: int = 64) -> Column:
@@ -61,24 +62,23 @@ class EventHistorySink:
             return
         fault = F.when(has_null(self.spec.key), "null_key").when(F.isnull(self.event_time), "null_time")
         admitted, touched = _admit(batch, batch_id, fault, self.shard, self.quarantine)
+        changes = self.spec.changes(admitted, F.col(self.event_time).alias("valid_from"))
         if not self.log.has_reached("batch", batch_id):
-            changes = self.spec.changes(admitted, F.col(self.event_time).alias("valid_from"))
             self.log.publish(self._draft(self.log, changes, (), batch_id))
-        self.history.publish(self._draft(self.history, self._versions(touched), touched, batch_id))
+        self.history.publish(self._draft(self.history, self._versions(changes, touched), touched, batch_id))
 
     def _draft(self, table: StoredTable, rows: DataFrame, replacing: Sequence[str], batch_id: int) -> Revision:
         return table.draft(rows.withColumn(PART, self.shard), replacing).with_progress(batch=batch_id)
 
-    def _versions(self, touched: Sequence[str]) -> DataFrame:
-        """The touched shards of the history, after the log's newest batch."""
+    def _versions(self, newest: DataFrame, touched: Sequence[str]) -> DataFrame:
+        """The touched shards of the history, after the ``newest`` changes have been logged."""
         key, start, since = list(self.spec.key), F.col("valid_from"), F.col("_since")
-        newest = self.log.read(revision=self.log.latest.without_kept())
         earliest = newest.groupBy(*key).agg(F.min("valid_from").alias("_since"))
         log = self.log.read(touched)
         ordering = Ordering(log, key, ["valid_from"])
         recent = join_lookup(log, earliest, key, "inner", ordering.hot).where(start >= since).drop("_since")
         changes = last_changes(recent, [*key, "valid_from"], self.spec.position).drop(self.spec.position)
-        if not self.history.exists:
+        if self.history.is_empty:
             return self._derived(changes, ordering)
 
         stored = join_lookup(self.history.read(touched), earliest, key, hot=ordering.hot)

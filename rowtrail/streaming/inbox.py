@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtrail.functions.times import instant
 from rowtrail.sources.declared import Source
 from rowtrail.sources.folders import Folder
-from rowtrail.sources.warehouse import Warehouse
+from rowtrail.sources.warehouse import STREAMS, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -24,7 +24,7 @@ class Inbox:
 
     def __init__(self, warehouse: Warehouse, name: str, source: Source) -> None:
         self._spark, self._source = warehouse.spark, source
-        self._home = Folder(warehouse.spark, warehouse.location("streams", name))
+        self._home = Folder(warehouse.spark, warehouse.location(STREAMS, name))
         self.location = self._home.make("inbox")
 
     def start(self, handle: BatchHandler, **trigger: str | bool) -> StreamingQuery:

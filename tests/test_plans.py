@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from rowtrail import SourceState
+from rowtrail import Buckets, SourceState
 from rowtrail.marketplace import listing_reports, quality, status_reports
 from rowtrail.marketplace.project import LISTING, LISTING_DIM, LISTING_HISTORY, LISTING_SOURCE
 from rowtrail.operators.advance import advance
 from rowtrail.operators.dimension import dimension_build_recent
 from rowtrail.operators.screening import accepted_rows
 from rowtrail.operators.snapshot import snapshot_changes, snapshot_initial
+from rowtrail.sources.versions import OPEN
 from tests.samples import CLOCKS, T1, settings
 
 
@@ -74,6 +75,15 @@ def test_a_regular_dimension_build_shuffles_each_input_once(spark, data_dir, sta
     assert shape(plan_of(build)) == (3, 3, 2)
 
 
+def test_with_bucketed_tables_a_run_and_a_build_shuffle_only_the_source(warehouse, state, history, plan_of):
+    stored = warehouse.history("listing")
+    stored.seed(history)
+    stored.consolidate(Buckets(LISTING.key, 3))
+    versions = stored.read([OPEN])
+    assert shape(plan_of(advance([state], versions, LISTING.snapshot))) == (2, 1, 1)
+    assert shape(plan_of(dimension_build_recent(versions, state.rows, stored.read([OPEN]), LISTING, T1))) == (3, 1, 2)
+
+
 @pytest.mark.parametrize(
     "report",
     [

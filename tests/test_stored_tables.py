@@ -63,6 +63,16 @@ def test_a_writer_frees_only_superseded_folders_of_its_own(spark, tmp_path):
         stored.overwrite(numbers(value))
     assert sorted(folder.name[0] for folder in tmp_path.glob("[0-9]-*")) == ["1", "4", "5"]
     assert bag(stored.read(revision=stored.revision(4))) == {(4,): 1}
+    assert [Path(location).name[0] for location in stored.superseded_locations()] == ["1", "4"]
+
+
+def test_consolidating_keeps_rows_and_progress_in_fewer_folders(warehouse):
+    stored = warehouse.quarantine("numbers")
+    for value in range(3):
+        stored.add_once(numbers(value), "batch", value)
+    stored.consolidate()
+    assert len(stored.latest.folders()) == 1 and stored.has_reached("batch", 2)
+    assert bag(warehouse.spark.table(stored.name)) == Counter(zip(range(3)))
 
 
 def test_a_table_that_owns_its_files_is_never_replaced(warehouse):
