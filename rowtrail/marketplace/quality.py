@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from rowtrail.marketplace.project import (
     LISTING_HISTORY,
     LISTING_SOURCE,
     LOCAL_ZONE,
+    SOURCES_AS_OF,
     STATUS_EXTRACTS,
     STATUS_FEED,
     STATUS_HISTORY,
     STATUS_SOURCE,
 )
 from rowtrail.operators import audit, checks
+from rowtrail.operators.dimension import dimension_build
 from rowtrail.operators.screening import accepted_rows
 
 # The columns that must be unique and not null.
@@ -82,6 +86,14 @@ def dimension_rebuild_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dimension_refresh_preview(spark: SparkSession, data_dir: str, run_at: datetime = SOURCES_AS_OF) -> DataFrame:
+    """A dry run of the dimension's refresh: the rows that it would insert, close or overwrite, as they would be."""
+    history, dimension = LISTING_HISTORY.read(spark, data_dir), LISTING_DIM.read(spark, data_dir)
+    source = accepted_rows(LISTING_SOURCE.read(spark, data_dir), LISTING.key)
+    build = dimension_build(history, source, dimension, LISTING, run_at)
+    return build.where("inserted OR closed OR overwritten").select("row.*", "inserted", "closed", "overwritten")
+
+
 def history_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, how far the open versions have fallen behind the live listings."""
     versions = audit.source_drift(LISTING_HISTORY.read(spark, data_dir), LISTING_SOURCE.read(spark, data_dir), LISTING)

@@ -27,7 +27,7 @@ from rowtrail.operators.snapshot import snapshot_initial
 from rowtrail.operators.versioning import SourceState
 from rowtrail.plans.feed_job import FeedSpec, Mirror, load_and_snapshot
 from rowtrail.plans.maintenance import merge_staged
-from rowtrail.plans.snapshot_job import SnapshotJob, require_clean_run
+from rowtrail.plans.snapshot_job import SnapshotJob, SourceQuery, require_clean_run
 from rowtrail.plans.states import Extracts
 from rowtrail.sources.warehouse import RAW, Warehouse
 from rowtrail.specs import SnapshotSpec
@@ -35,6 +35,17 @@ from rowtrail.specs import SnapshotSpec
 _VERSION = ("id", "status", "updated_at", "valid_from", "valid_to")
 _HISTORY = ("scd_id", "id", "status", "updated_at", "row_updated_at", "valid_from", "valid_to")
 
+_ORDER_STAGES = """
+    SELECT 'order-' || id AS order_code,
+        CASE
+            WHEN status = 'delivered' THEN 'fulfilled'
+            WHEN status IN ('cancelled', 'returned', 'refunded') THEN 'undone'
+            ELSE 'under_way'
+        END AS stage
+    FROM {orders}
+    WHERE status IS NOT NULL
+"""
+
 
 def status_snapshot_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Snapshot every status extract in turn into a stored history whose open versions end in the far future."""
@@ -112,6 +123,15 @@ def snapshot_custom_strategy(spark: SparkSession, data_dir: str, warehouse: Ware
     return job.history.read().select("scd_id", "id", "status", "valid_from", "valid_to")
 
 
+def snapshot_sql_source(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """A coarser history for customers, of the stage that each order is at: a snapshot of a SQL query."""
+    spec = SnapshotSpec(key=["order_code"], tracked=["stage"])
+    query = SourceQuery(STATUS.key, lambda orders: spark.sql(_ORDER_STAGES, orders=orders))
+    job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "order_stage", spec, query)
+    job.replay(Extracts(STATUS_EXTRACTS.read(spark, data_dir)))
+    return job.history.read().select("scd_id", "order_code", "stage", "valid_from", "valid_to")
+
+
 def snapshot_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon the last run between writing and publishing, then start the job again."""
     spec = SnapshotSpec(key=["id"], tracked=["status"], hard_deletes=True)

@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.functions.times import FAR_FUTURE, instant, month_text
-from rowtrail.marketplace.project import LISTING, LISTING_HISTORY, STATUS, STATUS_FEED, STATUS_HISTORY, with_text_end
+from rowtrail.marketplace.project import (
+    LISTING,
+    LISTING_EXTRACTS,
+    LISTING_HISTORY,
+    STATUS,
+    STATUS_FEED,
+    STATUS_HISTORY,
+    with_text_end,
+)
 from rowtrail.operators.mutations import last_changes
 from rowtrail.operators.rewriting import compact_versions, splice_corrections
 from rowtrail.plans.maintenance import archive_closed, migrate_open_marker, write_repaired
+from rowtrail.plans.snapshot_job import SnapshotJob
+from rowtrail.plans.states import Extracts
 from rowtrail.sources.warehouse import SNAPSHOT, Warehouse
 
 
@@ -31,6 +41,17 @@ def history_repair_intervals(spark: SparkSession, data_dir: str, warehouse: Ware
     return history.read().select("scd_id", "list_id", "valid_from", "valid_to", "repaired")
 
 
+def history_takeover(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Take over the listing history from the tool that kept it: repair it, certify it, and apply the extracts."""
+    job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "listing", LISTING.snapshot)
+    if not job.history.exists:
+        write_repaired(LISTING_HISTORY.read(spark, data_dir), job.history, LISTING.key, job.quarantine)
+    if not job.history.is_sound:
+        job.certify()
+    job.replay(Extracts(LISTING_EXTRACTS.read(spark, data_dir)))
+    return job.history.read().drop("repaired")
+
+
 def history_compaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Shrink the listing history as if only the seller had been tracked."""
     history = (warehouse or Warehouse.scratch(spark)).history("listing_compacted")
