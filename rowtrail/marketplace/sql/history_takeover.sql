@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT *, lead(valid_from) OVER (PARTITION BY list_id ORDER BY valid_from, scd_id) AS next_from
+    SELECT * REPLACE (nullif(valid_to, TIMESTAMP '9999-12-31 23:59:59.999') AS valid_to),
+        lead(valid_from) OVER (PARTITION BY list_id ORDER BY valid_from, scd_id) AS next_from
     FROM listing_history WHERE list_id IS NOT NULL
 ), repaired AS (
     SELECT * EXCLUDE (next_from) REPLACE (
@@ -18,6 +19,7 @@ WITH stored AS (
         list_id, seller_id, event_id, total_price, md5(coalesce(total_price::VARCHAR, '_null_')),
         extracted_at, extracted_at, NULL, 1
     FROM accepted_listing_extracts
+    WHERE extracted_at > ALL (SELECT valid_from FROM stored)
 ), starts AS (
     FROM sightings
     QUALIFY [seller_id, event_id]

@@ -18,7 +18,7 @@ from rowtrail.marketplace.project import (
     with_text_end,
 )
 from rowtrail.operators.mutations import last_changes
-from rowtrail.operators.rewriting import compact_versions, splice_corrections
+from rowtrail.operators.rewriting import compact_versions, splice_corrections, switch_open_marker
 from rowtrail.plans.maintenance import archive_closed, migrate_open_marker, write_repaired
 from rowtrail.plans.snapshot_job import SnapshotJob
 from rowtrail.plans.states import Extracts
@@ -45,7 +45,8 @@ def history_takeover(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Take over the listing history from the tool that kept it: repair it, certify it, and apply the extracts."""
     job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "listing", LISTING.snapshot)
     if not job.history.exists:
-        write_repaired(LISTING_HISTORY.read(spark, data_dir), job.history, LISTING.key, job.quarantine)
+        inherited = switch_open_marker(LISTING_HISTORY.read(spark, data_dir), LISTING.open_end)
+        write_repaired(inherited, job.history, LISTING.key, job.quarantine)
     if not job.history.is_sound:
         job.certify()
     job.replay(Extracts(LISTING_EXTRACTS.read(spark, data_dir)))

@@ -28,5 +28,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Hadoop's default writes a checksum file beside every local file, which slows small writes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from rowtrail import Warehouse
-from rowtrail.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from rowtrail.operators.skew import SMALL_INPUT_BYTES
 from rowtrail.session import local_session
-from tests.samples import settings
+from tests.samples import SMALL_KEYS_ARE_HOT, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,5 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def small_keys_are_hot(spark):
-    """Makes keys of a few dozen rows take the ways that are meant for keys of billions."""
-    with settings(spark, {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: "20"}):
+    with settings(spark, SMALL_KEYS_ARE_HOT):
         yield

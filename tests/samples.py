@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtrail import DimensionSpec, Extracts
+from rowtrail.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+
+# Settings under which keys of a few dozen rows take the ways that are meant for keys of billions.
+SMALL_KEYS_ARE_HOT = {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: "20"}
 
 # Run clocks in UTC, and the same instants in Montreal.
 T1, T2, T3, T4 = CLOCKS = [datetime(2023, 3, day, 12) for day in (1, 2, 3, 4)]

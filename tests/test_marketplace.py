@@ -1,65 +1,57 @@
 """The marketplace's jobs and reports, compared with the SQL statements that lie beside them."""
 
-import duckdb
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from rowtrail import Source
 from rowtrail.cli import main
 from rowtrail.marketplace import project, sql
 from rowtrail.marketplace.build import warehouse_build_all
 from rowtrail.marketplace.catalog import entry_points
 from tests.comparing import assert_matches_sql
-from tests.samples import T1, T2, bag, settings, table
+from tests.hostile import HostileTables
+from tests.samples import SMALL_KEYS_ARE_HOT, T1, T2, bag, settings, table
 
 ENTRY_POINTS, STATEMENTS = entry_points(), sql.statements()
 
-# The entry points whose plan changes when a key is hot.
-SENSITIVE_TO_SKEW = [
-    "dimension_previous_and_latest",
-    "history_compaction",
-    "history_integrity_audit",
-    "history_late_splice",
-    "history_source_drift",
-    "listing_dimension_refresh",
-    "listing_seller_tenures",
-    "seller_peak_inventory",
-    "seller_revenue_as_was_as_is",
-    "snapshot_change_set",
-    "snapshot_event_time_deletes",
-    "snapshot_preflight",
-    "status_daily_counts",
-    "status_transition_counts",
-    "upsert_by_key",
-    "version_keys_local_time",
-]
+
+@pytest.fixture(scope="module")
+def hostile_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    for source, rows in HostileTables(seed=1, size=900).rows().items():
+        table(source.schema, rows).write.parquet(source.location(folder))
+    return folder
+
+
+def compare_all(spark, names, data_dir):
+    """The finished comparison of each entry point. Tiny jobs mostly wait, so several run at once."""
+
+    def compare(name):
+        assert_matches_sql(ENTRY_POINTS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.fixture(scope="module")
-def skewed_dir(data_root, tmp_path_factory):
-    """A copy of the smallest tables in which one key and one seller have a third of the rows, and null a sixth."""
-    folder = tmp_path_factory.mktemp("skewed")
-    for source in (value for value in vars(project).values() if isinstance(value, Source)):
-        rows = duckdb.read_parquet(source.location(data_root / "sf0.001")).set_alias("t")
-        columns = [
-            f"[{name}, {name}, {name}, 73, 73, NULL][1 + (hash(t, '{name}') % 6)::INT] AS {name}"
-            if name in ("id", "list_id", "seller_id")
-            else name
-            for name in rows.columns
-        ]
-        rows.select(", ".join(columns)).write_parquet(source.location(folder))
-    return str(folder)
+def on_given_tables(spark, data_root):
+    return compare_all(spark, STATEMENTS, str(data_root / "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_hostile_tables(spark, hostile_dir):
+    with settings(spark, {**SMALL_KEYS_ARE_HOT, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return compare_all(spark, STATEMENTS, hostile_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_equals_its_statement(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(ENTRY_POINTS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_result_equals_its_statement(on_given_tables, name):
+    on_given_tables[name].result()
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
-def test_result_is_the_same_with_hot_keys_and_nothing_to_broadcast(spark, skewed_dir, small_keys_are_hot, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(ENTRY_POINTS[name](spark, skewed_dir), STATEMENTS[name], skewed_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_result_equals_its_statement_with_odd_rows_hot_keys_and_nothing_to_broadcast(on_hostile_tables, name):
+    on_hostile_tables[name].result()
 
 
 def test_a_named_target_is_built_alone_and_a_second_start_repeats_no_run(spark, warehouse, tmp_path):
