@@ -136,9 +136,7 @@ def _rules(spec: DimensionSpec, compared: str, type1: StructType) -> tuple[Colum
     stamp = "row_updated_at"
     values[stamp] = chosen(stamp, moved & stays_open, F.col("local_clock"), values[stamp])
     values |= {name: chosen(name, overwritten, live[name], version[name]) for name in spec.type1}
-    refreshed = version
-    for name, value in values.items():
-        refreshed = refreshed.withField(name, value)
+    refreshed = F.struct(*[values.get(name, version[name]).alias(name) for name in dimension_columns(spec)])
     return (
         F.when(usable, refreshed).otherwise(published).alias("row"),
         (usable | is_published).alias("has_row"),

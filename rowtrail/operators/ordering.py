@@ -107,7 +107,7 @@ class Ordering:
     ) -> None:
         self.key, self.order = list(key), list(order)
         self.hot = hot_keys(sample, key) if hot is None else hot
-        self._slicing = _slicing_steps(sample, self.order, self.hot) if self.hot else []
+        self._slice = _slice_number(sample, self.order, self.hot) if self.hot else None
 
     @classmethod
     def of_versions(cls, history: DataFrame, key: Sequence[str], tie_breaker: str = "scd_id") -> Ordering:
@@ -116,9 +116,7 @@ class Ordering:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``_slice``, if there are hot keys. Slice first to let several steps share a shuffle."""
-        for step in self._slicing:
-            rows = rows.withColumn(SLICE, step)
-        return rows
+        return rows.withColumn(SLICE, self._slice) if self.hot else rows
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each scan."""
@@ -152,8 +150,8 @@ class Ordering:
         return summaries.select(F.struct(*self.key, SLICE).alias("_receiver"), F.struct(*handed).alias("_carried"))
 
 
-def _slicing_steps(sample: DataFrame, order: list[str], hot: HotKeys) -> list[Column]:
-    """The steps of a binary search that counts the cuts at or before a row. Rows of other keys get null.
+def _slice_number(sample: DataFrame, order: list[str], hot: HotKeys) -> Column:
+    """For a row of a hot key, the number of cuts at or before it, by binary search. For other rows, null.
 
     The cuts are a constant of the plan, so a task that is run again puts every row in the same slice.
     """
@@ -169,10 +167,13 @@ def _slicing_steps(sample: DataFrame, order: list[str], hot: HotKeys) -> list[Co
     text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
     cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
 
-    passed = F.col(SLICE)
-    strides = [1 << power for power in reversed(range(count.bit_length()))]
-    halvings = [F.when(F.get(cuts, passed + (n - 1)) <= position, passed + n).otherwise(passed) for n in strides]
-    return [F.when(hot.contain_row(), 0), *halvings]
+    def halve(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
+
+    # Spelled out step by step, the search would grow exponentially when the optimizer inlines it.
+    strides = F.lit([1 << power for power in range(count.bit_length(), -1, -1)])
+    return F.when(hot.contain_row(), F.aggregate(strides, F.lit(0), halve))
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

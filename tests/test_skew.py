@@ -72,6 +72,15 @@ def test_a_sample_cuts_a_hot_key_into_even_slices_even_if_its_times_are_equal(sp
     assert largest < 10_000
 
 
+def test_thousands_of_slices_as_on_a_large_cluster(spark):
+    rows = spark.range(50_000).select(F.lit("hot").alias("key"), "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        in_order = Ordering(rows, ["key"], ["id"])
+    numbered = in_order.annotate(in_order.sliced(rows), place=ordering.row_number())
+    slices, misplaced = numbered.agg(F.max(SLICE), F.count_if(F.col("place") != F.col("id") + 1)).first()
+    assert slices > 5000 and misplaced == 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
 def test_a_join_around_hot_keys_equals_a_plain_join(skewed, how):
     lookup = table("key BIGINT, label STRING", [(1, "hot"), (None, "null"), (2, "cold"), (99, "unmatched")])
