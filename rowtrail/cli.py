@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.data is None:
         parser.error("--data is required to run a job")
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rowtrail").setLevel(logging.INFO)
     spark = build_session(f"rowtrail {given.job}")
     if given.warehouse:
         options["warehouse"] = Warehouse(spark, given.warehouse)

@@ -26,8 +26,8 @@ from rowtrail.operators.lookup import VersionLookup
 from rowtrail.operators.snapshot import open_versions
 from rowtrail.plans.dimension_job import DimensionJob
 from rowtrail.plans.feed_job import FeedSpec
-from rowtrail.plans.states import Extracts
 from rowtrail.sources.warehouse import MODEL, SNAPSHOT, Warehouse
+from rowtrail.streaming.extracts import ExtractsSink
 from rowtrail.streaming.feed import EventHistorySink, MirrorSink, id_blocks
 from rowtrail.streaming.inbox import Inbox
 from rowtrail.streaming.totals import TotalsSink
@@ -71,14 +71,13 @@ def stream_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the listing dimension current as whole extracts land, and serve its open rows."""
-    warehouse, archive = Warehouse.scratch(spark), LISTING_EXTRACTS.read(spark, data_dir)
-    # Extracts may land at any time, even twice in one local second, which the readable key cannot tell apart.
-    job = DimensionJob.open(warehouse, replace(LISTING, keyed_by_version_id=True))
-    job.create(archive.drop("extracted_at"))
-    inbox = Inbox(warehouse, "listing_dimension", LISTING_EXTRACTS)
-    inbox.replay(archive, "extracted_at", lambda batch, _: job.catch_up(Extracts(batch)))
-
-    dimension = job.dimension.read()
+    warehouse = Warehouse.scratch(spark)
+    sink = listing_dimension_sink(warehouse)
+    extracts = LISTING_EXTRACTS.read(spark, data_dir)
+    sink.job.create(extracts.drop("extracted_at"))
+    Inbox(warehouse, "listing_dimension", LISTING_EXTRACTS).replay(extracts, "extracted_at", sink)
+
+    dimension = sink.job.dimension.read()
     counts = dimension.groupBy("list_id").agg(F.count("*").alias("versions"))
     current = open_versions(dimension).drop("scd_id", "valid_to")
     return current.join(counts, "list_id").select(*current.columns, "versions")
@@ -105,6 +104,14 @@ def status_history_sink(warehouse: Warehouse) -> EventHistorySink:
     )
 
 
+def listing_dimension_sink(warehouse: Warehouse) -> ExtractsSink:
+    """Runs each extract into the history ``listing`` and the dimension ``dim_listing``.
+
+    Extracts may be taken at any time, even twice in one local second, which the readable key cannot tell apart.
+    """
+    return ExtractsSink(DimensionJob.open(warehouse, replace(LISTING, keyed_by_version_id=True)))
+
+
 def feed_checks_sink(warehouse: Warehouse) -> TotalsSink:
     """Counts failed checks into the model ``feed_checks``."""
 

@@ -12,7 +12,7 @@ from rowtrail.functions.times import epoch_micros
 from rowtrail.functions.validity import ever_holds, interval_end
 from rowtrail.operators.ordering import Ordering, following, last_known
 from rowtrail.operators.screening import has_null
-from rowtrail.operators.skew import HotKeys, join_lookup, key_hash
+from rowtrail.operators.skew import HotKeys, fits_broadcast, join_lookup, key_hash
 from rowtrail.sources.scratch import materialize, materialize_counted
 from rowtrail.specs import fields_named
 
@@ -58,7 +58,7 @@ class VersionLookup:
             in_overlaps = _in_blocks(unmatched.drop("version"), time, blocks, self._key)
             settled = unmatched.unionByName(in_overlaps).groupBy(*rows.columns).agg(_latest())
             found = stored.where(F.isnotnull("version")).unionByName(settled)
-        return result.unionByName(found)
+        return result.unionByName(_shown(found))
 
     def all_at(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once for every version that holds at its ``time``."""
@@ -67,16 +67,22 @@ class VersionLookup:
             return result
 
         long, versions = rows.where(self._is_long), self._versions.where(self._is_long)
-        result = result.unionByName(_last_started(long, time, versions, self._key).where(F.isnotnull("version")))
+        found = _last_started(long, time, versions, self._key).where(F.isnotnull("version"))
         blocks = _overlap_blocks(versions, self._key)
-        return result if blocks is None else result.unionByName(_in_blocks(long, time, blocks, self._key))
+        if blocks is not None:
+            found = found.unionByName(_in_blocks(long, time, blocks, self._key))
+        return result.unionByName(_shown(found))
 
     def _in_short_histories(self, rows: DataFrame, time: str, how: str) -> DataFrame:
         versions = self._versions
         if self._is_long is not None:
             rows, versions = rows.where(~self._is_long), versions.where(~self._is_long)
+        keys = rows.select(*self._key)
+        if not fits_broadcast(versions) and fits_broadcast(keys):
+            # A few rows, such as a micro-batch, pick their versions out of the history instead of shuffling it.
+            versions = versions.join(keys, self._key, "left_semi")
         start, end, moment = F.col("_start"), F.col("_end"), F.col(time)
-        intervals = versions.withColumns({"_start": F.col("version.valid_from"), "_end": F.col("version._end")})
+        intervals = _shown(versions.withColumns({"_start": F.col("version.valid_from"), "_end": F.col("version._end")}))
         pairs = join_lookup(rows, intervals, self._key, how, condition=(start <= moment) & (moment < end))
         return pairs.drop("_start", "_end")
 
@@ -152,6 +158,11 @@ def _in_blocks(rows: DataFrame, time: str, blocks: DataFrame, key: list[str]) ->
     return probes.join(blocks, [*key, "_level", "_block"]).select(*rows.columns, "version")
 
 
+def _shown(rows: DataFrame) -> DataFrame:
+    """Without the stand-in for a null end, which is no real time."""
+    return rows.withColumn("version", F.col("version").dropFields("_end"))
+
+
 def _holds(version: Column, time: Column) -> Column:
     return (version["valid_from"] <= time) & (time < version["_end"])
 

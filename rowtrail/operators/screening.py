@@ -58,6 +58,13 @@ def rejected_rows(rows: DataFrame, conflicting_keys: DataFrame, key: Sequence[st
     return join_lookup(rows, conflicts, key).select(*rows.columns, reason.alias(REASON)).where(F.isnotnull(REASON))
 
 
+def asserting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` as they are, except that computing them fails if a key is null or repeated."""
+    is_sound = (F.count("*") == 1) & ~has_null(key)
+    checked = F.when(is_sound, F.first(F.struct("*"))).otherwise(F.raise_error(f"null or repeated {', '.join(key)}"))
+    return rows.groupBy(*key).agg(checked.alias("row")).select("row.*")
+
+
 def _varies(field: StructField) -> Column:
     """Aggregate: whether a column holds different values, or both null and a value."""
     value = comparable(F.col(field.name), field.dataType)

@@ -106,7 +106,7 @@ def join_lookup(
         return left.join(right.withColumnsRenamed(twins), [*equal_keys, condition], kind).drop(*twins.values())
 
     if hot is None:
-        hot = NO_HOT_KEYS if how != "full" and _fits_broadcast(lookup) else hot_keys(rows, key)
+        hot = NO_HOT_KEYS if how != "full" and fits_broadcast(lookup) else hot_keys(rows, key)
     if not hot:
         return joined(rows, lookup)
 
@@ -125,13 +125,13 @@ def key_hash(fields: Sequence[StructField]) -> Column:
     return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in fields])
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check will broadcast ``rows``, so that the other side of a join is not shuffled."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``. Spark reports an input of unknown size as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check will broadcast ``rows``, so that the other side of a join is not shuffled."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

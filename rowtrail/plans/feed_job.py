@@ -44,28 +44,34 @@ class Mirror:
 
     A deleted key stays as a row flagged ``deleted``, so that an older change arriving late cannot revive it.
     The order and the batching of changes therefore do not matter, nor does applying one twice.
+    ``table`` is created beforehand, with the columns of ``spec.changes``.
     """
 
     table: StoredTable
     spec: FeedSpec
 
-    def apply(
-        self, feed: DataFrame, batch: int | str, shard: Column | None = None, touched: Collection[str] | None = None
-    ) -> None:
-        """Apply feed rows that have a key. With a ``shard`` expression, only ``touched`` shards are rewritten."""
-        if self.table.has_reached("batch", batch):
-            return
-        changes = self.spec.changes(feed)
-        if self.table.exists:
-            changes = self.table.read(touched).unionByName(changes)
-        rows = last_changes(changes, self.spec.key, self.spec.position)
-        draft = self.table.draft(rows if shard is None else rows.withColumn(PART, shard), replacing=touched)
-        self.table.publish(draft.with_progress(batch=batch))
+    def apply(self, feed: DataFrame, batch: int | str) -> None:
+        """Apply a large batch of feed rows that have a key, by one aggregation over the table and the batch."""
+        if not self.table.has_reached("batch", batch):
+            draft = self.table.draft(self._newest(self.table.read(), feed))
+            self.table.publish(draft.with_progress(batch=batch))
+
+    def apply_to_shards(self, feed: DataFrame, batch: int | str, shard: Column, touched: Collection[str]) -> None:
+        """Apply a small batch. Only the ``touched`` shards are rewritten, and only its own keys are aggregated."""
+        if not self.table.has_reached("batch", batch):
+            stored, key = self.table.read(touched), list(self.spec.key)
+            keys = feed.select(*key).distinct()
+            changed = self._newest(stored.join(keys, key, "left_semi"), feed)
+            rows = stored.join(keys, key, "left_anti").unionByName(changed).withColumn(PART, shard)
+            self.table.publish(self.table.draft(rows, replacing=touched).with_progress(batch=batch))
 
     def live_rows(self) -> DataFrame:
         """The source table as it stands, read by its catalog name, with the position of each row's last change."""
         return self.table.spark.table(self.table.name).where(~F.col("deleted")).drop("deleted")
 
+    def _newest(self, stored: DataFrame, feed: DataFrame) -> DataFrame:
+        return last_changes(stored.unionByName(self.spec.changes(feed)), self.spec.key, self.spec.position)
+
 
 def load_and_snapshot(feed: DataFrame, run_at: Column, mirror: Mirror, snapshots: SnapshotJob) -> None:
     """Apply a feed in batches and snapshot the table after each. ``run_at`` gives each row's batch its clock."""

@@ -14,7 +14,7 @@ from rowtrail.functions.times import run_clock
 from rowtrail.functions.validity import is_open
 from rowtrail.operators.advance import IS_NEW, IS_STALE, advance
 from rowtrail.operators.preflight import preflight
-from rowtrail.operators.screening import REASON, has_null
+from rowtrail.operators.screening import REASON, asserting_keys, has_null
 from rowtrail.operators.snapshot import (
     DELETE,
     INSERT,
@@ -40,7 +40,7 @@ from rowtrail.specs import SnapshotSpec
 class SourceQuery:
     """Snapshot the result of ``select`` instead of the source itself, which is screened by its own ``key``.
 
-    The result must have one row per key of the snapshot, and no null key.
+    A null or repeated key in the result is a mistake in the query, and fails the run.
     """
 
     key: Sequence[str]
@@ -71,7 +71,8 @@ class SnapshotJob:
 
     def run(self, source: DataFrame, run_at: datetime | None = None) -> None:
         """Snapshot a live source, at ``run_at`` or now."""
-        if run_at is None or not self.history.has_finished(run_at):
+        run_at = run_clock(run_at)
+        if self.history.awaits(run_at):
             with screened_state(source, run_at, self.source_key, self.quarantine) as state:
                 self.apply(state)
 
@@ -100,7 +101,7 @@ class SnapshotJob:
 
     def apply(self, state: SourceState) -> None:
         """Publish the history as it is after a screened state, unless that run has finished before."""
-        if not self.history.has_finished(state.run_at):
+        if self.history.awaits(state.run_at):
             self.history.publish(self.prepare(state))
 
     def prepare(self, *states: SourceState) -> Revision:
@@ -125,7 +126,7 @@ class SnapshotJob:
             raise CheckFailed(f"{count} keys of {self.history.name} have faulty open versions", findings)
         certified = as_sound(self.history.latest.successor(), self.spec.open_end)
         (latest_start,) = self.history.read().agg(F.max("valid_from")).first()
-        if latest_start and not self.spec.event_time and not self.history.has_finished(latest_start):
+        if latest_start and not self.spec.event_time and latest_start > (self.history.last_run or datetime.min):
             certified = certified.with_progress(run_at=latest_start.isoformat())
         self.history.publish(certified)
 
@@ -134,7 +135,9 @@ class SnapshotJob:
         return pending_states(extracts, self.source_key, self.quarantine, self.history.last_run)
 
     def _queried(self, state: SourceState) -> SourceState:
-        return SourceState(self.query.select(state.rows), state.run_at) if self.query else state
+        if self.query is None:
+            return state
+        return SourceState(asserting_keys(self.query.select(state.rows), self.spec.key), state.run_at)
 
     def _can_advance(self) -> bool:
         """With both options on, a returning key must be checked against its closed versions too."""

@@ -75,9 +75,9 @@ def screened_states(
 
 @contextmanager
 def screened_state(
-    source: DataFrame, run_at: datetime | None, key: Sequence[str], quarantine: Quarantine
+    source: DataFrame, run_at: datetime, key: Sequence[str], quarantine: Quarantine
 ) -> Iterator[SourceState]:
-    """Screen a live source for one run, at ``run_at`` or now."""
+    """Screen a live source for the run at ``run_at``."""
     run_at = run_clock(run_at)
     copy = Extracts(source.withColumn("quarantined_at", instant(run_at)), "quarantined_at")
     with screened_states(copy, [run_at], key, quarantine) as (state,):

@@ -10,6 +10,7 @@ to the others, so its cost follows the parts it touches and not the size of the
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -28,6 +29,7 @@ from rowtrail.specs import fields_except
 # The column that assigns rows to parts, by short labels of letters, digits and dashes. It is not stored.
 PART = "_part"
 
+_LOG = logging.getLogger(__name__)
 _REVISIONS = "revisions"
 _UNDIVIDED = "all"
 _WRITE_OPTIONS = {
@@ -129,6 +131,7 @@ class StoredTable:
             self._folder.create_text(_revision_file(draft.number), draft.to_json())
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self._folder.location} already has revision {draft.number}") from error
+        _LOG.info("published revision %d of %s %s", draft.number, self.name or self._folder.location, draft.summary)
         previous, self._latest = self._latest, draft
         self._register(draft)
         self._release_superseded(draft, previous)
@@ -160,10 +163,12 @@ class StoredTable:
         self.publish(self.draft(reduce(DataFrame.union, parts), buckets=buckets))
 
     def superseded_locations(self) -> list[str]:
-        """The folders that only older revisions use, for a retention job to remove once their readers have left."""
-        older = {folder for revision in self.revisions() for folder in revision.written.values()}
-        unused = sorted(older.difference(self.latest.folders()))
-        return [self._folder.path(folder) for folder in unused if self._folder.exists(folder)]
+        """What older revisions and failed writes left behind, for a retention job to remove once readers have left."""
+        latest = self.latest
+        numbers = {entry: entry.partition("-")[0] for entry in self._folder.names("")}
+        finished = [entry for entry, number in numbers.items() if number.isdigit() and int(number) <= latest.number]
+        folders = {folder for entry in finished for folder in self._part_folders(entry).values() or [entry]}
+        return [self._folder.path(folder) for folder in sorted(folders.difference(latest.folders()))]
 
     def _write(self, rows: DataFrame, draft: Revision) -> Revision:
         """Write rows to a new folder, and note in the draft where each part lies."""
@@ -173,10 +178,11 @@ class StoredTable:
             draft.buckets.write(self.spark, writer, self._folder.path(folder))
         else:
             writer.parquet(self._folder.path(folder))
-        if not is_divided:
-            return replace(draft, written={_UNDIVIDED: folder})
+        return replace(draft, written=self._part_folders(folder) if is_divided else {_UNDIVIDED: folder})
+
+    def _part_folders(self, folder: str) -> dict[str, str]:
         entries = [entry for entry in self._folder.names(folder) if entry.startswith(f"{PART}=")]
-        return replace(draft, written={entry.removeprefix(f"{PART}="): f"{folder}/{entry}" for entry in entries})
+        return {entry.removeprefix(f"{PART}="): f"{folder}/{entry}" for entry in entries}
 
     def _read_folders(self, folders: Sequence[str], revision: Revision) -> DataFrame:
         """Columns that were added after a folder was written are null in its rows."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowtrail.functions.times import run_clock
 from rowtrail.functions.validity import has_open_marker
 from rowtrail.sources.revisions import Revision
 from rowtrail.sources.tables import PART, StoredTable
@@ -16,6 +16,8 @@ from rowtrail.sources.tables import PART, StoredTable
 OPEN = "open"
 CLOSED = "closed"
 
+_LOG = logging.getLogger(__name__)
+
 
 class VersionTable(StoredTable):
     """A table that stores open and closed versions apart.
@@ -40,8 +42,13 @@ class VersionTable(StoredTable):
         clocks = {revision.progress.get("run_at") for revision in self.revisions()}
         return {datetime.fromisoformat(text) for text in clocks if text}
 
-    def has_finished(self, run_at: datetime) -> bool:
-        return self.has_reached("run_at", run_clock(run_at).isoformat())
+    def awaits(self, run_at: datetime) -> bool:
+        """Whether a run is later than the last one. If not, it is to be skipped, and that is logged."""
+        last_run = self.last_run
+        if last_run is None or run_at > last_run:
+            return True
+        _LOG.warning("%s already stands at %s, so the run of %s is skipped", self.name, last_run, run_at)
+        return False
 
     def require_marker(self, open_end: datetime | None) -> None:
         """Refuse a marker under which a run would find no open version and insert every key again."""

@@ -38,7 +38,7 @@ class MirrorSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fault = F.when(has_null(self.mirror.spec.key), "null_key")
         changes, touched = _admit(batch, batch_id, fault, self.shard, self.quarantine)
-        self.mirror.apply(changes, batch_id, self.shard, touched)
+        self.mirror.apply_to_shards(changes, batch_id, self.shard, touched)
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,7 @@ class Inbox:
             if self._home.exists(f"{name}/delivery={number}"):
                 self._home.move(f"{name}/delivery={number}", f"{self.location}/{name}-{number}")
                 self.drain(handle)
+        self._home.release(name)
 
 
 def _delivery_number(archive: DataFrame, arrived_at: str, deliveries: int) -> Column:

@@ -118,6 +118,14 @@ def test_a_sql_query_with_a_computed_key_can_be_the_source(warehouse):
     assert bag(job.history.read(), "code", "valid_to") == Counter([("order-1", T2), ("order-1", None)])
 
 
+def test_a_query_that_repeats_a_key_fails_the_run(warehouse):
+    query = SourceQuery(["id"], lambda orders: orders.selectExpr("'same' AS code", "status"))
+    job = SnapshotJob.open(warehouse, "coded", replace(STATUS, key=["code"]), query)
+    with pytest.raises(Exception, match="null or repeated code"):
+        job.apply(state(T1, "a", "b"))
+    assert not job.history.exists
+
+
 def test_a_replay_of_more_states_than_fit_one_pass_continues_from_the_stored_history(warehouse):
     clocks = [T1 + timedelta(hours=hour) for hour in range(MOST_STATES_PER_PASS + 2)]
     job = SnapshotJob.open(warehouse, "status", STATUS)

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtrail.marketplace import sql, streams
-from rowtrail.marketplace.project import LISTING_HISTORY, STATUS_FEED, TICKET_PURCHASES, with_text_end
+from rowtrail.marketplace.project import LISTING_EXTRACTS, LISTING_HISTORY, STATUS_FEED, TICKET_PURCHASES, with_text_end
 from rowtrail.streaming.inbox import Inbox
 from tests.comparing import assert_matches_sql
-from tests.samples import T1, T2, table
+from tests.samples import T1, T2, T3, table
 
 STATEMENTS = sql.statements()
 START = datetime(2023, 2, 27)
@@ -31,15 +31,16 @@ def unruly_feed():
     ]
 
 
+def crash(_):
+    raise InterruptedError("stopped by the test")
+
+
 def stream_with_a_crash(warehouse, source, rows, make_sink, written_last):
     """Deliver rows shuffled and partly twice. The second batch dies just before its last table is published."""
     dice = random.Random(5)
     delivered = dice.sample(rows + rows[::4], k=len(rows + rows[::4]))
     table(source.schema, delivered).write.parquet(source.location(warehouse.root))
 
-    def crash(_):
-        raise InterruptedError("stopped by the test")
-
     for number in range(3):
         restarted = warehouse.reopened()
         inbox, sink = Inbox(restarted, "trial", source), make_sink(restarted)
@@ -99,3 +100,20 @@ def test_the_revenue_does_not_depend_on_order_repeats_or_crashes(warehouse):
 
     sink = stream_with_a_crash(warehouse, TICKET_PURCHASES, purchases, make_sink, lambda s: s.ledger)
     assert_matches_sql(sink.totals.read(), STATEMENTS["stream_purchase_revenue"], local_folder(warehouse))
+
+
+def test_the_dimension_resumes_after_a_crash_between_its_history_and_its_build(warehouse):
+    states = [[(1, 5, 1, 10, T1), (None, 5, 1, 10, T1)], [(1, 6, 1, 10, T2), (1, 6, 1, 20, T3), (2, 5, 1, 10, T3)]]
+    table(LISTING_EXTRACTS.schema, states[0] + states[1]).write.parquet(LISTING_EXTRACTS.location(warehouse.root))
+    inbox, sink = Inbox(warehouse, "trial", LISTING_EXTRACTS), streams.listing_dimension_sink(warehouse)
+    inbox.deliver(table(LISTING_EXTRACTS.schema, states[0]))
+    inbox.drain(sink)
+    inbox.deliver(table(LISTING_EXTRACTS.schema, states[1]))
+    sink.job.dimension.publish = crash
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        inbox.drain(sink)
+
+    resumed = streams.listing_dimension_sink(warehouse.reopened())
+    inbox.drain(resumed)
+    dimension = resumed.job.dimension.read().drop("scd_id")
+    assert_matches_sql(dimension, STATEMENTS["listing_dimension_job"], local_folder(warehouse))
