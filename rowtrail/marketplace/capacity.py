@@ -33,7 +33,7 @@ def approx_flapping_keys(spark: SparkSession, data_dir: str, share: float = 0.01
 def listing_reprice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a listing is repriced in the newest extract, learnt from the earlier ones alone.
 
-    The newest extract is held out, so the scores can be judged against it. It takes three extracts.
+    The newest extract is held out, so the scores can be tested against it. It takes three extracts.
     """
     extracts = Extracts(LISTING_EXTRACTS.read(spark, data_dir))
     known = extracts.clocks[:-1]

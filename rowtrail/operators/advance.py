@@ -65,16 +65,18 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
     a custom change test or an event time depends on all the earlier runs.
     """
     key = comparison.spec.key
-    stacked = comparison.new_side(*states).unionByName(comparison.old_side(open_rows), allowMissingColumns=True)
+    sighting = F.struct(F.col("seen_at").alias("clock"), "seen_at", "new")
+    sightings = comparison.new_side(*states).select(*key, sighting.alias("run"))
+    stacked = sightings.unionByName(comparison.old_side(open_rows), allowMissingColumns=True)
     # No key can be hot, and gathering sightings before the shuffle would make it no smaller.
-    keys = stacked.repartition(*key).groupBy(*key)
-    sightings = F.collect_list(F.when(F.isnotnull("seen_at"), F.struct("seen_at", F.struct("seen_at", "new"))))
-    gathered = keys.agg(F.first("old", ignorenulls=True).alias("old"), F.map_from_entries(sightings).alias("seen"))
+    keys, seen = stacked.repartition(*key).groupBy(*key), F.collect_list("run")
+    gathered = keys.agg(
+        F.first("old", ignorenulls=True).alias("old"), F.map_from_arrays(seen["clock"], seen).alias("seen")
+    )
 
     def apply_run(so_far: Column, run: Column) -> Column:
-        old, done, seen = so_far["open"], so_far["done"], run["seen"]
-        new = seen["new"]
-        opens, stale, deleted = comparison.outcome(old, new, seen["seen_at"])
+        old, done, new = so_far["open"], so_far["done"], run["new"]
+        opens, stale, deleted = comparison.outcome(old, new, run["seen_at"])
         return (
             F.when(opens, _so_far(new, F.concat(done, F.array(_ended(old, new["valid_from"])))))
             .when(deleted, _so_far(F.lit(None), F.concat(done, F.array(_ended(old, run["clock"])))))
@@ -82,9 +84,11 @@ def _replay(states: Sequence[SourceState], open_rows: DataFrame, comparison: Com
             .otherwise(so_far)
         )
 
+    nothing = F.lit(None)
+    absences = F.array(*[F.struct(instant(state.run_at), nothing, nothing) for state in states])
     runs = F.transform(
-        F.array(*[instant(state.run_at) for state in states]),
-        lambda clock: F.struct(clock.alias("clock"), F.col("seen")[clock].alias("seen")),
+        absences.cast(ArrayType(sightings.schema.toNullable()["run"].dataType)),
+        lambda absence: F.coalesce(F.col("seen")[absence["clock"]], absence),
     )
     result_type = StructType().add("row", comparison.row_type).add(IS_STALE, BooleanType())
     results = F.aggregate(

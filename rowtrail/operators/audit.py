@@ -10,7 +10,7 @@ from rowtrail.functions.times import compact_timestamp, run_clock, to_local_time
 from rowtrail.functions.validity import is_open
 from rowtrail.operators.dimension import dimension_initial, local_versions
 from rowtrail.operators.ordering import Ordering, following, previous
-from rowtrail.operators.screening import REASON, first_row, has_null, judge_keys
+from rowtrail.operators.screening import REASON, first_row, has_null, screen_keys
 from rowtrail.operators.skew import colocated, join_lookup
 from rowtrail.operators.snapshot import open_versions
 from rowtrail.specs import DimensionSpec, SnapshotSpec, fields_named
@@ -101,7 +101,7 @@ def rebuild_preview(history: DataFrame, source: DataFrame, dimension: DataFrame,
 def source_drift(history: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The open versions, each with its ``drift`` from the unscreened live source: the first of ``DRIFTS`` to apply."""
     live, version = F.col("_live"), F.struct(*spec.type2, *spec.type1)
-    verdicts = judge_keys(source, spec.key).select(*spec.key, version.alias("_live"), REASON)
+    screened = screen_keys(source, spec.key).select(*spec.key, version.alias("_live"), REASON)
     drift = (
         F.when(live.isNull(), "gone")
         .when(F.isnotnull(REASON), "conflicting")
@@ -110,7 +110,7 @@ def source_drift(history: DataFrame, source: DataFrame, spec: DimensionSpec) ->
         .otherwise("in_sync")
     )
     current = open_versions(history, spec.open_end).where(~has_null(spec.key))
-    return join_lookup(current, verdicts, spec.key).select(*history.columns, drift.alias("drift"))
+    return join_lookup(current, screened, spec.key).select(*history.columns, drift.alias("drift"))
 
 
 def flag_shared_values(rows: DataFrame, column: str, row_id: str, flag: str) -> DataFrame:

@@ -43,8 +43,8 @@ def type_rows(values: DataFrame, schema: StructType) -> tuple[DataFrame, DataFra
         value = parse_text(F.col(name).cast("string"), field.dataType)
         typed.append(value.alias(field.name))
         faults.append(F.when(F.isnotnull(name) & value.isNull(), f"invalid_{field.name}"))
-    judged = values.withColumn(REASON, F.coalesce(*faults))
-    return judged.where(F.isnull(REASON)).select(*typed), judged.where(F.isnotnull(REASON))
+    marked = values.withColumn(REASON, F.coalesce(*faults))
+    return marked.where(F.isnull(REASON)).select(*typed), marked.where(F.isnotnull(REASON))
 
 
 def last_changes(changes: DataFrame, key: Sequence[str], position: str) -> DataFrame:

@@ -20,6 +20,8 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 16
 _MOST_SLICES = 8192
 _SAMPLED_ROWS_PER_SLICE = 16
+# JSON keeps milliseconds by default. A shortened cut would miss the many rows that share its exact time.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -164,8 +166,8 @@ def _slice_number(sample: DataFrame, order: list[str], hot: HotKeys) -> Column:
     chosen = sampled.agg(
         F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % spacing == 0).alias("cuts")
     )
-    text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
+    text, count = chosen.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType, _EXACT_TIMES))
 
     def halve(passed: Column, stride: Column) -> Column:
         further = passed + stride

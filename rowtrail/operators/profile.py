@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtrail.functions.compare import row_changed
-from rowtrail.operators.screening import REASON, judge_keys
+from rowtrail.operators.screening import REASON, screen_keys
 from rowtrail.operators.skew import colocated
 from rowtrail.specs import DimensionSpec, fields_named
 
@@ -25,7 +25,7 @@ def change_profile(extracts: DataFrame, clock: str, spec: DimensionSpec) -> Data
     """
     # Screening leaves a key one row per state, which bounds this window by the number of runs.
     sighting = F.when(F.isnull(REASON), F.struct(clock, *spec.type2, *spec.type1))
-    pairs = judge_keys(colocated(extracts, spec.key), [clock, *spec.key]).select(
+    pairs = screen_keys(colocated(extracts, spec.key), [clock, *spec.key]).select(
         clock, sighting.alias("new"), F.lag(sighting).over(Window.partitionBy(*spec.key).orderBy(clock)).alias("old")
     )
     old, new = F.col("old"), F.col("new")

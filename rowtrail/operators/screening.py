@@ -29,7 +29,7 @@ def first_row(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*[F.first(row[name]).alias(name) for name in names])
 
 
-def judge_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def screen_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with ``quarantine_reason`` null if it is accepted. Only then are its values meaningful.
 
     Rows conflict if some column's least and greatest value differ. That takes a single aggregation of fixed
@@ -43,7 +43,7 @@ def judge_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def accepted_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each non-null key whose rows are all identical."""
-    return judge_keys(rows, key).where(F.isnull(REASON)).drop(REASON)
+    return screen_keys(rows, key).where(F.isnull(REASON)).drop(REASON)
 
 
 def accepted_states(extracts: DataFrame, key: Sequence[str], clock: str) -> DataFrame:

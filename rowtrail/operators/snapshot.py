@@ -49,7 +49,7 @@ def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec)
     - ``delete``: the key and ``scd_id`` of a version whose key has left the source, ending at the run clock.
     - ``stale``: a change that is refused for its event time. A merge ignores it.
 
-    One join finds all four. The history may be damaged: each open version of a key is judged on its own.
+    One join finds all four. The history may be damaged: each open version of a key is compared on its own.
     """
     comparison = Comparison.between(spec, state.rows.schema, history.schema)
     key = list(spec.key)

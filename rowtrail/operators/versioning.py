@@ -107,7 +107,7 @@ class Comparison:
         return side
 
     def outcome(self, old: Column, new: Column, seen_at: Column, latest_start: Column | None = None) -> Outcome:
-        """Judge a key. Its latest start is that of ``old``, unless the caller knows a later one."""
+        """Decide on a key. Its latest start is that of ``old``, unless the caller knows a later one."""
         no_version, never = old.isNull(), F.lit(False)
         is_change = new.isNotNull() & (no_version | self._changed(old, new))
         deleted = ~no_version & seen_at.isNull() if self.spec.hard_deletes else never

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.times import instant, run_clock
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
-from rowtrail.operators.screening import REASON, judge_keys, rejected_rows
+from rowtrail.operators.screening import REASON, screen_keys, rejected_rows
 from rowtrail.operators.versioning import SourceState
 from rowtrail.sources.quarantine import Quarantine
 from rowtrail.sources.revisions import Revision
@@ -46,15 +46,15 @@ class Extracts:
 
 
 @contextmanager
-def split_by_run(judged: Extracts, clocks: Sequence[datetime]) -> Iterator[tuple[list[DataFrame], DataFrame | None]]:
+def split_by_run(marked: Extracts, clocks: Sequence[datetime]) -> Iterator[tuple[list[DataFrame], DataFrame | None]]:
     """Write rows once, a folder per run, so that no run has to scan the rows of the others.
 
     Yields the rows of each clock that have no ``quarantine_reason``, and all that have one, if there are any.
     """
-    run_number = F.array_position(F.array(*map(instant, clocks)), F.col(judged.clock)).cast("string")
-    divided = judged.rows.withColumn(PART, F.when(F.isnull(REASON), run_number).otherwise(_REFUSED))
+    run_number = F.array_position(F.array(*map(instant, clocks)), F.col(marked.clock)).cast("string")
+    divided = marked.rows.withColumn(PART, F.when(F.isnull(REASON), run_number).otherwise(_REFUSED))
     with _staged(divided) as (staging, staged):
-        runs = [staging.read([str(number + 1)], staged).drop(judged.clock, REASON) for number in range(len(clocks))]
+        runs = [staging.read([str(number + 1)], staged).drop(marked.clock, REASON) for number in range(len(clocks))]
         yield runs, staging.read([_REFUSED], staged) if _REFUSED in staged.written else None
 
 
@@ -64,7 +64,7 @@ def screened_states(
 ) -> Iterator[list[SourceState]]:
     """Screen the copies of the given runs in one pass, and quarantine the rejected rows of each run once."""
     clock, run_key = extracts.clock, [extracts.clock, *key]
-    with split_by_run(Extracts(judge_keys(extracts.rows, run_key), clock), clocks) as (runs, refusals):
+    with split_by_run(Extracts(screen_keys(extracts.rows, run_key), clock), clocks) as (runs, refusals):
         if refusals is None:
             yield list(map(SourceState, runs, clocks))
         else:
@@ -87,8 +87,8 @@ def screened_state(
 @contextmanager
 def screened_rows(rows: DataFrame, key: Sequence[str], quarantine: Quarantine) -> Iterator[DataFrame]:
     """Screen rows that belong to no run: quarantine the rejected ones and yield one accepted row per key."""
-    verdicts = judge_keys(rows, key).withColumn(PART, F.when(F.isnull(REASON), _ACCEPTED).otherwise(_REFUSED))
-    with _staged(verdicts) as (staging, staged):
+    screened = screen_keys(rows, key).withColumn(PART, F.when(F.isnull(REASON), _ACCEPTED).otherwise(_REFUSED))
+    with _staged(screened) as (staging, staged):
         if _REFUSED in staged.written:
             quarantine.append(rejected_rows(rows, staging.read([_REFUSED], staged), key))
         yield staging.read([_ACCEPTED], staged).drop(REASON)

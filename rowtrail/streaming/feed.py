@@ -97,9 +97,9 @@ def _admit(
     batch: DataFrame, batch_id: int, fault: Column, shard: Column, quarantine: Quarantine
 ) -> tuple[DataFrame, list[str]]:
     """Quarantine the rows that have a ``fault``. Returns the others, and the shards that they touch."""
-    judged = batch.withColumn(REASON, fault)
+    marked = batch.withColumn(REASON, fault)
     is_sound = F.isnull(REASON)
-    faulty, touched = judged.agg(F.count(REASON), F.collect_set(F.when(is_sound, shard))).first()
+    faulty, touched = marked.agg(F.count(REASON), F.collect_set(F.when(is_sound, shard))).first()
     if faulty:
-        quarantine.add_once(judged.where(~is_sound), "batch", batch_id)
-    return judged.where(is_sound).drop(REASON), touched
+        quarantine.add_once(marked.where(~is_sound), "batch", batch_id)
+    return marked.where(is_sound).drop(REASON), touched

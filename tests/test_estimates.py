@@ -1,4 +1,4 @@
-"""The estimating reports, judged against exact answers."""
+"""The estimating reports, compared with exact answers."""
 
 from bisect import bisect_left, bisect_right
 
@@ -84,12 +84,12 @@ def test_the_reprice_model_beats_the_sellers_share_on_the_held_out_extract(spark
     outcomes = run_sql(pairs, data_dir).to_pandas()
     past = outcomes[~outcomes.held_out]
     scores = capacity.listing_reprice_model(spark, data_dir).toPandas()
-    judged = outcomes[outcomes.held_out].merge(scores, on="list_id", how="left", validate="one_to_one")
-    baseline = judged.seller_id.map(past.groupby("seller_id").repriced.mean()).fillna(past.repriced.mean())
+    held_out = outcomes[outcomes.held_out].merge(scores, on="list_id", how="left", validate="one_to_one")
+    baseline = held_out.seller_id.map(past.groupby("seller_id").repriced.mean()).fillna(past.repriced.mean())
 
-    assert judged.probability.between(0, 1).all()
-    assert judged.probability.mean() == pytest.approx(judged.repriced.mean(), abs=0.01)
-    assert area_under_curve(judged.probability, judged.repriced) > area_under_curve(baseline, judged.repriced)
+    assert held_out.probability.between(0, 1).all()
+    assert held_out.probability.mean() == pytest.approx(held_out.repriced.mean(), abs=0.01)
+    assert area_under_curve(held_out.probability, held_out.repriced) > area_under_curve(baseline, held_out.repriced)
 
 
 def test_the_reprice_model_ignores_the_last_extract_and_needs_three(spark, tmp_path):

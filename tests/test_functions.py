@@ -74,6 +74,15 @@ def test_version_keys_show_local_time_to_the_second(moments):
     assert values("id INT, at TIMESTAMP_NTZ", rows, keys.version_key(["id"], F.col("at"), zone)) == expected
 
 
+@pytest.mark.parametrize("zone", ["America/Montreal", "Asia/Kathmandu"])
+def test_local_times_equal_sparks_own_conversion_to_the_microsecond_in_any_year(spark, zone):
+    stride = F.expr("INTERVAL '1' SECOND * 31536017 + INTERVAL 123457 MICROSECONDS")
+    first, last = times.instant(datetime(1, 1, 2)), times.instant(times.FAR_FUTURE)
+    moments = spark.range(1).select(F.explode(F.sequence(first, last, stride)).alias("utc"))
+    expected = F.convert_timezone(F.lit("UTC"), F.lit(zone), "utc")
+    assert moments.where(compare.differs(times.to_local_time("utc", zone), expected)).isEmpty()
+
+
 def test_a_version_key_is_null_if_a_part_is():
     rows = [(None, datetime(2023, 1, 1)), (1, None)]
     assert values("id INT, at TIMESTAMP_NTZ", rows, keys.version_key(["id"], F.col("at"), "UTC")) == [None, None]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowtrail.functions.times import instant
 from rowtrail.operators import ordering
 from rowtrail.operators.ordering import SLICE, Ordering
 from rowtrail.operators.skew import HOT_KEY_ROWS, hot_keys, join_lookup
@@ -65,7 +66,8 @@ def test_scans_over_slices_equal_plain_windows(skewed):
 
 def test_a_sample_cuts_a_hot_key_into_even_slices_even_if_its_times_are_equal(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(300_000).select(key.alias("key"), F.lit(0).alias("at"), F.hex("id").alias("name"))
+    at = instant(datetime(2023, 4, 9, 6, 30, 5, 900431))
+    rows = spark.range(300_000).select(key.alias("key"), at.alias("at"), F.hex("id").alias("name"))
     with settings(spark, {HOT_KEY_ROWS: "10000"}):
         sliced = Ordering(rows, ["key"], ["at", "name"]).sliced(rows)
     (largest,) = sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()

@@ -56,7 +56,7 @@ def test_the_change_set_tags_inserts_updates_and_deletes_and_merges_only_once():
     assert bag(snapshot_merge(merged, changes)) == bag(merged)
 
 
-def test_each_of_several_open_versions_is_judged_but_only_one_is_added():
+def test_each_of_several_open_versions_is_compared_but_only_one_is_added():
     history = table(
         f"{ORDER}, scd_id STRING, row_updated_at TIMESTAMP_NTZ, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ",
         [(1, status, JAN, status, T1, T1, None) for status in "abc"],
