@@ -6,8 +6,8 @@ from rowtrail.operators.versioning import SourceState
 from rowtrail.plans.dimension_job import DimensionJob
 from rowtrail.plans.snapshot_job import SnapshotJob, SourceQuery
 from rowtrail.plans.states import Extracts
-from rowtrail.sources.catalog import Buckets
 from rowtrail.sources.declared import Source
+from rowtrail.sources.revisions import Buckets
 from rowtrail.sources.warehouse import Warehouse
 from rowtrail.specs import ALL_COLUMNS, DimensionSpec, SnapshotSpec
 

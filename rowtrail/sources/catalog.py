@@ -2,54 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+import hashlib
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
+from rowtrail.sources.revisions import Buckets, Revision
 
-def register_files(spark: SparkSession, name: str, columns: str, location: str, using: str = "parquet") -> None:
-    """Name files as an external table, in place of an earlier external table of that name."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view or by a table that owns its files")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING {using} LOCATION {sql_text(location)}")
 
+class CatalogEntry:
+    """The name by which SQL reads a stored table.
 
-def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    Every folder is a partition of an external table, and the name is a view of the published ones.
+    Replacing the view switches all folders at once, in any metastore.
+    """
 
+    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
+        self._spark, self._name, self._location = spark, name, location
+        self._entered: dict[str, set[str]] = {}
 
-class Buckets(NamedTuple):
-    """Spark's bucketing of Parquet files. Spark offers it only through the catalog, so each use borrows a name."""
+    def point_at(self, revision: Revision) -> None:
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._name} AS {self._query(revision.folders(), revision)}")
 
-    columns: Sequence[str]
-    number: int
+    def read_buckets(self, folders: Sequence[str], revision: Revision) -> DataFrame:
+        """Read folders through the catalog, which alone can tell Spark that they are bucketed."""
+        return self._spark.sql(self._query(folders, revision))
 
-    @property
-    def using(self) -> str:
-        """The format and layout, as they follow ``USING`` in a table's definition."""
-        return f"parquet CLUSTERED BY (`{'`, `'.join(self.columns)}`) INTO {self.number} BUCKETS"
+    def write_buckets(self, writer: DataFrameWriter, buckets: Buckets, folder: str) -> None:
+        """Spark writes buckets only into a table, so the new folder has a name while it is written."""
+        borrowed = f"{self._name}__{uuid4().hex[:12]}"
+        writer.bucketBy(buckets.number, *buckets.columns).saveAsTable(borrowed, "parquet", path=self._path(folder))
+        self._spark.sql(f"DROP TABLE {borrowed}")
 
-    def write(self, spark: SparkSession, writer: DataFrameWriter, location: str) -> None:
-        with _borrowed_name(spark) as name:
-            writer.bucketBy(self.number, *self.columns).saveAsTable(name, "parquet", path=location)
+    def _query(self, folders: Sequence[str], revision: Revision) -> str:
+        table = self._external_table(revision)
+        added = [folder for folder in folders if folder not in self._entered[table]]
+        if added:
+            specs = [f"PARTITION (_folder = {sql_text(new)}) LOCATION {sql_text(self._path(new))}" for new in added]
+            self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
+            self._entered[table].update(added)
+        return f"SELECT * EXCEPT (_folder) FROM {table} WHERE _folder IN ({', '.join(map(sql_text, folders or ['']))})"
 
-    def read(self, spark: SparkSession, schema: StructType, location: str) -> DataFrame:
-        with _borrowed_name(spark) as name:
-            register_files(spark, name, schema.toDDL(), location, self.using)
-            return spark.table(name)
+    def _external_table(self, revision: Revision) -> str:
+        """A table is named after its definition, so a new schema never alters the one that readers are using."""
+        definition = f"({revision.schema.toDDL()}, _folder STRING) USING parquet PARTITIONED BY (_folder)"
+        if buckets := revision.buckets:
+            definition += f" CLUSTERED BY (`{'`, `'.join(buckets.columns)}`) INTO {buckets.number} BUCKETS"
+        definition += f" LOCATION {sql_text(self._location)}"
+        table = f"{self._name}__{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
+        if table not in self._entered:
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+            self._entered[table] = set()
+        return table
 
+    def _path(self, folder: str) -> str:
+        return f"{self._location}/{folder}"
 
-@contextmanager
-def _borrowed_name(spark: SparkSession) -> Iterator[str]:
-    name = f"rowtrail_{uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def register_files(spark: SparkSession, name: str, columns: str, location: str, file_format: str) -> None:
+    """Name files as an external table, in place of an earlier external table of that name."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a view or by a table that owns its files")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {file_format} LOCATION {sql_text(location)}")
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

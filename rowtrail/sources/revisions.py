@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql.types import StructType
 
-from rowtrail.sources.catalog import Buckets
+
+class Buckets(NamedTuple):
+    """Spark's bucketing of a table's files: by the hash of ``columns``, into ``number`` buckets."""
+
+    columns: Sequence[str]
+    number: int
 
 
 @dataclass(frozen=True)

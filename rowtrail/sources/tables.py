@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtrail.errors import ConcurrentWrite
-from rowtrail.sources.catalog import Buckets, register_files, sql_text
+from rowtrail.sources.catalog import CatalogEntry
 from rowtrail.sources.folders import Folder
-from rowtrail.sources.revisions import Revision
+from rowtrail.sources.revisions import Buckets, Revision
 from rowtrail.specs import fields_except
 
 # The column that assigns rows to parts, by short labels of letters, digits and dashes. It is not stored.
@@ -46,13 +46,14 @@ class StoredTable:
         self.spark = spark
         self.name = name
         self._folder = Folder(spark, location)
+        self._entry = CatalogEntry(spark, name, self._folder.location) if name else None
         self._latest: Revision | None = None
         self._own_folders: set[str] = set()
-        self._registered_as: tuple[StructType, str] | None = None
         published = [entry for entry in self._folder.names(_REVISIONS) if entry.endswith(".json")]
         if published:
             self._latest = self.revision(int(published[-1].removesuffix(".json")))
-            self._register(self._latest)
+            if self._entry:
+                self._entry.point_at(self._latest)
 
     @property
     def latest(self) -> Revision | None:
@@ -121,6 +122,8 @@ class StoredTable:
             schema = StructType([*schema, *fields_except(base.schema, schema.names)])
             kept = {part: folders for part, folders in base.kept.items() if part not in replacing}
         buckets = base.buckets if kept else buckets or base.buckets
+        if buckets and not self._entry:
+            raise ValueError("only a table with a name in the catalog can be bucketed")
         if buckets and not in_buckets:
             rows = rows.repartition(buckets.number, *buckets.columns)
         return self._write(rows, replace(base, schema=schema, kept=kept, buckets=buckets))
@@ -133,7 +136,8 @@ class StoredTable:
             raise ConcurrentWrite(f"{self._folder.location} already has revision {draft.number}") from error
         _LOG.info("published revision %d of %s %s", draft.number, self.name or self._folder.location, draft.summary)
         previous, self._latest = self._latest, draft
-        self._register(draft)
+        if self._entry:
+            self._entry.point_at(draft)
         self._release_superseded(draft, previous)
 
     def create(self, schema: StructType | str) -> None:
@@ -175,7 +179,7 @@ class StoredTable:
         folder, is_divided = self._folder.reserve(str(draft.number)), PART in rows.columns
         writer = (rows.write.partitionBy(PART) if is_divided else rows.write).options(**_WRITE_OPTIONS)
         if draft.buckets:
-            draft.buckets.write(self.spark, writer, self._folder.path(folder))
+            self._entry.write_buckets(writer, draft.buckets, folder)
         else:
             writer.parquet(self._folder.path(folder))
         return replace(draft, written=self._part_folders(folder) if is_divided else {_UNDIVIDED: folder})
@@ -186,24 +190,10 @@ class StoredTable:
 
     def _read_folders(self, folders: Sequence[str], revision: Revision) -> DataFrame:
         """Columns that were added after a folder was written are null in its rows."""
-        if revision.buckets:
-            return revision.buckets.read(self.spark, revision.schema, self._glob(folders))
+        if revision.buckets and self._entry:
+            return self._entry.read_buckets(folders, revision)
         return self.spark.read.schema(revision.schema).parquet(*map(self._folder.path, folders))
 
-    def _glob(self, folders: Sequence[str]) -> str:
-        return self._folder.path("{" + ",".join(folders) + "}") if folders else self._folder.make("empty")
-
-    def _register(self, revision: Revision) -> None:
-        """Point the catalog at the revision's folders. One glob names them all, so they switch at once."""
-        if self.name is None:
-            return
-        location, using = self._glob(revision.folders()), revision.buckets.using if revision.buckets else "parquet"
-        if self._registered_as == (revision.schema, using):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
-        else:
-            register_files(self.spark, self.name, revision.schema.toDDL(), location, using)
-            self._registered_as = (revision.schema, using)
-
     def _release_superseded(self, latest: Revision, previous: Revision | None) -> None:
         """Free the folders that this very object wrote, once neither the latest nor the previous readers need them."""
         self._own_folders.update(latest.written.values())
