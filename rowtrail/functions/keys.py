@@ -22,7 +22,10 @@ def fingerprint(values: Sequence[Column | str], separator: str = "-", null_text:
 
 
 def version_id(key: Sequence[Column], valid_from: Column) -> Column:
-    """The default ``scd_id``: the hex MD5 of the key and the start time, joined by ``|``."""
+    """The default ``scd_id``: the hex MD5 of the key and the start time, joined by ``|``.
+
+    A key of several text columns that can themselves hold ``|`` needs an id of its own making.
+    """
     return fingerprint([*key, valid_from], separator="|", null_text="")
 
 

@@ -12,7 +12,7 @@ from rowtrail.functions.times import epoch_micros
 from rowtrail.functions.validity import ever_holds, interval_end
 from rowtrail.operators.ordering import Ordering, following, last_known
 from rowtrail.operators.screening import has_null
-from rowtrail.operators.skew import HotKeys, fits_broadcast, join_lookup, key_hash
+from rowtrail.operators.skew import NO_HOT_KEYS, HotKeys, fits_broadcast, join_lookup, key_hash
 from rowtrail.sources.scratch import materialize, materialize_counted
 from rowtrail.specs import fields_named
 
@@ -70,7 +70,7 @@ class VersionLookup:
         found = _last_started(long, time, versions, self._key).where(F.isnotnull("version"))
         blocks = _overlap_blocks(versions, self._key)
         if blocks is not None:
-            found = found.unionByName(_in_blocks(long, time, blocks, self._key))
+            found = found.unionByName(_in_blocks(long, time, materialize(blocks, "blocks"), self._key, NO_HOT_KEYS))
         return result.unionByName(_shown(found))
 
     def _in_short_histories(self, rows: DataFrame, time: str, how: str) -> DataFrame:
@@ -151,11 +151,17 @@ def _overlap_blocks(versions: DataFrame, key: list[str]) -> DataFrame | None:
     )
 
 
-def _in_blocks(rows: DataFrame, time: str, blocks: DataFrame, key: list[str]) -> DataFrame:
-    """Each row with the version of every block that contains its time."""
+def _in_blocks(rows: DataFrame, time: str, blocks: DataFrame, key: list[str], hot: HotKeys | None = None) -> DataFrame:
+    """Each row with the version of every block that contains its time.
+
+    Where a block may hold many versions, pass ``NO_HOT_KEYS``: none is then broadcast for being hot, and
+    adaptive execution splits this plain inner join by itself.
+    """
     probes = rows.withColumn("_micros", epoch_micros(F.col(time))).withColumn("_level", _each_level())
     probes = probes.withColumn("_block", F.expr("shiftright(_micros, _level)"))
-    return probes.join(blocks, [*key, "_level", "_block"]).select(*rows.columns, "version")
+    # Spark does not count the explosion into the size of the probes, and must not choose to broadcast them.
+    sized = blocks.hint("broadcast" if fits_broadcast(blocks) else "merge")
+    return join_lookup(probes, sized, [*key, "_level", "_block"], "inner", hot).select(*rows.columns, "version")
 
 
 def _shown(rows: DataFrame) -> DataFrame:

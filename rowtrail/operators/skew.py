@@ -23,6 +23,7 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, HOT_KEY_ROWS: 50_000}
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 4096
+_MOST_TASK_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ NO_HOT_KEYS = HotKeys()
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the keys, null included, that exceed one shuffle partition's share of ``rows``.
+    """Find the keys, null included, that exceed one shuffle partition's share of ``rows``, or any task's.
 
     It runs one job on a thin sample of the key columns.
     """
@@ -65,7 +66,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     sizes = {found: count / rate for found, count in largest.take(_MOST_HOT_KEYS + 1)}
 
     all_rows = sizes.pop(None, 0)
-    task_rows = max(fewest_rows, all_rows / int(settings.get("spark.sql.shuffle.partitions")))
+    partition_rows = all_rows / int(settings.get("spark.sql.shuffle.partitions"))
+    task_rows = max(fewest_rows, min(partition_rows, _MOST_TASK_ROWS))
     hot = {found: size for found, size in sizes.items() if size >= task_rows}
     return HotKeys(fields, sorted(hot), round(sum(hot.values())), round(task_rows))
 

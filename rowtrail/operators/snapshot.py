@@ -70,7 +70,8 @@ def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec)
     found = pairs.select(old["scd_id"].alias("_old_id"), F.inline(possible)).where(F.isnotnull("change_type"))
     changes = comparison.identified(found.select("change_type", "row.*", "_old_id"))
     scd_id = F.when(_is_closing(), F.col("_old_id")).otherwise(F.col("scd_id"))
-    return changes.withColumn("scd_id", scd_id).drop("_old_id", PROPOSED_AT).dropDuplicates(["change_type", "scd_id"])
+    tagged = changes.withColumn("scd_id", scd_id).drop("_old_id", PROPOSED_AT)
+    return tagged.dropDuplicates(["change_type", "scd_id", *key])
 
 
 def snapshot_merge(history: DataFrame, changes: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:

@@ -34,6 +34,9 @@ class SourceState:
     run_at: datetime
     withheld: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "run_at", run_clock(self.run_at))
+
 
 class Outcome(NamedTuple):
     """What a run makes of a key. At most one of the three conditions holds.

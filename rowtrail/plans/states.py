@@ -11,6 +11,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from rowtrail.functions.times import instant, run_clock
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
@@ -20,6 +21,7 @@ from rowtrail.sources.quarantine import Quarantine
 from rowtrail.sources.revisions import Revision
 from rowtrail.sources.scratch import temporary_location
 from rowtrail.sources.tables import PART, StoredTable
+from rowtrail.specs import fields_named
 
 _ACCEPTED, _REFUSED = "accepted", "refused"
 _SCREENED = "screened_through"
@@ -27,11 +29,16 @@ _SCREENED = "screened_through"
 
 @dataclass(frozen=True)
 class Extracts:
-    """Whole copies of a source, stacked in one table. The column ``clock`` tells which run took a row."""
+    """Whole copies of a source, stacked in one table. The never-null column ``clock`` tells a row's run."""
 
     rows: DataFrame
     clock: str = "extracted_at"
 
+    def __post_init__(self) -> None:
+        (field,) = fields_named(self.rows.schema, [self.clock])
+        if field.dataType != TimestampNTZType():
+            raise ValueError(f"{self.clock} must be a timestamp_ntz in UTC, not {field.dataType.simpleString()}")
+
     @cached_property
     def clocks(self) -> list[datetime]:
         """The clocks of the runs, oldest first. There is one per run, however large the copies are."""

@@ -41,7 +41,8 @@ class SnapshotSpec:
     Attributes:
         key: The columns that identify a source row.
         tracked: The columns whose change starts a version, or ``ALL_COLUMNS`` for all but the key.
-        event_time: A SQL expression over the source that dates versions. By default the run clock does.
+        event_time: A SQL expression over the source, a UTC ``timestamp_ntz``, that dates versions.
+            By default the run clock does.
         hard_deletes: Whether a version is closed when its key leaves the source.
         open_end: The ``valid_to`` of open versions: ``None`` or ``FAR_FUTURE``.
         changed: A change test of your own. It gets the open version and the source row as structs.

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from rowtrail import FAR_FUTURE, CheckFailed, SnapshotJob, SnapshotSpec, SourceQuery, SourceState
+from rowtrail import FAR_FUTURE, CheckFailed, Extracts, SnapshotJob, SnapshotSpec, SourceQuery, SourceState
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
 from rowtrail.plans.maintenance import migrate_open_marker, write_repaired
 from rowtrail.plans.snapshot_job import require_clean_run
@@ -69,6 +69,11 @@ def test_an_empty_source_deletes_everything_and_the_clock_defaults_to_now(wareho
     assert bag(job.history.read(), *SPAN) == Counter([(1, "a", T1, job.history.last_run)])
 
 
+def test_a_clock_column_that_depends_on_the_session_zone_is_refused(spark):
+    with pytest.raises(ValueError, match="timestamp_ntz"):
+        Extracts(spark.sql("SELECT 1 AS id, current_timestamp() AS extracted_at"))
+
+
 def test_stale_event_times_are_quarantined(warehouse):
     job = SnapshotJob.open(warehouse, "status", replace(STATUS, event_time="updated_at"))
     job.replay(extracts(ORDER, {T1: [(1, "a", FEB), (2, "a", None)], T2: [(1, "b", FEB)], T3: [(1, "c", JAN)]}))
