@@ -77,10 +77,9 @@ class VersionLookup:
         versions = self._versions
         if self._is_long is not None:
             rows, versions = rows.where(~self._is_long), versions.where(~self._is_long)
-        keys = rows.select(*self._key)
-        if not fits_broadcast(versions) and fits_broadcast(keys):
+        if not fits_broadcast(versions) and fits_broadcast(rows):
             # A few rows, such as a micro-batch, pick their versions out of the history instead of shuffling it.
-            versions = versions.join(keys, self._key, "left_semi")
+            versions = versions.join(rows, self._key, "left_semi")
         start, end, moment = F.col("_start"), F.col("_end"), F.col(time)
         intervals = _shown(versions.withColumns({"_start": F.col("version.valid_from"), "_end": F.col("version._end")}))
         pairs = join_lookup(rows, intervals, self._key, how, condition=(start <= moment) & (moment < end))

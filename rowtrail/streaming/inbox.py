@@ -19,7 +19,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 class Inbox:
     """A landing folder for files of a declared source, and the checkpoint of the one stream that reads it.
 
-    Producers write elsewhere and move a finished file, or folder of files, into ``location``.
+    Producers write elsewhere and move a finished file, or folder of files, into ``location``. The sinks'
+    tables count batches by this checkpoint, so it has to be kept for as long as they are.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, source: Source) -> None:
