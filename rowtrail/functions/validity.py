@@ -15,9 +15,9 @@ def is_open(open_end: datetime | None, valid_to: Column | str = "valid_to") -> C
     return F.equal_null(valid_to, instant(open_end))
 
 
-def has_open_marker() -> Column:
+def has_open_marker(valid_to: Column | str = "valid_to") -> Column:
     """Whether a version ends in either of the open markers: null or the far future."""
-    return is_open(None) | is_open(FAR_FUTURE)
+    return is_open(None, valid_to) | is_open(FAR_FUTURE, valid_to)
 
 
 def unbounded() -> Column:

@@ -19,12 +19,13 @@ from pyspark.sql.types import StructType
 
 from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import instant, to_local_time
-from rowtrail.functions.validity import is_open
+from rowtrail.functions.validity import has_open_marker, is_open
 from rowtrail.operators.screening import first_row
 from rowtrail.operators.skew import join_lookup
 from rowtrail.specs import STAMP_COLUMNS, DimensionSpec
 
-BUILD_FLAGS = ("ambiguous", "inserted", "closed", "overwritten")
+# A row key is ambiguous if it is null or several versions hold it, and stranded if it is open but has no version.
+BUILD_FLAGS = ("inserted", "closed", "overwritten", "ambiguous", "stranded")
 
 
 def dimension_initial(history: DataFrame, source: DataFrame, spec: DimensionSpec, run_at: datetime) -> DataFrame:
@@ -81,12 +82,12 @@ def dimension_build_recent(
     Each open row has its version in ``recent`` and each key has one open row at most. Both joins can
     therefore be on the business key and share one shuffle. Row keys are not checked.
     """
-    key, row = list(spec.key), F.struct(*dimension_columns(spec))
+    key, row, versions = list(spec.key), F.struct("*"), recent.select(*dimension_columns(spec))
     is_same_version = F.col("published")[spec.row_key] == F.col("version")[spec.row_key]
     pairs = (
-        recent.select(*key, row.alias("version"))
+        versions.select(*key, row.alias("version"))
         .join(_live_values(source, spec, run_at), key, "left")
-        .join(open_rows.select(*key, row.alias("published")), key, "left")
+        .join(open_rows.to(versions.schema.toNullable()).select(*key, row.alias("published")), key, "left")
         .withColumns({"published": F.when(is_same_version, F.col("published")), "usable": F.lit(True)})
     )
     return _applied(pairs, "published", spec)
@@ -140,10 +141,11 @@ def _rules(spec: DimensionSpec, compared: str, type1: StructType) -> tuple[Colum
     return (
         F.when(usable, refreshed).otherwise(published).alias("row"),
         (usable | is_published).alias("has_row"),
-        (~usable).alias("ambiguous"),
         (usable & ~is_published).alias("inserted"),
         (usable & is_published & was_open & ~stays_open).alias("closed"),
         (usable & overwritten).alias("overwritten"),
+        (~usable).alias("ambiguous"),
+        (F.isnull(version) & has_open_marker(published["valid_to"])).alias("stranded"),
     )
 
 

@@ -59,4 +59,4 @@ def archive_closed(history: VersionTable, archive: StoredTable, closed_before: d
         return
     archived = upsert(archive.read(months), due, ["scd_id"]) if archive.exists else due
     archive.publish(archive.draft(archived.withColumn(PART, month), replacing=months))
-    history.overwrite(closed.where(~is_due), [CLOSED])
+    history.publish(history.draft(closed.where(~is_due), replacing=[CLOSED]))

@@ -117,10 +117,12 @@ class StoredTable:
         """
         latest = self.latest
         base = latest.successor() if latest else Revision()
-        schema, kept = StructType(fields_except(rows.schema, [PART])).toNullable(), {}
+        kept = {part: folders for part, folders in base.kept.items() if replacing is not None and part not in replacing}
+        if kept:
+            rows = _with_stored_types(rows, base.schema)
+        schema = StructType(fields_except(rows.schema, [PART])).toNullable()
         if replacing is not None:
             schema = StructType([*schema, *fields_except(base.schema, schema.names)])
-            kept = {part: folders for part, folders in base.kept.items() if part not in replacing}
         buckets = base.buckets if kept else buckets or base.buckets
         if buckets and not self._entry:
             raise ValueError("only a table with a name in the catalog can be bucketed")
@@ -202,6 +204,13 @@ class StoredTable:
             self._own_folders.remove(folder)
 
 
+def _with_stored_types(rows: DataFrame, stored: StructType) -> DataFrame:
+    """Cast as an INSERT would, so that old and new folders can be read under one schema."""
+    given, known = rows.schema.toNullable(), {field.name.lower(): field for field in stored}
+    wanted = StructType([known.get(field.name.lower(), field) for field in given])
+    return rows if wanted == given else rows.to(wanted)
+
+
 def _number_after(revision: Revision | None) -> int:
     return revision.number + 1 if revision else 1
 

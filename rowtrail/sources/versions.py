@@ -70,7 +70,9 @@ class VersionTable(StoredTable):
         """
         revisions = self.revisions(after=number - 1)
         latest, settled = revisions[-1], set(revisions[0].folders([CLOSED]))
-        if not settled.issubset(latest.folders()) or not all(each.progress.get("sound_under") for each in revisions):
+        ever_closed = {folder for revision in revisions for folder in revision.folders([CLOSED])}
+        stayed_sound = all(revision.progress.get("sound_under") for revision in revisions)
+        if not stayed_sound or not ever_closed.issubset(latest.folders()):
             return None
         return self._read_folders([folder for folder in latest.folders() if folder not in settled], latest)
 

@@ -56,6 +56,13 @@ def test_a_write_replaces_only_the_named_parts_and_may_add_columns(warehouse):
     assert bag(stored.read(["b"]), "n") == Counter([(2,), (4,)])
 
 
+def test_appended_rows_take_the_stored_types(warehouse):
+    stored = warehouse.table(RAW, "numbers")
+    stored.overwrite(table("n BIGINT", [(2**40,)]))
+    stored.append(numbers(1))
+    assert bag(stored.read()) == Counter([(2**40,), (1,)])
+
+
 def test_a_writer_frees_only_superseded_folders_of_its_own(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).overwrite(numbers(1))
     stored = StoredTable(spark, str(tmp_path))
