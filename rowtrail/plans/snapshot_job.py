@@ -131,7 +131,8 @@ class SnapshotJob:
         self.history.publish(certified)
 
     def _pending_groups(self, extracts: Extracts) -> Iterator[list[SourceState]]:
-        self.create(extracts.rows.drop(extracts.clock))
+        if not extracts.clocks:
+            self.create(extracts.rows.drop(extracts.clock))
         return pending_states(extracts, self.source_key, self.quarantine, self.history.last_run)
 
     def _queried(self, state: SourceState) -> SourceState:
@@ -145,7 +146,8 @@ class SnapshotJob:
         return not needs_closed and (self.history.is_sound or self.history.is_empty)
 
     def _can_replay_from(self, state: SourceState) -> bool:
-        widens = tracks_new_column(self.spec, self._queried(state).rows.schema, self.history.latest.schema)
+        stored = self.history.latest
+        widens = stored and tracks_new_column(self.spec, self._queried(state).rows.schema, stored.schema)
         return self._can_advance() and not widens
 
     def _first_versions(self, states: Sequence[SourceState]) -> DataFrame:
