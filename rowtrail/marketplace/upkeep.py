@@ -44,13 +44,13 @@ def history_repair_intervals(spark: SparkSession, data_dir: str, warehouse: Ware
 def history_takeover(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Take over the listing history from the tool that kept it: repair it, certify it, and apply the extracts."""
     job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "listing", LISTING.snapshot)
+    inherited = switch_open_marker(LISTING_HISTORY.read(spark, data_dir), LISTING.open_end)
     if not job.history.exists:
-        inherited = switch_open_marker(LISTING_HISTORY.read(spark, data_dir), LISTING.open_end)
         write_repaired(inherited, job.history, LISTING.key, job.quarantine)
     if not job.history.is_sound:
         job.certify()
     job.replay(Extracts(LISTING_EXTRACTS.read(spark, data_dir)))
-    return job.history.read().drop("repaired")
+    return job.history.read().select(*inherited.columns)
 
 
 def history_compaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
