@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowtrail.llm.arrays import offsets_of, ranges, run_starts
+from rowtrail.llm.arrays import mix, offsets_of, ranges, run_starts
 
 # A rule takes the room of four symbols: its two halves and its length.
 _LEAST_USES = 4
@@ -78,7 +78,9 @@ def _replace_pairs(symbols: np.ndarray, next_symbol: int, most_pairs: int) -> tu
     firsts = run_starts(ordered)
     counts = np.diff(firsts, append=len(ordered))
     frequent = np.flatnonzero(counts >= _LEAST_USES)
-    chosen = ordered[firsts[frequent[np.argsort(-counts[frequent], kind="stable")[:most_pairs]]]]
+    candidates = ordered[firsts[frequent]]
+    # Ties go by a hash. In any regular order, the pairs of a repeated passage could each lose to the one before.
+    chosen = candidates[np.lexsort([mix(candidates.astype(np.uint64)), -counts[frequent]])[:most_pairs]]
 
     rank = pc.index_in(pairs, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
     wins = rank < len(chosen)
