@@ -60,8 +60,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_between(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``word_hashes`` for any choice of separating bytes. Each text must end in one."""
+    starts, lengths = spans(separators)
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
+
+
+def spans(separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches between separators. The last element must be a separator."""
     edges = np.flatnonzero(np.diff(separators, prepend=True))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return edges[::2], edges[1::2] - edges[::2]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, which are taken eight at a time."""
     eights = eight_byte_windows(data)
     hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
 
@@ -71,7 +81,7 @@ def hash_between(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray)
     skip = 8 * ranges(np.ones_like(further_blocks), further_blocks)
     blocks = eights[starts[word] + skip] & _FIRST_BYTES[np.minimum(lengths[word] - skip, 8)]
     np.add.at(hashes, word, mix(mix(blocks) + skip.view(np.uint64)))
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
 
 
 def eight_byte_windows(data: np.ndarray) -> np.ndarray:

@@ -14,6 +14,8 @@ _STEPS = 2000
 _BATCH = 128
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
+# A penalty, per example, on the length of each input's weights. It silences inputs that few examples happen to suit.
+_INPUT_PENALTY = 3.0
 # One example in so many is kept from training, to choose the temperature.
 _CALIBRATION_EVERY = 5
 _TEMPERATURES = np.geomspace(1 / 4, 16, 97)
@@ -79,7 +81,9 @@ def _train(network: Network, features: np.ndarray, labels: np.ndarray, random: n
         inputs, hidden, log_odds = network.layers(features[batch])
         error = (_logistic(log_odds) - labels[batch]) / _BATCH
         hidden_error = np.outer(error, network.output_weights) * (hidden > 0)
-        gradients = inputs.T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum()
+        directions = network.hidden_weights / (np.linalg.norm(network.hidden_weights, axis=1, keepdims=True) + 1e-6)
+        input_gradient = inputs.T @ hidden_error + _INPUT_PENALTY / len(labels) * directions
+        gradients = input_gradient, hidden_error.sum(axis=0), hidden.T @ error, error.sum()
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, mean, square, gradient in zip(parameters, means, squares, gradients, strict=True):
             gradient = gradient + _WEIGHT_DECAY * values

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.llm.arrays import pack_rows, text_chunks
 from rowtrail.llm.network import Network, fit_network
-from rowtrail.llm.random_indexing import SUMMARY_FEATURES, learn_word_vectors, pool
+from rowtrail.llm.random_indexing import FURTHER_FEATURES, learn_word_vectors, pool
 from rowtrail.llm.tasks import Batches, map_batches
 
 
@@ -66,5 +66,5 @@ def train_quality_classifier(
     described = map_batches(texts, describe, "draw LONG, label BOOLEAN, pooled BINARY")
     examples = described.groupBy("draw", "label").agg(F.min("pooled").alias("pooled")).toArrow().sort_by("draw")
     features = np.frombuffer(b"".join(examples["pooled"].to_pylist()), np.float32)
-    features = features.reshape(-1, vectors.shape[1] + SUMMARY_FEATURES).astype(np.float64)
+    features = features.reshape(-1, vectors.shape[1] + FURTHER_FEATURES).astype(np.float64)
     return QualityClassifier(shared, fit_network(features, examples["label"].to_numpy(), seed))

@@ -3,26 +3,41 @@
 After Sahlgren, "An introduction to random indexing", 2005. Each word has a sparse *index vector* of a few signs that
 follows from its hash. A word's vector is the sum of the index vectors of its neighbours over the whole corpus, so words
 that keep the same company get similar vectors. Sums merge across tasks, and no vocabulary is needed.
+
+A rare word has little company to go by. Each word's vector therefore has a second part, the sum of the index vectors of
+the traits of its shape: how it begins, how it ends and how long it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+from string import ascii_uppercase, digits, punctuation
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowtrail.llm.arrays import owners, run_starts, text_chunks, word_hashes
+from rowtrail.llm.arrays import flat_bytes, hash_spans, is_white_space, mix, owners, run_starts, spans, text_chunks
 from rowtrail.llm.tasks import Batches, accumulate
 
-# Pooling adds these to the mean vector: its length, the likeness of neighbours, and the log number of words.
-SUMMARY_FEATURES = 3
-# Each sign of an index vector takes its place and direction from another part of the word's hash.
+_SHAPE_DIMENSIONS = 32
+# Pooling adds these to the mean context: the mean shape, the likeness of neighbours, and the log number of words.
+FURTHER_FEATURES = _SHAPE_DIMENSIONS + 2
+
+# Each sign of an index vector takes its place and direction from another part of a hash.
 _SIGN_SHIFTS = (32, 48)
+# A word's first byte, last byte and length each fall into one of five classes. A byte in no group is in the fifth.
+_BYTE_GROUPS = (ascii_uppercase, digits, ".,;:'\"()-", punctuation)
+_CLASS_OF_BYTE = np.array([[*(chr(byte) in group for group in _BYTE_GROUPS), True].index(True) for byte in range(256)])
+_LENGTH_CLASSES = np.array([0, 0, 1, 1, 2, 2, 3, 3, 3, 3, 4])
+_CLASSES = 5
+_TRAITS = 3 * _CLASSES
 _WORDS_AT_ONCE = 4096
 
 
 def learn_word_vectors(docs: DataFrame, dimensions: int = 64, slots: int = 1 << 16) -> np.ndarray:
-    """A unit vector for each of ``slots`` hashed words, from every word of every ``text``.
+    """A unit vector of contexts for each of ``slots`` hashed words, from every word of every ``text``.
 
     The first half of a vector sums the words just before it and the second half those just after. Words that share a
     slot share a vector, which the most frequent of them shapes.
@@ -31,12 +46,10 @@ def learn_word_vectors(docs: DataFrame, dimensions: int = 64, slots: int = 1 <<
 
     def fill(sums: np.ndarray, batches: Batches) -> None:
         for chunk in text_chunks(batches):
-            words, offsets = word_hashes(chunk["text"])
+            words, _, offsets = _words(chunk["text"])
             starts = _slots(words, slots) * dimensions
             same_text = np.diff(owners(offsets)) == 0
-            for shift in _SIGN_SHIFTS:
-                bits = (words >> shift).astype(np.uint16)
-                places, signs = (bits >> 1) % half, 2 * (bits & 1).astype(np.int64) - 1
+            for places, signs in _index_vectors(words, half):
                 np.add.at(sums, starts[1:] + places[:-1], signs[:-1] * same_text)
                 np.add.at(sums, starts[:-1] + half + places[1:], signs[1:] * same_text)
 
@@ -45,21 +58,47 @@ def learn_word_vectors(docs: DataFrame, dimensions: int = 64, slots: int = 1 <<
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row for each text: the mean of its words' vectors, then the summary features. Zeros if it has no words."""
-    words, offsets = word_hashes(texts)
+    """A row for each text: the mean of its words' contexts, then the further features. Zeros if it has no words."""
+    words, traits, offsets = _words(texts)
     slots, rows, n_words = _slots(words, len(vectors)), owners(offsets), np.diff(offsets)
-    sums, likeness = np.zeros((len(texts), vectors.shape[1])), np.zeros(len(words))
+    contexts, likeness = np.zeros((len(texts), vectors.shape[1])), np.zeros(len(words))
     for first in range(0, len(words), _WORDS_AT_ONCE):
         part = slice(first, first + _WORDS_AT_ONCE)
         found = vectors.take(slots[first : part.stop + 1], axis=0)
         likeness[first : first + len(found) - 1] = np.einsum("ij,ij->i", found[:-1], found[1:])
         firsts = run_starts(rows[part])
-        sums[rows[part][firsts]] += np.add.reduceat(found[:_WORDS_AT_ONCE], firsts, dtype=np.float64)
+        contexts[rows[part][firsts]] += np.add.reduceat(found[:_WORDS_AT_ONCE], firsts, dtype=np.float64)
     likeness[offsets[1:][n_words > 0] - 1] = 0
 
-    means = sums / np.maximum(n_words, 1)[:, None]
+    trait_counts = np.bincount((rows * _TRAITS + traits).ravel(), minlength=_TRAITS * len(texts))
+    shapes = trait_counts.reshape(-1, _TRAITS) @ _trait_vectors()
+    means = np.column_stack([contexts, shapes]) / np.maximum(n_words, 1)[:, None]
     neighbours = np.bincount(rows, likeness, len(texts)) / np.maximum(n_words - 1, 1)
-    return np.column_stack([means, np.linalg.norm(means, axis=1), neighbours, np.log1p(n_words)]).astype(np.float32)
+    return np.column_stack([means, neighbours, np.log1p(n_words)]).astype(np.float32)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, the numbers of the three traits of their shapes, and the offsets of the texts."""
+    data, offsets = flat_bytes(texts)
+    starts, lengths = spans(is_white_space(data))
+    first, last = _CLASS_OF_BYTE[data[starts]], _CLASS_OF_BYTE[data[starts + lengths - 1]]
+    traits = np.stack([first, _CLASSES + last, 2 * _CLASSES + _LENGTH_CLASSES.take(lengths, mode="clip")])
+    return hash_spans(data, starts, lengths), traits, np.searchsorted(starts, offsets)
+
+
+def _index_vectors(hashes: np.ndarray, dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and the values of the non-zero elements."""
+    for shift in _SIGN_SHIFTS:
+        bits = (hashes >> shift).astype(np.uint16)
+        yield (bits >> 1) % dimensions, 2 * (bits & 1).astype(np.int64) - 1
+
+
+@cache
+def _trait_vectors() -> np.ndarray:
+    vectors, traits = np.zeros((_TRAITS, _SHAPE_DIMENSIONS)), np.arange(_TRAITS, dtype=np.uint64)
+    for places, signs in _index_vectors(mix(traits + 1), _SHAPE_DIMENSIONS):
+        vectors[traits, places] = signs
+    return vectors
 
 
 def _slots(words: np.ndarray, slots: int) -> np.ndarray:
