@@ -103,7 +103,7 @@ class ContextMixer:
         grams, starts = self.predictors.grams(texts)
         numbers, distinct = pd.factorize(grams)
         steps = np.array_split(distinct, math.ceil(len(distinct) / _GRAMS_PER_STEP))
-        costs = np.concatenate([self._costs(step) for step in steps])
+        costs = np.concatenate([self.costs(step) for step in steps])
         return np.add.reduceat(costs[numbers], starts, dtype=np.float64), np.diff(starts, append=len(grams))
 
     def learn(self, grams: np.ndarray, counts: np.ndarray) -> ContextMixer:
@@ -133,7 +133,8 @@ class ContextMixer:
                 values += _LEARNING_RATE * gradient / np.sqrt(square)
         return model
 
-    def _costs(self, grams: np.ndarray) -> np.ndarray:
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that the last byte of each gram costs after the others."""
         bits, nodes, slots = self.predictors.decisions(grams)
         _, _, mixed = self._mix(self._lookup(slots))
         _, _, refined = self._refine(mixed, nodes)
