@@ -1,6 +1,6 @@
 """Slowly changing dimensions on Apache Spark: Type 2 histories, hybrid dimensions and the jobs around them."""
 
-from rowtrail.errors import CheckFailed, ConcurrentWrite
+from rowtrail.errors import CheckFailed, ConcurrentWrite, LateRun
 from rowtrail.functions.times import FAR_FUTURE
 from rowtrail.operators.versioning import SourceState
 from rowtrail.plans.dimension_job import DimensionJob
@@ -20,6 +20,7 @@ __all__ = [
     "DimensionJob",
     "DimensionSpec",
     "Extracts",
+    "LateRun",
     "SnapshotJob",
     "SnapshotSpec",
     "Source",

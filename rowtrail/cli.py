@@ -13,6 +13,8 @@ from rowtrail.marketplace.catalog import entry_points
 from rowtrail.session import build_session
 from rowtrail.sources.warehouse import Warehouse
 
+_JOB_OPTIONS = ("warehouse", "run_at", "since", "cut", "target", "source", "history", "dimension")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = jobs[given.job]
-    options = {name: value for name in ("warehouse", "run_at", "target") if (value := getattr(given, name))}
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(given, name))}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{given.job} takes no --{name.replace('_', '-')}")
     if given.data is None:
@@ -50,5 +52,9 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", help="the folder in which tables are kept between runs (default: scratch)")
     parser.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
     parser.add_argument("--run-at", type=datetime.fromisoformat, help="the clock of a single run, in UTC")
+    parser.add_argument("--since", type=datetime.fromisoformat, help="for a restatement: the missed copy's clock")
+    parser.add_argument("--cut", type=datetime.fromisoformat, help="for a rollback or takeover: the last time to keep")
     parser.add_argument("--target", choices=TARGETS, help="for warehouse_build_all: build only this target")
+    for table in ("source", "history", "dimension"):
+        parser.add_argument(f"--{table}", help=f"for listing_daily_cycle: the catalog name of the {table}")
     return parser

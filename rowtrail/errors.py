@@ -15,3 +15,7 @@ class CheckFailed(Exception):
 
 class ConcurrentWrite(Exception):
     """Another writer published to the table after this one had read it."""
+
+
+class LateRun(Exception):
+    """A source state is older than the table's last run and was never applied. Only a restatement can work it in."""

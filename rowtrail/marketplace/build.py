@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ def warehouse_build_all(
 ) -> DataFrame:
     """Apply all new extracts to every target, or to the named one, and report what each run so far did.
 
-    The dimension always runs its snapshot first. Starting again repeats no finished run.
+    The dimension always runs its snapshot first, and gets one build per extract however far that has gone ahead. It is
+    keyed by version id, so that extracts may fall into one local second. Starting again repeats no finished run.
     """
     if target not in (None, *TARGETS):
         raise ValueError(f"unknown target {target!r}; choose from {', '.join(TARGETS)}")
     warehouse = warehouse or Warehouse.scratch(spark)
-    statuses, listings = SnapshotJob.open(warehouse, "status", STATUS), DimensionJob.open(warehouse, LISTING)
+    statuses = SnapshotJob.open(warehouse, "status", STATUS)
+    listings = DimensionJob.open(warehouse, replace(LISTING, keyed_by_version_id=True))
     listing_extracts = Extracts(LISTING_EXTRACTS.read(spark, data_dir))
     steps = {
         "status_snapshot": partial(statuses.catch_up, Extracts(STATUS_EXTRACTS.read(spark, data_dir))),

@@ -7,21 +7,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.functions.times import FAR_FUTURE
+from rowtrail.functions.times import FAR_FUTURE, run_clock
 from rowtrail.marketplace.project import (
     LISTING,
     LISTING_DETAILS,
     LISTING_DIM,
     LISTING_EXTRACTS,
     LISTING_HISTORY,
+    LISTING_RECOVERED,
     LISTING_SOURCE,
     LOCAL_ZONE,
     SOURCES_AS_OF,
+    STATUS_EXTRACTS,
+    means_another_status,
     with_text_end,
 )
-from rowtrail.plans.dimension_job import DimensionJob, DimensionWriter
-from rowtrail.plans.states import Extracts, screened_state
-from rowtrail.sources.warehouse import Warehouse
+from rowtrail.plans.dimension_job import DimensionJob
+from rowtrail.plans.restatement import restate
+from rowtrail.plans.states import Extracts, quarantine_late
+from rowtrail.sources.warehouse import RAW, Warehouse
 from rowtrail.specs import DimensionSpec
 
 DETAILS = DimensionSpec(
@@ -31,6 +35,17 @@ DETAILS = DimensionSpec(
 # Listings that close when they are withdrawn. Nobody joins to this table by a readable key.
 LISTED = replace(LISTING, name="listed", hard_deletes=True, open_end=FAR_FUTURE, keyed_by_version_id=True)
 
+# Orders by their own update time, which also overwrites the open version for as long as the status means the same.
+ORDERS = DimensionSpec(
+    name="status",
+    key=["id"],
+    type2=["status"],
+    type1=["updated_at"],
+    zone=LOCAL_ZONE,
+    event_time="updated_at",
+    changed=means_another_status,
+)
+
 
 def listing_dimension_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """From raw listings to the published dimension, extract after extract: a snapshot, then a build."""
@@ -39,27 +54,66 @@ def listing_dimension_job(spark: SparkSession, data_dir: str, warehouse: Warehou
     return job.dimension.read()
 
 
+def listing_daily_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_at: datetime = SOURCES_AS_OF,
+    source: str | None = None,
+    history: str = "listing",
+    dimension: str = "dim_listing",
+) -> DataFrame:
+    """The regular cycle on the existing tables: snapshot the live source and refresh, then the same for each extract.
+
+    ``source``, ``history`` and ``dimension`` are names in the catalog, as ``schema.table`` or within the warehouse.
+    Tables that do not exist yet start from the data folder. Extracts that are not after ``run_at`` are quarantined.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = _on_existing_tables(spark, data_dir, warehouse, history, dimension)
+    if not source or not spark.catalog.tableExists(source):
+        source = warehouse.register(RAW, LISTING_SOURCE, data_dir, source)
+    job.run(LISTING_SOURCE.read_table(spark, source), run_at)
+
+    extracts = Extracts(LISTING_EXTRACTS.read(spark, data_dir))
+    too_early = [clock for clock in extracts.clocks if clock <= run_clock(run_at)]
+    quarantine_late(extracts, too_early, job.snapshots.quarantine)
+    job.catch_up(extracts)
+    return spark.table(job.dimension.name)
+
+
 def listing_dimension_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_at: datetime = SOURCES_AS_OF
 ) -> DataFrame:
     """Refresh the published dimension from the stored history and the live source, keeping its overwrites."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    writer, source = _listing_writer(warehouse), LISTING_SOURCE.read(spark, data_dir)
-    writer.table.seed(LISTING_DIM.read(spark, data_dir))
-    with screened_state(source, run_at, LISTING.key, warehouse.quarantine("listing")) as state:
-        writer.refresh(LISTING_HISTORY.read(spark, data_dir), state)
-    return writer.table.read()
+    job = _listing_job(warehouse or Warehouse.scratch(spark))
+    job.dimension.seed(LISTING_DIM.read(spark, data_dir))
+    with job.snapshots.screening.live_state(LISTING_SOURCE.read(spark, data_dir), run_at) as state:
+        job.writer.refresh(_stored_history(job, data_dir), state)
+    return job.dimension.read()
 
 
 def listing_dimension_rebuild(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_at: datetime = SOURCES_AS_OF
 ) -> DataFrame:
     """Build the dimension afresh from the stored history and the live source, replacing any earlier one."""
+    job = _listing_job(warehouse or Warehouse.scratch(spark))
+    with job.snapshots.screening.live_state(LISTING_SOURCE.read(spark, data_dir), run_at) as state:
+        job.writer.rebuild(_stored_history(job, data_dir), state)
+    return job.dimension.read()
+
+
+def dimension_late_restatement(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Restate the history and the dimension from the recovered copies, of which the one of ``since`` was missed.
+
+    By default that is the earliest. Published keys and overwrites are kept, and overlaps from then on are repaired.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    writer, source = _listing_writer(warehouse), LISTING_SOURCE.read(spark, data_dir)
-    with screened_state(source, run_at, LISTING.key, warehouse.quarantine("listing")) as state:
-        writer.rebuild(LISTING_HISTORY.read(spark, data_dir), state)
-    return writer.table.read()
+    job, recovered = _on_existing_tables(spark, data_dir, warehouse), Extracts(LISTING_RECOVERED.read(spark, data_dir))
+    if recovered.clocks:
+        restate(job, recovered, since or recovered.clocks[0], warehouse.quarantine("listing_recovered"))
+    return job.dimension.read()
 
 
 def dimension_catch_up_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +142,26 @@ def dimension_sentinel_deletes(spark: SparkSession, data_dir: str, warehouse: Wa
     return with_text_end(job.dimension.read()).drop(LISTED.row_key, LISTED.version_key)
 
 
-def _listing_writer(warehouse: Warehouse) -> DimensionWriter:
+def status_dimension_event_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """A dimension of orders, dated by their own update times, in which respelling a status starts no version."""
+    job = DimensionJob.open(warehouse or Warehouse.scratch(spark), ORDERS, history="status_meanings")
+    job.catch_up(Extracts(STATUS_EXTRACTS.read(spark, data_dir)))
+    return job.dimension.read()
+
+
+def _listing_job(warehouse: Warehouse, history: str | None = None, dimension: str | None = None) -> DimensionJob:
     """The stored history is known to hold clashing keys, so these are quarantined instead of failing the build."""
-    return DimensionWriter(warehouse.dimension("dim_listing"), LISTING, warehouse.quarantine("dim_listing"))
+    return DimensionJob.open(warehouse, LISTING, quarantine_versions=True, history=history, dimension=dimension)
+
+
+def _on_existing_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse, *names: str) -> DimensionJob:
+    """The job on the warehouse's history and dimension, which start as copies of those in the data folder."""
+    job = _listing_job(warehouse, *names)
+    job.history.seed(LISTING_HISTORY.read(spark, data_dir))
+    job.dimension.seed(LISTING_DIM.read(spark, data_dir))
+    return job
+
+
+def _stored_history(job: DimensionJob, data_dir: str) -> DataFrame:
+    """The warehouse's history once a snapshot has run there, and until then the one in the data folder."""
+    return job.history.read() if job.history.exists else LISTING_HISTORY.read(job.history.spark, data_dir)

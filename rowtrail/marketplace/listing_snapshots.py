@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,14 @@ from rowtrail.operators.lifecycle import with_changed_columns, with_closing_reas
 from rowtrail.operators.snapshot import snapshot_changes
 from rowtrail.operators.timeline import backfill
 from rowtrail.plans.snapshot_job import SnapshotJob, SourceQuery
-from rowtrail.plans.states import Extracts, screened_rows, screened_state
+from rowtrail.plans.states import Extracts, Screening, screened_rows
 from rowtrail.sources.scratch import materialize
 from rowtrail.sources.warehouse import Warehouse
 from rowtrail.specs import ALL_COLUMNS, STAMP_COLUMNS, SnapshotSpec
 
 _VALUES = ("seller_id", "event_id", "total_price")
 _HISTORY = ("scd_id", "listing_key", "list_id", *_VALUES, "t1_key", *STAMP_COLUMNS)
+_CHANNEL_KEY = f"list_id || '/' || translate(trim(delivery), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def listing_snapshot_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -52,7 +55,7 @@ def snapshot_change_set(
     """Stage the inserts, updates and deletes that a run would make, for review or for a MERGE elsewhere."""
     quarantine = (warehouse or Warehouse.scratch(spark)).quarantine("listing_changes")
     spec = SnapshotSpec(key=LISTING.key, tracked=LISTING.type2, hard_deletes=True)
-    with screened_state(LISTING_SOURCE.read(spark, data_dir), run_at, spec.key, quarantine) as state:
+    with Screening(spec.key, quarantine).live_state(LISTING_SOURCE.read(spark, data_dir), run_at) as state:
         changes = snapshot_changes(state, LISTING_HISTORY.read(spark, data_dir).drop("listing_key", "t1_key"), spec)
         return materialize(changes.select("change_type", "scd_id", "list_id", *_VALUES, *STAMP_COLUMNS), "changes")
 
@@ -107,11 +110,29 @@ def snapshot_query_composite_key(spark: SparkSession, data_dir: str, warehouse:
     return job.history.read().select(*spec.key, *spec.tracked, "valid_from", "valid_to")
 
 
+def snapshot_key_expression(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The history of each listing's offer per delivery channel, however that is spelled. A withdrawn offer closes."""
+    spec = SnapshotSpec(["channel"], ["num_tickets", "unit_price"], hard_deletes=True, key_expression=_CHANNEL_KEY)
+    offer = ["list_id", "delivery", *spec.tracked]
+    job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "listing_channel", spec)
+    job.replay(Extracts(LISTING_DETAILS.read(spark, data_dir).select(*offer, "extracted_at")))
+    return job.history.read().select("scd_id", *offer, "valid_from", "valid_to")
+
+
+def unit_price_history(warehouse: Warehouse, archives: Iterable[Extracts]) -> DataFrame:
+    """The history of each listing's unit price, from successive archives in which its type may have grown wider."""
+    job = SnapshotJob.open(warehouse, "unit_price", SnapshotSpec(key=LISTING.key, tracked=["unit_price"]))
+    for extracts in archives:
+        job.replay(extracts)
+    return job.history.read().select("list_id", "unit_price", "valid_from", "valid_to")
+
+
 def history_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild a full history, prices included, from the archive of extracts in one job."""
     warehouse = warehouse or Warehouse.scratch(spark)
     history, quarantine = warehouse.history("listing_backfill"), warehouse.quarantine("listing_backfill")
-    with screened_rows(LISTING_EXTRACTS.read(spark, data_dir), ["extracted_at", *LISTING.key], quarantine) as states:
+    extracts = LISTING_EXTRACTS.read(spark, data_dir)
+    with screened_rows(extracts, ["extracted_at", *LISTING.key], quarantine) as (states, _):
         history.overwrite(backfill(states, LISTING.key, _VALUES, "extracted_at"))
     return history.read()
 

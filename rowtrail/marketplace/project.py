@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtrail.functions.compare import differs, plain_spelling
 from rowtrail.functions.times import FAR_FUTURE, time_text
+from rowtrail.plans.feed_job import FeedSpec
 from rowtrail.sources.declared import Source
 from rowtrail.specs import DimensionSpec, SnapshotSpec
 
@@ -19,9 +21,11 @@ SOURCES_AS_OF = datetime(2023, 3, 1, 12)
 _LISTING = "list_id BIGINT, seller_id BIGINT, event_id BIGINT, total_price BIGINT"
 _STAMPS = "row_updated_at TIMESTAMP_NTZ, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
 STATUS_COLUMNS = "id BIGINT, status STRING, updated_at TIMESTAMP_NTZ"
+STATUS_CHANGE_COLUMNS = f"{STATUS_COLUMNS}, change_id BIGINT, deleted BOOLEAN"
 
 LISTING_SOURCE = Source("listing_source", _LISTING)
 LISTING_EXTRACTS = Source("listing_extracts", f"{_LISTING}, extracted_at TIMESTAMP_NTZ")
+LISTING_RECOVERED = Source("listing_recovered", LISTING_EXTRACTS.schema)
 LISTING_HISTORY = Source("listing_history", f"scd_id STRING, listing_key STRING, {_LISTING}, t1_key STRING, {_STAMPS}")
 LISTING_DIM = Source("listing_dim", f"listing_key STRING, {_LISTING}, {_STAMPS}")
 LISTING_DETAILS = Source(
@@ -48,6 +52,12 @@ LISTING = DimensionSpec(
 
 # A new status starts a version of an order. Its updated_at is payload and does not date the version.
 STATUS = SnapshotSpec(key=["id"], tracked=["status"], open_end=FAR_FUTURE)
+STATUS_CHANGES = FeedSpec(key=["id"], values=["status", "updated_at"])
+
+
+def means_another_status(old: Column, new: Column) -> Column:
+    """A change test for which respelling a status, in case or outer spaces, is no change."""
+    return differs(plain_spelling(old["status"]), plain_spelling(new["status"]))
 
 
 def with_text_end(versions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH stored AS (
-    SELECT * REPLACE (nullif(valid_to, TIMESTAMP '9999-12-31 23:59:59.999') AS valid_to),
+    SELECT * REPLACE (if(valid_to > TIMESTAMP '2023-03-01 12:00:00', NULL, valid_to) AS valid_to),
         lead(valid_from) OVER (PARTITION BY list_id ORDER BY valid_from, scd_id) AS next_from
-    FROM listing_history WHERE list_id IS NOT NULL
+    FROM listing_history WHERE list_id IS NOT NULL AND valid_from <= TIMESTAMP '2023-03-01 12:00:00'
 ), repaired AS (
     SELECT * EXCLUDE (next_from) REPLACE (
         CASE
@@ -19,7 +19,7 @@ WITH stored AS (
         list_id, seller_id, event_id, total_price, md5(coalesce(total_price::VARCHAR, '_null_')),
         extracted_at, extracted_at, NULL, 1
     FROM accepted_listing_extracts
-    WHERE extracted_at > ALL (SELECT valid_from FROM stored)
+    WHERE extracted_at > TIMESTAMP '2023-03-01 12:00:00'
 ), starts AS (
     FROM sightings
     QUALIFY [seller_id, event_id]

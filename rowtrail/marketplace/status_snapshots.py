@@ -10,22 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.errors import CheckFailed
-from rowtrail.functions.compare import differs, plain_spelling
+from rowtrail.functions.compare import plain_spelling
 from rowtrail.functions.times import end_of_week, fixed_time_text
 from rowtrail.marketplace.project import (
     SOURCES_AS_OF,
     STATUS,
-    STATUS_COLUMNS,
+    STATUS_CHANGE_COLUMNS,
+    STATUS_CHANGES,
     STATUS_EXTRACTS,
     STATUS_FEED,
     STATUS_HISTORY,
     STATUS_SOURCE,
     STATUS_STAGED,
+    means_another_status,
     with_text_end,
 )
 from rowtrail.operators.snapshot import snapshot_initial
 from rowtrail.operators.versioning import SourceState
-from rowtrail.plans.feed_job import FeedSpec, Mirror, load_and_snapshot
+from rowtrail.plans.feed_job import Mirror, load_and_snapshot
 from rowtrail.plans.maintenance import merge_staged
 from rowtrail.plans.snapshot_job import SnapshotJob, SourceQuery, require_clean_run
 from rowtrail.plans.states import Extracts
@@ -40,10 +42,10 @@ _ORDER_STAGES = """
         CASE
             WHEN status = 'delivered' THEN 'fulfilled'
             WHEN status IN ('cancelled', 'returned', 'refunded') THEN 'undone'
-            ELSE 'under_way'
+            WHEN status IN ('placed', 'paid', 'packed', 'in_transit', 'on_hold') THEN 'under_way'
+            ELSE 'unknown'
         END AS stage
     FROM {orders}
-    WHERE status IS NOT NULL
 """
 
 
@@ -117,16 +119,19 @@ def snapshot_event_time(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def snapshot_custom_strategy(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A history in which respelling a status starts no version, with SHA-256 version ids."""
-    spec = SnapshotSpec(key=["id"], tracked=["status"], changed=_means_another_status, version_id=_sha256_id)
+    spec = SnapshotSpec(key=["id"], tracked=["status"], changed=means_another_status, version_id=_sha256_id)
     job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "status_by_meaning", spec)
     job.replay(Extracts(STATUS_EXTRACTS.read(spark, data_dir)))
     return job.history.read().select("scd_id", "id", "status", "valid_from", "valid_to")
 
 
 def snapshot_sql_source(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """A coarser history for customers, of the stage that each order is at: a snapshot of a SQL query."""
+    """A coarser history for customers, of the stage that each order is at: a snapshot of a SQL query.
+
+    Case and outer spaces of a status do not count. One that is null or not a usual status has the stage ``unknown``.
+    """
     spec = SnapshotSpec(key=["order_code"], tracked=["stage"])
-    query = SourceQuery(STATUS.key, lambda orders: spark.sql(_ORDER_STAGES, orders=orders))
+    query = SourceQuery(STATUS.key, _order_stages, result_key=["'order-' || id"])
     job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "order_stage", spec, query)
     job.replay(Extracts(STATUS_EXTRACTS.read(spark, data_dir)))
     return job.history.read().select("scd_id", "order_code", "stage", "valid_from", "valid_to")
@@ -159,8 +164,8 @@ def status_load_and_snapshot_job(spark: SparkSession, data_dir: str, warehouse:
 def status_mirror(warehouse: Warehouse, name: str) -> Mirror:
     """A raw table that follows the change feed, created empty if it is missing."""
     table = warehouse.table(RAW, name)
-    table.create(f"{STATUS_COLUMNS}, change_id BIGINT, deleted BOOLEAN")
-    return Mirror(table, FeedSpec(key=["id"], values=["status", "updated_at"]))
+    table.create(STATUS_CHANGE_COLUMNS)
+    return Mirror(table, STATUS_CHANGES)
 
 
 def _on_existing_history(
@@ -172,8 +177,8 @@ def _on_existing_history(
     return job
 
 
-def _means_another_status(old: Column, new: Column) -> Column:
-    return differs(plain_spelling(old["status"]), plain_spelling(new["status"]))
+def _order_stages(orders: DataFrame) -> DataFrame:
+    return orders.sparkSession.sql(_ORDER_STAGES, orders=orders.withColumn("status", plain_spelling("status")))
 
 
 def _sha256_id(key: Sequence[Column], valid_from: Column) -> Column:

@@ -1,11 +1,13 @@
 """The marketplace's streaming jobs.
 
-Each ``*_sink`` builds the handler that a live stream is started with, by ``Inbox.start``. Each ``stream_*``
-feeds the archived table through that same stream in several deliveries and returns the stored result.
+Each ``*_sink`` builds the handler that a live stream is started with, by ``Inbox.start``, and names its result in
+the catalog. Each ``stream_*`` feeds the archived table through that same stream in several deliveries and returns
+the stored result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +19,21 @@ from rowtrail.marketplace.project import (
     LISTING_EXTRACTS,
     LISTING_HISTORY,
     LOCAL_ZONE,
+    STATUS_CHANGE_COLUMNS,
+    STATUS_CHANGES,
     STATUS_FEED,
     TICKET_PURCHASES,
     with_text_end,
 )
-from rowtrail.marketplace.status_snapshots import status_mirror
 from rowtrail.operators.lookup import VersionLookup
 from rowtrail.operators.snapshot import open_versions
 from rowtrail.plans.dimension_job import DimensionJob
 from rowtrail.plans.feed_job import FeedSpec
-from rowtrail.sources.warehouse import MODEL, SNAPSHOT, Warehouse
+from rowtrail.sources.tables import StoredTable
+from rowtrail.sources.warehouse import MODEL, RAW, SNAPSHOT, Warehouse
+from rowtrail.streaming.deltas import DeltaTable
 from rowtrail.streaming.extracts import ExtractsSink
-from rowtrail.streaming.feed import EventHistorySink, MirrorSink, id_blocks
+from rowtrail.streaming.feed import WRITE_NUMBER, EventHistorySink, MirrorSink
 from rowtrail.streaming.inbox import Inbox
 from rowtrail.streaming.totals import TotalsSink
 
@@ -41,7 +46,7 @@ def stream_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     sink = status_mirror_sink(warehouse)
     Inbox(warehouse, "status_current", STATUS_FEED).replay(STATUS_FEED.read(spark, data_dir), "received_at", sink)
-    return sink.mirror.live_rows()
+    return spark.sql(sink.query())
 
 
 def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     sink = status_history_sink(warehouse)
     Inbox(warehouse, "status_history", STATUS_FEED).replay(STATUS_FEED.read(spark, data_dir), "received_at", sink)
-    return with_text_end(sink.history.read())
+    return with_text_end(spark.sql(sink.query()))
 
 
 def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def stream_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     sink = feed_checks_sink(warehouse)
     Inbox(warehouse, "feed_checks", STATUS_FEED).replay(STATUS_FEED.read(spark, data_dir), "received_at", sink)
-    return sink.totals.read()
+    return spark.sql(sink.query())
 
 
 def stream_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +71,7 @@ def stream_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = event_revenue_sink(warehouse, LISTING_HISTORY.read(spark, data_dir))
     purchases = TICKET_PURCHASES.read(spark, data_dir)
     Inbox(warehouse, "event_revenue", TICKET_PURCHASES).replay(purchases, "received_at", sink)
-    return sink.totals.read()
+    return spark.sql(sink.query())
 
 
 def stream_listing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,23 +90,29 @@ def stream_listing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_mirror_sink(warehouse: Warehouse) -> MirrorSink:
     """Upserts changes into the raw table ``status_current``."""
-    quarantine = warehouse.quarantine("status_current")
-    return MirrorSink(status_mirror(warehouse, "status_current"), quarantine, id_blocks("id"))
+    key = list(STATUS_CHANGES.key)
+    deltas = _deltas(warehouse, RAW, "status_current", STATUS_CHANGE_COLUMNS, key)
+    mirror = DeltaTable.of_latest(deltas, key, STATUS_CHANGES.position)
+    sink = MirrorSink(mirror, warehouse.quarantine("status_current"), STATUS_CHANGES)
+    warehouse.publish_view(RAW, "status_current", sink.query())
+    return sink
 
 
 def status_history_sink(warehouse: Warehouse) -> EventHistorySink:
     """Works changes into the history ``status_events``."""
-    history = warehouse.table(SNAPSHOT, "status_events")
-    history.create("id BIGINT, status STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ")
-    return EventHistorySink(
-        history=history,
-        log=warehouse.stream_state("status_history", "log"),
+    version = ["id", "valid_from"]
+    columns = "id BIGINT, status STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, deleted BOOLEAN"
+    deltas = _deltas(warehouse, SNAPSHOT, "status_events", f"{columns}, {WRITE_NUMBER} BIGINT", version)
+    sink = EventHistorySink(
+        history=DeltaTable.of_latest(deltas, version, WRITE_NUMBER),
+        log=warehouse.stream_state("status_history", "log", sorted_by=version),
         quarantine=warehouse.quarantine("status_events"),
         spec=FeedSpec(key=["id"], values=["status"]),
         event_time="updated_at",
-        shard=id_blocks("id"),
         open_end=FAR_FUTURE,
     )
+    warehouse.publish_view(SNAPSHOT, "status_events", sink.query())
+    return sink
 
 
 def listing_dimension_sink(warehouse: Warehouse) -> ExtractsSink:
@@ -123,43 +134,50 @@ def feed_checks_sink(warehouse: Warehouse) -> TotalsSink:
         }
         is_new, copies = F.col("is_new"), F.col("copies")
         counts = {name: F.when(is_new & failed, 1).otherwise(0) for name, failed in once.items()}
-        return changes.withColumns({"n_rows": copies, "repeats": copies - is_new.cast("int"), **counts})
+        counts |= {"n_rows": copies, "repeats": copies - is_new.cast("int")}
+        return changes.withColumns({"window_start": start_of_hour(F.col("received_at")), **counts})
 
-    totals = warehouse.table(MODEL, "feed_checks")
-    totals.create(
+    columns = (
         "window_start TIMESTAMP_NTZ, n_rows BIGINT, repeats BIGINT, null_ids BIGINT, null_times BIGINT, "
         "late_changes BIGINT"
     )
-    return TotalsSink(
-        totals=totals,
-        ledger=warehouse.stream_state("feed_checks", "ledger"),
-        row_id="change_id",
-        time_group=("window_start", start_of_hour(F.col("received_at"))),
-        amounts=failures,
-    )
+    return _totals_sink(warehouse, "feed_checks", columns, ["window_start"], "change_id", failures)
 
 
 def event_revenue_sink(warehouse: Warehouse, listing_history: DataFrame) -> TotalsSink:
-    """Adds purchases to the model ``event_revenue``, by the local date on which they were made."""
+    """Adds purchases to the model ``event_revenue``, by the local date on which they were made, if they have one."""
     versions = VersionLookup(listing_history, LISTING.key, ["event_id"])
 
     def sales(purchases: DataFrame) -> DataFrame:
-        return versions.latest_at(purchases.where("is_new"), "purchased_at").withColumns(
+        return versions.latest_at(purchases.where("is_new AND purchased_at IS NOT NULL"), "purchased_at").withColumns(
             {
                 "event_id": F.col("version.event_id"),
+                "local_date": to_local_time("purchased_at", LOCAL_ZONE).cast("date"),
                 "purchases": F.lit(1),
                 "tickets": F.zeroifnull("quantity"),
                 "revenue": F.zeroifnull("price_paid"),
             }
         )
 
-    totals = warehouse.table(MODEL, "event_revenue")
-    totals.create("event_id BIGINT, local_date DATE, purchases BIGINT, tickets BIGINT, revenue DECIMAL(22,2)")
-    return TotalsSink(
-        totals=totals,
-        ledger=warehouse.stream_state("event_revenue", "ledger"),
-        row_id="purchase_id",
-        time_group=("local_date", to_local_time("purchased_at", LOCAL_ZONE).cast("date")),
-        other_groups=["event_id"],
-        amounts=sales,
-    )
+    columns = "event_id BIGINT, local_date DATE, purchases BIGINT, tickets BIGINT, revenue DECIMAL(22,2)"
+    return _totals_sink(warehouse, "event_revenue", columns, ["local_date", "event_id"], "purchase_id", sales)
+
+
+def _totals_sink(
+    warehouse: Warehouse,
+    name: str,
+    columns: str,
+    groups: list[str],
+    row_id: str,
+    amounts: Callable[[DataFrame], DataFrame],
+) -> TotalsSink:
+    totals = DeltaTable.of_sums(_deltas(warehouse, MODEL, name, columns, groups), groups)
+    warehouse.publish_view(MODEL, name, totals.query())
+    return TotalsSink(totals, warehouse.stream_state(name, "ledger", sorted_by=[row_id]), row_id, amounts)
+
+
+def _deltas(warehouse: Warehouse, layer: str, name: str, columns: str, key: list[str]) -> StoredTable:
+    """The table behind the view ``name``, created empty if it is missing."""
+    table = warehouse.table(layer, f"{name}_deltas", sorted_by=key)
+    table.create(columns)
+    return table

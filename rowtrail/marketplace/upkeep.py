@@ -12,14 +12,15 @@ from rowtrail.marketplace.project import (
     LISTING,
     LISTING_EXTRACTS,
     LISTING_HISTORY,
+    SOURCES_AS_OF,
     STATUS,
     STATUS_FEED,
     STATUS_HISTORY,
     with_text_end,
 )
 from rowtrail.operators.mutations import last_changes
-from rowtrail.operators.rewriting import compact_versions, splice_corrections, switch_open_marker
-from rowtrail.plans.maintenance import archive_closed, migrate_open_marker, write_repaired
+from rowtrail.operators.rewriting import compact_versions, splice_corrections
+from rowtrail.plans.maintenance import archive_closed, migrate_open_marker, roll_back, take_over, write_repaired
 from rowtrail.plans.snapshot_job import SnapshotJob
 from rowtrail.plans.states import Extracts
 from rowtrail.sources.warehouse import SNAPSHOT, Warehouse
@@ -41,18 +42,35 @@ def history_repair_intervals(spark: SparkSession, data_dir: str, warehouse: Ware
     return history.read().select("scd_id", "list_id", "valid_from", "valid_to", "repaired")
 
 
-def history_takeover(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Take over the listing history from the tool that kept it: repair it, certify it, and apply the extracts."""
+def history_takeover(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cut: datetime = SOURCES_AS_OF
+) -> DataFrame:
+    """Take over the listing history from the tool that kept it until ``cut``: repair it and apply the extracts.
+
+    Versions that start after the cut, and extracts that are before it, are quarantined.
+    """
     job = SnapshotJob.open(warehouse or Warehouse.scratch(spark), "listing", LISTING.snapshot)
-    inherited = switch_open_marker(LISTING_HISTORY.read(spark, data_dir), LISTING.open_end)
-    if not job.history.exists:
-        write_repaired(inherited, job.history, LISTING.key, job.quarantine)
-    if not job.history.is_sound:
-        job.certify()
+    inherited = LISTING_HISTORY.read(spark, data_dir)
+    take_over(job, inherited, cut)
     job.replay(Extracts(LISTING_EXTRACTS.read(spark, data_dir)))
     return job.history.read().select(*inherited.columns)
 
 
+def history_rollback(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cut: datetime = datetime(2023, 2, 15)
+) -> DataFrame:
+    """Undo the status history's runs after ``cut``, and list every version as withdrawn, reopened or kept."""
+    warehouse, original = warehouse or Warehouse.scratch(spark), STATUS_HISTORY.read(spark, data_dir)
+    history, withdrawn = warehouse.history("status"), warehouse.table(SNAPSHOT, "status_withdrawn")
+    history.seed(original)
+    roll_back(history, withdrawn, cut, STATUS.open_end)
+
+    remaining = history.read().join(original.select("scd_id", F.col("valid_to").alias("was_to")), "scd_id", "left")
+    action = F.when(F.col("valid_to") != F.col("was_to"), "reopened").otherwise("kept")
+    listed = remaining.select(*original.columns, action.alias("action"))
+    return with_text_end(listed.union(withdrawn.read().select(*original.columns, F.lit("withdrawn"))))
+
+
 def history_compaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Shrink the listing history as if only the seller had been tracked."""
     history = (warehouse or Warehouse.scratch(spark)).history("listing_compacted")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,15 +80,16 @@ def dimension_build_recent(
     """``dimension_build`` for the open and newly closed versions of a sound history, and the dimension's open rows.
 
     Each open row has its version in ``recent`` and each key has one open row at most. Both joins can
-    therefore be on the business key and share one shuffle. Row keys are not checked.
+    therefore be on the business key and share one shuffle. Row keys are checked within each business key.
     """
     key, row, versions = list(spec.key), F.struct("*"), recent.select(*dimension_columns(spec))
     is_same_version = F.col("published")[spec.row_key] == F.col("version")[spec.row_key]
+    is_unique = F.count("*").over(Window.partitionBy(*key, F.col("version")[spec.row_key])) == 1
     pairs = (
         versions.select(*key, row.alias("version"))
         .join(_live_values(source, spec, run_at), key, "left")
         .join(open_rows.to(versions.schema.toNullable()).select(*key, row.alias("published")), key, "left")
-        .withColumns({"published": F.when(is_same_version, F.col("published")), "usable": F.lit(True)})
+        .withColumns({"published": F.when(is_same_version, F.col("published")), "usable": is_unique})
     )
     return _applied(pairs, "published", spec)
 

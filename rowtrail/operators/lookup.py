@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtrail.functions.times import epoch_micros
@@ -46,7 +46,7 @@ class VersionLookup:
 
     def latest_at(self, rows: DataFrame, time: str) -> DataFrame:
         """Each distinct row with the version that holds at its ``time`` and started last, or with null."""
-        result = self._in_short_histories(rows, time, "left").groupBy(*rows.columns).agg(_latest())
+        result = self._in_short_histories(rows, time, only_latest=True).distinct()
         if self._is_long is None:
             return result
 
@@ -62,7 +62,7 @@ class VersionLookup:
 
     def all_at(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once for every version that holds at its ``time``."""
-        result = self._in_short_histories(rows, time, "inner")
+        result = self._in_short_histories(rows, time, only_latest=False)
         if self._is_long is None:
             return result
 
@@ -73,7 +73,7 @@ class VersionLookup:
             found = found.unionByName(_in_blocks(long, time, materialize(blocks, "blocks"), self._key, NO_HOT_KEYS))
         return result.unionByName(_shown(found))
 
-    def _in_short_histories(self, rows: DataFrame, time: str, how: str) -> DataFrame:
+    def _in_short_histories(self, rows: DataFrame, time: str, only_latest: bool) -> DataFrame:
         versions = self._versions
         if self._is_long is not None:
             rows, versions = rows.where(~self._is_long), versions.where(~self._is_long)
@@ -82,6 +82,7 @@ class VersionLookup:
             versions = versions.join(rows, self._key, "left_semi")
         start, end, moment = F.col("_start"), F.col("_end"), F.col(time)
         intervals = _shown(versions.withColumns({"_start": F.col("version.valid_from"), "_end": F.col("version._end")}))
+        intervals, how = (_without_overlaps(intervals, self._key), "left") if only_latest else (intervals, "inner")
         pairs = join_lookup(rows, intervals, self._key, how, condition=(start <= moment) & (moment < end))
         return pairs.drop("_start", "_end")
 
@@ -106,6 +107,27 @@ def _long_history_test(versions: DataFrame, key: Sequence[str], short_history: i
     return HotKeys(fields, hashes).contain_row() if hashes else None
 
 
+def _without_overlaps(intervals: DataFrame, key: list[str]) -> DataFrame:
+    """The stretches of each version that none with a later start covers, so that a row matches at most one."""
+    latest_first = Window.partitionBy(*key).orderBy(F.desc("_start"), F.desc("version.scd_id"))
+    later = F.collect_list(F.struct("_start", "_end")).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    covers = F.reverse(F.filter("_later", lambda other: other["_start"] < F.col("_end")))
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("_start"), end.alias("_end")))
+
+    def cut_out(stretches: Column, cover: Column) -> Column:
+        """Covers come in the order of their starts, so each can only cut the last stretch."""
+        last = F.element_at(stretches, -1)
+        before = stretch(last["_start"], cover["_start"])
+        after = stretch(F.greatest(last["_start"], cover["_end"]), last["_end"])
+        return F.concat(F.slice(stretches, 1, F.size(stretches) - 1), before, after)
+
+    whole = stretch(F.col("_start"), F.col("_end")).cast("ARRAY<STRUCT<_start: TIMESTAMP_NTZ, _end: TIMESTAMP_NTZ>>")
+    uncovered = F.inline(F.aggregate(covers, whole, cut_out))
+    return intervals.withColumn("_later", later).select(*key, "version", uncovered).where(F.col("_start") < F.col("_end"))
+
+
 def _last_started(rows: DataFrame, time: str, versions: DataFrame, key: list[str], distinct: bool = False) -> DataFrame:
     """``rows`` with the version that started last by their time, if that one still holds."""
     starts = versions.select(*key, "version", *_sort_columns(F.col("version.valid_from"), 0, F.col("version.scd_id")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtrail.operators.skew import HotKeys, hot_keys, key_hash
+from rowtrail.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -117,7 +118,7 @@ class Ordering:
         return cls(history, key, ["valid_from", tie_breaker])
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``_slice``, if there are hot keys. Slice first to let several steps share a shuffle."""
+        """``rows`` with their ``_slice``, if there are hot keys. Slice first to let several steps share the search."""
         return rows.withColumn(SLICE, self._slice) if self.hot else rows
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
@@ -127,7 +128,8 @@ class Ordering:
         if SLICE not in rows.columns:
             return self.annotate(self.sliced(rows), **scans).drop(SLICE)
 
-        partition = [*self.key, SLICE]
+        # The rows are read twice, for the summaries and for the windows, and must not be computed twice.
+        rows, partition = materialize(rows, "sliced"), [*self.key, SLICE]
         receiver = F.when(F.isnotnull(SLICE), F.struct(*partition))
         joined = rows.join(F.broadcast(self._carried(rows, scans)), receiver == F.col("_receiver"), "left")
         results = self._results(scans, partition, lambda name: F.col("_carried")[name])

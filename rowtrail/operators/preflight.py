@@ -22,7 +22,7 @@ def preflight(source: DataFrame, history: DataFrame, spec: SnapshotSpec) -> Data
     - ``null_time``, ``same_time``, ``earlier_time``: with an event time, rows that have none, or that differ
       in a tracked column from an open version that starts at, or after, their time.
     """
-    key = list(spec.key)
+    key, source, history = list(spec.key), spec.with_key(source), spec.with_key(history)
     rows, keyed = F.count("*"), ~has_null(key)
     counts = {"null_key": F.when(~keyed, rows), "repeated_key": F.when(keyed & (rows > 1), rows)}
     if spec.event_time:

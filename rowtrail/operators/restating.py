@@ -1,43 +1,57 @@
-"""Winding a history back to an instant, and putting a replay of the time since in its place."""
+"""Deriving a history anew from an instant on, out of its stored versions and the source states since then.
+
+Both are evidence of what a key held when. Where they meet at one instant the stored version is believed, so no
+version that ever held is lost, and no id or published key ever comes to stand for other Type 2 values.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.functions.compare import row_changed
+from rowtrail.functions.compare import comparable_row, differs, row_changed
 from rowtrail.functions.times import instant
-from rowtrail.functions.validity import interval_end
+from rowtrail.functions.validity import ever_holds, has_open_marker, interval_end
 from rowtrail.operators.dimension import local_versions
+from rowtrail.operators.mutations import last_changes
+from rowtrail.operators.ordering import Ordering, following, previous
+from rowtrail.operators.rewriting import repair_intervals
 from rowtrail.operators.screening import has_null
-from rowtrail.operators.skew import join_lookup
+from rowtrail.operators.skew import colocated
+from rowtrail.operators.versioning import PROPOSED_AT, identity_columns
+from rowtrail.sources.scratch import materialize
 from rowtrail.specs import DimensionSpec, fields_named
 
-
-def open_before(history: DataFrame, since: datetime, spec: DimensionSpec) -> DataFrame:
-    """The versions that held just before ``since``, made open again."""
-    moment = instant(since)
-    held = history.where(~has_null(spec.key) & (F.col("valid_from") < moment) & (moment <= interval_end()))
-    return held.withColumn("valid_to", instant(spec.open_end))
+# The kinds of evidence on a key at an instant, from the weakest to the strongest.
+_ABSENT, _WITHHELD, _STORED_END, _SEEN, _STORED_START = range(5)
 
 
-def with_replayed(
-    history: DataFrame, replayed: DataFrame, excepted_keys: DataFrame, since: datetime, spec: DimensionSpec
+def restated_history(
+    history: DataFrame, seen: DataFrame, withheld: DataFrame, clocks: Sequence[datetime], spec: DimensionSpec
 ) -> DataFrame:
-    """``history`` with ``replayed`` in place of all that reaches ``since``, other than for the excepted keys."""
-    marked = join_lookup(history, excepted_keys.withColumn("_excepted", F.lit(True)), spec.key)
-    ended_before = F.greatest("valid_from", interval_end()) < instant(since)
-    stays = F.isnotnull("_excepted") | has_null(spec.key) | ended_before
-    restated = _with_stored_identity(
-        replayed.join(excepted_keys, list(spec.key), "left_anti"), marked.where(~stays), spec
-    )
-    return marked.where(stays).select(*history.columns).unionByName(restated)
+    """``history`` as it would be had it taken in the states of all ``clocks``, the first of which it missed.
+
+    ``seen`` holds their accepted rows and ``withheld`` their refused keys, with the clock in ``valid_from``.
+    Versions that reach the first clock are repaired where they overlap. All others stay exactly as they are.
+    """
+    since, key = instant(clocks[0]), list(spec.key)
+    reaches = F.greatest("valid_from", interval_end()) >= since
+    keyed = history.where(~has_null(key)).withColumn("_reaches", reaches)
+    recent = materialize(repair_intervals(keyed, key).where("_reaches").select(*history.columns), "recent")
+    counts = reaches & ever_holds()
+
+    evidence = _evidence(recent.where(counts), seen, withheld, clocks, spec)
+    derived = materialize(_versions(evidence, spec).select(*history.columns), "derived")
+    idle = recent.where(~counts).join(derived, "scd_id", "left_anti")
+    return history.where(has_null(key) | ~reaches).unionByName(idle).unionByName(derived)
 
 
 def with_unpublished(dimension: DataFrame, history: DataFrame, since: datetime, spec: DimensionSpec) -> DataFrame:
-    """``dimension`` with rows for the versions from ``since`` on that it lacks.
+    """``dimension`` with rows for the versions that hold from ``since`` on and that it lacks.
 
     A version with the Type 2 values and the end of a published row is what remains of that row after a
     missed version cut into it. It inherits the row's overwrites.
@@ -45,10 +59,11 @@ def with_unpublished(dimension: DataFrame, history: DataFrame, since: datetime,
     same_end = [*spec.key, "_end"]
     ending = dimension.withColumn("_end", interval_end()).groupBy(*same_end)
     published = ending.agg(F.max_by(F.struct("row_updated_at", *spec.type2, *spec.type1), "valid_from").alias("_cut"))
-    versions = local_versions(history.where(F.col("valid_from") >= instant(since)), spec)
-    lacking = versions.dropna(subset=spec.row_key).dropDuplicates([spec.row_key])
+    versions = local_versions(history.where(interval_end() > instant(since)), spec)
+    sole_holders = history.groupBy(spec.row_key).count().where(F.col("count") == 1)
     paired = (
-        lacking.join(dimension, spec.row_key, "left_anti")
+        versions.join(sole_holders, spec.row_key, "left_semi")
+        .join(dimension, spec.row_key, "left_anti")
         .withColumn("_end", interval_end())
         .join(published, same_end, "left")
     )
@@ -61,16 +76,46 @@ def with_unpublished(dimension: DataFrame, history: DataFrame, since: datetime,
     return dimension.unionByName(paired.withColumns(values).select(*versions.columns))
 
 
-def _with_stored_identity(replayed: DataFrame, superseded: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """A replayed version takes the id and the key of the first superseded one that started within it.
+def _evidence(
+    stored: DataFrame, seen: DataFrame, withheld: DataFrame, clocks: Sequence[datetime], spec: DimensionSpec
+) -> DataFrame:
+    """Rows in the shape of versions, each with its ``_kind``. Only those that were seen or stored have values."""
+    key, start = list(spec.key), F.col("valid_from")
+    kinds = {
+        _STORED_START: stored,
+        _STORED_END: stored.where(~has_open_marker()).select(*key, F.col("valid_to").alias("valid_from")),
+        _SEEN: seen,
+    }
+    if spec.hard_deletes:
+        # Whatever shows a key suggests that it is gone at the next run, unless that run shows it too.
+        sightings = reduce(DataFrame.union, [rows.select(*key, start) for rows in (stored, seen, withheld)])
+        next_run = F.get(F.filter(F.array(*map(instant, clocks)), lambda clock: clock > start), 0)
+        kinds |= {_WITHHELD: withheld, _ABSENT: sightings.withColumn("valid_from", next_run).dropna()}
+    tagged = [rows.withColumn("_kind", F.lit(kind)) for kind, rows in kinds.items()]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
+
 
-    A key has at most one version of each kind per replayed run, which bounds the window.
-    """
-    identity = ["scd_id", spec.version_key]
-    starts = superseded.select(*spec.key, "valid_from", F.struct("valid_from", *identity).alias("_stored"))
-    in_time = Window.partitionBy(*spec.key).orderBy("valid_from", F.asc_nulls_first("_stored"))
-    together = replayed.unionByName(starts, allowMissingColumns=True)
-    versions = together.withColumn("_next", F.lead("_stored").over(in_time)).where(F.isnull("_stored"))
-    is_within = F.col("_next.valid_from") < interval_end()
-    kept = {name: F.when(is_within, F.col("_next")[name]).otherwise(F.col(name)) for name in identity}
-    return versions.withColumns(kept).drop("_stored", "_next")
+def _versions(evidence: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Every change of state starts a version. One that a stored version merely continues takes its identity."""
+    key, kind, identity = list(spec.key), F.col("_kind"), ["scd_id", spec.version_key]
+    ordering = Ordering(evidence, key, ["valid_from"])
+    strongest = last_changes(colocated(evidence, key, ordering.hot), [*key, "valid_from"], "_kind")
+
+    state = F.when(kind >= _SEEN, comparable_row(fields_named(evidence.schema, spec.type2)))
+    compared = ordering.annotate(ordering.sliced(strongest.where(kind != _WITHHELD)), _before=previous(state))
+    starts = compared.withColumn("_turns", differs("_before", state)).where(F.col("_turns") | (kind == _STORED_START))
+
+    heir = following(F.when(~F.col("_turns"), F.struct(*identity)))
+    linked = ordering.annotate(starts, _kind_before=previous("_kind"), _heir=heir)
+    distinct = linked.where(F.col("_turns") | (F.col("_kind_before") == _STORED_START))
+    versions = ordering.annotate(distinct, _end=following("valid_from")).where(kind >= _SEEN)
+
+    def unless_stored(name: str, value: Column) -> Column:
+        inherited = F.coalesce(F.col("_heir")[name], value) if name in identity else value
+        return F.when(kind == _SEEN, inherited).otherwise(F.col(name))
+
+    fresh = identity_columns(spec.snapshot) | {"row_updated_at": F.col("valid_from")}
+    return versions.withColumn(PROPOSED_AT, F.col("valid_from")).withColumns(
+        {name: unless_stored(name, value) for name, value in fresh.items()}
+        | {"valid_to": F.coalesce("_end", instant(spec.open_end))}
+    )

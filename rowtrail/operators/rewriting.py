@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.compare import comparable_row, differs, row_changed
 from rowtrail.functions.keys import version_id
-from rowtrail.functions.times import instant
-from rowtrail.functions.validity import has_open_marker
+from rowtrail.functions.times import epoch_micros, instant
+from rowtrail.functions.validity import has_open_marker, interval_end
 from rowtrail.operators.lookup import VersionLookup
-from rowtrail.operators.ordering import Ordering, following, previous, row_number
+from rowtrail.operators.ordering import Ordering, following, last_known, previous, row_number
 from rowtrail.operators.screening import has_null
 from rowtrail.sources.scratch import materialize
 from rowtrail.specs import fields_except, fields_named
@@ -24,6 +24,13 @@ def switch_open_marker(history: DataFrame, open_end: datetime | None) -> DataFra
     return history.withColumn("valid_to", F.when(has_open_marker(), instant(open_end)).otherwise(F.col("valid_to")))
 
 
+def wound_back(history: DataFrame, cut: datetime, open_end: datetime | None) -> DataFrame:
+    """A history that is dated by run clocks as it stood at ``cut``: later versions are gone and later ends undone."""
+    closed_later = (F.col("valid_to") > instant(cut)) & ~has_open_marker()
+    valid_to = F.when(closed_later, instant(open_end)).otherwise(F.col("valid_to"))
+    return history.where(F.col("valid_from") <= instant(cut)).withColumn("valid_to", valid_to)
+
+
 def repair_intervals(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Remove overlaps, surplus open versions and inverted intervals, and flag what changed as ``repaired``.
 
@@ -70,18 +77,27 @@ def splice_corrections(
     ``corrections`` has one row per key and ``valid_from``, with new values for some of the history's
     columns. They hold until the version's next correction or its end. A correction that changes nothing in
     ``tracked``, or that falls into no version, is ignored. A version's first piece keeps its ``scd_id``.
+
+    Where versions overlap, a correction falls into many. Only the pairs that make a cut are ever formed: a version
+    is cut at its first correction if that differs from it, and at each later one that differs from the one before.
     """
-    parent, start = F.col("version"), F.col("valid_from")
-    found = VersionLookup(history, key, history.columns).all_at(corrections, "valid_from")
-    hits = materialize(found.withColumn("parent_scd_id", parent["scd_id"]), "corrections")
-
-    ordering = Ordering(hits, ["parent_scd_id"], ["valid_from"])
-    values, inherited = F.struct(*tracked), F.struct(*[parent[name].alias(name) for name in tracked])
-    is_change = row_changed(F.coalesce("_before", inherited), values, fields_named(history.schema, tracked))
-    cuts = ordering.annotate(hits, _before=previous(values)).where(is_change)
+    fields, start, parent = fields_named(history.schema, tracked), F.col("valid_from"), F.col("_parent")
+    versions = materialize(_with_first_correction(history, corrections, key), "versions")
+    corrected = versions.select("_first", F.struct(*history.columns).alias("_parent"))
+    first_cuts = corrected.where(row_changed(parent, F.col("_first"), fields)).select("_first.*", "_parent")
+
+    values = F.struct(*tracked)
+    in_time = Ordering(corrections, key, ["valid_from"]).annotate(corrections, _before=previous(values))
+    turns = in_time.where(F.isnotnull("_before") & row_changed(F.col("_before"), values, fields)).drop("_before")
+    rests = corrected.select(*[f"_parent.{name}" for name in (*key, "scd_id", "valid_to")], "_first.valid_from", parent)
+    later_cuts = VersionLookup(rests, key, ["_parent"]).all_at(turns, "valid_from")
+    later_cuts = later_cuts.where(start > F.col("version.valid_from")).select(*corrections.columns, "version._parent")
+    cuts = materialize(first_cuts.union(later_cuts).withColumn("parent_scd_id", parent["scd_id"]), "cuts")
+
     piece_id = version_id([parent["scd_id"]], start)
-    pieces = ordering.annotate(cuts, _next_cut=following("valid_from")).withColumns(
-        {field.name: parent[field.name] for field in fields_except(history.schema, hits.columns)}
+    pieces = Ordering(cuts, ["parent_scd_id"], ["valid_from"]).annotate(cuts, _next_cut=following("valid_from"))
+    pieces = pieces.withColumns(
+        {field.name: parent[field.name] for field in fields_except(history.schema, cuts.columns)}
         | {
             "scd_id": F.when(start == parent["valid_from"], parent["scd_id"]).otherwise(piece_id),
             "row_updated_at": start,
@@ -89,16 +105,27 @@ def splice_corrections(
         }
     )
 
-    first_cuts = cuts.groupBy("parent_scd_id").agg(F.min("valid_from").alias("_first_cut"))
+    earliest_cuts = cuts.groupBy("parent_scd_id").agg(F.min("valid_from").alias("_first_cut"))
     parents = history.withColumn("parent_scd_id", F.col("scd_id"))
     remains = (
-        parents.join(first_cuts, "parent_scd_id", "left")
+        parents.join(earliest_cuts, "parent_scd_id", "left")
         .where(differs("_first_cut", "valid_from"))
         .withColumn("valid_to", F.coalesce("_first_cut", "valid_to"))
     )
     return remains.select(*parents.columns).union(pieces.select(*parents.columns))
 
 
+def _with_first_correction(history: DataFrame, corrections: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that have corrections, with the ``_first``. Both are sorted together, backwards in time."""
+    backwards = (-epoch_micros(F.col("valid_from"))).alias("_back")
+    versions = history.select(*key, backwards, F.col("scd_id").alias("_tie"), F.struct("*").alias("_version"))
+    dated = corrections.select(*key, backwards, F.struct("*").alias("_correction"))
+    both = versions.unionByName(dated, allowMissingColumns=True).where(~has_null(key))
+    found = Ordering(both, key, ["_back", "_tie"]).annotate(both, _first=last_known("_correction"))
+    found = found.where(F.isnotnull("_version")).select("_version.*", "_first")
+    return found.where(F.col("_first.valid_from") < interval_end())
+
+
 def _edge(time: str, values: Column) -> Column:
     """One end of a version. Two versions continue each other if their facing ends are equal."""
     return F.struct(F.col(time).alias("time"), values.alias("values"))

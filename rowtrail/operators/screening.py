@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructField
 
 from rowtrail.functions.compare import any_of, comparable, differs, holds_map
 from rowtrail.operators.skew import colocated, join_lookup
@@ -18,6 +18,8 @@ from rowtrail.specs import fields_except
 
 REASON = "quarantine_reason"
 
+_FIXED_SIZE = (BooleanType, DatetimeType, NumericType)
+
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
@@ -29,6 +31,15 @@ def first_row(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*[F.first(row[name]).alias(name) for name in names])
 
 
+def ready_to_screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` partitioned by ``key`` where that spares ``screen_keys`` a sort and no key is hot.
+
+    Spark aggregates values of varying size, such as text, by sorting, and would do so on both sides of the shuffle.
+    """
+    hashable = all(isinstance(field.dataType, _FIXED_SIZE) for field in fields_except(rows.schema, key))
+    return rows if hashable else colocated(rows, key)
+
+
 def screen_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with ``quarantine_reason`` null if it is accepted. Only then are its values meaningful.
 

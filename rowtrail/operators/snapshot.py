@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from rowtrail.operators.versioning import (
 from rowtrail.specs import STAMP_COLUMNS, SnapshotSpec
 
 INSERT, UPDATE, DELETE, STALE = "insert", "update", "delete", "stale"
+# The column that tags the rows of a change set, and the name it has where the source may use any other.
+CHANGE_TYPE, PRIVATE_CHANGE_TYPE = "change_type", "_rowtrail_change_type"
 
 
 def open_versions(history: DataFrame, open_end: datetime | None = None) -> DataFrame:
@@ -38,11 +41,12 @@ def snapshot(state: SourceState, history: DataFrame | None, spec: SnapshotSpec)
     """The whole history after one run. ``history`` is ``None`` before the first."""
     if history is None:
         return snapshot_initial(state, spec).where(F.isnotnull("valid_from"))
-    return snapshot_merge(history, snapshot_changes(state, history, spec))
+    changes = snapshot_changes(state, history, spec, PRIVATE_CHANGE_TYPE)
+    return snapshot_merge(history, changes, tag=PRIVATE_CHANGE_TYPE)
 
 
-def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """The change set of one run: rows in the history's shape, tagged in ``change_type``.
+def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec, tag: str = CHANGE_TYPE) -> DataFrame:
+    """The change set of one run: rows in the history's shape, with their kind in the column ``tag``.
 
     - ``insert``: a new open version.
     - ``update``: the source's values under the ``scd_id`` of a version to close, ending at the new start.
@@ -52,10 +56,12 @@ def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec)
     One join finds all four. The history may be damaged: each open version of a key is compared on its own.
     """
     comparison = Comparison.between(spec, state.rows.schema, history.schema)
+    if tag.lower() in map(str.lower, comparison.row_type.names):
+        raise ValueError(f"{tag} is a column already; choose another tag")
     key = list(spec.key)
     proposals, latest_start = comparison.new_side(state), None
     if spec.event_time:
-        starts = history.groupBy(*key).agg(F.max("valid_from").alias("latest_start"))
+        starts = spec.with_key(history).groupBy(*key).agg(F.max("valid_from").alias("latest_start"))
         proposals, latest_start = proposals.join(starts, key, "left"), F.col("latest_start")
     pairs = join_lookup(comparison.old_side(open_versions(history, spec.open_end)), proposals, key, "full")
 
@@ -67,41 +73,53 @@ def snapshot_changes(state: SourceState, history: DataFrame, spec: SnapshotSpec)
         _change(UPDATE, outcome.opens & old.isNotNull(), new.withField("valid_to", new["valid_from"])),
         _change(DELETE, outcome.deleted, _tombstone(comparison, state.run_at)),
     )
-    found = pairs.select(old["scd_id"].alias("_old_id"), F.inline(possible)).where(F.isnotnull("change_type"))
-    changes = comparison.identified(found.select("change_type", "row.*", "_old_id"))
-    scd_id = F.when(_is_closing(), F.col("_old_id")).otherwise(F.col("scd_id"))
-    tagged = changes.withColumn("scd_id", scd_id).drop("_old_id", PROPOSED_AT)
-    return tagged.dropDuplicates(["change_type", "scd_id", *key])
-
-
-def snapshot_merge(history: DataFrame, changes: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    found = pairs.select(old["scd_id"].alias("_old_id"), F.struct(*key).alias("_key"), F.inline(possible))
+    found = found.where(F.isnotnull("kind")).select(F.col("kind").alias(tag), "row.*", "_old_id", "_key")
+    scd_id = F.when(_is_closing(tag), F.col("_old_id")).otherwise(F.col("scd_id"))
+    changes = comparison.identified(found).withColumn("scd_id", scd_id).drop("_old_id", PROPOSED_AT)
+    return changes.dropDuplicates([tag, "scd_id", "_key"]).drop("_key")
+
+
+def without_stale(state: SourceState, history: DataFrame, spec: SnapshotSpec) -> SourceState:
+    """The state without the changes that its run refused for their event time. ``history`` has taken the run in."""
+    if not spec.event_time:
+        return state
+    comparison, key = Comparison.between(spec, state.rows.schema, history.schema), list(spec.key)
+    pairs = comparison.new_side(state).join(comparison.old_side(open_versions(history, spec.open_end)), key, "left")
+    opens, stale, _ = comparison.outcome(F.col("old"), F.col("new"), F.col("seen_at"))
+    return replace(state, rows=state.rows.join(pairs.where(opens | stale), key, "left_anti"))
+
+
+def snapshot_merge(
+    history: DataFrame, changes: DataFrame, stored_ids: DataFrame | None = None, tag: str = CHANGE_TYPE
+) -> DataFrame:
     """Apply a change set, matching on ``scd_id`` alone. Applying it again changes nothing.
 
     An insert is dropped if its id is stored. When ``history`` is just the open part of a table, pass the
     whole as ``stored_ids``; only that one column of it is read.
     """
-    added = inserted_versions(changes).join(history if stored_ids is None else stored_ids, "scd_id", "left_anti")
-    return close_versions(history, changes).unionByName(added, allowMissingColumns=True)
+    added = inserted_versions(changes, tag).join(history if stored_ids is None else stored_ids, "scd_id", "left_anti")
+    return close_versions(history, changes, tag).unionByName(added, allowMissingColumns=True)
 
 
-def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
+def close_versions(history: DataFrame, changes: DataFrame, tag: str = CHANGE_TYPE) -> DataFrame:
     """End each version that is open, under either marker, at the earliest of its updates and deletes."""
-    ends = changes.where(_is_closing()).groupBy("scd_id").agg(F.min("valid_to").alias("_ends_at"))
+    ends = changes.where(_is_closing(tag)).groupBy("scd_id").agg(F.min("valid_to").alias("_ends_at"))
     valid_to = F.coalesce(F.when(has_open_marker(), F.col("_ends_at")), "valid_to")
     return history.join(ends, "scd_id", "left").withColumn("valid_to", valid_to).select(*history.columns)
 
 
-def inserted_versions(changes: DataFrame) -> DataFrame:
+def inserted_versions(changes: DataFrame, tag: str = CHANGE_TYPE) -> DataFrame:
     """The versions that a change set adds."""
-    return changes.where(F.col("change_type") == INSERT).drop("change_type")
+    return changes.where(F.col(tag) == INSERT).drop(tag)
 
 
-def _is_closing() -> Column:
-    return F.col("change_type").isin(UPDATE, DELETE)
+def _is_closing(tag: str) -> Column:
+    return F.col(tag).isin(UPDATE, DELETE)
 
 
-def _change(change_type: str, applies: Column, row: Column) -> Column:
-    return F.when(applies, F.struct(F.lit(change_type).alias("change_type"), row.alias("row")))
+def _change(kind: str, applies: Column, row: Column) -> Column:
+    return F.when(applies, F.struct(F.lit(kind).alias("kind"), row.alias("row")))
 
 
 def _tombstone(comparison: Comparison, run_at: datetime) -> Column:

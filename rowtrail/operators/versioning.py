@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import instant, run_clock
+from rowtrail.functions.types import widened_schema
 from rowtrail.specs import VERSION_COLUMNS, SnapshotSpec, fields_except
 
 # The clock of the run that proposes a version. It is null in versions that are stored already.
@@ -65,7 +66,7 @@ def proposed_versions(states: Sequence[SourceState], spec: SnapshotSpec) -> Data
 def identity_columns(spec: SnapshotSpec) -> dict[str, Column]:
     """The captured columns and the ``scd_id`` of a proposed version."""
     captured = spec.captured(F.col(PROPOSED_AT)) if spec.captured else {}
-    return {**captured, "scd_id": spec.version_id([F.col(name) for name in spec.key], F.col("valid_from"))}
+    return {**captured, "scd_id": spec.version_id(spec.key_values(), F.col("valid_from"))}
 
 
 def tracks_new_column(spec: SnapshotSpec, source: StructType, history: StructType) -> bool:
@@ -74,7 +75,7 @@ def tracks_new_column(spec: SnapshotSpec, source: StructType, history: StructTyp
 
 
 class Comparison:
-    """Sets a source against a history, even if either has columns that the other lacks.
+    """Sets a source against a history, even if either has columns that the other lacks or has them in wider types.
 
     Both sides become structs of one type, ``old`` and ``new``. Digests are left out until ``identified``,
     so they are computed and shuffled only for the few rows that do start a version.
@@ -87,8 +88,8 @@ class Comparison:
         identity, is_proposed = identity_columns(spec), F.isnotnull(PROPOSED_AT)
         self._identity = {name: F.when(is_proposed, value).otherwise(F.col(name)) for name, value in identity.items()}
         no_rows = SourceState(SparkSession.active().range(0).select().to(source.toNullable()), run_clock())
-        proposed = proposed_versions([no_rows], spec).withColumns(identity).schema
-        self.row_type = StructType([*history, *fields_except(proposed, history.names)]).toNullable()
+        added = fields_except(proposed_versions([no_rows], spec).withColumns(identity).schema, history.names)
+        self.row_type = StructType([*widened_schema(history, source), *added]).toNullable()
 
     @staticmethod
     @lru_cache
@@ -98,15 +99,15 @@ class Comparison:
 
     def old_side(self, open_rows: DataFrame) -> DataFrame:
         """The key and ``old`` of every open version."""
-        return open_rows.to(self.row_type).select(*self.spec.key, F.struct("*").alias("old"))
+        return open_rows.to(self.row_type).select(*self.spec.key_values(), F.struct("*").alias("old"))
 
     def new_side(self, *states: SourceState) -> DataFrame:
         """For each key of each state: the key, ``new`` and the clock ``seen_at``. Withheld keys have no ``new``."""
-        key, seen_at = self.spec.key, F.col(PROPOSED_AT).alias("seen_at")
+        key, seen_at = self.spec.key_values(), F.col(PROPOSED_AT).alias("seen_at")
         side = proposed_versions(states, self.spec).to(self.row_type).select(*key, F.struct("*").alias("new"), seen_at)
         withheld = [(state.withheld, state.run_at) for state in states if state.withheld is not None]
         if self.spec.hard_deletes and withheld:
-            return side.unionByName(_stacked(withheld).select(*key, seen_at), allowMissingColumns=True)
+            return side.unionByName(_stacked(withheld).select(*self.spec.key, seen_at), allowMissingColumns=True)
         return side
 
     def outcome(self, old: Column, new: Column, seen_at: Column, latest_start: Column | None = None) -> Outcome:

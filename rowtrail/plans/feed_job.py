@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtrail.operators.advance import MOST_STATES_PER_PASS
 from rowtrail.operators.mutations import last_changes
 from rowtrail.operators.screening import REASON, has_null
 from rowtrail.operators.versioning import SourceState
@@ -53,32 +55,21 @@ class Mirror:
     def apply(self, feed: DataFrame, batch: int | str) -> None:
         """Apply a large batch of feed rows that have a key, by one aggregation over the table and the batch."""
         if not self.table.has_reached("batch", batch):
-            draft = self.table.draft(self._newest(self.table.read(), feed))
+            changes = self.table.read().unionByName(self.spec.changes(feed))
+            draft = self.table.draft(last_changes(changes, self.spec.key, self.spec.position))
             self.table.publish(draft.with_progress(batch=batch))
 
-    def apply_to_shards(self, feed: DataFrame, batch: int | str, shard: Column, touched: Collection[str]) -> None:
-        """Apply a small batch. Only the ``touched`` shards are rewritten, and only its own keys are aggregated."""
-        if not self.table.has_reached("batch", batch):
-            stored, key = self.table.read(touched), list(self.spec.key)
-            keys = feed.select(*key).distinct()
-            changed = self._newest(stored.join(keys, key, "left_semi"), feed)
-            rows = stored.join(keys, key, "left_anti").unionByName(changed).withColumn(PART, shard)
-            self.table.publish(self.table.draft(rows, replacing=touched).with_progress(batch=batch))
-
     def live_rows(self) -> DataFrame:
         """The source table as it stands, read by its catalog name, with the position of each row's last change."""
         return self.table.spark.table(self.table.name).where(~F.col("deleted")).drop("deleted")
 
-    def _newest(self, stored: DataFrame, feed: DataFrame) -> DataFrame:
-        return last_changes(stored.unionByName(self.spec.changes(feed)), self.spec.key, self.spec.position)
-
 
 def load_and_snapshot(feed: DataFrame, run_at: Column, mirror: Mirror, snapshots: SnapshotJob) -> None:
     """Apply a feed in batches and snapshot the table after each. ``run_at`` gives each row's batch its clock."""
     key = mirror.spec.key
     snapshots.create(feed.select(*key, *mirror.spec.values))
     batches = Extracts(feed.withColumns({"run_at": run_at, REASON: F.when(has_null(key), "null_key")}), "run_at")
-    for clocks in batches.clock_groups(after=snapshots.history.last_run):
+    for clocks in batched(batches.clocks_after(snapshots.history.last_run), MOST_STATES_PER_PASS):
         with split_by_run(batches.between(clocks[0], clocks[-1]), clocks) as (runs, keyless):
             if keyless is not None:
                 quarantine_runs(Extracts(keyless, batches.clock), clocks, snapshots.quarantine)

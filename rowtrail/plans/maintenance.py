@@ -8,31 +8,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.functions.times import instant, month_text
+from rowtrail.functions.times import instant, month_text, run_clock
 from rowtrail.operators.mutations import upsert
-from rowtrail.operators.rewriting import repair_intervals, switch_open_marker
+from rowtrail.operators.rewriting import repair_intervals, switch_open_marker, wound_back
 from rowtrail.operators.screening import REASON, has_null
-from rowtrail.operators.snapshot import INSERT, inserted_versions, snapshot_merge
+from rowtrail.operators.snapshot import CHANGE_TYPE, INSERT, inserted_versions, snapshot_merge
+from rowtrail.plans.snapshot_job import SnapshotJob
 from rowtrail.plans.states import screened_rows
 from rowtrail.sources.quarantine import Quarantine
 from rowtrail.sources.tables import PART, StoredTable
-from rowtrail.sources.versions import CLOSED, OPEN, VersionTable
+from rowtrail.sources.versions import CLOSED, OPEN, VersionTable, under_marker
 
 
-def merge_staged(history: VersionTable, staged: DataFrame, quarantine: Quarantine) -> None:
+def merge_staged(history: VersionTable, staged: DataFrame, quarantine: Quarantine, tag: str = CHANGE_TYPE) -> None:
     """Merge change sets that may repeat, contradict each other or have been applied before.
 
     Differing inserts that share an ``scd_id`` are quarantined.
     """
-    with screened_rows(inserted_versions(staged), ["scd_id"], quarantine) as inserts:
-        others = staged.where(F.col("change_type") != INSERT)
-        changes = others.unionByName(inserts.withColumn("change_type", F.lit(INSERT)))
-        history.overwrite(snapshot_merge(history.read([OPEN]), changes, stored_ids=history.read()), [OPEN])
+    with screened_rows(inserted_versions(staged, tag), ["scd_id"], quarantine) as (inserts, _):
+        changes = staged.where(F.col(tag) != INSERT).unionByName(inserts.withColumn(tag, F.lit(INSERT)))
+        history.overwrite(snapshot_merge(history.read([OPEN]), changes, history.read(), tag), [OPEN])
 
 
 def migrate_open_marker(history: VersionTable, open_end: datetime | None) -> None:
-    """Make all open versions end in ``open_end``, so that runs under that marker find them."""
-    history.overwrite(switch_open_marker(history.read([OPEN]), open_end), [OPEN])
+    """Make all open versions end in ``open_end``. From then on, runs under the other marker are refused."""
+    draft = history.draft_rewrite(switch_open_marker(history.read([OPEN]), open_end), [OPEN])
+    history.publish(under_marker(draft, open_end, history.is_sound))
 
 
 def write_repaired(damaged: DataFrame, target: VersionTable, key: Sequence[str], quarantine: Quarantine) -> None:
@@ -40,10 +41,43 @@ def write_repaired(damaged: DataFrame, target: VersionTable, key: Sequence[str],
 
     Versions without a key are quarantined. The others keep all their columns and gain the flag ``repaired``.
     """
-    quarantine.append(damaged.where(has_null(key)).withColumn(REASON, F.lit("null_key")))
+    quarantine.add_unless_repeated(damaged.where(has_null(key)).withColumn(REASON, F.lit("null_key")))
     target.overwrite(repair_intervals(damaged.where(~has_null(key)), key))
 
 
+def take_over(job: SnapshotJob, inherited: DataFrame, handed_over_at: datetime) -> None:
+    """Start a job's history from one that another tool kept until ``handed_over_at``, repaired and certified.
+
+    That tool cannot have recorded anything later. Versions that start later are therefore quarantined, like those
+    without a key, and versions that end later are open again.
+    """
+    spec = job.spec
+    if not job.history.exists:
+        is_ahead = F.col("valid_from") > instant(handed_over_at)
+        fault = F.when(has_null(spec.key), "null_key").when(is_ahead, "starts_after_handover")
+        versions = spec.with_key(inherited)
+        job.quarantine.add_unless_repeated(versions.withColumn(REASON, fault).where(F.isnotnull(REASON)))
+        kept = wound_back(versions.where(fault.isNull()), handed_over_at, spec.open_end)
+        repaired = repair_intervals(switch_open_marker(kept, spec.open_end), spec.key)
+        job.history.overwrite(repaired.select(*inherited.columns))
+    if not job.history.is_sound:
+        job.certify(handed_over_at)
+
+
+def roll_back(history: VersionTable, withdrawn: StoredTable, cut: datetime, open_end: datetime | None) -> None:
+    """Undo all runs after ``cut`` in a history that is dated by run clocks, so that they can be made again.
+
+    The versions that they added move to ``withdrawn`` and those that they closed are open again. As in archiving,
+    the first write is an upsert, so a job that stops between the two can simply be started again.
+    """
+    history.require_marker(open_end)
+    cut, versions = run_clock(cut), history.read()
+    added = versions.where(F.col("valid_from") > instant(cut))
+    withdrawn.overwrite(upsert(withdrawn.read().to(added.schema), added, ["scd_id"]) if withdrawn.exists else added)
+    last_kept = next((run_at.isoformat() for run_at, _ in history.runs() if run_at <= cut), None)
+    history.publish(history.draft_rewrite(wound_back(versions, cut, open_end)).with_progress(run_at=last_kept))
+
+
 def archive_closed(history: VersionTable, archive: StoredTable, closed_before: datetime) -> None:
     """Move the versions that closed before a time to an archive with one folder per closing month.
 

@@ -4,62 +4,54 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
-from rowtrail.operators import restating
+from rowtrail.functions.times import run_clock
 from rowtrail.operators.mutations import last_changes
-from rowtrail.operators.screening import REASON, accepted_states
-from rowtrail.operators.skew import join_lookup
+from rowtrail.operators.restating import restated_history, with_unpublished
 from rowtrail.operators.versioning import SourceState
 from rowtrail.plans.dimension_job import DimensionJob
-from rowtrail.plans.snapshot_job import SnapshotJob
-from rowtrail.plans.states import Extracts
+from rowtrail.plans.states import Extracts, screened_rows
 from rowtrail.sources.quarantine import Quarantine
-from rowtrail.sources.scratch import temporary_copy, temporary_location
-from rowtrail.sources.versions import VersionTable, as_sound
+from rowtrail.sources.versions import after_runs
 
 
 def restate(job: DimensionJob, extracts: Extracts, since: datetime, quarantine: Quarantine) -> None:
     """Work missed states, the earliest taken at ``since``, into tables that have absorbed later ones.
 
-    The history is wound back to that instant and every state from there on is replayed, so its intervals
-    become those of an undisturbed job. What consumers already hold is kept where it can be:
+    ``extracts`` must hold every run from then up to the history's last, or for an adopted history that does not know
+    its runs, up to their own last. The history's intervals become those of an undisturbed job, with any overlaps
+    among the versions concerned repaired. What consumers already hold is kept where it can be:
 
     - A version that turns out to have started earlier keeps its ``scd_id`` and its published key.
     - Published rows keep their overwrites, and a version that resumes after a missed one inherits them.
 
-    Keys whose versions overlap at ``since`` cannot be wound back. They stay as they are and are listed in
-    ``quarantine``, with the rows that the replay rejects. Restating again, or after a stop, is safe.
+    Rejected source rows go to ``quarantine``. Both tables are written before either is published. Restating again,
+    or after a stop, is safe.
     """
+    spec, since = job.writer.spec, run_clock(since)
+    if spec.event_time or spec.changed:
+        raise ValueError("only a history with run clocks and the plain change test can be restated")
+    job.history.require_marker(spec.open_end)
+    clocks = _clocks_to_restate(job, extracts, since)
+    job.history.widen(extracts.rows.schema)
+
+    with screened_rows(extracts.at(clocks).rows, [extracts.clock, *spec.key], quarantine) as screened:
+        seen, withheld = (rows.withColumnRenamed(extracts.clock, "valid_from") for rows in screened)
+        history = job.history.draft_rewrite(restated_history(job.history.read(), seen, withheld, clocks, spec))
+        versions, published = job.history.read(revision=history), job.writer.published()
+        previous = None if published is None else with_unpublished(published, versions, since, spec)
+        # A key's newest values may come from a missed state, so they are overwritten once more from all states.
+        newest = SourceState(last_changes(seen, spec.key, "valid_from"), clocks[-1])
+        dimension = job.writer.prepare_whole(versions, newest, previous)
+    job.history.publish(after_runs(history.with_progress(sound=job.history.is_sound), *clocks))
+    job.dimension.publish(dimension.with_summary().with_progress(run_at=clocks[-1].isoformat()))
+
+
+def _clocks_to_restate(job: DimensionJob, extracts: Extracts, since: datetime) -> list[datetime]:
     last_run = job.history.last_run
-    if last_run is None or since >= last_run:
+    if last_run and since >= last_run:
         raise ValueError(f"the state of {since} is not late; apply it as a regular run")
-    replayed = extracts.between(since, last_run)
-    lacking = {run_at for run_at in job.history.published_runs() if run_at >= since}.difference(replayed.clocks)
-    if lacking:
-        raise ValueError(f"the extracts lack the run of {min(lacking)}, whose versions would be lost")
-    _restate_history(job, replayed, since, quarantine)
-    _restate_dimension(job, replayed, since)
-
-
-def _restate_history(job: DimensionJob, extracts: Extracts, since: datetime, quarantine: Quarantine) -> None:
-    spark, spec, stored = job.history.spark, job.writer.spec, job.history.read()
-    wound_back = restating.open_before(stored, since, spec)
-    overlapping = wound_back.groupBy(*spec.key).count().where(F.col("count") > 1).drop("count")
-    with temporary_copy(overlapping, "keys") as damaged, temporary_location(spark, "replay") as location:
-        if not damaged.isEmpty():
-            findings = damaged.withColumn(REASON, F.lit("overlapping_versions"))
-            quarantine.add_once(findings, "wound_back_to", since.isoformat())
-        scratch = VersionTable(spark, location)
-        start = join_lookup(wound_back, damaged, spec.key, "left_anti")
-        scratch.publish(as_sound(scratch.draft(start), spec.open_end))
-        SnapshotJob(scratch, quarantine, spec.snapshot).replay(extracts)
-        job.history.overwrite(restating.with_replayed(stored, scratch.read(), damaged, since, spec))
-
-
-def _restate_dimension(job: DimensionJob, extracts: Extracts, since: datetime) -> None:
-    """A key's newest values may come from a missed state, so they are overwritten once more from all states."""
-    spec, history, clock = job.writer.spec, job.history.read(), extracts.clock
-    newest = last_changes(accepted_states(extracts.rows, spec.key, clock), spec.key, clock)
-    previous = restating.with_unpublished(job.dimension.read(), history, since, spec)
-    job.dimension.publish(job.writer.prepare_whole(history, SourceState(newest, job.history.last_run), previous))
+    clocks = [run_at for run_at in extracts.clocks if since <= run_at <= (last_run or run_at)]
+    lacking = job.history.runs_since(since).difference(clocks)
+    if lacking or not clocks:
+        raise ValueError(f"the extracts lack the run of {min(lacking, default=since)}, so what it saw would be lost")
+    return clocks

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowtrail.errors import CheckFailed
-from rowtrail.functions.times import run_clock
-from rowtrail.functions.validity import is_open
+from rowtrail.errors import CheckFailed, LateRun
+from rowtrail.functions.times import instant, run_clock
+from rowtrail.functions.validity import has_open_marker, is_open
 from rowtrail.operators.advance import IS_NEW, IS_STALE, advance
 from rowtrail.operators.preflight import preflight
+from rowtrail.operators.rewriting import wound_back
 from rowtrail.operators.screening import REASON, asserting_keys, has_null
 from rowtrail.operators.snapshot import (
     DELETE,
     INSERT,
+    PRIVATE_CHANGE_TYPE,
     STALE,
     UPDATE,
     close_versions,
@@ -26,33 +29,51 @@ from rowtrail.operators.snapshot import (
     snapshot_initial,
 )
 from rowtrail.operators.versioning import SourceState, tracks_new_column
-from rowtrail.plans.states import Extracts, pending_states, screened_state
+from rowtrail.plans.states import Extracts, Screening, quarantine_late
 from rowtrail.sources.quarantine import Quarantine
-from rowtrail.sources.revisions import Revision
+from rowtrail.sources.revisions import Buckets, Revision
 from rowtrail.sources.scratch import materialize_counted, temporary_copy
 from rowtrail.sources.tables import PART
-from rowtrail.sources.versions import OPEN, VersionTable, as_sound, version_part
+from rowtrail.sources.versions import OPEN, VersionTable, after_runs, under_marker, version_part
 from rowtrail.sources.warehouse import Warehouse
 from rowtrail.specs import SnapshotSpec
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SourceQuery:
     """Snapshot the result of ``select`` instead of the source itself, which is screened by its own ``key``.
 
     A null or repeated key in the result is a mistake in the query, and fails the run.
+
+    A quarantined key is not taken as deleted if the history has the same key, or if ``result_key`` gives the
+    history's key as SQL expressions over the source's. Any other query, such as one that aggregates, simply does
+    not see the quarantined rows.
     """
 
     key: Sequence[str]
     select: Callable[[DataFrame], DataFrame]
+    result_key: Sequence[str] = ()
+
+    def applied(self, state: SourceState, history_key: Sequence[str]) -> SourceState:
+        """The state of the query's result."""
+        keeps_key = sorted(map(str.lower, history_key)) == sorted(map(str.lower, self.key))
+        result_key = self.result_key or (history_key if keeps_key else ())
+        carried = result_key and state.withheld is not None
+        withheld = state.withheld.selectExpr(*result_key).toDF(*history_key) if carried else None
+        return SourceState(asserting_keys(self.select(state.rows), history_key), state.run_at, withheld)
 
 
 @dataclass(frozen=True)
 class SnapshotJob:
     """Applies states of a source to a stored history.
 
-    The history and the clock of its last run are published together. A run that is not later than that
-    clock is skipped, so a job can be stopped at any point and started again with the same arguments.
+    The history is published together with the clocks of its runs. A run that is done is skipped, so a job can be
+    stopped at any point and started again with the same arguments. A state that was never applied but is older than
+    the last run is not lost in silence: an extract is quarantined whole, and a single run raises ``LateRun``.
+
+    If a column of the source has become wider, the history is widened first. Any other change of type is refused.
     """
 
     history: VersionTable
@@ -60,27 +81,54 @@ class SnapshotJob:
     spec: SnapshotSpec
     query: SourceQuery | None = None
 
+    def __post_init__(self) -> None:
+        if self.query and self.spec.key_expression:
+            raise ValueError("a query can compute its own key, so it takes no key expression")
+
     @classmethod
-    def open(cls, warehouse: Warehouse, name: str, spec: SnapshotSpec, query: SourceQuery | None = None) -> SnapshotJob:
-        """The job for the history ``name`` of a warehouse, whether or not that exists yet."""
-        return cls(warehouse.history(name), warehouse.quarantine(name), spec, query)
+    def open(
+        cls, warehouse: Warehouse, name: str, spec: SnapshotSpec, query: SourceQuery | None = None, buckets: int = 0
+    ) -> SnapshotJob:
+        """The job for the history ``name`` of a warehouse, whether or not that exists yet.
+
+        A new history is divided by its key into ``buckets``, if any, and runs then do not shuffle it.
+        """
+        history = warehouse.history(name, Buckets(list(spec.key), buckets) if buckets else None)
+        return cls(history, warehouse.quarantine(name), spec, query)
 
     @property
-    def source_key(self) -> Sequence[str]:
-        return self.query.key if self.query else self.spec.key
+    def screening(self) -> Screening:
+        return Screening(self.query.key if self.query else self.spec.key, self.quarantine, self.history)
 
     def run(self, source: DataFrame, run_at: datetime | None = None) -> None:
         """Snapshot a live source, at ``run_at`` or now."""
         run_at = run_clock(run_at)
-        if self.history.awaits(run_at):
-            with screened_state(source, run_at, self.source_key, self.quarantine) as state:
+        if self.is_due(run_at):
+            with self.screening.live_state(self.spec.with_key(source), run_at) as state:
                 self.apply(state)
 
+    def is_due(self, run_at: datetime) -> bool:
+        """Whether a run is still to be made, rather than done. Raises ``LateRun`` if it is neither."""
+        if self.history.awaits(run_at):
+            return True
+        if run_at not in self.history.runs_since(run_at):
+            raise LateRun(f"{self.history.name} stands at {self.history.last_run} and never ran at {run_at}")
+        _LOG.info("%s has made the run of %s before", self.history.name, run_at)
+        return False
+
     def create(self, source: DataFrame) -> None:
         """Start the history empty, shaped for a source like this one, unless it exists."""
         if not self.history.exists:
             self.history.create(snapshot_initial(self._queried(SourceState(source, run_clock())), self.spec).schema)
 
+    def timely_clocks(self, extracts: Extracts) -> list[datetime]:
+        """The clocks of the extracts that are done or due. All others are late, and are quarantined."""
+        due = extracts.clocks_after(self.history.last_run)
+        passed = extracts.clocks[: len(extracts.clocks) - len(due)]
+        done = self.history.runs_since(passed[0]) if passed else set()
+        quarantine_late(extracts, [run_at for run_at in passed if run_at not in done], self.quarantine)
+        return [*sorted(done.intersection(passed)), *due]
+
     def pending(self, extracts: Extracts) -> Iterator[SourceState]:
         """The screened states that are later than the last run, oldest first. Use each before taking the next."""
         for states in self._pending_groups(extracts):
@@ -101,44 +149,61 @@ class SnapshotJob:
 
     def apply(self, state: SourceState) -> None:
         """Publish the history as it is after a screened state, unless that run has finished before."""
-        if self.history.awaits(state.run_at):
+        if self.is_due(state.run_at):
             self.history.publish(self.prepare(state))
 
     def prepare(self, *states: SourceState) -> Revision:
         """Write the history as it is after the states, without publishing it."""
         self.history.require_marker(self.spec.open_end)
         queried = [self._queried(state) for state in states]
+        self.history.widen(queried[0].rows.schema)
+        is_sound = self.history.is_sound or self.history.is_empty
         if self.history.is_empty:
-            draft = as_sound(self._draft_flagged(self._first_versions(queried), queried), self.spec.open_end)
+            draft = self._draft_flagged(self._first_versions(queried), queried)
         elif self._can_advance():
             draft = self._draft_flagged(advance(queried, self.history.read([OPEN]), self.spec), queried)
         else:
             draft = self._draft_merged(*queried)
-        return draft.with_progress(run_at=states[-1].run_at.isoformat())
-
-    def certify(self) -> None:
-        """Verify that an adopted or repaired history is sound, so that later runs take the cheaper way."""
-        key = self.spec.key
-        faulty = has_null(key) | (F.count("*") > 1) | ~F.bool_and(is_open(self.spec.open_end))
-        keys = self.history.read([OPEN]).groupBy(*key).agg(faulty.alias("faulty"))
+        if not draft.summary["inserted"] and not draft.summary["closed"]:
+            draft = self.history.unless_same(draft)
+        return after_runs(under_marker(draft, self.spec.open_end, is_sound), *[state.run_at for state in states])
+
+    def history_at(self, run_at: datetime) -> DataFrame:
+        """The history as it stood after an earlier run."""
+        if not self.spec.event_time:
+            return wound_back(self.history.read(), run_at, self.spec.open_end)
+        # Event times do not tell which run recorded them, so only the files of that run can.
+        revision = next(revision for done_at, revision in self.history.runs() if done_at == run_at)
+        if revision.progress["run_at"] != run_at.isoformat() or not self.history.can_read(revision.folders()):
+            raise LateRun(f"{self.history.name} can no longer be read as it stood at {run_at}")
+        return self.history.read(revision=revision)
+
+    def certify(self, handed_over_at: datetime) -> None:
+        """Verify that an adopted or repaired history is sound, so that later runs take the cheaper way.
+
+        The history counts as up to date at ``handed_over_at``. It is refused if a version starts after that.
+        """
+        key, handed_over_at = self.spec.key, max(run_clock(handed_over_at), self.history.last_run or datetime.min)
+        is_ahead = F.col("valid_from") > instant(handed_over_at)
+        faulty = has_null(key) | (F.count("*") > 1) | F.bool_or(is_ahead | ~is_open(self.spec.open_end))
+        versions = self.spec.with_key(self.history.read().where(has_open_marker() | is_ahead))
+        keys = versions.groupBy(*key).agg(faulty.alias("faulty"))
         findings, count = materialize_counted(keys.where("faulty").drop("faulty"), "findings")
         if count:
-            raise CheckFailed(f"{count} keys of {self.history.name} have faulty open versions", findings)
-        certified = as_sound(self.history.latest.successor(), self.spec.open_end)
-        (latest_start,) = self.history.read().agg(F.max("valid_from")).first()
-        if latest_start and not self.spec.event_time and latest_start > (self.history.last_run or datetime.min):
-            certified = certified.with_progress(run_at=latest_start.isoformat())
-        self.history.publish(certified)
+            raise CheckFailed(f"{count} keys of {self.history.name} have faulty open or future versions", findings)
+        certified = under_marker(self.history.latest.successor(), self.spec.open_end, sound=True)
+        self.history.publish(after_runs(certified, handed_over_at))
 
     def _pending_groups(self, extracts: Extracts) -> Iterator[list[SourceState]]:
         if not extracts.clocks:
             self.create(extracts.rows.drop(extracts.clock))
-        return pending_states(extracts, self.source_key, self.quarantine, self.history.last_run)
+        due = list(filter(self.history.awaits, self.timely_clocks(extracts)))
+        return self.screening.in_groups(replace(extracts, rows=self.spec.with_key(extracts.rows)), due)
 
     def _queried(self, state: SourceState) -> SourceState:
-        if self.query is None:
-            return state
-        return SourceState(asserting_keys(self.query.select(state.rows), self.spec.key), state.run_at)
+        if self.spec.key_expression:
+            return replace(state, rows=state.rows.drop(*self.spec.key))
+        return self.query.applied(state, self.spec.key) if self.query else state
 
     def _can_advance(self) -> bool:
         """With both options on, a returning key must be checked against its closed versions too."""
@@ -174,10 +239,10 @@ class SnapshotJob:
 
     def _draft_merged(self, state: SourceState) -> Revision:
         """The way that assumes nothing of the history: stage the change set, then merge it by ``scd_id``."""
-        change_type = F.col("change_type")
+        change_type = F.col(PRIVATE_CHANGE_TYPE)
         counts = Observation()
         compared = self.history.read(None if self.spec.event_time else [OPEN])
-        observed = snapshot_changes(state, compared, self.spec).observe(
+        observed = snapshot_changes(state, compared, self.spec, PRIVATE_CHANGE_TYPE).observe(
             counts,
             F.count_if(change_type == INSERT).alias("inserted"),
             F.count_if(change_type.isin(UPDATE, DELETE)).alias("closed"),
@@ -186,11 +251,12 @@ class SnapshotJob:
         with temporary_copy(observed, "changes") as changes:
             if counts.get["stale"]:
                 self._quarantine_stale(changes.where(change_type == STALE), state)
-            added = inserted_versions(changes)
+            added = inserted_versions(changes, PRIVATE_CHANGE_TYPE)
             if not self.spec.event_time:
                 # Event times have been checked against the stored starts; a run clock may have been used before.
                 added = added.join(self.history.read(), "scd_id", "left_anti")
-            merged = close_versions(self.history.read([OPEN]), changes).unionByName(added, allowMissingColumns=True)
+            stored = close_versions(self.history.read([OPEN]), changes, PRIVATE_CHANGE_TYPE)
+            merged = stored.unionByName(added, allowMissingColumns=True)
             return self.history.draft(merged, replacing=[OPEN]).with_summary(**counts.get)
 
     def _quarantine_stale(self, changes: DataFrame, state: SourceState) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from pyspark.sql.types import TimestampNTZType
 
 from rowtrail.functions.times import instant, run_clock
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
-from rowtrail.operators.screening import REASON, screen_keys, rejected_rows
+from rowtrail.operators.screening import REASON, ready_to_screen, rejected_rows, screen_keys
+from rowtrail.operators.skew import hot_keys
 from rowtrail.operators.versioning import SourceState
 from rowtrail.sources.quarantine import Quarantine
 from rowtrail.sources.revisions import Revision
@@ -23,6 +26,10 @@ from rowtrail.sources.scratch import temporary_location
 from rowtrail.sources.tables import PART, StoredTable
 from rowtrail.specs import fields_named
 
+# The clock of the run in which a row of a live source, or a stored version, was set aside.
+QUARANTINED_AT = "quarantined_at"
+
+_LOG = logging.getLogger(__name__)
 _ACCEPTED, _REFUSED = "accepted", "refused"
 _SCREENED = "screened_through"
 
@@ -44,70 +51,93 @@ class Extracts:
         """The clocks of the runs, oldest first. There is one per run, however large the copies are."""
         return sorted(run_at for (run_at,) in self.rows.select(self.clock).dropna().distinct().collect())
 
-    def clock_groups(self, after: datetime | None) -> Iterator[Sequence[datetime]]:
-        """The clocks later than ``after``, in groups that are small enough to be handled in one pass."""
-        return batched((run_at for run_at in self.clocks if after is None or run_at > after), MOST_STATES_PER_PASS)
+    def clocks_after(self, last_run: datetime | None) -> list[datetime]:
+        return [run_at for run_at in self.clocks if last_run is None or run_at > last_run]
 
     def between(self, first: datetime, last: datetime) -> Extracts:
         return Extracts(self.rows.where(F.col(self.clock).between(instant(first), instant(last))), self.clock)
 
+    def at(self, clocks: Sequence[datetime]) -> Extracts:
+        return Extracts(self.rows.where(F.col(self.clock).isin(*map(instant, clocks))), self.clock)
+
+
+@dataclass(frozen=True)
+class Screening:
+    """Screens copies of a source by ``key``, and quarantines the rejected rows of each run once.
+
+    If the states are bound for a ``target`` that is bucketed by that key, they are staged in the same buckets, and
+    the shuffle that screens them is the only one of a run.
+    """
+
+    key: Sequence[str]
+    quarantine: Quarantine
+    target: StoredTable | None = None
+
+    def in_groups(self, extracts: Extracts, clocks: Sequence[datetime]) -> Iterator[list[SourceState]]:
+        """The states of the given runs, in groups that one pass can handle. A group is readable until the next."""
+        for group in batched(clocks, MOST_STATES_PER_PASS):
+            with self._states(extracts.at(group), group) as states:
+                yield states
+
+    @contextmanager
+    def live_state(self, source: DataFrame, run_at: datetime) -> Iterator[SourceState]:
+        """The state of a live source for the run at ``run_at``."""
+        run_at = run_clock(run_at)
+        copy = Extracts(source.withColumn(QUARANTINED_AT, instant(run_at)), QUARANTINED_AT)
+        with self._states(copy, [run_at]) as (state,):
+            yield state
+
+    @contextmanager
+    def _states(self, extracts: Extracts, clocks: Sequence[datetime]) -> Iterator[list[SourceState]]:
+        clock, run_key, buckets = extracts.clock, [extracts.clock, *self.key], self.target and self.target.buckets
+        if buckets and list(buckets.columns) == list(self.key) and not hot_keys(extracts.rows, self.key):
+            rows, like = extracts.rows.repartition(buckets.number, *self.key), self.target
+        else:
+            rows, like = ready_to_screen(extracts.rows, run_key), None
+        with split_by_run(Extracts(screen_keys(rows, run_key), clock), clocks, like) as (runs, refusals):
+            if refusals is None:
+                yield list(map(SourceState, runs, clocks))
+            else:
+                rejected = Extracts(rejected_rows(extracts.rows, refusals, run_key), clock)
+                quarantine_runs(rejected, clocks, self.quarantine)
+                withheld = [refusals.where(F.equal_null(clock, instant(run_at))) for run_at in clocks]
+                yield list(map(SourceState, runs, clocks, withheld))
+
 
 @contextmanager
-def split_by_run(marked: Extracts, clocks: Sequence[datetime]) -> Iterator[tuple[list[DataFrame], DataFrame | None]]:
+def split_by_run(
+    marked: Extracts, clocks: Sequence[datetime], bucketed_like: StoredTable | None = None
+) -> Iterator[tuple[list[DataFrame], DataFrame | None]]:
     """Write rows once, a folder per run, so that no run has to scan the rows of the others.
 
     Yields the rows of each clock that have no ``quarantine_reason``, and all that have one, if there are any.
+    Rows that are partitioned like the buckets of a table keep that partitioning if the table is given.
     """
     run_number = F.array_position(F.array(*map(instant, clocks)), F.col(marked.clock)).cast("string")
     divided = marked.rows.withColumn(PART, F.when(F.isnull(REASON), run_number).otherwise(_REFUSED))
-    with _staged(divided) as (staging, staged):
+    with _staged(divided, bucketed_like) as (staging, staged):
         runs = [staging.read([str(number + 1)], staged).drop(marked.clock, REASON) for number in range(len(clocks))]
         yield runs, staging.read([_REFUSED], staged) if _REFUSED in staged.written else None
 
 
 @contextmanager
-def screened_states(
-    extracts: Extracts, clocks: Sequence[datetime], key: Sequence[str], quarantine: Quarantine
-) -> Iterator[list[SourceState]]:
-    """Screen the copies of the given runs in one pass, and quarantine the rejected rows of each run once."""
-    clock, run_key = extracts.clock, [extracts.clock, *key]
-    with split_by_run(Extracts(screen_keys(extracts.rows, run_key), clock), clocks) as (runs, refusals):
-        if refusals is None:
-            yield list(map(SourceState, runs, clocks))
-        else:
-            quarantine_runs(Extracts(rejected_rows(extracts.rows, refusals, run_key), clock), clocks, quarantine)
-            withheld = [refusals.where(F.equal_null(clock, instant(run_at))) for run_at in clocks]
-            yield list(map(SourceState, runs, clocks, withheld))
-
-
-@contextmanager
-def screened_state(
-    source: DataFrame, run_at: datetime, key: Sequence[str], quarantine: Quarantine
-) -> Iterator[SourceState]:
-    """Screen a live source for the run at ``run_at``."""
-    run_at = run_clock(run_at)
-    copy = Extracts(source.withColumn("quarantined_at", instant(run_at)), "quarantined_at")
-    with screened_states(copy, [run_at], key, quarantine) as (state,):
-        yield state
-
-
-@contextmanager
-def screened_rows(rows: DataFrame, key: Sequence[str], quarantine: Quarantine) -> Iterator[DataFrame]:
-    """Screen rows that belong to no run: quarantine the rejected ones and yield one accepted row per key."""
-    screened = screen_keys(rows, key).withColumn(PART, F.when(F.isnull(REASON), _ACCEPTED).otherwise(_REFUSED))
-    with _staged(screened) as (staging, staged):
+def screened_rows(rows: DataFrame, key: Sequence[str], quarantine: Quarantine) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Screen rows that belong to no run and quarantine the rejected ones. Yields accepted rows and refused keys."""
+    part = F.when(F.isnull(REASON), _ACCEPTED).otherwise(_REFUSED)
+    with _staged(screen_keys(ready_to_screen(rows, key), key).withColumn(PART, part)) as (staging, staged):
+        refused = staging.read([_REFUSED], staged).select(*key)
         if _REFUSED in staged.written:
-            quarantine.append(rejected_rows(rows, staging.read([_REFUSED], staged), key))
-        yield staging.read([_ACCEPTED], staged).drop(REASON)
+            quarantine.add_unless_repeated(rejected_rows(rows, refused, key))
+        yield staging.read([_ACCEPTED], staged).drop(REASON), refused
 
 
-def pending_states(
-    extracts: Extracts, key: Sequence[str], quarantine: Quarantine, after: datetime | None
-) -> Iterator[list[SourceState]]:
-    """The screened states later than ``after``, oldest first, in groups. A group is readable until the next."""
-    for clocks in extracts.clock_groups(after):
-        with screened_states(extracts.between(clocks[0], clocks[-1]), clocks, key, quarantine) as states:
-            yield states
+def quarantine_late(extracts: Extracts, clocks: Sequence[datetime], quarantine: Quarantine) -> None:
+    """Quarantine whole extracts that came too late to be applied, each once."""
+    recorded = quarantine.names() if clocks else set()
+    new = {name: run_at for run_at in clocks if (name := f"late {run_at.isoformat()}") not in recorded}
+    if new:
+        _LOG.warning("%s takes extracts that only a restatement can apply: %s", quarantine.name, ", ".join(new))
+        quarantine.add_named(extracts.at(list(new.values())).rows.withColumn(REASON, F.lit("late_extract")), *new)
 
 
 def quarantine_runs(rejected: Extracts, clocks: Sequence[datetime], quarantine: Quarantine) -> None:
@@ -119,8 +149,12 @@ def quarantine_runs(rejected: Extracts, clocks: Sequence[datetime], quarantine:
 
 
 @contextmanager
-def _staged(rows: DataFrame) -> Iterator[tuple[StoredTable, Revision]]:
+def _staged(rows: DataFrame, like: StoredTable | None = None) -> Iterator[tuple[StoredTable, Revision]]:
     """Refused keys get a part of their own, so that Spark sees how few they are and broadcasts them if it can."""
     with temporary_location(rows.sparkSession, "screened") as location:
-        staging = StoredTable(rows.sparkSession, location)
-        yield staging, staging.draft(rows)
+        name, buckets = (f"{like.name}__state_{uuid4().hex[:12]}", like.buckets) if like else (None, None)
+        staging = StoredTable(rows.sparkSession, location, name, buckets=buckets)
+        try:
+            yield staging, staging.draft(rows, in_buckets=True)
+        finally:
+            staging.leave_catalog()

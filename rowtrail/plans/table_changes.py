@@ -26,5 +26,5 @@ def update_table(table: StoredTable, condition: Column, assignments: Mapping[str
 
 def upsert_table(table: StoredTable, batch: DataFrame, key: Sequence[str], quarantine: Quarantine) -> None:
     """Upsert a batch by key, or create the table from it. Rows with null or conflicting keys are quarantined."""
-    with screened_rows(batch, key, quarantine) as updates:
+    with screened_rows(batch, key, quarantine) as (updates, _):
         table.overwrite(upsert(table.read(), updates, key) if table.exists else updates)

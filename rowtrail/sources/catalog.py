@@ -25,6 +25,19 @@ class CatalogEntry:
     def point_at(self, revision: Revision) -> None:
         self._spark.sql(f"CREATE OR REPLACE VIEW {self._name} AS {self._query(revision.folders(), revision)}")
 
+    def forget(self, folders: Sequence[str]) -> None:
+        """Drop the partitions of folders that are no longer read."""
+        specs = ", ".join(f"PARTITION (_folder = {sql_text(folder)})" for folder in folders)
+        for table, entered in self._entered.items():
+            self._spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+            entered.difference_update(folders)
+
+    def drop(self) -> None:
+        """Remove the name, and the external tables that it has used, from the catalog."""
+        self._spark.sql(f"DROP VIEW IF EXISTS {self._name}")
+        while self._entered:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._entered.popitem()[0]}")
+
     def read_buckets(self, folders: Sequence[str], revision: Revision) -> DataFrame:
         """Read folders through the catalog, which alone can tell Spark that they are bucketed."""
         return self._spark.sql(self._query(folders, revision))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,10 @@ class Source:
         """The whole table."""
         return spark.read.load(self.location(data_dir), self.format, self.schema)
 
+    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """The declared columns of a table or view in the catalog, in the types that it has there."""
+        return spark.table(name).select(*StructType.fromDDL(self.schema).names)
+
     def read_stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """The rows of the files that land anywhere below ``inbox``, as a stream."""
         return spark.readStream.load(inbox, self.format, self.schema, recursiveFileLookup=True)

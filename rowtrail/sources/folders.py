@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def make(self, name: str) -> str:
         """Create a subfolder unless it exists, and return its location."""
         self._files.mkdirs(self._entry(name))

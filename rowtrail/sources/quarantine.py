@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from rowtrail.functions.compare import comparable_row
+from rowtrail.sources.revisions import Revision
 from rowtrail.sources.tables import StoredTable
 
 
 class Quarantine(StoredTable):
     """A table of rejected rows as they were received, each with its ``quarantine_reason``.
 
-    It comes into being with the first write, so a clean source may have none.
+    It comes into being with the first write, so a clean source may have none. Every way of adding rows
+    recognises a job that is run again.
     """
 
     def add_once(self, rows: DataFrame, step: str, position: int | str) -> None:
-        """Append what ``step`` rejected at a run or batch, unless an earlier attempt already did."""
+        """Append what ``step`` rejected at a run or batch, unless it has reached that position before."""
         if not self.has_reached(step, position):
-            self.publish(self.draft(rows, replacing=()).with_progress(**{step: position}))
+            self.publish(self._appended(rows).with_progress(**{step: position}))
+
+    def add_named(self, rows: DataFrame, *names: str) -> None:
+        """Append rows under names that come in no order. Ask ``names`` first which are there already."""
+        self.publish(self._appended(rows).absorbing(*names))
+
+    def add_unless_repeated(self, rows: DataFrame) -> None:
+        """Append rows that belong to no run, unless the very same rows were added together before."""
+        content = Observation()
+        checksum = F.sum(F.xxhash64(comparable_row(rows.schema).cast("string")).cast("decimal(20,0)"))
+        draft = self._appended(rows.observe(content, F.concat_ws(":", F.count("*"), checksum).alias("name")))
+        if content.get["name"] in self.names():
+            self.discard(draft)
+        else:
+            self.publish(draft.absorbing(content.get["name"]))
+
+    def names(self) -> set[str]:
+        return {name for revision in self.revisions() for name in revision.absorbed}
+
+    def _appended(self, rows: DataFrame) -> Revision:
+        self.widen(rows.schema)
+        return self.draft(rows, replacing=())

@@ -29,6 +29,8 @@ class Revision:
         buckets: How all these folders are bucketed, if they are.
         progress: What the table has absorbed so far, such as the last run. Later revisions inherit it.
         summary: What this revision alone did.
+        absorbed: Names the runs or batches that this revision alone took in.
+        retired: The folders that earlier revisions held and that readers may still use, with when each left the table.
     """
 
     number: int = 1
@@ -38,6 +40,8 @@ class Revision:
     buckets: Buckets | None = None
     progress: Mapping[str, Any] = field(default_factory=dict)
     summary: Mapping[str, Any] = field(default_factory=dict)
+    absorbed: Sequence[str] = ()
+    retired: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Revision:
@@ -60,7 +64,7 @@ class Revision:
     def successor(self) -> Revision:
         """A next revision with the very rows of this one."""
         kept = {part: self.folders([part]) for part in self.parts}
-        return replace(self, number=self.number + 1, written={}, kept=kept, summary={})
+        return replace(self, number=self.number + 1, written={}, kept=kept, summary={}, absorbed=())
 
     def without_kept(self) -> Revision:
         """The revision reduced to the rows that it wrote itself."""
@@ -74,3 +78,6 @@ class Revision:
 
     def with_summary(self, **summary: Any) -> Revision:
         return replace(self, summary=summary)
+
+    def absorbing(self, *names: str) -> Revision:
+        return replace(self, absorbed=names)

@@ -6,11 +6,15 @@ folders. Until then readers, and a restarted job, see the table as it was.
 
 A table is divided into named parts, such as ``open`` and ``closed``. A write replaces some parts and adds
 to the others, so its cost follows the parts it touches and not the size of the table.
+
+A folder that leaves the table stays readable for ``spark.rowtrail.retentionHours``. The first publish after that
+drops it from the catalog, and deletes it if this very run wrote it. ``expired_locations`` lists the others.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtrail.errors import ConcurrentWrite
+from rowtrail.functions.types import widened_schema
 from rowtrail.sources.catalog import CatalogEntry
 from rowtrail.sources.folders import Folder
 from rowtrail.sources.revisions import Buckets, Revision
@@ -28,6 +33,9 @@ from rowtrail.specs import fields_except
 
 # The column that assigns rows to parts, by short labels of letters, digits and dashes. It is not stored.
 PART = "_part"
+RETENTION_HOURS = "spark.rowtrail.retentionHours"
+# Once a part has more folders than this, the smaller half of them are merged into one.
+MOST_FOLDERS = 16
 
 _LOG = logging.getLogger(__name__)
 _REVISIONS = "revisions"
@@ -40,15 +48,26 @@ _WRITE_OPTIONS = {
 
 
 class StoredTable:
-    """A table at a location, with one writer at a time. Given a name, it is also kept in Spark's catalog."""
+    """A table at a location, with one writer at a time. Given a name, it is also kept in Spark's catalog.
+
+    Its files are ``sorted_by`` some columns if asked, so that Parquet can skip most of them in a search on those.
+    ``buckets`` take effect at the next write that replaces the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str | None = None,
+        sorted_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> None:
         self.spark = spark
         self.name = name
+        self._sorted_by, self._buckets = list(sorted_by), buckets
         self._folder = Folder(spark, location)
         self._entry = CatalogEntry(spark, name, self._folder.location) if name else None
         self._latest: Revision | None = None
-        self._own_folders: set[str] = set()
         published = [entry for entry in self._folder.names(_REVISIONS) if entry.endswith(".json")]
         if published:
             self._latest = self.revision(int(published[-1].removesuffix(".json")))
@@ -77,6 +96,15 @@ class StoredTable:
         latest = self.latest
         return latest.progress if latest else {}
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the table is bucketed, or will be by its first write."""
+        return self._buckets if self.is_empty and self._buckets else self.latest and self.latest.buckets
+
+    def size(self, revision: Revision | None = None) -> int:
+        """The bytes of the table, as published or as of a given revision or draft."""
+        return sum(map(self._folder.size, (revision or self.latest).folders()))
+
     def has_reached(self, marker: str, position: int | str) -> bool:
         """Whether the progress published under ``marker`` is at or past ``position``."""
         reached = self.progress.get(marker)
@@ -123,7 +151,7 @@ class StoredTable:
         schema = StructType(fields_except(rows.schema, [PART])).toNullable()
         if replacing is not None:
             schema = StructType([*schema, *fields_except(base.schema, schema.names)])
-        buckets = base.buckets if kept else buckets or base.buckets
+        buckets = base.buckets if kept else buckets or self._buckets or base.buckets
         if buckets and not self._entry:
             raise ValueError("only a table with a name in the catalog can be bucketed")
         if buckets and not in_buckets:
@@ -132,15 +160,40 @@ class StoredTable:
 
     def publish(self, draft: Revision) -> None:
         """Make a draft the table's content, together with its progress."""
+        now, held = time.time(), set(draft.folders())
+        left = [folder for folder in self._latest.folders() if folder not in held] if self._latest else []
+        oldest = now - 3600 * float(self.spark.conf.get(RETENTION_HOURS, "24"))
+        expired = [folder for folder, since in draft.retired.items() if since < oldest]
+        retired = {folder: since for folder, since in draft.retired.items() if since >= oldest}
+        revision = replace(draft, retired=retired | dict.fromkeys(left, now))
         try:
-            self._folder.create_text(_revision_file(draft.number), draft.to_json())
+            self._folder.create_text(_revision_file(draft.number), revision.to_json())
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self._folder.location} already has revision {draft.number}") from error
         _LOG.info("published revision %d of %s %s", draft.number, self.name or self._folder.location, draft.summary)
-        previous, self._latest = self._latest, draft
+        self._latest = revision
         if self._entry:
-            self._entry.point_at(draft)
-        self._release_superseded(draft, previous)
+            self._entry.point_at(revision)
+        self._expire(expired)
+        self._merge_small_folders()
+
+    def discard(self, draft: Revision) -> None:
+        """Delete what this object wrote for a draft that will not be published."""
+        self._expire(list(draft.written.values()))
+
+    def unless_same(self, draft: Revision) -> Revision:
+        """For a draft that turned out to change no row: one that keeps the published files, if they will do."""
+        latest = self.latest
+        if latest is None or latest.schema != draft.schema:
+            return draft
+        self.discard(draft)
+        return replace(latest.successor(), progress=draft.progress, summary=draft.summary)
+
+    def widen(self, given: StructType) -> None:
+        """Rewrite the table in wider types if rows of the ``given`` schema would otherwise lose digits in it."""
+        latest = self.latest
+        if latest and (wider := widened_schema(latest.schema, given)) != latest.schema:
+            self.publish(self.draft(self._divided(wider)).with_progress(**latest.progress))
 
     def create(self, schema: StructType | str) -> None:
         """Start the table empty, unless it exists. The schema may be DDL text."""
@@ -161,24 +214,29 @@ class StoredTable:
         self.publish(self.draft(rows, replacing=()))
 
     def consolidate(self, buckets: Buckets | None = None) -> None:
-        """Rewrite the same rows into one folder per part, as every append leaves one more.
+        """Rewrite the same rows into one folder per part.
 
         Given ``buckets``, the table is bucketed from now on, and joins on those columns no longer shuffle it.
         """
-        parts = [self.read([part]).withColumn(PART, F.lit(part)) for part in self.latest.parts or [_UNDIVIDED]]
-        self.publish(self.draft(reduce(DataFrame.union, parts), buckets=buckets))
+        self.publish(self.draft(self._divided(self.latest.schema), buckets=buckets))
 
-    def superseded_locations(self) -> list[str]:
-        """What older revisions and failed writes left behind, for a retention job to remove once readers have left."""
+    def expired_locations(self) -> list[str]:
+        """What failed writes and earlier runs left behind and no reader may use any more. It is safe to delete."""
         latest = self.latest
         numbers = {entry: entry.partition("-")[0] for entry in self._folder.names("")}
         finished = [entry for entry, number in numbers.items() if number.isdigit() and int(number) <= latest.number]
         folders = {folder for entry in finished for folder in self._part_folders(entry).values() or [entry]}
-        return [self._folder.path(folder) for folder in sorted(folders.difference(latest.folders()))]
+        return [self._folder.path(folder) for folder in sorted(folders.difference(latest.folders(), latest.retired))]
+
+    def leave_catalog(self) -> None:
+        if self._entry:
+            self._entry.drop()
 
     def _write(self, rows: DataFrame, draft: Revision) -> Revision:
         """Write rows to a new folder, and note in the draft where each part lies."""
         folder, is_divided = self._folder.reserve(str(draft.number)), PART in rows.columns
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*[PART] * is_divided, *self._sorted_by)
         writer = (rows.write.partitionBy(PART) if is_divided else rows.write).options(**_WRITE_OPTIONS)
         if draft.buckets:
             self._entry.write_buckets(writer, draft.buckets, folder)
@@ -186,6 +244,22 @@ class StoredTable:
             writer.parquet(self._folder.path(folder))
         return replace(draft, written=self._part_folders(folder) if is_divided else {_UNDIVIDED: folder})
 
+    def _divided(self, schema: StructType) -> DataFrame:
+        """All rows in the given types, each with its part."""
+        names = self.latest.parts or [_UNDIVIDED]
+        return reduce(DataFrame.union, [self.read([part]).to(schema).withColumn(PART, F.lit(part)) for part in names])
+
+    def _merge_small_folders(self) -> None:
+        """Keep appends from leaving ever more folders. Large folders are seldom among those rewritten."""
+        base = self._latest.successor()
+        crowded = next((part for part, folders in base.kept.items() if len(folders) > MOST_FOLDERS), None)
+        if crowded:
+            folders = sorted(base.kept[crowded], key=self._folder.size, reverse=True)
+            rows = self._read_folders(folders[MOST_FOLDERS // 2 :], base)
+            rows = rows.repartitionByRange(*self._sorted_by) if self._sorted_by else rows
+            rest = replace(base, kept={**base.kept, crowded: folders[: MOST_FOLDERS // 2]})
+            self.publish(self._write(rows.withColumn(PART, F.lit(crowded)), rest).with_progress(**base.progress))
+
     def _part_folders(self, folder: str) -> dict[str, str]:
         entries = [entry for entry in self._folder.names(folder) if entry.startswith(f"{PART}=")]
         return {entry.removeprefix(f"{PART}="): f"{folder}/{entry}" for entry in entries}
@@ -196,12 +270,11 @@ class StoredTable:
             return self._entry.read_buckets(folders, revision)
         return self.spark.read.schema(revision.schema).parquet(*map(self._folder.path, folders))
 
-    def _release_superseded(self, latest: Revision, previous: Revision | None) -> None:
-        """Free the folders that this very object wrote, once neither the latest nor the previous readers need them."""
-        self._own_folders.update(latest.written.values())
-        for folder in self._own_folders.difference(latest.folders(), previous.folders() if previous else ()):
+    def _expire(self, folders: Sequence[str]) -> None:
+        if folders and self._entry:
+            self._entry.forget(folders)
+        for folder in folders:
             self._folder.release(folder)
-            self._own_folders.remove(folder)
 
 
 def _with_stored_types(rows: DataFrame, stored: StructType) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime
+from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,8 +17,6 @@ from rowtrail.sources.tables import PART, StoredTable
 OPEN = "open"
 CLOSED = "closed"
 
-_LOG = logging.getLogger(__name__)
-
 
 class VersionTable(StoredTable):
     """A table that stores open and closed versions apart.
@@ -29,52 +28,75 @@ class VersionTable(StoredTable):
     @property
     def last_run(self) -> datetime | None:
         """The clock of the last published run."""
-        text = self.progress.get("run_at")
-        return datetime.fromisoformat(text) if text else None
+        return _last_run(self.progress)
 
     @property
     def is_sound(self) -> bool:
         """Whether the open part is known to hold one version per key, none null, under a single marker."""
-        return self.progress.get("sound_under") is not None
+        return bool(self.progress.get("sound"))
+
+    @property
+    def was_written(self) -> bool:
+        """Whether the table has been seeded or built, even with no rows, rather than merely created."""
+        return "rows" in self.progress
 
-    def published_runs(self) -> set[datetime]:
-        """The clocks of the runs after which the table was published."""
-        clocks = {revision.progress.get("run_at") for revision in self.revisions()}
-        return {datetime.fromisoformat(text) for text in clocks if text}
+    def runs(self) -> Iterator[tuple[datetime, Revision]]:
+        """The clock of every run that counts as done, newest first, with the revision that took it in.
+
+        A restatement may take in an old run late, so clocks are in order only between restatements.
+        """
+        reached = datetime.max
+        for number in range(self.latest.number if self.exists else 0, 0, -1):
+            revision = self.revision(number)
+            # A rollback sets the clock back, which undoes all later runs of the revisions before it.
+            reached = min(reached, _last_run(revision.progress) or datetime.min)
+            clocks = sorted(map(datetime.fromisoformat, revision.absorbed), reverse=True)
+            yield from ((run_at, revision) for run_at in clocks if run_at <= reached)
+
+    def runs_since(self, first: datetime) -> set[datetime]:
+        """The clocks, from ``first`` on, of the runs that count as done."""
+        recent = takewhile(lambda run: _last_run(run[1].progress) >= first, self.runs())
+        return {run_at for run_at, _ in recent if run_at >= first}
 
     def awaits(self, run_at: datetime) -> bool:
-        """Whether a run is later than the last one. If not, it is to be skipped, and that is logged."""
+        """Whether a run is later than the last one."""
         last_run = self.last_run
-        if last_run is None or run_at > last_run:
-            return True
-        _LOG.warning("%s already stands at %s, so the run of %s is skipped", self.name, last_run, run_at)
-        return False
+        return last_run is None or run_at > last_run
 
     def require_marker(self, open_end: datetime | None) -> None:
         """Refuse a marker under which a run would find no open version and insert every key again."""
-        stored = self.progress.get("sound_under")
+        stored = self.progress.get("open_marker")
         if stored not in (None, _marker_name(open_end)):
             raise ValueError(f"the open versions of {self.name} end in {stored}; migrate the marker first")
 
+    def draft_rewrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> Revision:
+        """Draft a replacement of all or some parts by versions made outside a run. Nothing is assumed of them."""
+        draft = self.draft(rows, parts)
+        return draft.with_progress(sound=False, rewritten_in=draft.number, history_revision=None)
+
     def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Replace the table, or some parts, by versions made outside a run. Nothing is assumed of them."""
-        self.publish(self.draft(rows, parts).with_progress(sound_under=None, history_revision=None))
+        self.publish(self.draft_rewrite(rows, parts))
 
     def append(self, rows: DataFrame) -> None:
         self.overwrite(rows, parts=())
 
     def read_changed_since(self, number: int) -> DataFrame | None:
-        """The open versions, and those closed after revision ``number``.
+        """The open versions, and those that runs closed after revision ``number``.
 
-        The result is ``None`` unless the table was sound then and only runs have changed it since.
+        The result is ``None`` if anything but runs has changed versions since, or their folders have expired.
         """
-        revisions = self.revisions(after=number - 1)
-        latest, settled = revisions[-1], set(revisions[0].folders([CLOSED]))
-        ever_closed = {folder for revision in revisions for folder in revision.folders([CLOSED])}
-        stayed_sound = all(revision.progress.get("sound_under") for revision in revisions)
-        if not stayed_sound or not ever_closed.issubset(latest.folders()):
+        first, *later = revisions = self.revisions(after=number - 1)
+        latest = revisions[-1]
+        closed = [run.written[CLOSED] for run in later if run.absorbed and CLOSED in run.written]
+        same_layout = latest.buckets == first.buckets and set(first.schema) == set(latest.schema)
+        if latest.progress.get("rewritten_in", 0) > number or not same_layout or not self.can_read(closed):
             return None
-        return self._read_folders([folder for folder in latest.folders() if folder not in settled], latest)
+        return self._read_folders([*latest.folders([OPEN]), *closed], latest)
+
+    def can_read(self, folders: Collection[str]) -> bool:
+        """Whether none of these folders has expired."""
+        latest = self.latest
+        return {*latest.folders(), *latest.retired}.issuperset(folders)
 
     def _write(self, rows: DataFrame, draft: Revision) -> Revision:
         """Write versions, each to its part, and keep the row count of both parts in the progress."""
@@ -93,9 +115,19 @@ def version_part() -> Column:
     return F.when(has_open_marker(), OPEN).otherwise(CLOSED)
 
 
-def as_sound(draft: Revision, open_end: datetime | None) -> Revision:
-    """Record that a draft's open versions are one per key and all end in ``open_end``."""
-    return draft.with_progress(sound_under=_marker_name(open_end))
+def under_marker(draft: Revision, open_end: datetime | None, sound: bool) -> Revision:
+    """Record the marker of a draft's open versions, and whether they are known to be one per key."""
+    return draft.with_progress(open_marker=_marker_name(open_end), sound=sound)
+
+
+def after_runs(draft: Revision, *clocks: datetime) -> Revision:
+    """Record that a draft has taken in these runs, and stands at the latest of them."""
+    return draft.absorbing(*map(datetime.isoformat, clocks)).with_progress(run_at=max(clocks).isoformat())
+
+
+def _last_run(progress: Mapping[str, Any]) -> datetime | None:
+    text = progress.get("run_at")
+    return datetime.fromisoformat(text) if text else None
 
 
 def _marker_name(open_end: datetime | None) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from rowtrail.sources.catalog import register_files, sql_text
 from rowtrail.sources.declared import Source
 from rowtrail.sources.folders import Folder
 from rowtrail.sources.quarantine import Quarantine
+from rowtrail.sources.revisions import Buckets
 from rowtrail.sources.scratch import scratch_location
 from rowtrail.sources.tables import StoredTable
 from rowtrail.sources.versions import VersionTable
@@ -24,6 +26,7 @@ STREAMS = "streams"
 
 class Warehouse:
     """Tables in layers. Table ``t`` of layer ``l`` lies at ``<root>/l/t`` and is named ``<name>_l.t``.
+    A table that is asked for as ``schema.t`` gets exactly that name instead.
 
     All state is in the files. Opening a table enters it in the catalog, so a new session with an empty
     catalog carries on where the last one stopped.
@@ -33,7 +36,7 @@ class Warehouse:
         self.spark = spark
         self.name = _identifier(name)
         self.root = Folder(spark, root).location
-        self._layers: set[str] = set()
+        self._schemas: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -45,35 +48,37 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.name)
 
     def qualified_name(self, layer: str, table: str) -> str:
-        """The catalog name of a table. The layer's schema is created on first use."""
-        schema = f"{self.name}_{_identifier(layer)}"
-        if layer not in self._layers:
+        """The catalog name of a table. Its schema is created on first use."""
+        chosen, _, table = table.rpartition(".")
+        schema = _identifier(chosen or f"{self.name}_{layer}")
+        if schema not in self._schemas:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_text(self.location(layer))}")
-            self._layers.add(layer)
+            self._schemas.add(schema)
         return f"{schema}.{_identifier(table)}"
 
     def location(self, *names: str) -> str:
         return "/".join((self.root, *names))
 
-    def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.location(layer, name), self.qualified_name(layer, name))
+    def table(self, layer: str, name: str, sorted_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(*self._place(layer, name), sorted_by)
 
-    def stream_state(self, stream: str, name: str) -> StoredTable:
+    def stream_state(self, stream: str, name: str, sorted_by: Sequence[str]) -> StoredTable:
         """A table that only its stream reads, and that is therefore not in the catalog."""
-        return StoredTable(self.spark, self.location(STREAMS, stream, name))
+        return StoredTable(self.spark, self.location(STREAMS, stream, name), sorted_by=sorted_by)
 
-    def history(self, name: str) -> VersionTable:
-        return VersionTable(self.spark, self.location(SNAPSHOT, name), self.qualified_name(SNAPSHOT, name))
+    def history(self, name: str, buckets: Buckets | None = None) -> VersionTable:
+        return VersionTable(*self._place(SNAPSHOT, name), buckets=buckets)
 
-    def dimension(self, name: str) -> VersionTable:
-        return VersionTable(self.spark, self.location(MODEL, name), self.qualified_name(MODEL, name))
+    def dimension(self, name: str, buckets: Buckets | None = None) -> VersionTable:
+        return VersionTable(*self._place(MODEL, name), buckets=buckets)
 
     def quarantine(self, name: str) -> Quarantine:
-        return Quarantine(self.spark, self.location(QUARANTINE, name), self.qualified_name(QUARANTINE, name))
+        """The quarantine for the table ``name``. It always lies in the warehouse's own schema."""
+        return Quarantine(*self._place(QUARANTINE, name.replace(".", "__")))
 
-    def register(self, layer: str, source: Source, data_dir: str) -> str:
+    def register(self, layer: str, source: Source, data_dir: str, name: str | None = None) -> str:
         """Name a source's files as a table of a layer, where they lie, and return that name."""
-        name = self.qualified_name(layer, source.name)
+        name = self.qualified_name(layer, name or source.name)
         location = Folder(self.spark, source.location(data_dir)).location
         register_files(self.spark, name, source.schema, location, source.format)
         return name
@@ -84,6 +89,9 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
+    def _place(self, layer: str, name: str) -> tuple[SparkSession, str, str]:
+        return self.spark, self.location(layer, name), self.qualified_name(layer, name)
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):

@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowtrail.functions import keys
@@ -48,6 +49,8 @@ class SnapshotSpec:
         changed: A change test of your own. It gets the open version and the source row as structs.
         version_id: Makes ``scd_id`` from the key columns and the start time. It must tell them all apart.
         captured: Given the run clock, further columns to compute once, when a version opens.
+        key_expression: A SQL expression that gives the key of source rows and stored versions alike. ``key``
+            is then one name for its value, which is not a column of the source and is not stored.
     """
 
     key: Sequence[str]
@@ -58,10 +61,25 @@ class SnapshotSpec:
     changed: Callable[[Column, Column], Column] | None = None
     version_id: Callable[[Sequence[Column], Column], Column] = keys.version_id
     captured: Callable[[Column], Mapping[str, Column]] | None = None
+    key_expression: str | None = None
 
     def __post_init__(self) -> None:
         _freeze_columns(self, "key", "tracked")
         _require_marker(self.open_end)
+        if self.key_expression and len(self.key) > 1:
+            raise ValueError("a key expression takes one name in key")
+
+    def key_values(self) -> list[Column]:
+        """The key of a source row or a version, under the names in ``key``."""
+        return [F.expr(self.key_expression).alias(*self.key)] if self.key_expression else list(map(F.col, self.key))
+
+    def with_key(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the key among their columns."""
+        if not self.key_expression:
+            return rows
+        if len(fields_except(rows.schema, self.key)) < len(rows.columns):
+            raise ValueError(f"{self.key[0]} is a column already; choose another name for the key expression")
+        return rows.select("*", *self.key_values())
 
     def tracked_fields(self, source: StructType) -> list[StructField]:
         """The tracked columns of a source with this schema."""
@@ -84,6 +102,10 @@ class DimensionSpec:
         open_end: The ``valid_to`` of open versions. It is never moved to ``zone``.
         keyed_by_version_id: Key the table by ``scd_id`` instead of the readable key. Choose this when
             two runs may fall into one local second, as they can in the repeated autumn hour.
+        event_time: Dates the versions, as in ``SnapshotSpec``. A change that is refused for its time
+            overwrites nothing. Readable keys and audit stamps still come from the run clock.
+        changed: A change test of your own, as in ``SnapshotSpec``.
+        version_id: A version id of your own, as in ``SnapshotSpec``.
     """
 
     name: str
@@ -94,6 +116,9 @@ class DimensionSpec:
     hard_deletes: bool = False
     open_end: datetime | None = None
     keyed_by_version_id: bool = False
+    event_time: str | None = None
+    changed: Callable[[Column, Column], Column] | None = None
+    version_id: Callable[[Sequence[Column], Column], Column] = keys.version_id
 
     def __post_init__(self) -> None:
         _freeze_columns(self, "key", "type2", "type1")
@@ -118,8 +143,11 @@ class DimensionSpec:
         return SnapshotSpec(
             key=self.key,
             tracked=self.type2,
+            event_time=self.event_time,
             hard_deletes=self.hard_deletes,
             open_end=self.open_end,
+            changed=self.changed,
+            version_id=self.version_id,
             captured=self._captured,
         )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,29 +15,35 @@ from rowtrail.operators.ordering import Ordering
 from rowtrail.operators.screening import REASON, has_null
 from rowtrail.operators.skew import join_lookup
 from rowtrail.operators.timeline import versions_from_changes
-from rowtrail.plans.feed_job import FeedSpec, Mirror
+from rowtrail.plans.feed_job import FeedSpec
 from rowtrail.sources.quarantine import Quarantine
-from rowtrail.sources.revisions import Revision
-from rowtrail.sources.tables import PART, StoredTable
+from rowtrail.sources.scratch import temporary_copy
+from rowtrail.sources.tables import StoredTable
+from rowtrail.streaming.deltas import DeltaTable, near_values
 
-
-def id_blocks(column: str, block: int = 1 << 24, shards: int = 64) -> Column:
-    """A shard for each block of consecutive ids. Changes gather on recent ids, so a batch touches few shards."""
-    return F.pmod(F.floor(F.col(column) / block), F.lit(shards)).cast("string")
+# Orders the deltas of a stream-kept history.
+WRITE_NUMBER = "write_no"
 
 
 @dataclass(frozen=True)
 class MirrorSink:
-    """Upserts each micro-batch into a mirror of the source table, rewriting only the shards it touches."""
+    """Upserts each micro-batch into a mirror of the source table, without reading or rewriting stored rows.
+
+    ``mirror`` has the columns of ``spec.changes`` and keeps the latest by position. A deleted key stays as a row
+    flagged ``deleted``, so that an older change arriving late cannot revive it.
+    """
 
-    mirror: Mirror
+    mirror: DeltaTable
     quarantine: Quarantine
-    shard: Column
+    spec: FeedSpec
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fault = F.when(has_null(self.mirror.spec.key), "null_key")
-        changes, touched = _admit(batch, batch_id, fault, self.shard, self.quarantine)
-        self.mirror.apply_to_shards(changes, batch_id, self.shard, touched)
+        admitted = _admit(batch, batch_id, F.when(has_null(self.spec.key), "null_key"), self.quarantine)
+        self.mirror.add(self.spec.changes(admitted), batch_id)
+
+    def query(self) -> str:
+        """SQL for the source table as it stands, with the position of each row's last change."""
+        return f"SELECT * EXCEPT (deleted) FROM ({self.mirror.query()}) WHERE NOT deleted"
 
 
 @dataclass(frozen=True)
@@ -46,60 +51,62 @@ class EventHistorySink:
     """Keeps a Type 2 history of ``spec.values``, dated by ``event_time``.
 
     A late change can split a version, or turn an earlier repetition into a real change, so every change is
-    kept in ``log``. For each key in a batch, the versions are derived again from its earliest new time on.
+    kept in ``log``. For each key in a batch, the versions from its earliest new time on are withdrawn and derived
+    again, and only those are written. Both tables are sorted by key and time and are read near the batch's keys.
+
+    ``history`` has the key, the values, the interval, ``deleted`` and ``write_no``, and keeps the latest write of
+    each key and ``valid_from``.
     """
 
-    history: StoredTable
+    history: DeltaTable
     log: StoredTable
     quarantine: Quarantine
     spec: FeedSpec
     event_time: str
-    shard: Column
     open_end: datetime | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.history.has_reached("batch", batch_id):
+        if self.history.has_batch(batch_id):
             return
-        fault = F.when(has_null(self.spec.key), "null_key").when(F.isnull(self.event_time), "null_time")
-        admitted, touched = _admit(batch, batch_id, fault, self.shard, self.quarantine)
+        key, start, since = list(self.spec.key), F.col("valid_from"), F.col("_since")
+        fault = F.when(has_null(key), "null_key").when(F.isnull(self.event_time), "null_time")
+        admitted = _admit(batch, batch_id, fault, self.quarantine)
         changes = self.spec.changes(admitted, F.col(self.event_time).alias("valid_from"))
         if not self.log.has_reached("batch", batch_id):
-            self.log.publish(self._draft(self.log, changes, (), batch_id))
-        self.history.publish(self._draft(self.history, self._versions(changes, touched), touched, batch_id))
-
-    def _draft(self, table: StoredTable, rows: DataFrame, replacing: Sequence[str], batch_id: int) -> Revision:
-        return table.draft(rows.withColumn(PART, self.shard), replacing).with_progress(batch=batch_id)
-
-    def _versions(self, newest: DataFrame, touched: Sequence[str]) -> DataFrame:
-        """The touched shards of the history, after the ``newest`` changes have been logged."""
-        key, start, since = list(self.spec.key), F.col("valid_from"), F.col("_since")
-        earliest = newest.groupBy(*key).agg(F.min("valid_from").alias("_since"))
-        log = self.log.read(touched)
-        ordering = Ordering(log, key, ["valid_from"])
-        recent = join_lookup(log, earliest, key, "inner", ordering.hot).where(start >= since).drop("_since")
-        changes = last_changes(recent, [*key, "valid_from"], self.spec.position).drop(self.spec.position)
-        if self.history.is_empty:
-            return self._derived(changes, ordering)
-
-        stored = join_lookup(self.history.read(touched), earliest, key, hot=ordering.hot)
-        settled = stored.where(since.isNull() | (interval_end() < since)).drop("_since")
-        # The version that held just before the new changes stands in for everything earlier.
-        holding = stored.where((start < since) & (since <= interval_end()))
-        openers = holding.withColumn("deleted", F.lit(False)).select(*changes.columns)
-        return settled.unionByName(self._derived(changes.union(openers), ordering))
-
-    def _derived(self, changes: DataFrame, ordering: Ordering) -> DataFrame:
-        versions = versions_from_changes(changes, self.spec.values, ordering)
-        return versions.withColumn("valid_to", F.coalesce("valid_to", instant(self.open_end)))
-
-
-def _admit(
-    batch: DataFrame, batch_id: int, fault: Column, shard: Column, quarantine: Quarantine
-) -> tuple[DataFrame, list[str]]:
-    """Quarantine the rows that have a ``fault``. Returns the others, and the shards that they touch."""
-    marked = batch.withColumn(REASON, fault)
-    is_sound = F.isnull(REASON)
-    faulty, touched = marked.agg(F.count(REASON), F.collect_set(F.when(is_sound, shard))).first()
-    if faulty:
-        quarantine.add_once(marked.where(~is_sound), "batch", batch_id)
-    return marked.where(is_sound).drop(REASON), touched
+            self.log.publish(self.log.draft(changes, replacing=()).with_progress(batch=batch_id))
+
+        near, earliest = near_values(changes, key[0]), changes.groupBy(*key).agg(F.min(start).alias("_since"))
+        recent = join_lookup(self.log.read().where(near), earliest, key, "inner").where(start >= since).drop("_since")
+        recent = last_changes(recent, [*key, "valid_from"], self.spec.position).drop(self.spec.position)
+        with temporary_copy(self._affected(near, earliest), "affected") as affected:
+            # The version that held just before the new changes stands in for everything earlier.
+            openers = affected.where(start < since).select(*recent.columns)
+            ordering = Ordering(self.log.read().where(near), key, ["valid_from"])
+            derived = versions_from_changes(recent.union(openers), self.spec.values, ordering).withColumns(
+                {
+                    "valid_to": F.coalesce("valid_to", instant(self.open_end)),
+                    "deleted": F.lit(False),
+                    WRITE_NUMBER: F.lit(2 * batch_id + 1),
+                }
+            )
+            withdrawn = affected.withColumns({"deleted": F.lit(True), WRITE_NUMBER: F.lit(2 * batch_id)})
+            self.history.add(derived.unionByName(withdrawn.drop("_since")), batch_id)
+
+    def query(self) -> str:
+        """SQL for the history as it stands."""
+        return f"SELECT * EXCEPT (deleted, {WRITE_NUMBER}) FROM ({self.history.query()}) WHERE NOT deleted"
+
+    def _affected(self, near: Column, earliest: DataFrame) -> DataFrame:
+        """The stored versions that reach their key's earliest new time. Only their deltas are combined."""
+        deltas = join_lookup(self.history.table.read().where(near), earliest, self.spec.key, "inner")
+        reaches = F.col("_since") <= interval_end()
+        candidates = deltas.join(deltas.where(reaches), list(self.history.key), "left_semi")
+        return last_changes(candidates, self.history.key, WRITE_NUMBER).where(reaches & ~F.col("deleted"))
+
+
+def _admit(batch: DataFrame, batch_id: int, fault: Column, quarantine: Quarantine) -> DataFrame:
+    """Quarantine the rows that have a ``fault``, and return the others."""
+    faulty = batch.withColumn(REASON, fault).where(F.isnotnull(REASON))
+    if not faulty.isEmpty():
+        quarantine.add_once(faulty, "batch", batch_id)
+    return batch.where(fault.isNull())

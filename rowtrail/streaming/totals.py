@@ -2,66 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.functions.times import month_text
-from rowtrail.sources.tables import PART, StoredTable
-from rowtrail.specs import fields_except
+from rowtrail.sources.scratch import temporary_copy
+from rowtrail.sources.tables import StoredTable
+from rowtrail.streaming.deltas import DeltaTable, near_values
 
 
 @dataclass(frozen=True)
 class TotalsSink:
-    """Adds each micro-batch to stored totals, and tells first deliveries from repeats by a stored ledger.
-
-    Both tables are divided by the month of the time group, and a batch reads and rewrites only its months.
+    """Appends each micro-batch's sums to stored totals, and tells first deliveries from repeats by a ledger.
 
     Attributes:
-        totals: The table of totals, created beforehand. Its columns other than the groups are the sums.
-        ledger: Records the rows that have arrived.
-        row_id: Rows that are equal in this column are copies of each other.
-        time_group: The name and the expression of the date or time to group by. Rows without one are left out.
-        amounts: Adds the other columns of ``totals`` to a batch's distinct rows, as each row's contribution.
+        totals: The sums by group.
+        ledger: The ids that have arrived and nothing else, sorted. A batch reads it only near its own ids.
+        row_id: Rows that are equal in this column, which is never null, are copies of each other.
+        amounts: Turns a batch's distinct rows into their contributions, with the columns of ``totals``.
             These rows carry ``copies``, their number in the batch, and ``is_new``, which is false for a repeat.
-        other_groups: Further columns to group by.
     """
 
-    totals: StoredTable
+    totals: DeltaTable
     ledger: StoredTable
     row_id: str
-    time_group: tuple[str, Column]
     amounts: Callable[[DataFrame], DataFrame]
-    other_groups: Sequence[str] = ()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.has_reached("batch", batch_id):
             return
-        name, time = self.time_group
-        month = month_text(F.col(name))
-        dated = batch.withColumn(name, time).where(F.isnotnull(name)).withColumn(PART, month)
-        arrived = self.ledger.draft(self._arrivals(dated), replacing=())
-        if not self.totals.has_reached("batch", batch_id):
-            months = list(arrived.written)
-            totals = self._added(self.totals.read(months), self.ledger.read(revision=arrived.without_kept()))
-            draft = self.totals.draft(totals.withColumn(PART, month), replacing=months)
-            self.totals.publish(draft.with_progress(batch=batch_id))
-        # The ledger goes last: a batch that is repeated after a stop must still find its own rows new.
-        self.ledger.publish(arrived.with_progress(batch=batch_id))
+        with temporary_copy(self._arrivals(batch), "arrivals") as arrivals:
+            self.totals.add(self.amounts(arrivals), batch_id)
+            # The ledger goes last: a batch that is repeated after a stop must still find its own rows new.
+            new_ids = self.ledger.draft(arrivals.where("is_new").select(self.row_id), replacing=())
+            self.ledger.publish(new_ids.with_progress(batch=batch_id))
+
+    def query(self) -> str:
+        """SQL for the totals as they stand."""
+        return self.totals.query()
 
     def _arrivals(self, batch: DataFrame) -> DataFrame:
         rows = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         if not self.ledger.exists:
             return rows.withColumn("is_new", F.lit(True))
-        months, least, greatest = batch.agg(F.collect_set(PART), F.min(self.row_id), F.max(self.row_id)).first()
-        earlier = self.ledger.read(months).where(F.col("is_new") & F.col(self.row_id).between(least, greatest))
-        repeats = earlier.select(self.row_id, F.lit(False).alias("is_new"))
-        return rows.join(repeats, self.row_id, "left").fillna({"is_new": True})
-
-    def _added(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        groups = [self.time_group[0], *self.other_groups]
-        sums = [F.sum(field.name).alias(field.name) for field in fields_except(stored.schema, groups)]
-        contributions = self.amounts(arrivals).select(*stored.columns)
-        return stored.union(contributions).groupBy(*groups).agg(*sums).to(stored.schema)
+        nearby = self.ledger.read().where(near_values(batch, self.row_id))
+        repeats = nearby.join(batch.select(self.row_id).distinct(), self.row_id, "left_semi")
+        return rows.join(repeats.withColumn("is_new", F.lit(False)), self.row_id, "left").fillna({"is_new": True})

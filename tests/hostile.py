@@ -60,6 +60,7 @@ class HostileTables:
             project.STATUS_STAGED: self._repeated(lambda: self._staged(ids)),
             project.STATUS_FEED: self._deliveries(lambda: (self._operation(), *self._order())),
             project.STATUS_INSERTS: self._repeated(lambda: tuple(map(self._pick, (_ID_TEXTS, _TEXTS, _TIME_TEXTS)))),
+            project.LISTING_RECOVERED: [(*row, at) for at in _INSTANTS[4:7] for row in self._repeated(self._listing)],
         }
 
     def _key(self) -> int | None:

@@ -8,11 +8,12 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from rowtrail import DimensionSpec, SnapshotSpec
 from rowtrail.functions import compare, keys, times
 from rowtrail.functions.parsing import parse_text
+from rowtrail.functions.types import widened_schema
 from tests.samples import settings, table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -144,3 +145,28 @@ def test_times_are_parsed_strictly():
 def test_mistaken_specs_are_refused(declare):
     with pytest.raises(ValueError):
         declare()
+
+
+@pytest.mark.parametrize(
+    ("stored", "given", "widened"),
+    [
+        ("INT", "BIGINT", "BIGINT"),
+        ("BIGINT", "INT", "BIGINT"),
+        ("DECIMAL(12,2)", "DECIMAL(8,4)", "DECIMAL(14,4)"),
+        ("INT", "DECIMAL(3,1)", "DECIMAL(11,1)"),
+        ("DATE", "TIMESTAMP_NTZ", "TIMESTAMP_NTZ"),
+        ("STRING", "VOID", "STRING"),
+        ("MAP<INT, ARRAY<FLOAT>>", "MAP<INT, ARRAY<DOUBLE>>", "MAP<INT, ARRAY<DOUBLE>>"),
+        ("STRUCT<a: INT, b: INT>", "STRUCT<c: INT, A: BIGINT>", "STRUCT<a: BIGINT, b: INT, c: INT>"),
+        ("BIGINT", "DOUBLE", None),
+        ("DECIMAL(38,0)", "DECIMAL(2,1)", None),
+        ("INT", "STRING", None),
+    ],
+)
+def test_a_type_is_widened_only_if_no_value_changes(spark, stored, given, widened):
+    schemas = StructType.fromDDL(f"x {stored}"), StructType.fromDDL(f"X {given}, other INT")
+    if widened:
+        assert widened_schema(*schemas) == StructType.fromDDL(f"x {widened}")
+    else:
+        with pytest.raises(TypeError, match="cannot be widened"):
+            widened_schema(*schemas)

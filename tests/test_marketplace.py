@@ -1,47 +1,85 @@
-"""The marketplace's jobs and reports, compared with the SQL statements that lie beside them."""
+"""The marketplace's jobs and reports, compared with results worked out by hand and with their SQL statements."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
 from rowtrail.cli import main
-from rowtrail.marketplace import project, sql
+from rowtrail.marketplace import dimensions, listing_snapshots, project, sql, tables, upkeep
 from rowtrail.marketplace.build import warehouse_build_all
 from rowtrail.marketplace.catalog import entry_points
+from rowtrail.sources.warehouse import QUARANTINE
+from tests import worked_example
 from tests.comparing import assert_matches_sql
 from tests.hostile import HostileTables
-from tests.samples import SMALL_KEYS_ARE_HOT, T1, T2, bag, settings, table
+from tests.samples import SMALL_KEYS_ARE_HOT, bag, settings, table
 
 ENTRY_POINTS, STATEMENTS = entry_points(), sql.statements()
 
 
+def written(folder, rows_by_source):
+    for source, rows in rows_by_source.items():
+        table(source.schema, rows).write.parquet(source.location(folder))
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def hostile_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("hostile"))
-    for source, rows in HostileTables(seed=1, size=900).rows().items():
-        table(source.schema, rows).write.parquet(source.location(folder))
-    return folder
+    return written(tmp_path_factory.mktemp("hostile"), HostileTables(seed=1, size=900).rows())
+
 
+@pytest.fixture(scope="module")
+def example_dir(spark, tmp_path_factory):
+    return written(tmp_path_factory.mktemp("example"), worked_example.TABLES)
 
-def compare_all(spark, names, data_dir):
-    """The finished comparison of each entry point. Tiny jobs mostly wait, so several run at once."""
 
+def for_each(names, check):
+    """The finished check of each entry point. Tiny jobs mostly wait, so several run at once."""
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def compare_with_statements(spark, data_dir):
     def compare(name):
         assert_matches_sql(ENTRY_POINTS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in names}
+    return for_each(STATEMENTS, compare)
+
+
+def assert_as_worked_out(name, result):
+    columns, rows = worked_example.RESULTS[name]
+    assert bag(result, *columns.split()) == Counter(rows)
+
+
+@pytest.fixture(scope="module")
+def on_the_example(spark, example_dir):
+    def compare(name):
+        assert_as_worked_out(name, ENTRY_POINTS[name](spark, example_dir))
+
+    return for_each(worked_example.RESULTS, compare)
 
 
 @pytest.fixture(scope="module")
 def on_given_tables(spark, data_root):
-    return compare_all(spark, STATEMENTS, str(data_root / "sf0.001"))
+    return compare_with_statements(spark, str(data_root / "sf0.001"))
 
 
 @pytest.fixture(scope="module")
 def on_hostile_tables(spark, hostile_dir):
     with settings(spark, {**SMALL_KEYS_ARE_HOT, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        return compare_all(spark, STATEMENTS, hostile_dir)
+        return compare_with_statements(spark, hostile_dir)
+
+
+@pytest.mark.parametrize("name", worked_example.RESULTS)
+def test_result_is_as_worked_out_by_hand(on_the_example, name):
+    on_the_example[name].result()
+
+
+def test_only_estimates_have_no_result_worked_out_by_hand():
+    estimates = {name for name in ENTRY_POINTS if name.startswith("approx_")} | {"listing_reprice_model"}
+    assert ENTRY_POINTS.keys() - worked_example.RESULTS.keys() == estimates
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -54,15 +92,55 @@ def test_result_equals_its_statement_with_odd_rows_hot_keys_and_nothing_to_broad
     on_hostile_tables[name].result()
 
 
-def test_a_named_target_is_built_alone_and_a_second_start_repeats_no_run(spark, warehouse, tmp_path):
-    for source, row in [(project.STATUS_EXTRACTS, (1, "paid", None)), (project.LISTING_EXTRACTS, (1, 2, 3, 4))]:
-        table(source.schema, [(*row, T1), (*row, T2)]).write.parquet(source.location(tmp_path))
-
-    def runs(target=None):
-        return bag(warehouse_build_all(spark, str(tmp_path), warehouse.reopened(), target), "target_name")
-
-    assert runs("status_snapshot") == {("status_snapshot",): 2}
-    assert runs() == runs() == {("status_snapshot",): 2, ("listing_snapshot",): 2, ("listing_dimension",): 2}
+def test_targets_built_one_by_one_get_the_same_runs_and_a_second_start_repeats_none(spark, warehouse, example_dir):
+    def build(target=None):
+        return warehouse_build_all(spark, example_dir, warehouse.reopened(), target)
+
+    assert bag(build("status_snapshot"), "target_name") == {("status_snapshot",): 3}
+    build("listing_snapshot")
+    assert_as_worked_out("warehouse_build_all", build("listing_dimension"))
+    assert_as_worked_out("warehouse_build_all", build())
+    assert_as_worked_out("listing_dimension_job", warehouse.dimension("dim_listing").read())
+
+
+def test_the_daily_cycle_uses_the_callers_names_and_a_second_start_changes_nothing(spark, warehouse, tmp_path):
+    too_early = [(9, 9, 9, 9, worked_example.D), (9, 9, 9, 9, worked_example.RUN)]
+    extracts = {project.LISTING_EXTRACTS: [*worked_example.TABLES[project.LISTING_EXTRACTS], *too_early]}
+    data_dir = written(tmp_path, worked_example.TABLES | extracts)
+    names = {"source": "shop_live.offers", "history": "shop_past.offers", "dimension": "shop_marts.offers"}
+    for _ in range(2):
+        dimensions.listing_daily_cycle(spark, data_dir, warehouse.reopened(), **names)
+        assert_as_worked_out("listing_daily_cycle", spark.table("shop_marts.offers"))
+        assert spark.table("shop_past.offers").count() == 12
+        reasons = bag(warehouse.quarantine("shop_past.offers").read(), "quarantine_reason")
+        assert reasons == {("null_key",): 2, ("conflicting_key",): 4, ("late_extract",): 2}
+
+
+def test_a_refresh_builds_from_the_snapshot_that_ran_before_it(spark, warehouse, example_dir):
+    listing_snapshots.listing_snapshot_run(spark, example_dir, warehouse)
+    refreshed = dimensions.listing_dimension_refresh(spark, example_dir, warehouse)
+    assert ("4-20230301070000",) in bag(refreshed, "listing_key")
+
+
+def test_a_stray_future_version_costs_the_takeover_no_extract(spark, warehouse, tmp_path):
+    stray = ("z", "1-z", 1, 99, 1, 1, "", datetime(2032, 1, 1), datetime(2032, 1, 1), worked_example.C)
+    history = {project.LISTING_HISTORY: [*worked_example.TABLES[project.LISTING_HISTORY], stray]}
+    taken_over = upkeep.history_takeover(spark, written(tmp_path, worked_example.TABLES | history), warehouse)
+    assert_as_worked_out("history_takeover", taken_over)
+    assert ("z", "starts_after_handover") in bag(warehouse.quarantine("listing").read(), "scd_id", "quarantine_reason")
+    assert "repaired" not in warehouse.history("listing").read().columns
+
+
+@pytest.mark.parametrize(
+    ("job", "quarantine"),
+    [(tables.upsert_by_key, "listing_source"), (upkeep.history_repair_intervals, "listing_repaired")],
+)
+def test_a_second_start_quarantines_nothing_again(spark, warehouse, hostile_dir, job, quarantine):
+    sizes = []
+    for _ in range(2):
+        job(spark, hostile_dir, warehouse.reopened())
+        sizes.append(spark.table(warehouse.qualified_name(QUARANTINE, quarantine)).count())
+    assert sizes[0] == sizes[1] > 0
 
 
 def test_the_command_line_lists_every_entry_point(capsys):

@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from rowtrail import Buckets, SourceState
+from rowtrail import Buckets, DimensionJob, SourceState
 from rowtrail.marketplace import listing_reports, quality, status_reports
-from rowtrail.marketplace.project import LISTING, LISTING_DIM, LISTING_HISTORY, LISTING_SOURCE
+from rowtrail.marketplace.project import LISTING, LISTING_DIM, LISTING_HISTORY, LISTING_SOURCE, STATUS_SOURCE
 from rowtrail.operators.advance import advance
 from rowtrail.operators.dimension import dimension_build_recent
-from rowtrail.operators.screening import accepted_rows
+from rowtrail.operators.lookup import VersionLookup
+from rowtrail.operators.rewriting import compact_versions
+from rowtrail.operators.screening import accepted_rows, ready_to_screen
 from rowtrail.operators.snapshot import snapshot_changes, snapshot_initial
 from rowtrail.sources.versions import OPEN
-from tests.samples import CLOCKS, T1, settings
+from tests.samples import CLOCKS, T1, T2, settings
 
 
 @pytest.fixture(autouse=True)
@@ -111,3 +113,29 @@ def test_simple_reports_are_one_pruned_scan_and_one_shuffle(spark, data_dir, pla
 )
 def test_interval_reports_need_no_cross_join_no_broadcast_and_no_python(spark, data_dir, plan_of, report):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(report(spark, data_dir)))
+
+
+def test_a_job_opened_with_buckets_shuffles_nothing_after_screening(warehouse, state, plan_of):
+    job = DimensionJob.open(warehouse, LISTING, buckets=3)
+    job.run(state.rows, T1)
+    versions, published = job.history.read([OPEN]), job.dimension.read([OPEN])
+    with job.snapshots.screening.live_state(state.rows, T2) as screened:
+        assert shape(plan_of(advance([screened], versions, LISTING.snapshot))) == (2, 0, 1)
+        assert shape(plan_of(dimension_build_recent(versions, screened.rows, published, LISTING, T2))) == (3, 0, 2)
+    assert not warehouse.spark.catalog.listTables(f"{warehouse.name}_snapshot", "*state*")
+
+
+def test_screening_a_table_with_text_sorts_it_once(spark, data_dir, plan_of):
+    plan = plan_of(accepted_rows(ready_to_screen(STATUS_SOURCE.read(spark, data_dir), ["id"]), ["id"]))
+    assert shape(plan) == (1, 1, 0) and len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE)) == 1
+
+
+def test_a_point_in_time_join_shuffles_each_side_once_and_does_not_aggregate_by_sorting(history, plan_of):
+    facts = history.selectExpr("list_id", "row_updated_at AS at")
+    plan = plan_of(VersionLookup(history, LISTING.key, ["listing_key"]).latest_at(facts, "at"))
+    assert shape(plan) == (2, 2, 1) and "SortAggregate" not in plan
+
+
+def test_windows_over_a_hot_key_do_not_compute_their_input_twice(history, plan_of, small_keys_are_hot):
+    two_keys = history.withColumn("list_id", history.list_id % 2)
+    assert shape(plan_of(compact_versions(two_keys, LISTING.key, ["seller_id"]))) == (2, 3, 1)

@@ -1,13 +1,18 @@
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 from itertools import product
 
 import pytest
 
 from rowtrail import FAR_FUTURE, DimensionJob, Warehouse
+from rowtrail.marketplace.dimensions import dimension_late_restatement
+from rowtrail.marketplace.project import LISTING, LISTING_DIM, LISTING_HISTORY, LISTING_RECOVERED
 from rowtrail.operators.audit import reconcile
+from rowtrail.operators.screening import accepted_rows
 from rowtrail.plans.restatement import restate
-from tests.samples import CLOCKS, L1, L2, L3, L4, OFFER, OFFERS, T1, T2, T3, T4, bag, extracts
+from tests.hostile import HostileTables
+from tests.samples import CLOCKS, L1, L2, L3, L4, OFFER, OFFERS, T1, T2, T3, T4, bag, extracts, table
 
 
 def job_that_missed(missed, warehouse, spec, states):
@@ -60,3 +65,43 @@ def test_keys_and_overwrites_are_kept_and_restating_again_changes_nothing(wareho
         restate(job, extracts(OFFER, states), T4, warehouse.quarantine("late"))
     with pytest.raises(ValueError, match="would be lost"):
         restate(job, extracts(OFFER, {T2: states[T2], T4: states[T4]}), T2, warehouse.quarantine("late"))
+
+
+def test_a_run_that_was_replayed_together_with_others_must_be_among_the_extracts_too(warehouse):
+    states = {at: [(1, seller, 10)] for seller, at in enumerate(CLOCKS)}
+    job = DimensionJob.open(warehouse, OFFERS)
+    job.snapshots.replay(extracts(OFFER, {at: states[at] for at in (T1, T3, T4)}))
+    before = bag(job.history.read())
+    with pytest.raises(ValueError, match=f"lack the run of {T3}"):
+        restate(job, extracts(OFFER, {at: states[at] for at in (T2, T4)}), T2, warehouse.quarantine("late"))
+    assert bag(job.history.read()) == before
+
+
+def holding_at(versions, moment):
+    return [row for row in versions if row.valid_from <= moment < (row.valid_to or datetime.max)]
+
+
+def test_the_restated_listings_show_each_recovered_copy_exactly_once(spark, warehouse, data_root):
+    data_dir = str(data_root / "sf0.01")
+    keys = bag(dimension_late_restatement(spark, data_dir, warehouse), "listing_key")
+    assert max(keys.values()) == 1 and bag(LISTING_DIM.read(spark, data_dir), "listing_key") < keys
+
+    versions = warehouse.history("listing").read().dropna(subset="list_id").collect()
+    copies = accepted_rows(LISTING_RECOVERED.read(spark, data_dir), ["extracted_at", "list_id"])
+    seen = bag(copies, "extracted_at", "list_id", *LISTING.type2)
+    clocks = {moment for moment, *_ in seen}
+    shown = [(at, row.list_id, row.seller_id, row.event_id) for at in clocks for row in holding_at(versions, at)]
+    assert seen <= Counter(shown) and len({row[:2] for row in shown}) == len(shown)
+
+
+def test_a_damaged_history_is_repaired_and_loses_no_version(spark, warehouse, tmp_path, small_keys_are_hot):
+    rows = HostileTables(seed=3).rows()
+    for source in (LISTING_HISTORY, LISTING_DIM, LISTING_RECOVERED):
+        table(source.schema, rows[source]).write.parquet(source.location(tmp_path))
+    dimension_late_restatement(spark, str(tmp_path), warehouse)
+
+    restated, meaning = warehouse.history("listing").read(), ("scd_id", "listing_key", "list_id", *LISTING.type2)
+    assert bag(LISTING_HISTORY.read(spark, str(tmp_path)), *meaning) < bag(restated, *meaning)
+    versions = restated.dropna(subset="list_id").collect()
+    for moment in {row[-1] for row in rows[LISTING_RECOVERED]}:
+        assert max(Counter(row.list_id for row in holding_at(versions, moment)).values()) == 1

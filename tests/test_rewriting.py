@@ -1,7 +1,7 @@
 """Laws that every rewrite of a history keeps, checked on a badly damaged one."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +60,13 @@ def test_spliced_pieces_get_ids_of_their_own_and_splicing_again_changes_nothing(
     assert len(ids) == 4 and {("x",), ("y",)} < ids.keys()
     again = splice_corrections(spliced, corrections, KEY, TRACKED)
     assert bag(again.drop("parent_scd_id")) == bag(spliced.drop("parent_scd_id"))
+
+
+def test_corrections_that_change_nothing_are_not_paired_with_overlapping_versions(spark):
+    """All pairs would be 400 million rows."""
+    times = [T1 + timedelta(seconds=second) for second in range(40_000)]
+    history = table(STATUS_HISTORY.schema, [(str(at), 1, "a", at, at, at, None) for at in times[:20_000]])
+    rows = [*[(1, "a", at) for at in times[20_000:]], (1, "b", T4)]
+    corrections = table("id BIGINT, status STRING, valid_from TIMESTAMP_NTZ", rows)
+    spliced = splice_corrections(history, corrections, KEY, TRACKED)
+    assert bag(spliced, "status", "valid_to") == {("a", T4): 20_000, ("b", None): 20_000}

@@ -1,14 +1,16 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
-from rowtrail import FAR_FUTURE, CheckFailed, Extracts, SnapshotJob, SnapshotSpec, SourceQuery, SourceState
+from rowtrail import FAR_FUTURE, CheckFailed, Extracts, LateRun, SnapshotJob, SnapshotSpec, SourceQuery, SourceState
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
-from rowtrail.plans.maintenance import migrate_open_marker, write_repaired
+from rowtrail.plans.maintenance import migrate_open_marker, roll_back, write_repaired
 from rowtrail.plans.snapshot_job import require_clean_run
 from rowtrail.sources.versions import CLOSED
+from rowtrail.sources.warehouse import SNAPSHOT
 from tests.samples import ORDER, T1, T2, T3, T4, bag, extracts, failing, table
 
 STATUS = SnapshotSpec(key=["id"], tracked=["status"])
@@ -95,7 +97,10 @@ def test_another_open_marker_is_refused_until_the_history_is_migrated(warehouse)
     with pytest.raises(ValueError, match="migrate"):
         job.apply(state(T2, "a"))
     migrate_open_marker(job.history, FAR_FUTURE)
+    with pytest.raises(ValueError, match="migrate"):
+        SnapshotJob.open(warehouse, "status", STATUS).apply(state(T2, "a"))
     job.apply(state(T2, "a"))
+    assert job.history.is_sound
     assert bag(job.history.read(), *SPAN) == Counter([(1, "a", T1, FAR_FUTURE)])
 
 
@@ -104,11 +109,13 @@ def test_a_damaged_history_is_certified_only_after_repair(warehouse):
     columns = f"{ORDER}, scd_id STRING, row_updated_at TIMESTAMP_NTZ, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
     job.history.seed(table(columns, [(1, "a", JAN, "x", T1, T1, None), (1, "b", JAN, "y", T2, T2, None)]))
     with pytest.raises(CheckFailed) as refusal:
-        job.certify()
+        job.certify(T2)
     assert bag(refusal.value.findings) == {(1,): 1}
 
     write_repaired(job.history.read(), job.history, STATUS.key, job.quarantine)
-    job.certify()
+    with pytest.raises(CheckFailed, match="future"):
+        job.certify(T1)
+    job.certify(T2)
     job.apply(state(T3, "c"))
     assert job.history.is_sound
     assert bag(job.history.read(), *SPAN) == Counter([(1, "a", T1, T2), (1, "b", T2, T3), (1, "c", T3, None)])
@@ -146,3 +153,69 @@ def test_an_all_or_nothing_run_is_refused_for_any_finding(warehouse):
     with pytest.raises(CheckFailed) as refusal:
         require_clean_run(table(ORDER, [(1, "b", JAN)]), job.history.read(), job.spec)
     assert bag(refusal.value.findings) == {("same_time", 1, 1): 1}
+
+
+def test_a_late_state_is_refused_or_quarantined_once_but_a_replayed_one_is_just_skipped(warehouse):
+    job = SnapshotJob.open(warehouse, "status", STATUS)
+    states = {at: [(1, status, JAN)] for at, status in zip((T1, T2, T3, T4), "abcd")}
+    job.replay(extracts(ORDER, {at: states[at] for at in (T1, T3)}))
+    with pytest.raises(LateRun):
+        job.run(table(ORDER, states[T2]), T2)
+    for _ in range(2):
+        job.catch_up(extracts(ORDER, states))
+    assert bag(job.quarantine.read(), "status", "quarantine_reason") == {("b", "late_extract"): 1}
+    assert bag(job.history.read(), "status") == Counter(zip("acd"))
+
+
+@pytest.mark.parametrize("is_sound", [True, False])
+def test_a_wider_source_type_widens_the_history_and_the_quarantine(warehouse, is_sound):
+    def prices(price_type, *rows):
+        return table(f"id INT, price {price_type}", [(key, Decimal(price)) for key, price in rows])
+
+    job = SnapshotJob.open(warehouse, "prices", SnapshotSpec(["id"], ["price"]))
+    job.run(prices("DECIMAL(12,2)", (1, "1.25"), (2, "2.50"), (None, "1")), T1)
+    if not is_sound:
+        job.history.overwrite(job.history.read())
+    job.run(prices("DECIMAL(8,4)", (1, "1.2549"), (2, "2.5"), (3, "7.7777"), (None, "0.0001")), T2)
+
+    stored = warehouse.spark.table(job.history.name)
+    assert dict(stored.dtypes)["price"] == "decimal(14,4)"
+    expected = [("1.25", T2), ("1.2549", None), ("2.5", None), ("7.7777", None)]
+    assert bag(stored, "price", "valid_to") == Counter((Decimal(price), end) for price, end in expected)
+    assert bag(job.quarantine.read(), "price") == Counter([(1,), (Decimal("0.0001"),)])
+    with pytest.raises(TypeError, match="cannot be widened"):
+        job.run(table("id INT, price DOUBLE", [(1, 0.1)]), T3)
+    assert job.history.last_run == T2
+
+
+@pytest.mark.parametrize(("key", "result_key"), [("id", []), ("code", ["'order-' || id"])])
+def test_a_quarantined_key_of_a_query_is_not_taken_as_deleted(warehouse, key, result_key):
+    query = SourceQuery(["id"], lambda orders: orders.selectExpr("id", "'order-' || id AS code", "status"), result_key)
+    job = SnapshotJob.open(warehouse, "queried", replace(STATUS, key=[key], hard_deletes=True), query)
+    job.catch_up(extracts(ORDER, {T1: [(1, "a", JAN), (2, "a", JAN)], T2: [(1, "a", JAN), (1, "b", JAN)]}))
+    assert bag(job.history.read(), "id", "valid_to") == Counter([(1, None), (2, T2)])
+
+
+def test_an_adopted_history_may_have_a_key_expression_and_a_column_called_change_type(warehouse):
+    spec = SnapshotSpec(["code"], ["change_type"], hard_deletes=True, key_expression="lower(name)")
+    job = SnapshotJob.open(warehouse, "audit", spec)
+    job.run(table("name STRING, change_type STRING", [("A", "insert"), ("b", "update"), ("c", "x")]), T1)
+    job.history.overwrite(job.history.read())
+    job.run(table("name STRING, change_type STRING", [("a", "delete"), ("c", "x"), ("C", "x")]), T2)
+    job.certify(T2)
+    assert "code" not in job.history.read().columns
+    assert bag(job.history.read(), "name", "change_type", "valid_to") == Counter(
+        [("A", "insert", T2), ("a", "delete", None), ("b", "update", T2), ("c", "x", None)]
+    )
+
+
+def test_rolled_back_runs_can_be_made_again_and_rolling_back_twice_changes_nothing(warehouse):
+    job, withdrawn = SnapshotJob.open(warehouse, "status", STATUS), warehouse.table(SNAPSHOT, "withdrawn")
+    job.replay(extracts(ORDER, {T1: [(1, "a", JAN)], T3: [(1, "bad", JAN)], T4: [(1, "worse", JAN)]}))
+    for _ in range(2):
+        roll_back(job.history, withdrawn, T2, None)
+        assert bag(job.history.read(), *SPAN) == {(1, "a", T1, None): 1} and job.history.last_run == T1
+        assert bag(withdrawn.read(), *SPAN) == Counter([(1, "bad", T3, T4), (1, "worse", T4, None)])
+    job.apply(state(T4, "b"))
+    assert bag(job.history.read(), *SPAN) == Counter([(1, "a", T1, T4), (1, "b", T4, None)])
+    assert job.history.runs_since(T1) == {T1, T4}

@@ -10,9 +10,9 @@ from rowtrail import ConcurrentWrite, Source, Warehouse
 from rowtrail.plans.maintenance import archive_closed
 from rowtrail.plans.table_changes import insert_values, update_table, upsert_table
 from rowtrail.sources.scratch import materialize, shared_folder
-from rowtrail.sources.tables import PART, StoredTable
+from rowtrail.sources.tables import MOST_FOLDERS, PART, RETENTION_HOURS, StoredTable
 from rowtrail.sources.warehouse import MODEL, RAW, SNAPSHOT
-from tests.samples import bag, failing, table
+from tests.samples import bag, failing, settings, table
 
 
 def numbers(*values):
@@ -63,14 +63,33 @@ def test_appended_rows_take_the_stored_types(warehouse):
     assert bag(stored.read()) == Counter([(2**40,), (1,)])
 
 
-def test_a_writer_frees_only_superseded_folders_of_its_own(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).overwrite(numbers(1))
-    stored = StoredTable(spark, str(tmp_path))
-    for value in range(2, 6):
+def test_a_reader_outlives_later_publishes_until_its_folders_expire(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "retained")
+    warehouse.table(RAW, "numbers").overwrite(numbers(1))
+    stored = warehouse.table(RAW, "numbers")
+    stored.overwrite(numbers(2))
+    reader = stored.read()
+    for value in range(3, 6):
         stored.overwrite(numbers(value))
-    assert sorted(folder.name[0] for folder in tmp_path.glob("[0-9]-*")) == ["1", "4", "5"]
-    assert bag(stored.read(revision=stored.revision(4))) == {(4,): 1}
-    assert [Path(location).name[0] for location in stored.superseded_locations()] == ["1", "4"]
+    assert bag(reader) == {(2,): 1} and not stored.expired_locations()
+
+    with settings(spark, {RETENTION_HOURS: "0"}):
+        stored.overwrite(numbers(6))
+    # The first folder has expired too, but another writer made it.
+    assert sorted(folder.name[0] for folder in tmp_path.glob("raw/numbers/[0-9]-*")) == ["1", "5", "6"]
+    assert [Path(location).name[0] for location in stored.expired_locations()] == ["1"]
+    (files,) = [entry.name for entry in spark.catalog.listTables("retained_raw") if entry.tableType == "EXTERNAL"]
+    assert spark.sql(f"SHOW PARTITIONS retained_raw.{files}").count() == 2
+
+
+def test_appends_leave_a_bounded_number_of_folders_and_spare_the_large_ones(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    stored.overwrite(numbers(*range(1000)))
+    large = stored.latest.folders()
+    for value in range(1000, 1000 + MOST_FOLDERS + 1):
+        stored.append(numbers(value))
+    assert len(stored.latest.folders()) < MOST_FOLDERS and set(large) < set(stored.latest.folders())
+    assert bag(stored.read()) == Counter(zip(range(value + 1)))
 
 
 def test_consolidating_keeps_rows_and_progress_in_fewer_folders(warehouse):

@@ -7,16 +7,18 @@ from pyspark.errors import StreamingQueryException
 
 from rowtrail.marketplace import sql, streams
 from rowtrail.marketplace.project import LISTING_EXTRACTS, LISTING_HISTORY, STATUS_FEED, TICKET_PURCHASES, with_text_end
+from rowtrail.sources.warehouse import RAW, SNAPSHOT
+from rowtrail.streaming.deltas import near_values
 from rowtrail.streaming.inbox import Inbox
 from tests.comparing import assert_matches_sql
-from tests.samples import T1, T2, T3, table
+from tests.samples import T1, T2, T3, bag, table
 
 STATEMENTS = sql.statements()
 START = datetime(2023, 2, 27)
 
 
 def unruly_feed():
-    """Made-up changes with nulls and equal times. The ids fall into two shards, and one of them flaps."""
+    """Made-up changes with nulls and equal times. The ids lie far apart, and one of them flaps."""
     dice = random.Random(4)
     return [
         (
@@ -56,6 +58,10 @@ def stream_with_a_crash(warehouse, source, rows, make_sink, written_last):
     return sink
 
 
+def result(warehouse, layer, name):
+    return warehouse.spark.table(warehouse.qualified_name(layer, name))
+
+
 def local_folder(warehouse):
     return warehouse.root.removeprefix("file:")
 
@@ -63,13 +69,13 @@ def local_folder(warehouse):
 def test_the_mirror_does_not_depend_on_order_repeats_or_crashes(warehouse):
     feed = unruly_feed()
     sink = stream_with_a_crash(warehouse, STATUS_FEED, feed, streams.status_mirror_sink, lambda s: s.mirror.table)
-    assert_matches_sql(sink.mirror.live_rows(), STATEMENTS["stream_status_current"], local_folder(warehouse))
+    assert_matches_sql(result(warehouse, RAW, "status_current"), STATEMENTS["stream_status_current"], local_folder(warehouse))
     assert sink.quarantine.read().count() == sum(row[2] is None for row in feed + feed[::4])
 
 
 def test_the_event_history_does_not_depend_on_order_repeats_or_crashes(warehouse, small_keys_are_hot):
-    sink = stream_with_a_crash(warehouse, STATUS_FEED, unruly_feed(), streams.status_history_sink, lambda s: s.history)
-    history = with_text_end(sink.history.read())
+    stream_with_a_crash(warehouse, STATUS_FEED, unruly_feed(), streams.status_history_sink, lambda s: s.history.table)
+    history = with_text_end(result(warehouse, SNAPSHOT, "status_events"))
     assert_matches_sql(history, STATEMENTS["stream_status_history"], local_folder(warehouse))
 
 
@@ -117,3 +123,40 @@ def test_the_dimension_resumes_after_a_crash_between_its_history_and_its_build(w
     inbox.drain(resumed)
     dimension = resumed.job.dimension.read().drop("scd_id")
     assert_matches_sql(dimension, STATEMENTS["listing_dimension_job"], local_folder(warehouse))
+
+
+def updates(positions, ids):
+    times = {position: START + timedelta(seconds=position) for position in positions}
+    return table(STATUS_FEED.schema, [(no, "update", no % ids, f"status {no}", at, at) for no, at in times.items()])
+
+
+@pytest.mark.parametrize(
+    ("make_sink", "tables_of"),
+    [
+        (streams.status_mirror_sink, lambda sink: [sink.mirror.table]),
+        (streams.status_history_sink, lambda sink: [sink.history.table, sink.log]),
+        (streams.feed_checks_sink, lambda sink: [sink.totals.table, sink.ledger]),
+    ],
+)
+def test_a_small_batch_rewrites_no_file_and_adds_few_rows(warehouse, make_sink, tables_of):
+    sink = make_sink(warehouse)
+    sink(updates(range(3000), 1000), 0)
+    before = [(set(stored.read().inputFiles()), stored.read().count()) for stored in tables_of(sink)]
+    sink(updates(range(3000, 3010), 1000), 1)
+    for stored, (files, rows) in zip(tables_of(sink), before, strict=True):
+        assert files < set(stored.read().inputFiles()) and rows < stored.read().count() <= rows + 20
+
+
+def test_deltas_are_folded_so_that_folders_and_rows_stay_few(warehouse):
+    sink = streams.status_mirror_sink(warehouse)
+    for batch in range(10):
+        sink(updates(range(5 * batch, 5 * batch + 5), 5), batch)
+    assert len(sink.mirror.table.latest.folders()) == 3 and sink.mirror.table.read().count() == 15
+    assert bag(result(warehouse, RAW, "status_current"), "change_id").keys() == set(zip(range(45, 50)))
+
+
+def test_stored_state_is_read_only_near_the_values_of_a_batch(spark):
+    wanted = table("id BIGINT", zip([-5, 7, 500_000, *range(990_000, 990_400, 3), None]))
+    nearby = spark.range(-1000, 1_000_000).where(near_values(wanted, "id"))
+    assert bag(wanted.dropna()) <= bag(nearby) and nearby.count() < 500
+    assert spark.range(9).where(near_values(wanted.limit(0), "id")).isEmpty()
