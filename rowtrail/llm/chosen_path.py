@@ -70,7 +70,7 @@ class PathSearch:
 
 
 def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
-    """Links (``doc_id``, ``other``) that connect, directly or not, all sets that may be similar.
+    """Links (``doc_id``, ``other``) such that two sets that may be similar are linked to each other or to one hub.
 
     ``sets`` has ``doc_id`` and ``signature`` and is cheap to read again. A bucket gives at most one link per member,
     never its pairs. Runs are repeated, many at a time, until the recall is reached at the depth that they grew to.

@@ -56,7 +56,7 @@ def near_duplicate_classes(
             links = candidate_links(sets, search)
 
     neighbours = _components(links, "neighbourhood").join(originals, "doc_id")
-    tiles = _tiles(neighbours, texts, block_sets)
+    tiles = _tiles(materialize(_dealt(neighbours, block_sets), "blocks"), links, texts)
     with temporary_copy(_check_exactly(tiles, shingle_words, search.threshold), "checked") as checked:
         classes = materialize(_classes(checked).withColumnRenamed("doc_id", "original"), "classes")
 
@@ -92,14 +92,29 @@ def _components(links: DataFrame, name: str) -> DataFrame:
     return connected_components(ends, links).select(F.col("node").alias("doc_id"), F.col("component").alias(name))
 
 
-def _tiles(neighbours: DataFrame, texts: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, and send each text to the tiles (``low``, ``high``) of its block."""
+def _dealt(neighbours: DataFrame, block_sets: int) -> DataFrame:
+    """Give each set a ``block`` among the ``blocks`` that its neighbourhood needs."""
     room = F.greatest(F.lit(1), F.col("shingles") / _BLOCK_SHINGLES_PER_SET).cast("long")
     sized = with_group_totals(neighbours, "neighbourhood", "doc_id", {"room": (F.sum(room), F.sum)})
     dealt = sized.withColumn("blocks", F.ceil(F.col("room") / block_sets))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    with_text = dealt.join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    paired = with_text.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+
+def _tiles(dealt: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Send each text to the tiles (``low``, ``high``) in which its block meets one that holds a candidate of it.
+
+    Its candidates are among the sets that the search linked to the same hub. A long chain of near copies is therefore
+    checked along its links only, however many blocks it fills.
+    """
+    spokes = links.select(F.explode(F.array("doc_id", "other")).alias("doc_id"), F.col("other").alias("hub")).distinct()
+    spokes = spokes.join(dealt.where(F.col("blocks") > 1).select("doc_id", "block"), "doc_id")
+    hubs = spokes.groupBy("hub").agg(F.array_sort(F.collect_set("block")).alias("partners"))
+    reached = salted_join(spokes, hubs, "hub", "doc_id").groupBy("doc_id")
+    reached = reached.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+
+    with_text = dealt.join(reached, "doc_id", "left").join(texts, ["doc_id", "text_hash"])
+    partner = F.explode(F.coalesce("partners", F.array("block")))
+    paired = with_text.dropDuplicates(["doc_id", "text_hash"]).withColumn("partner", partner)
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return paired.select("neighbourhood", *tile, "block", "blocks", "doc_id", "copies", "text")
 

@@ -42,10 +42,11 @@ def test_copies_chains_boundaries_and_odd_rows(spark):
     assert bag(near_duplicate_classes(documents(rows))) == by_brute_force(dict(enumerate(texts)))
 
 
-def test_a_large_group_is_tiled_and_a_common_passage_is_split_until_buckets_are_small(spark):
-    dice = random.Random(1)
+def test_a_large_group_and_a_chain_are_tiled_and_a_common_passage_is_split_until_buckets_are_small(spark):
+    dice, words = random.Random(1), prose(3, 700).split()
+    chain = [" ".join(words[start : start + 104]) for start in range(0, 560, 8)]
     near = [with_words_replaced(prose(1, 150), dice.sample(range(150), n % 5), f"x{n}") for n in range(90)]
-    texts = dict(enumerate([*near, *[f"{prose(2, 40)} {prose(10 + n // 2, 70 + n % 2)}" for n in range(160)]]))
+    texts = dict(enumerate([*near, *chain, *[f"{prose(2, 40)} {prose(10 + n // 2, 70 + n % 2)}" for n in range(160)]]))
     found = near_duplicate_classes(documents(texts.items()), search=PathSearch(bucket_size=24), block_sets=20)
     assert bag(found) == by_brute_force(texts)
 
