@@ -12,9 +12,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtrail.llm.groups import salted_join
 from rowtrail.llm.licence_texts import known_licences
 from rowtrail.llm.text import bind, lines, or_empty
-from rowtrail.sources.scratch import materialize_counted
+from rowtrail.sources.scratch import materialize, materialize_counted
 
 # Spellings that mean the same in a licence, with the one that stands for them.
 EQUIVALENT_WORDS = {
@@ -87,14 +88,13 @@ def scan_licences(
 
     Returns ``doc_id``, the text's canonical ``digest``, the ``licence`` that the text as a whole is (else null), and as
     ``notices`` the sorted licences that single lines state. ``licences`` has (``licence``, ``text``) and defaults to
-    the built-in wordings. Its digests are broadcast in parts of about ``broadcast_digests``, so neither texts nor
-    lines are shuffled, however many documents are the same.
+    the built-in wordings. Up to ``broadcast_digests`` of them are broadcast, and more are joined by a salted shuffle.
 
     A null or empty text has the digest of nothing and no licence; long texts count in full. A null id is an id like
     any other. Rows with the same id and digest give one row. No rows give no rows, and other columns are ignored.
     """
     licences = built_in_licences(docs.sparkSession) if licences is None else licences
-    known, size = materialize_counted(licence_digests(licences), "licences")
+    known, size = materialize_counted(licence_digests(licences).toDF("unit", "licence"), "licences")
 
     def digests(parts: Column) -> Column:
         return F.transform(F.array_prepend(parts, F.array_join(parts, "")), lambda part: F.sha2(part, 256))
@@ -104,12 +104,10 @@ def scan_licences(
 
     all_units = bind(bind(canonical_lines(or_empty("text")), digests), units)
     rows = docs.select("doc_id", F.posexplode(all_units)).select("doc_id", "pos", "col.*")
-    rows = rows.withColumn("licence", F.lit(None).cast("string"))
-    parts = -(-size // broadcast_digests)
-    for part in range(parts):
-        some = known.where(F.pmod(F.hash("digest"), F.lit(parts)) == part).toDF("unit", "found")
-        rows = rows.join(F.broadcast(some), "unit", "left").withColumn("licence", F.coalesce("licence", "found"))
-        rows = rows.drop("found")
+    if size <= broadcast_digests:
+        rows = rows.join(F.broadcast(known), "unit", "left")
+    else:
+        rows = salted_join(materialize(rows, "digests"), known, "unit", "doc_id", "left")
 
     is_whole = F.col("pos") == 0
     return (
