@@ -10,6 +10,8 @@ give no rows.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from rowtrail.llm.jaccard_join import near_duplicate_classes
 from rowtrail.llm.mixing import mix_sources, repeat_documents
 from rowtrail.llm.queries import BENCHMARK, DOCUMENTS, MIX_SHARE, SOURCE_WEIGHTS, store_tokens
 from rowtrail.llm.spaced_seeds import find_overlaps
-from rowtrail.sources.scratch import materialize, scratch_location
+from rowtrail.sources.scratch import materialize, scratch_location, temporary_copy
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +61,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read again for the next stage."""
     docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as intermediate:
+        for name, stage in earlier:
+            docs = intermediate.enter_context(temporary_copy(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtrail.llm.arrays import run_starts, text_chunks
-from rowtrail.llm.files import create_file
-from rowtrail.sources.scratch import scratch_location
 
 type Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "rowtrail-tasks.zip"
+_SHIPPING = Lock()
 _ROWS_AT_ONCE = 256
 _BLOCK_BYTES = 1 << 18
 _TREE_FAN_IN = 128
@@ -120,17 +119,14 @@ def accumulate(
 
 
 def _ship_package(spark: SparkSession) -> None:
-    """Do what ``--py-files`` does, once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
-    if not package.is_dir():
-        return  # Imported from an archive, which was shipped with the application.
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    location = f"{scratch_location(spark, 'package')}/{_ARCHIVE}"
-    with create_file(location) as file:
-        file.write(content.getvalue())
-    context.addPyFile(location)
+    """Do what ``--py-files`` does, once per application. Spark itself serves the archive to every new executor."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    with _SHIPPING:
+        # A package that is no folder was imported from an archive, and so came with the application.
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        path = Path(SparkFiles.getRootDirectory(), _ARCHIVE)
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(str(path))
