@@ -20,13 +20,15 @@ def counts_by_hand(text):
     seen = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_the_counts_equal_a_plain_count(spark):
     dice = random.Random(1)
-    noise = ["".join(dice.choices(["a ", "b ", "a\n", "#é ", "\n", "\r"], [9, 3, 3, 1, 1, 1], k=n)) for n in range(150)]
-    rows = [*enumerate([*ODD_TEXTS, *noise, "a " * 8, "a " * 9, f"{prose(1, 30_000)} {prose(1, 20)}"]), (None, "x"), (4, "one")]
+    pieces, long = ["a ", "b ", "a\n", "#é ", "\n", "\r"], f"{prose(1, 30_000)} {prose(1, 20)}"
+    noise = ["".join(dice.choices(pieces, [9, 3, 3, 1, 1, 1], k=length)) for length in range(150)]
+    rows = [*enumerate([*ODD_TEXTS, *noise, "a " * 8, "a " * 9, long]), (None, "x"), (4, "one")]
     judged = judge_documents(sourced_documents([(*row, "site") for row in rows]))
     assert bag(judged, "doc_id", *COUNTS) == Counter((doc_id, *counts_by_hand(text or "")) for doc_id, text in rows)
 

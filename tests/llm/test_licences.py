@@ -37,7 +37,7 @@ def test_layout_case_copyright_lines_and_spellings_do_not_count(spark):
 
 
 def test_a_changed_shortened_or_extended_text_is_no_match(spark):
-    altered = [MIT.replace("free of charge", "for a fee"), MIT[:-60], f"{MIT}\nNot for evil.", f"{prose(1, 50_000)} {MIT}"]
+    altered = [MIT.replace("free of", "for a"), MIT[:-60], f"{MIT}\nNot for evil.", f"{prose(1, 50_000)} {MIT}"]
     assert findings(altered) == [(None, [])] * len(altered)
 
 
@@ -56,7 +56,7 @@ def test_odd_rows_get_a_digest_and_no_licence(spark):
     assert scan_licences(documents([])).isEmpty()
 
 
-def test_a_catalogue_too_large_for_one_broadcast_is_looked_up_in_parts(spark):
+def test_a_catalogue_too_large_to_broadcast_is_joined_all_the_same(spark):
     odd = [("B", "tie"), ("A", "Tie!"), (None, "nameless"), ("Empty", None)]
     catalogue = table("licence STRING, text STRING", [*[(f"L{n}", prose(n, 9)) for n in range(8)], *odd])
     found = findings([*(prose(n, 9) for n in range(8)), "tie", "nameless", ""], licences=catalogue, broadcast_digests=3)

@@ -26,9 +26,9 @@ def test_the_query_equals_its_statement(spark, tmp_path):
 def test_rows_with_one_id_are_one_document_and_rows_without_one_do_not_count(spark):
     both = f"{SHARED}\n{OTHER}"
     rows = [(1, both), (1, both), (1, f"x\n{SHARED}"), (2, both), (3, f"{SHARED}\n{SHARED}"), (None, both), (4, None)]
-    assert bag(remove_shared_lines(documents(rows), batches=1)) == Counter(
-        [(1, OTHER, 2, 1), (1, OTHER, 2, 1), (1, "x", 2, 1), (2, OTHER, 2, 1), (*rows[4], 2, 0), (*rows[5], 2, 0), (4, "", 1, 0)]
-    )
+    shortened = [(1, OTHER, 2, 1), (1, OTHER, 2, 1), (1, "x", 2, 1), (2, OTHER, 2, 1)]
+    unchanged = [(*rows[4], 2, 0), (*rows[5], 2, 0), (4, "", 1, 0)]
+    assert bag(remove_shared_lines(documents(rows), batches=1)) == Counter(shortened + unchanged)
 
 
 def test_runs_are_compacted_by_level_and_survive_failed_and_repeated_batches(spark, tmp_path):

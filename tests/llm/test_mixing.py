@@ -19,7 +19,7 @@ def test_the_excess_over_a_limit_is_shared_by_weight_until_none_is_left():
 
 def test_sources_reach_their_targets_and_reruns_agree(spark, small_keys_are_hot):
     dice = random.Random(1)
-    sizes = {"Z": [100], "a": [dice.randrange(1, 80) for _ in range(1500)], "é": [10] * 300, None: [20_000, *[50] * 200]}
+    sizes = {"Z": [100], "a": dice.choices(range(1, 80), k=1500), "é": [10] * 300, None: [20_000, *[50] * 200]}
     texts = [("w " * size, source) for source, own in sizes.items() for size in own]
     rows = [(number, *row) for number, row in enumerate(texts)]
     rows += [(-1, None, "Z"), (-2, " ", "a"), (None, "w w", "a"), (-3, "w", "a"), (-3, "w", "a")]
@@ -41,7 +41,7 @@ def test_sources_reach_their_targets_and_reruns_agree(spark, small_keys_are_hot)
 
 def test_targets_on_two_columns_give_the_rates_of_iterative_proportional_fitting(spark):
     words = np.array([[900.0, 100.0], [300.0, 700.0], [500.0, 500.0]])
-    cells = [("abc"[source], "xy"[lang]) for (source, lang), size in np.ndenumerate(words) for _ in range(int(size) // 5)]
+    cells = [("abc"[source], "xy"[lang]) for (source, lang), n in np.ndenumerate(words) for _ in range(int(n) // 5)]
     sizes = table(SIZES, [(number, 5, *cell) for number, cell in enumerate([*cells, ("dropped", "x"), ("free", None)])])
     targets = {"source": {"a": 500, "b": 1500, "c": 1000, "dropped": 0}, "lang": {"x": 1000, "y": 2000}}
     mixed = mix_to_targets(sizes, targets, max_copies=9).collect()

@@ -42,7 +42,8 @@ def test_the_network_learns_what_no_line_separates_and_is_calibrated():
 def test_the_temperature_undoes_overconfidence():
     dice = np.random.default_rng(2)
     log_odds = dice.normal(0, 2, 20_000)
-    assert best_temperature(3 * log_odds, dice.random(20_000) < 1 / (1 + np.exp(-log_odds))) == pytest.approx(3, rel=0.1)
+    outcomes = dice.random(20_000) < 1 / (1 + np.exp(-log_odds))
+    assert best_temperature(3 * log_odds, outcomes) == pytest.approx(3, rel=0.1)
 
 
 def test_unlabelled_junk_is_recognised_and_odd_rows_are_scored(spark):

@@ -74,4 +74,5 @@ def test_the_query_flags_the_given_documents_that_hold_an_item(spark, data_root)
     data_dir = str(data_root / "sf0.01")
     items = [row.text for row in BENCHMARK.read(spark, data_dir).collect()]
     holding = [row.doc_id for row in DOCUMENTS.read(spark, data_dir).collect() if any(i in row.text for i in items)]
-    assert holding and bag(benchmark_contamination(spark, data_dir).where("contaminated"), "doc_id") == Counter(zip(holding))
+    flagged = benchmark_contamination(spark, data_dir).where("contaminated")
+    assert holding and bag(flagged, "doc_id") == Counter(zip(holding))
