@@ -125,7 +125,8 @@ def _without_overlaps(intervals: DataFrame, key: list[str]) -> DataFrame:
 
     whole = stretch(F.col("_start"), F.col("_end")).cast("ARRAY<STRUCT<_start: TIMESTAMP_NTZ, _end: TIMESTAMP_NTZ>>")
     uncovered = F.inline(F.aggregate(covers, whole, cut_out))
-    return intervals.withColumn("_later", later).select(*key, "version", uncovered).where(F.col("_start") < F.col("_end"))
+    stretches = intervals.withColumn("_later", later).select(*key, "version", uncovered)
+    return stretches.where(F.col("_start") < F.col("_end"))
 
 
 def _last_started(rows: DataFrame, time: str, versions: DataFrame, key: list[str], distinct: bool = False) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -38,8 +37,6 @@ from rowtrail.sources.versions import OPEN, VersionTable, after_runs, under_mark
 from rowtrail.sources.warehouse import Warehouse
 from rowtrail.specs import SnapshotSpec
 
-_LOG = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class SourceQuery:
@@ -111,9 +108,8 @@ class SnapshotJob:
         """Whether a run is still to be made, rather than done. Raises ``LateRun`` if it is neither."""
         if self.history.awaits(run_at):
             return True
-        if run_at not in self.history.runs_since(run_at):
+        if run_at != self.history.last_run and run_at not in self.history.runs_since(run_at):
             raise LateRun(f"{self.history.name} stands at {self.history.last_run} and never ran at {run_at}")
-        _LOG.info("%s has made the run of %s before", self.history.name, run_at)
         return False
 
     def create(self, source: DataFrame) -> None:

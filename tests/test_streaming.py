@@ -69,7 +69,8 @@ def local_folder(warehouse):
 def test_the_mirror_does_not_depend_on_order_repeats_or_crashes(warehouse):
     feed = unruly_feed()
     sink = stream_with_a_crash(warehouse, STATUS_FEED, feed, streams.status_mirror_sink, lambda s: s.mirror.table)
-    assert_matches_sql(result(warehouse, RAW, "status_current"), STATEMENTS["stream_status_current"], local_folder(warehouse))
+    mirror = result(warehouse, RAW, "status_current")
+    assert_matches_sql(mirror, STATEMENTS["stream_status_current"], local_folder(warehouse))
     assert sink.quarantine.read().count() == sum(row[2] is None for row in feed + feed[::4])
 
 

@@ -178,7 +178,10 @@ RESULTS: dict[str, tuple[str, list[tuple]]] = {
     ),
     "snapshot_preflight": (
         "",
-        [("null_key", None, 1), ("repeated_key", 6, 2), ("null_time", 5, 1), ("same_time", 1, 1), ("wrong_marker", 3, 1)],
+        [
+            *[("null_key", None, 1), ("repeated_key", 6, 2), ("null_time", 5, 1)],
+            *[("same_time", 1, 1), ("wrong_marker", 3, 1)],
+        ],
     ),
     "snapshot_first_load": ("id valid_from", [(5, None), *[(key, FEB20) for key in (1, 3, 6, 6, None)]]),
     "snapshot_merge_staged": (
