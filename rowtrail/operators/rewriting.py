@@ -89,9 +89,10 @@ def splice_corrections(
     values = F.struct(*tracked)
     in_time = Ordering(corrections, key, ["valid_from"]).annotate(corrections, _before=previous(values))
     turns = in_time.where(F.isnotnull("_before") & row_changed(F.col("_before"), values, fields)).drop("_before")
-    rests = corrected.select(*[f"_parent.{name}" for name in (*key, "scd_id", "valid_to")], "_first.valid_from", parent)
+    after_first = (F.col("_first.valid_from") + F.expr("INTERVAL 1 MICROSECOND")).alias("valid_from")
+    rests = corrected.select(*[f"_parent.{name}" for name in (*key, "scd_id", "valid_to")], after_first, parent)
     later_cuts = VersionLookup(rests, key, ["_parent"]).all_at(turns, "valid_from")
-    later_cuts = later_cuts.where(start > F.col("version.valid_from")).select(*corrections.columns, "version._parent")
+    later_cuts = later_cuts.select(*corrections.columns, "version._parent")
     cuts = materialize(first_cuts.union(later_cuts).withColumn("parent_scd_id", parent["scd_id"]), "cuts")
 
     piece_id = version_id([parent["scd_id"]], start)
