@@ -9,6 +9,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtrail.functions.times import instant
 from rowtrail.operators.advance import MOST_STATES_PER_PASS
 from rowtrail.operators.mutations import last_changes
 from rowtrail.operators.screening import REASON, has_null
@@ -65,11 +66,16 @@ class Mirror:
 
 
 def load_and_snapshot(feed: DataFrame, run_at: Column, mirror: Mirror, snapshots: SnapshotJob) -> None:
-    """Apply a feed in batches and snapshot the table after each. ``run_at`` gives each row's batch its clock."""
+    """Apply a feed in batches and snapshot the table after each. ``run_at`` gives each row's batch its clock.
+
+    Changes may have joined a batch after it was applied, so those of finished batches go in again with the next.
+    """
     key = mirror.spec.key
     snapshots.create(feed.select(*key, *mirror.spec.values))
-    batches = Extracts(feed.withColumns({"run_at": run_at, REASON: F.when(has_null(key), "null_key")}), "run_at")
-    for clocks in batched(batches.clocks_after(snapshots.history.last_run), MOST_STATES_PER_PASS):
+    due = Extracts(feed.withColumn("run_at", run_at), "run_at").clocks_after(snapshots.history.last_run)
+    applied_at = F.when(has_null(key), run_at).otherwise(F.greatest(run_at, instant(min(due, default=None))))
+    batches = Extracts(feed.withColumns({"run_at": applied_at, REASON: F.when(has_null(key), "null_key")}), "run_at")
+    for clocks in batched(due, MOST_STATES_PER_PASS):
         with split_by_run(batches.between(clocks[0], clocks[-1]), clocks) as (runs, keyless):
             if keyless is not None:
                 quarantine_runs(Extracts(keyless, batches.clock), clocks, snapshots.quarantine)

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from rowtrail.cli import main
-from rowtrail.marketplace import dimensions, listing_snapshots, project, sql, tables, upkeep
+from rowtrail.marketplace import dimensions, listing_snapshots, project, sql, status_snapshots, tables, upkeep
 from rowtrail.marketplace.build import warehouse_build_all
 from rowtrail.marketplace.catalog import entry_points
 from rowtrail.sources.warehouse import QUARANTINE
@@ -122,6 +122,15 @@ def test_a_refresh_builds_from_the_snapshot_that_ran_before_it(spark, warehouse,
     assert ("4-20230301070000",) in bag(refreshed, "listing_key")
 
 
+def test_a_change_that_joins_a_finished_week_reaches_the_next_snapshot(spark, warehouse, tmp_path):
+    arrivals = worked_example.RUN, worked_example.RUN, worked_example.E2
+    feed = [(number, "insert", number, "paid", None, at) for number, at in enumerate(arrivals)]
+    for name, rows in (("first", feed[:1]), ("second", feed)):
+        data_dir = written(tmp_path / name, {project.STATUS_FEED: rows})
+        history = status_snapshots.status_load_and_snapshot_job(spark, data_dir, warehouse)
+    assert bag(history, "id") == Counter(zip(range(3)))
+
+
 def test_a_stray_future_version_costs_the_takeover_no_extract(spark, warehouse, tmp_path):
     stray = ("z", "1-z", 1, 99, 1, 1, "", datetime(2032, 1, 1), datetime(2032, 1, 1), worked_example.C)
     history = {project.LISTING_HISTORY: [*worked_example.TABLES[project.LISTING_HISTORY], stray]}
