@@ -256,7 +256,10 @@ class StoredTable:
         if crowded:
             folders = sorted(base.kept[crowded], key=self._folder.size, reverse=True)
             rows = self._read_folders(folders[MOST_FOLDERS // 2 :], base)
-            rows = rows.repartitionByRange(*self._sorted_by) if self._sorted_by else rows
+            if base.buckets:
+                rows = rows.repartition(base.buckets.number, *base.buckets.columns)
+            elif self._sorted_by:
+                rows = rows.repartitionByRange(*self._sorted_by)
             rest = replace(base, kept={**base.kept, crowded: folders[: MOST_FOLDERS // 2]})
             self.publish(self._write(rows.withColumn(PART, F.lit(crowded)), rest).with_progress(**base.progress))
 
