@@ -61,11 +61,11 @@ def history_rollback(
 ) -> DataFrame:
     """Undo the status history's runs after ``cut``, and list every version as withdrawn, reopened or kept."""
     warehouse, original = warehouse or Warehouse.scratch(spark), STATUS_HISTORY.read(spark, data_dir)
-    history, withdrawn = warehouse.history("status"), warehouse.table(SNAPSHOT, "status_withdrawn")
-    history.seed(original)
-    roll_back(history, withdrawn, cut, STATUS.open_end)
+    job, withdrawn = SnapshotJob.open(warehouse, "status", STATUS), warehouse.table(SNAPSHOT, "status_withdrawn")
+    job.history.seed(original)
+    roll_back(job, withdrawn, cut)
 
-    remaining = history.read().join(original.select("scd_id", F.col("valid_to").alias("was_to")), "scd_id", "left")
+    remaining = job.history.read().join(original.select("scd_id", F.col("valid_to").alias("was_to")), "scd_id", "left")
     action = F.when(F.col("valid_to") != F.col("was_to"), "reopened").otherwise("kept")
     listed = remaining.select(*original.columns, action.alias("action"))
     return with_text_end(listed.union(withdrawn.read().select(*original.columns, F.lit("withdrawn"))))

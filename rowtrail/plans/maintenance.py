@@ -64,18 +64,21 @@ def take_over(job: SnapshotJob, inherited: DataFrame, handed_over_at: datetime)
         job.certify(handed_over_at)
 
 
-def roll_back(history: VersionTable, withdrawn: StoredTable, cut: datetime, open_end: datetime | None) -> None:
-    """Undo all runs after ``cut`` in a history that is dated by run clocks, so that they can be made again.
+def roll_back(job: SnapshotJob, withdrawn: StoredTable, cut: datetime) -> None:
+    """Undo all of a job's runs after ``cut``, so that they can be made again.
 
     The versions that they added move to ``withdrawn`` and those that they closed are open again. As in archiving,
-    the first write is an upsert, so a job that stops between the two can simply be started again.
+    the first write is an upsert, so a job that stops before the last can simply be started again.
     """
+    history, open_end, cut = job.history, job.spec.open_end, run_clock(cut)
+    if job.spec.event_time:
+        raise ValueError("versions that are dated by event times do not tell which run recorded them")
     history.require_marker(open_end)
-    cut, versions = run_clock(cut), history.read()
-    added = versions.where(F.col("valid_from") > instant(cut))
+    added = history.read().where(F.col("valid_from") > instant(cut))
     withdrawn.overwrite(upsert(withdrawn.read().to(added.schema), added, ["scd_id"]) if withdrawn.exists else added)
+    job.quarantine.rewind(cut.isoformat())
     last_kept = next((run_at.isoformat() for run_at, _ in history.runs() if run_at <= cut), None)
-    history.publish(history.draft_rewrite(wound_back(versions, cut, open_end)).with_progress(run_at=last_kept))
+    history.publish(history.draft_rewrite(wound_back(history.read(), cut, open_end)).with_progress(run_at=last_kept))
 
 
 def archive_closed(history: VersionTable, archive: StoredTable, closed_before: datetime) -> None:

@@ -22,6 +22,12 @@ class Quarantine(StoredTable):
         if not self.has_reached(step, position):
             self.publish(self._appended(rows).with_progress(**{step: position}))
 
+    def rewind(self, position: str) -> None:
+        """Let every step record again what it rejects after ``position``. The rows recorded so far stay."""
+        ahead = [step for step, reached in self.progress.items() if isinstance(reached, str) and reached > position]
+        if ahead:
+            self.publish(self.latest.successor().with_progress(**dict.fromkeys(ahead, position)))
+
     def add_named(self, rows: DataFrame, *names: str) -> None:
         """Append rows under names that come in no order. Ask ``names`` first which are there already."""
         self.publish(self._appended(rows).absorbing(*names))

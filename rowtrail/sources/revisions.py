@@ -66,10 +66,6 @@ class Revision:
         kept = {part: self.folders([part]) for part in self.parts}
         return replace(self, number=self.number + 1, written={}, kept=kept, summary={}, absorbed=())
 
-    def without_kept(self) -> Revision:
-        """The revision reduced to the rows that it wrote itself."""
-        return replace(self, kept={})
-
     def without_written(self, part: str) -> Revision:
         return replace(self, written={other: folder for other, folder in self.written.items() if other != part})
 

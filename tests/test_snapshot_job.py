@@ -211,11 +211,12 @@ def test_an_adopted_history_may_have_a_key_expression_and_a_column_called_change
 
 def test_rolled_back_runs_can_be_made_again_and_rolling_back_twice_changes_nothing(warehouse):
     job, withdrawn = SnapshotJob.open(warehouse, "status", STATUS), warehouse.table(SNAPSHOT, "withdrawn")
-    job.replay(extracts(ORDER, {T1: [(1, "a", JAN)], T3: [(1, "bad", JAN)], T4: [(1, "worse", JAN)]}))
+    job.replay(extracts(ORDER, {T1: [(1, "a", JAN)], T3: [(1, "bad", JAN)], T4: [(1, "worse", JAN), (None, "x", JAN)]}))
     for _ in range(2):
-        roll_back(job.history, withdrawn, T2, None)
+        roll_back(job, withdrawn, T2)
         assert bag(job.history.read(), *SPAN) == {(1, "a", T1, None): 1} and job.history.last_run == T1
         assert bag(withdrawn.read(), *SPAN) == Counter([(1, "bad", T3, T4), (1, "worse", T4, None)])
-    job.apply(state(T4, "b"))
+    job.run(table(ORDER, [(1, "b", JAN), (None, "y", JAN)]), T4)
+    assert bag(job.quarantine.read(), "status") == Counter(zip("xy"))
     assert bag(job.history.read(), *SPAN) == Counter([(1, "a", T1, T4), (1, "b", T4, None)])
     assert job.history.runs_since(T1) == {T1, T4}
