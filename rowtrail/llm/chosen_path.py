@@ -96,7 +96,7 @@ def _search(parents: DataFrame, sets: DataFrame, search: PathSearch) -> list[Dat
 
     with (
         temporary_copy(together.join(sets, "doc_id"), "buckets") as members,
-        temporary_copy(_survey(members.where(is_large), search), "large-buckets") as large_buckets,
+        temporary_copy(_density(members.where(is_large), search), "large-buckets") as large_buckets,
     ):
         large = join_lookup(members.where(is_large), large_buckets, ["path"], "inner")
         hubs = large.where("dense").select("doc_id", "hub")
@@ -119,7 +119,7 @@ def _token(signature: Column, place: Column) -> Column:
     return F.substring(signature, 2 * place + 1, 2)
 
 
-def _survey(members: DataFrame, search: PathSearch) -> DataFrame:
+def _density(members: DataFrame, search: PathSearch) -> DataFrame:
     """For each bucket its least member as ``hub``, and whether it is ``dense``, judged by a few random members."""
     picks = [F.min_by("signature", F.xxhash64("path", "doc_id", F.lit(pick))) for pick in range(_DENSITY_SAMPLE)]
     buckets = members.groupBy("path").agg(F.min("doc_id").alias("hub"), F.array(*picks).alias("picks"))

@@ -12,7 +12,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
