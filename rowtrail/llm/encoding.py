@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, pairwise
 
@@ -10,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rowtrail.llm.arrays import flat_bytes, offsets_of
+from rowtrail.llm.arrays import flat_bytes, hash_spans, offsets_of
 from rowtrail.llm.text import WHITE_SPACE
 
-_CACHED_WORDS = 400_000
+_CACHE_BYTES = 96 << 20
 _WORDS_PER_CALL = 200
 _DIVIDER = "~"
 
@@ -29,7 +30,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
         self._divider = self._ids(_DIVIDER)
         probe = ["It's", "12.5", "Über", "-", "words,", "x"]
         spaced = "".join(2 * space + word for space, word in zip(WHITE_SPACE, probe, strict=True))
@@ -45,22 +46,20 @@ class TextEncoder:
 
         words = pc.ascii_split_whitespace(texts)
         distinct = pc.dictionary_encode(words.flatten())
-        word_ids = self._word_ids(distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
-        data, offsets = flat_bytes(pa.array(word_ids, pa.large_binary()).take(distinct.indices), b"")
+        data, offsets = flat_bytes(self._word_ids(distinct.dictionary.cast(pa.binary())).take(distinct.indices), b"")
         return data.view(np.uint32), offsets[words.offsets.to_numpy()] // 4
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of each word. Frequent words turn up early, so a full cache just stays as it is."""
-        found = list(map(self._cache.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            encoded = self._ids_of_each([words[place].decode(errors="replace") for place in places])
-            for place, ids in zip(places, encoded, strict=True):
-                found[place] = ids
-            if len(self._cache) < _CACHED_WORDS:
-                self._cache.update((words[place], found[place]) for place in places)
-        return found
-
-    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        known = self._cache.find(words)
+        new_words = words.filter(known.is_null())
+        texts = (word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False))
+        encoded = [ids for some in batched(texts, _WORDS_PER_CALL) for ids in self._ids_of_each(some)]
+        new_ids = pa.array(encoded, pa.binary())
+        self._cache.add(new_words, new_ids)
+        return pc.replace_with_mask(known, known.is_null(), new_ids)
+
+    def _ids_of_each(self, words: Sequence[str]) -> list[bytes]:
         """Encode many words in one call with a divider between them, unless one of them holds the divider's id."""
         ids = self._ids(f" {_DIVIDER} ".join(words))
         dividers = np.flatnonzero(ids == self._divider[0]).tolist()
@@ -73,6 +72,41 @@ class TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
+class _WordCache:
+    """Words and their packed ids in Arrow arrays, which take a fraction of the memory of a dictionary.
+
+    Frequent words turn up early, so a full cache just stays as it is.
+    """
+
+    def __init__(self) -> None:
+        self._entries = pa.record_batch({"word": [b""], "ids": [b""]})
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; null if it is not known."""
+        hashes, order = _sorted_hashes(words)
+        rows = np.empty(len(words), np.int32)
+        rows[order] = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        found = self._entries.take(rows)
+        return pc.if_else(pc.equal(found["word"], words), found["ids"], None)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if self._entries.nbytes + self._hashes.nbytes + self._rows.nbytes < _CACHE_BYTES:
+            hashes, order = _sorted_hashes(words)
+            places = np.searchsorted(self._hashes, hashes)
+            self._hashes = np.insert(self._hashes, places, hashes)
+            self._rows = np.insert(self._rows, places, len(self._entries) + order)
+            self._entries = pa.concat_batches([self._entries, pa.record_batch({"word": words, "ids": ids})])
+
+
+def _sorted_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes in ascending order, and the word that each belongs to."""
+    data, offsets = flat_bytes(words)
+    hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+    order = np.argsort(hashes)
+    return hashes[order], order
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
     """One encoder per Python worker, so that its words carry over from task to task."""
