@@ -47,6 +47,14 @@ def test_later_stages_take_odd_rows_too(spark, data_dir, name, expected):
     assert bag(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir), "doc_id") == Counter(zip(expected))
 
 
+def test_the_mixing_stage_takes_odd_rows_too(spark, data_dir):
+    # The first two sources reach their limit. The last is left a little less than half of one more document.
+    rows = [(1, None, "a"), (2, "", "a"), (3, "twice", "a"), (3, "twice", "a"), (4, prose(4, 30_000), "b")]
+    rest = [(number, prose(number, 30_000), None) for number in (5, 6)]
+    mixed = corpus_pipeline.mix_to_weights(spark, sourced_documents([*rows, *rest, WITHOUT_ID]), data_dir)
+    assert bag(mixed, "doc_id") == {(1,): 2, (2,): 2, (3,): 4, (4,): 2, (5,): 1, (6,): 1}
+
+
 def test_the_pipeline_ends_in_one_stream_of_the_mixed_documents(spark, data_dir):
     stored = corpus_pipeline.run(spark, data_dir).orderBy("start").collect()
     assert len(stored) == 45 and {row.doc_id for row in stored} <= set(range(30))
