@@ -13,6 +13,7 @@ from rowtrail.operators.components import connected_components
 from rowtrail.operators.ordering import Ordering, earlier_max, final, previous, row_number, running_sum
 from rowtrail.operators.screening import has_null
 from rowtrail.operators.skew import join_lookup
+from rowtrail.sources.scratch import materialize
 from rowtrail.specs import DimensionSpec
 
 
@@ -62,6 +63,8 @@ def peak_holdings(history: DataFrame, key: Sequence[str], holder: str) -> DataFr
     )
 
     in_time = Ordering(versions.select(holder, F.col("valid_from").alias("at")), [holder], ["at"])
+    # Around a hot holder the steps are read twice, which would also repeat the window that they come from.
+    steps = materialize(steps, "steps") if in_time.hot else steps
     return (
         in_time.annotate(steps, held=running_sum("step"))
         .groupBy(holder)

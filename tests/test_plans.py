@@ -9,8 +9,8 @@ from rowtrail.marketplace import listing_reports, quality, status_reports
 from rowtrail.marketplace.project import LISTING, LISTING_DIM, LISTING_HISTORY, LISTING_SOURCE, STATUS_SOURCE
 from rowtrail.operators.advance import advance
 from rowtrail.operators.dimension import dimension_build_recent
+from rowtrail.operators.holdings import peak_holdings
 from rowtrail.operators.lookup import VersionLookup
-from rowtrail.operators.rewriting import compact_versions
 from rowtrail.operators.screening import accepted_rows, ready_to_screen
 from rowtrail.operators.snapshot import snapshot_changes, snapshot_initial
 from rowtrail.sources.versions import OPEN
@@ -136,6 +136,6 @@ def test_a_point_in_time_join_shuffles_each_side_once_and_does_not_aggregate_by_
     assert shape(plan) == (2, 2, 1) and "SortAggregate" not in plan
 
 
-def test_windows_over_a_hot_key_do_not_compute_their_input_twice(history, plan_of, small_keys_are_hot):
-    two_keys = history.withColumn("list_id", history.list_id % 2)
-    assert shape(plan_of(compact_versions(two_keys, LISTING.key, ["seller_id"]))) == (2, 3, 1)
+def test_peak_holdings_of_a_hot_holder_do_not_repeat_the_first_window(history, plan_of, small_keys_are_hot):
+    two_sellers = history.withColumn("seller_id", history.seller_id % 2)
+    assert shape(plan_of(peak_holdings(two_sellers, LISTING.key, "seller_id"))) == (2, 4, 1)
