@@ -2,7 +2,8 @@
 
 Copies are folded into one set first. The Chosen Path search then gathers sets that may be similar into
 *neighbourhoods*, and those are checked exactly on their texts. Links are counted where they are found and only a
-spanning forest of them leaves a task, so no step has a row per pair.
+spanning forest of them leaves a task, so no step has a row per pair. In a large neighbourhood, the links within its
+core (see ``cores``) follow from the core's size, and only pairs with a set outside the core are compared.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.llm.arrays import pack_rows, text_chunks
 from rowtrail.llm.chosen_path import PathSearch, candidate_links
+from rowtrail.llm.cores import core_members
 from rowtrail.llm.groups import salted_join, with_group_totals
 from rowtrail.llm.shingles import jaccard_matrix, join_roots, shingle_hashes, signatures
 from rowtrail.llm.tasks import Batches, map_batches, map_groups
@@ -35,7 +37,7 @@ def near_duplicate_classes(
     Two documents are linked if the sets of their lower-cased ``shingle_words``-word runs have a Jaccard similarity of
     at least the search's threshold. ``n_links`` counts the other documents linked to this one, copies included, and
     ``class_id`` is the least id that links lead to. No link is false, and ``search`` says how rarely one is missed.
-    A large neighbourhood is checked in blocks of about ``block_sets``, two at a time, on many tasks.
+    A large neighbourhood is checked in blocks of about ``block_sets`` on many tasks, which changes only the cost.
 
     A text with fewer words than a shingle is linked only to its copies; null and empty texts are copies of each other.
     Long texts count in full. Rows without an id are left out. Of rows with the same id one counts, the same on every
@@ -56,8 +58,15 @@ def near_duplicate_classes(
             links = candidate_links(sets, search)
 
     neighbours = _components(links, "neighbourhood").join(originals, "doc_id")
-    tiles = _tiles(materialize(_dealt(neighbours, block_sets), "blocks"), links, texts)
-    with temporary_copy(_check_exactly(tiles, shingle_words, search.threshold), "checked") as checked:
+    dealt = _dealt(neighbours, "neighbourhood", block_sets)
+    dealt = materialize(dealt.withColumn("large", F.col("blocks") > 1).drop("blocks"), "blocks")
+    if not (large := dealt.where("large")).isEmpty():
+        with temporary_copy(_with_text(large, texts), "large-neighbourhoods") as members:
+            cores = materialize(core_members(members, shingle_words, search.threshold), "cores")
+        dealt = materialize(dealt.where(~F.col("large")).unionByName(_cores_apart(large, cores, block_sets)), "blocks")
+
+    compared = _check_exactly(_tiles(dealt, links, texts), shingle_words, search.threshold)
+    with temporary_copy(compared.unionByName(_core_links(dealt)), "checked") as checked:
         classes = materialize(_classes(checked).withColumnRenamed("doc_id", "original"), "classes")
 
     return salted_join(described, classes, "original", "doc_id", "left").select(
@@ -92,31 +101,54 @@ def _components(links: DataFrame, name: str) -> DataFrame:
     return connected_components(ends, links).select(F.col("node").alias("doc_id"), F.col("component").alias(name))
 
 
-def _dealt(neighbours: DataFrame, block_sets: int) -> DataFrame:
-    """Give each set a ``block`` among the ``blocks`` that its neighbourhood needs."""
+def _dealt(sets: DataFrame, group: str, block_sets: int) -> DataFrame:
+    """Give each set a ``block`` among the ``blocks`` that its ``group`` needs."""
     room = F.greatest(F.lit(1), F.col("shingles") / _BLOCK_SHINGLES_PER_SET).cast("long")
-    sized = with_group_totals(neighbours, "neighbourhood", "doc_id", {"room": (F.sum(room), F.sum)})
-    dealt = sized.withColumn("blocks", F.ceil(F.col("room") / block_sets))
+    sized = with_group_totals(sets, group, "doc_id", {"room": (F.sum(room), F.sum)})
+    dealt = sized.withColumn("blocks", F.ceil(F.col("room") / block_sets)).drop("room")
     return dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
+def _cores_apart(large: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
+    """Deal large neighbourhoods again, so that each core has blocks of its own. Those get negative numbers."""
+    marked = large.join(cores.withColumn("in_core", F.lit(True)), "doc_id", "left").fillna(False, "in_core")
+    dealt = _dealt(marked.withColumn("part", F.struct("neighbourhood", "in_core")), "part", block_sets)
+    block = F.when(F.col("in_core"), -1 - F.col("block")).otherwise(F.col("block"))
+    return dealt.withColumn("block", block).select(*large.columns)
+
+
+def _core_links(dealt: DataFrame) -> DataFrame:
+    """What ``_check_exactly`` would find within each core."""
+    totals = {"root": (F.min("doc_id"), F.min), "docs": (F.sum("copies"), F.sum)}
+    cores = with_group_totals(dealt.where(F.col("block") < 0), "neighbourhood", "doc_id", totals)
+    return cores.select("doc_id", "root", (F.col("docs") - F.col("copies")).alias("links"), "large")
+
+
+def _with_text(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    return sets.join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+
+
 def _tiles(dealt: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
     """Send each text to the tiles (``low``, ``high``) in which its block meets one that holds a candidate of it.
 
     Its candidates are among the sets that the search linked to the same hub. A long chain of near copies is therefore
-    checked along its links only, however many blocks it fills.
+    checked along its links only, however many blocks it fills. Two blocks of a core never meet.
     """
+    in_core = F.col("block") < 0
     spokes = links.select(F.explode(F.array("doc_id", "other")).alias("doc_id"), F.col("other").alias("hub")).distinct()
-    spokes = spokes.join(dealt.where(F.col("blocks") > 1).select("doc_id", "block"), "doc_id")
-    hubs = spokes.groupBy("hub").agg(F.array_sort(F.collect_set("block")).alias("partners"))
-    reached = salted_join(spokes, hubs, "hub", "doc_id").groupBy("doc_id")
-    reached = reached.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
-
-    with_text = dealt.join(reached, "doc_id", "left").join(texts, ["doc_id", "text_hash"])
-    partner = F.explode(F.coalesce("partners", F.array("block")))
-    paired = with_text.dropDuplicates(["doc_id", "text_hash"]).withColumn("partner", partner)
+    spokes = spokes.join(dealt.where("large").select("doc_id", "block"), "doc_id")
+    hubs = spokes.groupBy("hub").agg(
+        F.array_sort(F.collect_set("block")).alias("all_blocks"),
+        F.array_sort(F.collect_set(F.when(~in_core, F.col("block")))).alias("outer_blocks"),
+    )
+    partners = F.when(in_core, F.col("outer_blocks")).otherwise(F.col("all_blocks"))
+    reached = salted_join(spokes, hubs.where(F.size("outer_blocks") > 0), "hub", "doc_id").groupBy("doc_id")
+    reached = reached.agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
+
+    wanted = dealt.join(reached, "doc_id", "left").where(~in_core | F.col("partners").isNotNull())
+    paired = _with_text(wanted, texts).withColumn("partner", F.explode(F.coalesce("partners", F.array("block"))))
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select("neighbourhood", *tile, "block", "blocks", "doc_id", "copies", "text")
+    return paired.select("neighbourhood", *tile, "block", "large", "doc_id", "copies", "text")
 
 
 def _check_exactly(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -132,16 +164,17 @@ def _check_exactly(tiles: DataFrame, shingle_words: int, threshold: float) -> Da
         links[low], links[high] = linked @ copies[high], copies[low] @ linked
         from_low, to_high = np.nonzero(linked)
         roots = tile["doc_id"].take(join_roots(np.arange(len(tile)), low[from_low], high[to_high]))
-        found = pa.table({"doc_id": tile["doc_id"], "root": roots, "links": links, "blocks": tile["blocks"]})
+        found = pa.table({"doc_id": tile["doc_id"], "root": roots, "links": links, "large": tile["large"]})
         return found.filter(links > 0)
 
-    return map_groups(tiles, ["neighbourhood", "low", "high"], check, "doc_id LONG, root LONG, links LONG, blocks LONG")
+    schema = "doc_id LONG, root LONG, links LONG, large BOOLEAN"
+    return map_groups(tiles, ["neighbourhood", "low", "high"], check, schema)
 
 
 def _classes(checked: DataFrame) -> DataFrame:
     """A neighbourhood of one block has its classes already. Those of the others are joined up across tiles."""
-    settled = checked.where(F.col("blocks") == 1).select("doc_id", F.col("root").alias("class_id"), "links")
-    tiled = checked.where(F.col("blocks") > 1)
+    settled = checked.where(~F.col("large")).select("doc_id", F.col("root").alias("class_id"), "links")
+    tiled = checked.where("large")
     if tiled.isEmpty():
         return settled
     totals = tiled.groupBy("doc_id").agg(F.sum("links").alias("links"))

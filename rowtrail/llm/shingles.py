@@ -40,8 +40,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def jaccard_matrix(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of each set numbered in ``left`` to each in ``right``."""
     sets = len(offsets) - 1
-    cells = np.sort(np.unique(shingles, return_inverse=True)[1] * sets + owners(offsets))
-    shingle, holder = np.divmod(cells[run_starts(cells)], sets)
+    shingle, holder = _memberships(shingles, offsets)
     sizes = np.bincount(holder, minlength=sets)
 
     is_shared = np.bincount(shingle) > 1
@@ -56,6 +55,20 @@ def jaccard_matrix(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray,
     return np.where(left[:, None] == right, 1.0, similarity)
 
 
+def similarity_floors(shingles: np.ndarray, offsets: np.ndarray, is_voter: np.ndarray) -> np.ndarray:
+    """A number for each set, such that any two sets are at least as similar as the lesser of their numbers.
+
+    The centre is the ``c`` shingles that most voters have. A set that lacks ``m`` of them and has ``e`` others gets
+    ``(c - 2m) / (c + 2e)``. Two sets share at least ``c - m - m'`` of at most ``c + e + e'`` shingles, and that
+    fraction lies between their numbers.
+    """
+    shingle, holder = _memberships(shingles, offsets)
+    in_centre = 2 * np.bincount(shingle, is_voter[holder]) > is_voter.sum()
+    centre = in_centre.sum()
+    missing, extra = centre - np.bincount(holder, in_centre[shingle]), np.bincount(holder, ~in_centre[shingle])
+    return (centre - 2 * missing) / (centre + 2 * extra)
+
+
 def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each element's least linked element, the same after linking ``left`` to ``right`` pair by pair."""
     roots, left, right = roots.copy(), roots[left], roots[right]
@@ -65,3 +78,10 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
             roots = roots[roots]
         left, right = roots[left], roots[right]
     return roots
+
+
+def _memberships(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle's number and that of a set that holds it, in ascending order."""
+    sets = len(offsets) - 1
+    cells = np.sort(np.unique(shingles, return_inverse=True)[1] * sets + owners(offsets))
+    return np.divmod(cells[run_starts(cells)], sets)

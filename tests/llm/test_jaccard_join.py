@@ -2,12 +2,18 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from rowtrail.llm import jaccard_join
 from rowtrail.llm.chosen_path import PathSearch
 from rowtrail.llm.jaccard_join import near_duplicate_classes
 from rowtrail.llm.queries import near_duplicates
+from rowtrail.llm.shingles import jaccard_matrix, shingle_hashes, similarity_floors
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_words_replaced
 from tests.samples import bag
 
@@ -51,6 +57,29 @@ def test_a_large_group_and_a_chain_are_tiled_and_a_common_passage_is_split_until
     assert bag(found) == by_brute_force(texts)
 
 
+def test_the_sets_of_a_core_are_linked_without_meeting_each_other(spark, monkeypatch):
+    # Of 90 shingles each variant loses five and gains five, so that most pairs are exactly at the threshold.
+    variants = [with_words_replaced(prose(1, 94), [4 + n % 86], f"x{n}") for n in range(200)]
+    outer = [with_words_replaced(variants[n], [70], "y") for n in range(3)]
+    texts = dict(enumerate([*outer, *variants, *variants[:5]]))
+    tiles, check_exactly = [], jaccard_join._check_exactly
+    monkeypatch.setattr(
+        jaccard_join, "_check_exactly", lambda rows, *rest: tiles.extend(rows.collect()) or check_exactly(rows, *rest)
+    )
+    found = near_duplicate_classes(documents(texts.items()), search=PathSearch(bucket_size=24), block_sets=20)
+    assert bag(found) == by_brute_force(texts)
+    assert max(Counter(row.doc_id for row in tiles if row.doc_id >= len(outer)).values()) == 1
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.text("abcdefgh", max_size=30), st.booleans()), min_size=1, max_size=12))
+def test_no_pair_is_less_similar_than_its_lesser_floor_whoever_votes(sets):
+    letters, is_voter = zip(*sets)
+    hashed, everyone = shingle_hashes(pa.array(map(" ".join, letters)), 1), np.arange(len(sets))
+    floors = similarity_floors(*hashed, np.array(is_voter))
+    assert (jaccard_matrix(*hashed, everyone, everyone) >= np.minimum.outer(floors, floors)).all()
+
+
 def test_fewer_runs_miss_more_pairs_but_no_more_than_the_recall_allows(spark):
     rows = [(2 * pair + side, prose(pair, words)) for pair in range(400) for side, words in enumerate((54, 44))]
     linked = near_duplicate_classes(documents(rows), search=PathSearch(recall=0.7)).where("n_links = 1").count()
@@ -76,6 +105,6 @@ def test_the_chance_of_a_miss_follows_the_branching():
 
 
 def test_the_query_equals_all_pairs_of_the_given_documents(spark, data_root):
-    given = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
-    expected = by_brute_force(dict(zip(given["doc_id"], given["text"])))
+    stored = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
+    expected = by_brute_force(dict(zip(stored["doc_id"], stored["text"])))
     assert bag(near_duplicates(spark, str(data_root / "sf0.001"))) == expected
