@@ -1,13 +1,15 @@
 """A corpus as token ids in grammar-compressed shard files that can be read at any position.
 
-A corpus folder holds the files under ``shards`` and a Parquet ``manifest`` that gives each its place in the stream of
-all ids. A shard file is little-endian: ``_HEADER``, then the sections of ``_sections`` in that order.
+A corpus folder holds files of consecutive shards under ``shards``, and a Parquet ``manifest`` that gives each shard its
+file, its offset there and its place in the stream of all ids. A shard is little-endian: ``_HEADER``, then the sections
+of ``_sections`` in that order.
 """
 
 from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
@@ -30,16 +32,22 @@ from rowtrail.sources.scratch import temporary_copy
 _HEADER = struct.Struct("<8s5Q")
 _MAGIC = b"REPAIR01"
 _SYMBOLS_PER_MARK = 1024
-_SHARDS = "task LONG, file STRING, start LONG, n_tokens LONG, n_docs LONG, n_rules LONG, n_bytes LONG"
+_SHARDS = "task LONG, file STRING, start LONG, offset LONG, n_tokens LONG, n_docs LONG, n_rules LONG, n_bytes LONG"
 
 
 def write_token_shards(
-    docs: DataFrame, location: str, tokenizer_file: str, end_id: int, shard_text_bytes: int = 3 << 20
+    docs: DataFrame,
+    location: str,
+    tokenizer_file: str,
+    end_id: int,
+    shard_text_bytes: int = 3 << 20,
+    file_bytes: int = 1 << 28,
 ) -> DataFrame:
     """Encode each whole ``text``, append ``end_id``, and store all ids in ascending ``doc_id`` order.
 
-    Each shard holds whole documents of about ``shard_text_bytes`` and has a Re-Pair grammar of its own. The manifest,
-    which is returned, is written last, so a corpus is either complete or unreadable.
+    Each shard holds whole documents of about ``shard_text_bytes`` and has a Re-Pair grammar of its own. Small shards
+    bound a task's memory; so that they do not become small files, a task appends them to one until it has
+    ``file_bytes``. The manifest, which is returned, is written last, so a corpus is either complete or unreadable.
 
     A null or empty text gives the end id alone, and a very long one makes its shard longer. Null ids come first. Rows
     with the same id are all stored, next to each other and in the same order on every run. No rows give no shards.
@@ -52,18 +60,25 @@ def write_token_shards(
     shards = folder.path("shards")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
+    def append_shard(file: pa.NativeFile, chunk: pa.RecordBatch) -> dict[str, int]:
+        ids, offsets = shared_encoder(definition.value).encode(chunk["text"])
+        ids = np.insert(ids, offsets[1:], end_id)
+        grammar, symbols = re_pair(ids)
+        entry = {"offset": file.tell(), "n_tokens": len(ids), "n_docs": len(chunk), "n_rules": len(grammar.rules)}
+        content = _shard_content(chunk["doc_id"], np.diff(offsets) + 1, grammar, symbols)
+        return entry | {"n_bytes": sum(map(file.write, content))}
+
     def write(batches: Batches) -> Batches:
-        task, start = TaskContext.get().partitionId(), 0
-        for number, chunk in enumerate(text_chunks(batches, shard_text_bytes)):
-            ids, offsets = shared_encoder(definition.value).encode(chunk["text"])
-            ids = np.insert(ids, offsets[1:], end_id)
-            grammar, symbols = re_pair(ids)
+        task, start, chunks = TaskContext.get().partitionId(), 0, text_chunks(batches, shard_text_bytes)
+        for number, first in enumerate(chunks):
             name = f"{task:06}-{number:05}-{uuid4().hex[:12]}.repair"
             with create_file(f"{shards}/{name}") as file:
-                size = sum(map(file.write, _shard_content(chunk["doc_id"], np.diff(offsets) + 1, grammar, symbols)))
-            sizes = {"n_tokens": len(ids), "n_docs": len(chunk), "n_rules": len(grammar.rules), "n_bytes": size}
-            yield pa.RecordBatch.from_pylist([{"task": task, "file": name, "start": start, **sizes}])
-            start += len(ids)
+                for chunk in chain([first], chunks):
+                    entry = append_shard(file, chunk)
+                    yield pa.RecordBatch.from_pylist([{"task": task, "file": name, "start": start, **entry}])
+                    start += entry["n_tokens"]
+                    if file.tell() >= file_bytes:
+                        break
 
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
@@ -96,18 +111,18 @@ def read_range(spark: SparkSession, location: str, first: int, end: int) -> Data
 
 
 class ShardReader:
-    """One shard file. The grammar is loaded at once, and symbols only as they are needed."""
+    """The shard at an offset of a file. The grammar is loaded at once, and symbols only as they are needed."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        magic, width, *counts = _HEADER.unpack(file.read_at(_HEADER.size, 0))
+    def __init__(self, file: pa.NativeFile, offset: int = 0) -> None:
+        self._file, self._places, end = file, {}, offset + _HEADER.size
+        self._require_bytes(end)
+        magic, width, *counts = _HEADER.unpack(file.read_at(_HEADER.size, offset))
         if magic != _MAGIC:
-            raise ValueError("not a token shard")
-        self._file, self._places, end = file, {}, _HEADER.size
+            raise ValueError(f"no token shard starts at offset {offset}")
         for name, dtype, count in _sections(f"<u{width}", *counts):
             self._places[name] = (end, np.dtype(dtype), count)
             end += np.dtype(dtype).itemsize * count
-        if end != file.size():
-            raise ValueError(f"a token shard of {end} bytes has {file.size()}")
+        self._require_bytes(end)
         rules = self._section("rules").reshape(-1, 2)
         self.grammar = Grammar(self._section("terminals"), rules, self._section("rule_lengths"))
         self.doc_ids = pa.array(self._section("doc_ids"), mask=self._section("lacks_id"))
@@ -122,6 +137,10 @@ class ShardReader:
         low, high = np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, end)
         return self.grammar.expand(symbols[low:high])[first - starts[low] : end - starts[low]]
 
+    def _require_bytes(self, end: int) -> None:
+        if end > self._file.size():
+            raise ValueError(f"a token shard needs {end} bytes of a file that has {self._file.size()}")
+
     def _section(self, name: str, first: int = 0, end: int | None = None) -> np.ndarray:
         place, dtype, count = self._places[name]
         wanted = len(range(count)[first:end])
@@ -179,7 +198,7 @@ def _map_shards(
     def read_all(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_file(f"{shards}/{entry['file']}") as file:
-                yield read(ShardReader(file), entry["start"])
+                yield read(ShardReader(file, entry["offset"]), entry["start"])
 
-    manifest = spark.read.parquet(folder.path("manifest")).where(wanted).select("file", "start")
-    return map_batches(manifest.repartition(shuffle_partitions(spark), "file"), read_all, schema)
+    manifest = spark.read.parquet(folder.path("manifest")).where(wanted).select("file", "offset", "start")
+    return map_batches(manifest.repartition(shuffle_partitions(spark), "start"), read_all, schema)

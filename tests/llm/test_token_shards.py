@@ -35,7 +35,8 @@ def encode(tokenizer_dir):
 def corpus(spark, tokenizer_dir, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("token shards"))
     with samples.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_shards(documents(ROWS), location, f"{tokenizer_dir}/{TOKENIZER}", 1, shard_text_bytes=30_000)
+        sizes = {"shard_text_bytes": 30_000, "file_bytes": 40_000}
+        write_token_shards(documents(ROWS), location, f"{tokenizer_dir}/{TOKENIZER}", 1, **sizes)
     return location
 
 
@@ -98,7 +99,7 @@ def test_any_range_can_be_read_without_the_rest(spark, corpus, stored):
     for shard in pq.read_table(f"{corpus}/manifest").to_pylist():
         own = stream[shard["start"] :][: shard["n_tokens"]]
         with open_file(f"{corpus}/shards/{shard['file']}") as file:
-            reader = ShardReader(file)
+            reader = ShardReader(file, shard["offset"])
             for first, end in [(0, 0), (len(own), len(own) + 9), *np.sort(dice.integers(len(own), size=(20, 2)))]:
                 assert (reader.read(first, end) == own[first:end]).all()
 
@@ -108,13 +109,22 @@ def test_shards_are_smaller_than_sixteen_bit_ids(corpus):
     assert manifest.n_bytes.sum() < 1.3 * manifest.n_tokens.sum()
 
 
+def test_shards_follow_each_other_in_a_file_until_it_is_full(corpus):
+    manifest = pq.read_table(f"{corpus}/manifest").sort_by("start").to_pandas()
+    assert 3 < manifest.file.nunique() < len(manifest) and manifest.offset.max() < 40_000
+    for name, shards in manifest.groupby("file"):
+        assert [*shards.offset, Path(corpus, "shards", name).stat().st_size] == [0, *shards.n_bytes.cumsum()]
+
+
 def test_files_of_a_lost_attempt_are_not_read_and_a_cut_file_is_refused(spark, corpus, stored):
-    whole = next(Path(corpus, "shards").glob("0*"))
+    shard = pq.read_table(f"{corpus}/manifest").sort_by("start").to_pylist()[0]
     # Deliberately corrupted for the test: the first half of a shard.
-    Path(corpus, "shards", "lost.repair").write_bytes(whole.read_bytes()[: whole.stat().st_size // 2])
+    half = Path(corpus, "shards", shard["file"]).read_bytes()[: shard["n_bytes"] // 2]
+    Path(corpus, "shards", "lost.repair").write_bytes(half)
     assert read_documents(spark, corpus).count() == len(stored)
-    with open_file(f"{corpus}/shards/lost.repair") as file, pytest.raises(ValueError, match="bytes"):
-        ShardReader(file)
+    for offset, complaint in [(0, "bytes"), (shard["n_bytes"], "bytes"), (1, "no token shard")]:
+        with open_file(f"{corpus}/shards/lost.repair") as file, pytest.raises(ValueError, match=complaint):
+            ShardReader(file, offset)
 
 
 def test_an_empty_table_gives_an_empty_corpus_that_is_not_overwritten(spark, tokenizer_dir, tmp_path):
