@@ -58,16 +58,14 @@ def near_duplicate_classes(
             links = candidate_links(sets, search)
 
     neighbours = _components(links, "neighbourhood").join(originals, "doc_id")
-    dealt = _dealt(neighbours, "neighbourhood", block_sets)
-    dealt = materialize(dealt.withColumn("large", F.col("blocks") > 1).drop("blocks"), "blocks")
-    if not (large := dealt.where("large")).isEmpty():
-        with temporary_copy(_with_text(large, texts), "large-neighbourhoods") as members:
-            cores = materialize(core_members(members, shingle_words, search.threshold), "cores")
-        dealt = materialize(dealt.where(~F.col("large")).unionByName(_cores_apart(large, cores, block_sets)), "blocks")
-
-    compared = _check_exactly(_tiles(dealt, links, texts), shingle_words, search.threshold)
-    with temporary_copy(compared.unionByName(_core_links(dealt)), "checked") as checked:
-        classes = materialize(_classes(checked).withColumnRenamed("doc_id", "original"), "classes")
+    dealt = materialize(_dealt(neighbours, "neighbourhood", block_sets), "blocks")
+    with_text = dealt.join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    with temporary_copy(with_text.drop("text_hash"), "neighbours") as members:
+        small = members.where(F.col("blocks") == 1).withColumn("partner", F.col("block"))
+        classes = _check_exactly(small, shingle_words, search.threshold).withColumnRenamed("root", "class_id")
+        if not (large := members.where(F.col("blocks") > 1)).isEmpty():
+            classes = classes.unionByName(_large_classes(large, links, shingle_words, search.threshold, block_sets))
+        classes = materialize(classes.withColumnRenamed("doc_id", "original"), "classes")
 
     return salted_join(described, classes, "original", "doc_id", "left").select(
         "doc_id",
@@ -109,50 +107,57 @@ def _dealt(sets: DataFrame, group: str, block_sets: int) -> DataFrame:
     return dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
+def _large_classes(
+    members: DataFrame, links: DataFrame, shingle_words: int, threshold: float, block_sets: int
+) -> DataFrame:
+    """The ``class_id`` and ``links`` of sets in neighbourhoods of several blocks, joined up across cores and tiles."""
+    with temporary_copy(core_members(members, shingle_words, threshold), "cores") as cores:
+        dealt = materialize(_cores_apart(members.drop("text"), cores, block_sets), "blocks")
+    with_text = _with_partners(dealt, links).join(members.select("doc_id", "text"), "doc_id")
+    compared = _check_exactly(with_text.withColumn("partner", F.explode("partners")), shingle_words, threshold)
+    checked = materialize(compared.unionByName(_core_links(dealt)), "checked")
+    totals = checked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    return _components(checked.select("doc_id", "root"), "class_id").join(totals, "doc_id")
+
+
 def _cores_apart(large: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
     """Deal large neighbourhoods again, so that each core has blocks of its own. Those get negative numbers."""
     marked = large.join(cores.withColumn("in_core", F.lit(True)), "doc_id", "left").fillna(False, "in_core")
     dealt = _dealt(marked.withColumn("part", F.struct("neighbourhood", "in_core")), "part", block_sets)
     block = F.when(F.col("in_core"), -1 - F.col("block")).otherwise(F.col("block"))
-    return dealt.withColumn("block", block).select(*large.columns)
+    return dealt.withColumn("block", block).select("neighbourhood", "block", "doc_id", "copies")
 
 
 def _core_links(dealt: DataFrame) -> DataFrame:
     """What ``_check_exactly`` would find within each core."""
     totals = {"root": (F.min("doc_id"), F.min), "docs": (F.sum("copies"), F.sum)}
     cores = with_group_totals(dealt.where(F.col("block") < 0), "neighbourhood", "doc_id", totals)
-    return cores.select("doc_id", "root", (F.col("docs") - F.col("copies")).alias("links"), "large")
-
+    return cores.select("doc_id", "root", (F.col("docs") - F.col("copies")).alias("links"))
 
-def _with_text(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    return sets.join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
 
-
-def _tiles(dealt: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each text to the tiles (``low``, ``high``) in which its block meets one that holds a candidate of it.
+def _with_partners(dealt: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets that must be compared, each with the blocks that hold a candidate of it as ``partners``.
 
     Its candidates are among the sets that the search linked to the same hub. A long chain of near copies is therefore
     checked along its links only, however many blocks it fills. Two blocks of a core never meet.
     """
     in_core = F.col("block") < 0
     spokes = links.select(F.explode(F.array("doc_id", "other")).alias("doc_id"), F.col("other").alias("hub")).distinct()
-    spokes = spokes.join(dealt.where("large").select("doc_id", "block"), "doc_id")
+    spokes = spokes.join(dealt.select("doc_id", "block"), "doc_id")
     hubs = spokes.groupBy("hub").agg(
         F.array_sort(F.collect_set("block")).alias("all_blocks"),
         F.array_sort(F.collect_set(F.when(~in_core, F.col("block")))).alias("outer_blocks"),
     )
     partners = F.when(in_core, F.col("outer_blocks")).otherwise(F.col("all_blocks"))
     reached = salted_join(spokes, hubs.where(F.size("outer_blocks") > 0), "hub", "doc_id").groupBy("doc_id")
-    reached = reached.agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
+    return dealt.join(reached.agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners")), "doc_id")
 
-    wanted = dealt.join(reached, "doc_id", "left").where(~in_core | F.col("partners").isNotNull())
-    paired = _with_text(wanted, texts).withColumn("partner", F.explode(F.coalesce("partners", F.array("block"))))
-    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select("neighbourhood", *tile, "block", "large", "doc_id", "copies", "text")
 
+def _check_exactly(sets: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Compare each ``text`` in the *tile* where its ``block`` meets the block ``partner``.
 
-def _check_exactly(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """For each set and tile: how many documents it ``links`` to there, and the least id that those links lead to."""
+    Gives for each set and tile how many documents it ``links`` to there, and as ``root`` the least id they lead to.
+    """
 
     def check(tile: pa.RecordBatch) -> pa.Table:
         tile = tile.sort_by("doc_id")
@@ -164,18 +169,8 @@ def _check_exactly(tiles: DataFrame, shingle_words: int, threshold: float) -> Da
         links[low], links[high] = linked @ copies[high], copies[low] @ linked
         from_low, to_high = np.nonzero(linked)
         roots = tile["doc_id"].take(join_roots(np.arange(len(tile)), low[from_low], high[to_high]))
-        found = pa.table({"doc_id": tile["doc_id"], "root": roots, "links": links, "large": tile["large"]})
-        return found.filter(links > 0)
-
-    schema = "doc_id LONG, root LONG, links LONG, large BOOLEAN"
-    return map_groups(tiles, ["neighbourhood", "low", "high"], check, schema)
-
+        return pa.table({"doc_id": tile["doc_id"], "root": roots, "links": links}).filter(links > 0)
 
-def _classes(checked: DataFrame) -> DataFrame:
-    """A neighbourhood of one block has its classes already. Those of the others are joined up across tiles."""
-    settled = checked.where(~F.col("large")).select("doc_id", F.col("root").alias("class_id"), "links")
-    tiled = checked.where("large")
-    if tiled.isEmpty():
-        return settled
-    totals = tiled.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    return settled.unionByName(_components(tiled.select("doc_id", "root"), "class_id").join(totals, "doc_id"))
+    sides = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    tiles = sets.select("neighbourhood", *sides, "block", "doc_id", "copies", "text")
+    return map_groups(tiles, ["neighbourhood", "low", "high"], check, "doc_id LONG, root LONG, links LONG")
