@@ -59,7 +59,8 @@ def near_duplicate_classes(
 
     neighbours = _components(links, "neighbourhood").join(originals, "doc_id")
     dealt = materialize(_dealt(neighbours, "neighbourhood", block_sets), "blocks")
-    with_text = dealt.join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    # Candidates grow with the corpus, so they are never broadcast.
+    with_text = dealt.hint("merge").join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
     with temporary_copy(with_text.drop("text_hash"), "neighbours") as members:
         small = members.where(F.col("blocks") == 1).withColumn("partner", F.col("block"))
         classes = _check_exactly(small, shingle_words, search.threshold).withColumnRenamed("root", "class_id")
