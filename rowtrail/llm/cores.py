@@ -1,34 +1,56 @@
-"""Proving that most near copies in a large group are all similar to each other, without comparing any two of them.
+"""Settling most pairs of a large group of alike texts without comparing any two of them.
 
 A few random members vote on the group's *centre*: the shingles that most of them have. Two sets differ from each other
 by no more than both differ from the centre, so all sets that are close enough to it are linked pair by pair. They are
 the group's *core*. That holds for any centre: a poor one makes the core smaller, but never wrong.
+
+Pages that fill in one template are alike too, but seldom linked. If ``p`` of a set's ``n`` shingles are *private*, in
+no other member, it is at most ``(n - p) / n`` similar to any. Two sets are also no more similar than the greater of
+their ``(n - p) / (n + p)``. Those for which that is below the threshold are the *fringe*, where no pair is linked.
+
+Sets that are in neither zone are *undecided*.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.llm.groups import salted_join
-from rowtrail.llm.shingles import shingle_hashes, similarity_floors
+from rowtrail.llm.shingles import by_sole_holder, shingle_hashes, similarity_floors
 from rowtrail.llm.tasks import map_groups
 
+ZONES = CORE, FRINGE, UNDECIDED = range(3)
+
 _VOTERS = 9
+_PROFILES = "neighbourhood LONG, doc_id LONG, floor DOUBLE, size LONG, held ARRAY<LONG>"
+
 
+def profile_members(members: DataFrame, shingle_words: int) -> DataFrame:
+    """For each member its similarity ``floor``, its ``size``, and the shingles ``held`` by it alone in its block.
 
-def core_members(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The ``doc_id`` of each member that is in the core of its ``neighbourhood``.
+    One more row for each block, without an id, holds the block's other shingles.
 
-    ``members`` also has ``text`` and a ``block`` that fits in a task, and is cheap to read again. Every block gets the
-    texts of the same voters, as rows without an id, and so arrives at the same centre.
+    ``members`` has ``neighbourhood``, ``doc_id``, ``text`` and a ``block`` that fits in a task, and is cheap to read
+    again. Every block gets the texts of the same voters, as rows without an id, and so arrives at the same centre.
     """
 
-    def find(block: pa.RecordBatch) -> pa.Table:
-        is_voter = block["doc_id"].is_null().to_numpy(zero_copy_only=False)
-        floors = similarity_floors(*shingle_hashes(block["text"], shingle_words), is_voter)
-        return pa.table({"doc_id": block["doc_id"].filter((floors >= threshold) & ~is_voter)})
+    def profile(block: pa.RecordBatch) -> pa.Table:
+        block, sets = block.sort_by("doc_id"), len(block) - block["doc_id"].null_count
+        shingles, offsets = shingle_hashes(block["text"], shingle_words)
+        floors = similarity_floors(shingles, offsets, is_voter=np.arange(len(block)) >= sets)
+        held, bounds, sizes = by_sole_holder(shingles[: offsets[sets]], offsets[: sets + 1])
+        return pa.table(
+            {
+                "neighbourhood": block["neighbourhood"][: sets + 1],
+                "doc_id": block["doc_id"][: sets + 1],
+                "floor": floors[: sets + 1],
+                "size": np.append(sizes, 0),
+                "held": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), held.view(np.int64)),
+            }
+        )
 
     key = ["neighbourhood", "block"]
     picks = [F.min_by("text", F.xxhash64("doc_id", F.lit(pick))) for pick in range(_VOTERS)]
@@ -36,4 +58,17 @@ def core_members(members: DataFrame, shingle_words: int, threshold: float) -> Da
     voters = salted_join(members.select(*key).distinct(), voters, "neighbourhood", "block")
     voters = voters.select(*key, F.explode("texts").alias("text"))
     blocks = members.select(*key, "doc_id", "text").unionByName(voters, allowMissingColumns=True)
-    return map_groups(blocks, key, find, "doc_id LONG")
+    return map_groups(blocks, key, profile, _PROFILES)
+
+
+def member_zones(profiles: DataFrame, threshold: float) -> DataFrame:
+    """The ``doc_id`` and ``zone`` of each member that may have a link at all. ``profiles`` is read twice."""
+    shingles = profiles.select("neighbourhood", "doc_id", F.explode("held").alias("shingle"))
+    holders = F.count("*").alias("blocks"), F.min("doc_id").alias("doc_id")
+    shingles = shingles.groupBy("neighbourhood", "shingle").agg(*holders)
+    privates = shingles.where(F.col("blocks") == 1).groupBy("doc_id").count()
+    counted = profiles.where(F.col("doc_id").isNotNull()).join(privates, "doc_id", "left")
+
+    size, private = F.col("size"), F.coalesce("count", F.lit(0))
+    zone = F.when(F.col("floor") >= threshold, CORE).when((size - private) / (size + private) < threshold, FRINGE)
+    return counted.where((size - private) / size >= threshold).select("doc_id", zone.otherwise(UNDECIDED).alias("zone"))

@@ -3,7 +3,7 @@
 Copies are folded into one set first. The Chosen Path search then gathers sets that may be similar into
 *neighbourhoods*, and those are checked exactly on their texts. Links are counted where they are found and only a
 spanning forest of them leaves a task, so no step has a row per pair. In a large neighbourhood, the links within its
-core (see ``cores``) follow from the core's size, and only pairs with a set outside the core are compared.
+core follow from the core's size, and there are none within its fringe (see ``cores``). Only other pairs are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.llm.arrays import pack_rows, text_chunks
 from rowtrail.llm.chosen_path import PathSearch, candidate_links
-from rowtrail.llm.cores import core_members
+from rowtrail.llm.cores import CORE, UNDECIDED, ZONES, member_zones, profile_members
 from rowtrail.llm.groups import salted_join, with_group_totals
 from rowtrail.llm.shingles import jaccard_matrix, join_roots, shingle_hashes, signatures
 from rowtrail.llm.tasks import Batches, map_batches, map_groups
@@ -112,8 +112,11 @@ def _large_classes(
     members: DataFrame, links: DataFrame, shingle_words: int, threshold: float, block_sets: int
 ) -> DataFrame:
     """The ``class_id`` and ``links`` of sets in neighbourhoods of several blocks, joined up across cores and tiles."""
-    with temporary_copy(core_members(members, shingle_words, threshold), "cores") as cores:
-        dealt = materialize(_cores_apart(members.drop("text"), cores, block_sets), "blocks")
+    with (
+        temporary_copy(profile_members(members, shingle_words), "profiles") as profiles,
+        temporary_copy(members.drop("text").join(member_zones(profiles, threshold), "doc_id"), "zones") as zoned,
+    ):
+        dealt = materialize(_zones_apart(zoned, block_sets), "blocks")
     with_text = _with_partners(dealt, links).join(members.select("doc_id", "text"), "doc_id")
     compared = _check_exactly(with_text.withColumn("partner", F.explode("partners")), shingle_words, threshold)
     checked = materialize(compared.unionByName(_core_links(dealt)), "checked")
@@ -121,18 +124,17 @@ def _large_classes(
     return _components(checked.select("doc_id", "root"), "class_id").join(totals, "doc_id")
 
 
-def _cores_apart(large: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
-    """Deal large neighbourhoods again, so that each core has blocks of its own. Those get negative numbers."""
-    marked = large.join(cores.withColumn("in_core", F.lit(True)), "doc_id", "left").fillna(False, "in_core")
-    dealt = _dealt(marked.withColumn("part", F.struct("neighbourhood", "in_core")), "part", block_sets)
-    block = F.when(F.col("in_core"), -1 - F.col("block")).otherwise(F.col("block"))
-    return dealt.withColumn("block", block).select("neighbourhood", "block", "doc_id", "copies")
+def _zones_apart(sets: DataFrame, block_sets: int) -> DataFrame:
+    """Deal large neighbourhoods again, so that each ``zone`` has blocks of its own."""
+    dealt = _dealt(sets.withColumn("part", F.struct("neighbourhood", "zone")), "part", block_sets)
+    block = (len(ZONES) * F.col("block") + F.col("zone")).alias("block")
+    return dealt.select("neighbourhood", "zone", block, "doc_id", "copies")
 
 
 def _core_links(dealt: DataFrame) -> DataFrame:
     """What ``_check_exactly`` would find within each core."""
     totals = {"root": (F.min("doc_id"), F.min), "docs": (F.sum("copies"), F.sum)}
-    cores = with_group_totals(dealt.where(F.col("block") < 0), "neighbourhood", "doc_id", totals)
+    cores = with_group_totals(dealt.where(F.col("zone") == CORE), "neighbourhood", "doc_id", totals)
     return cores.select("doc_id", "root", (F.col("docs") - F.col("copies")).alias("links"))
 
 
@@ -140,18 +142,16 @@ def _with_partners(dealt: DataFrame, links: DataFrame) -> DataFrame:
     """The sets that must be compared, each with the blocks that hold a candidate of it as ``partners``.
 
     Its candidates are among the sets that the search linked to the same hub. A long chain of near copies is therefore
-    checked along its links only, however many blocks it fills. Two blocks of a core never meet.
+    checked along its links only, however many blocks it fills. Two blocks of a core never meet, nor two of a fringe.
     """
-    in_core = F.col("block") < 0
     spokes = links.select(F.explode(F.array("doc_id", "other")).alias("doc_id"), F.col("other").alias("hub")).distinct()
-    spokes = spokes.join(dealt.select("doc_id", "block"), "doc_id")
-    hubs = spokes.groupBy("hub").agg(
-        F.array_sort(F.collect_set("block")).alias("all_blocks"),
-        F.array_sort(F.collect_set(F.when(~in_core, F.col("block")))).alias("outer_blocks"),
-    )
-    partners = F.when(in_core, F.col("outer_blocks")).otherwise(F.col("all_blocks"))
-    reached = salted_join(spokes, hubs.where(F.size("outer_blocks") > 0), "hub", "doc_id").groupBy("doc_id")
-    return dealt.join(reached.agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners")), "doc_id")
+    spokes = spokes.join(dealt.select("doc_id", "zone", "block"), "doc_id")
+    offers = spokes.withColumnRenamed("zone", "block_zone").withColumn("zone", F.explode(F.lit(list(ZONES))))
+    offers = offers.where((F.col("zone") != F.col("block_zone")) | (F.col("zone") == UNDECIDED))
+    side = F.struct("hub", "zone").alias("side")
+    offered = offers.groupBy(side).agg(F.array_sort(F.collect_set("block")).alias("blocks"))
+    reached = salted_join(spokes.select("doc_id", side), offered, "side", "doc_id").groupBy("doc_id")
+    return dealt.join(reached.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")), "doc_id")
 
 
 def _check_exactly(sets: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

@@ -69,6 +69,18 @@ def similarity_floors(shingles: np.ndarray, offsets: np.ndarray, is_voter: np.nd
     return (centre - 2 * missing) / (centre + 2 * extra)
 
 
+def by_sole_holder(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles in parts, the offsets that bound those parts, and the size of each set.
+
+    Each set has a part of the shingles that no other holds. A last part has all that are held by several.
+    """
+    sets, ordered = len(offsets) - 1, np.sort(shingles)
+    shingle, holder = _memberships(shingles, offsets)
+    part = np.where(np.bincount(shingle) == 1, holder[run_starts(shingle)], sets)
+    in_parts = ordered[run_starts(ordered)][np.argsort(part, kind="stable")]
+    return in_parts, offsets_of(np.bincount(part, minlength=sets + 1)), np.bincount(holder)
+
+
 def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each element's least linked element, the same after linking ``left`` to ``right`` pair by pair."""
     roots, left, right = roots.copy(), roots[left], roots[right]

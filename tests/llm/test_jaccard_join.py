@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from rowtrail.llm import jaccard_join
 from rowtrail.llm.chosen_path import PathSearch
 from rowtrail.llm.jaccard_join import near_duplicate_classes
 from rowtrail.llm.queries import near_duplicates
-from rowtrail.llm.shingles import jaccard_matrix, shingle_hashes, similarity_floors
+from rowtrail.llm.shingles import by_sole_holder, jaccard_matrix, shingle_hashes, similarity_floors
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_words_replaced
 from tests.samples import bag
 
@@ -34,6 +34,16 @@ def by_brute_force(texts):
     return Counter((doc_id, min(classes[doc_id]), links[doc_id]) for doc_id in sets)
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """Gathers the rows that go into the exact check: one for each set and each block that it meets."""
+    seen, check_exactly = [], jaccard_join._check_exactly
+    monkeypatch.setattr(
+        jaccard_join, "_check_exactly", lambda rows, *rest: seen.extend(rows.collect()) or check_exactly(rows, *rest)
+    )
+    return seen
+
+
 def test_copies_chains_boundaries_and_odd_rows(spark):
     long, words = prose(1, 20_000), prose(2, 400).split()
     texts = [
@@ -57,20 +67,38 @@ def test_a_large_group_and_a_chain_are_tiled_and_a_common_passage_is_split_until
     assert bag(found) == by_brute_force(texts)
 
 
-def test_the_sets_of_a_core_are_linked_without_meeting_each_other(spark, monkeypatch):
+def test_the_sets_of_a_core_are_linked_without_meeting_each_other(spark, tiles):
     # Of 90 shingles each variant loses five and gains five, so that most pairs are exactly at the threshold.
     variants = [with_words_replaced(prose(1, 94), [4 + n % 86], f"x{n}") for n in range(200)]
     outer = [with_words_replaced(variants[n], [70], "y") for n in range(3)]
     texts = dict(enumerate([*outer, *variants, *variants[:5]]))
-    tiles, check_exactly = [], jaccard_join._check_exactly
-    monkeypatch.setattr(
-        jaccard_join, "_check_exactly", lambda rows, *rest: tiles.extend(rows.collect()) or check_exactly(rows, *rest)
-    )
     found = near_duplicate_classes(documents(texts.items()), search=PathSearch(bucket_size=24), block_sets=20)
     assert bag(found) == by_brute_force(texts)
     assert max(Counter(row.doc_id for row in tiles if row.doc_id >= len(outer)).values()) == 1
 
 
+def test_pages_of_one_template_are_told_apart_without_meeting_each_other(spark, tiles):
+    # The template has 80 shingles. Two pages are linked if they add at most 20 words between them.
+    added = [0, 9, 10, 10, *[11, 15, 20, 21, 24] * 40]
+    texts = {n: " ".join([prose(1, 84), *(f"own{n}x{at}" for at in range(words))]) for n, words in enumerate(added)}
+    found = near_duplicate_classes(documents(texts.items()), search=PathSearch(bucket_size=24), block_sets=20)
+    assert bag(found) == by_brute_force(texts)
+    meetings = Counter(row.doc_id for row in tiles)
+    assert all(meetings[n] == (words <= 20) for n, words in enumerate(added) if words > 10)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abcdefghijkl", max_size=8), min_size=1, max_size=6))
+def test_each_shingle_goes_to_its_sole_holder_or_to_the_last_part(letters):
+    shingles, offsets = shingle_hashes(pa.array(map(" ".join, letters)), 1)
+    sets = [set(shingles[first:end]) for first, end in pairwise(offsets)]
+    shared = {shingle for one, other in combinations(sets, 2) for shingle in one & other}
+    held, bounds, sizes = by_sole_holder(shingles, offsets)
+    parts = [sorted(held[first:end]) for first, end in pairwise(bounds)]
+    assert parts == [*(sorted(own - shared) for own in sets), sorted(shared)]
+    assert sizes.tolist() == list(map(len, sets))
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.text("abcdefgh", max_size=30), st.booleans()), min_size=1, max_size=12))
 def test_no_pair_is_less_similar_than_its_lesser_floor_whoever_votes(sets):
