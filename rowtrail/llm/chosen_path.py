@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,13 @@ class PathSearch:
         return next(equal for equal, risk in enumerate(accumulate(chances)) if risk > _SCREEN_SHARE * (1 - self.recall))
 
 
+class _Leaves(NamedTuple):
+    """Where a pass stops splitting: the members of its small buckets, and the links of its dense ones, if any."""
+
+    small: DataFrame
+    hub_links: DataFrame | None
+
+
 def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
     """Links (``doc_id``, ``other``) such that two sets that may be similar are linked to each other or to one hub.
 
@@ -80,30 +89,39 @@ def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
     while missed > tolerated:
         runs = range(runs.stop, runs.stop + math.ceil(math.log(tolerated / missed, search.miss_probability(depth))))
         roots = F.array(*[F.xxhash64(F.lit(search.seed), F.lit(run)) for run in runs])
-        found = _search(sets.select("doc_id", "signature", F.explode(roots).alias("path")), sets, search)
-        links, depth = links + found, _SPLITS_PER_PASS * len(found)
+        found, depth = _search(sets.select("doc_id", "signature", F.explode(roots).alias("path")), sets, search)
+        links.append(found)
         missed *= search.miss_probability(depth) ** len(runs)
     return reduce(DataFrame.union, links)
 
 
-def _search(parents: DataFrame, sets: DataFrame, search: PathSearch) -> list[DataFrame]:
-    """Split the given buckets, and return the links of this pass and of each deeper one."""
+def _search(roots: DataFrame, sets: DataFrame, search: PathSearch) -> tuple[DataFrame, int]:
+    """The links of the trees below these buckets, and their depth. Small buckets of all depths are searched at once."""
+    with ExitStack() as copies:
+        passes = _descend(roots, sets, search, copies)
+        compared = _brute_force(reduce(DataFrame.union, [leaves.small for leaves in passes]), search)
+        hubs = [leaves.hub_links for leaves in passes if leaves.hub_links is not None]
+        return materialize(reduce(DataFrame.union, hubs, compared), "links"), _SPLITS_PER_PASS * len(passes)
+
+
+def _descend(parents: DataFrame, sets: DataFrame, search: PathSearch, copies: ExitStack) -> list[_Leaves]:
+    """Split the given buckets, and return the leaves of this pass and of each deeper one. ``copies`` holds them."""
     children = reduce(lambda rows, _: _split(rows, search.threshold), range(_SPLITS_PER_PASS), parents)
     # Most sets end up alone, so signatures are fetched only for those that have company.
     sizes = {"size": (F.count("*"), F.sum)}
     together = with_group_totals(children.select("doc_id", "path"), "path", "doc_id", sizes, F.col("size") > 1)
     is_large = F.col("size") > search.bucket_size
 
-    with (
-        temporary_copy(together.join(sets, "doc_id"), "buckets") as members,
-        temporary_copy(_density(members.where(is_large), search), "large-buckets") as large_buckets,
-    ):
-        large = join_lookup(members.where(is_large), large_buckets, ["path"], "inner")
-        hubs = large.where("dense").select("doc_id", "hub")
-        links = materialize(_brute_force(members.where(~is_large), search).union(hubs), "links")
-        if large_buckets.where(~F.col("dense")).isEmpty():
-            return [links]
-        return [links, *_search(large.where(~F.col("dense")), sets, search)]
+    members = copies.enter_context(temporary_copy(together.join(sets, "doc_id"), "buckets"))
+    small, large = members.where(~is_large), members.where(is_large)
+    if large.isEmpty():
+        return [_Leaves(small, None)]
+    large_buckets = copies.enter_context(temporary_copy(_density(large, search), "large-buckets"))
+    large = join_lookup(large, large_buckets, ["path"], "inner")
+    leaves = _Leaves(small, large.where("dense").select("doc_id", "hub"))
+    if large_buckets.where(~F.col("dense")).isEmpty():
+        return [leaves]
+    return [leaves, *_descend(large.where(~F.col("dense")), sets, search, copies)]
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

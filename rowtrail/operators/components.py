@@ -18,6 +18,8 @@ from rowtrail.sources.scratch import materialize, materialize_counted
 
 # At Spark's default batch size, a task holds a million edges at a time.
 _BATCHES_PER_CHUNK = 100
+# A graph that has shrunk to this many edges is less work for one task than another pass is for the cluster.
+_LAST_PASS_EDGES = 100_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,17 +28,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column and ``edges`` two, without nulls. Every pass puts the nodes in a fresh
     pseudo-random order and merges each into the first that it is known to reach: a neighbour, or any node
     linked to it by edges that lie in the same task. The graph shrinks by a constant factor in expectation,
-    so even a long chain takes a logarithmic number of passes, each smaller than the last.
+    so even a long chain takes a logarithmic number of passes, each smaller than the last. Once few
+    edges are left, they meet in one task, which spares the many passes that would each remove only a handful.
     """
     merges = []
     edges, remaining = materialize_counted(_simple(edges.toDF("node", "other")), "edges")
-    while remaining:
+    while remaining > _LAST_PASS_EDGES:
         merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
         edges, remaining = materialize_counted(_contracted(edges, merges[-1]), "edges")
+    if remaining:
+        merges.append(materialize(_local_labels(edges.coalesce(1), len(merges), chunk_batches=remaining), "merges"))
 
     labels = nodes.toDF("node").distinct().withColumn("label", F.col("node"))
     if merges:
-        labels = _followed(labels, _composed(merges))
+        # Joining on the node itself shares the shuffle that made the nodes distinct, after which none can be hot.
+        merged = labels.join(_composed(merges).toDF("node", "_later"), "node", "left")
+        labels = merged.select("node", F.coalesce("_later", "label").alias("label"))
     labels = materialize(labels, "labels")
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_lookup(labels, components, ["label"]).select("node", "component", "size")
@@ -50,20 +57,25 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, as ``label``, the first in the pass's order among those that some task found it linked to."""
+    local = _local_labels(edges, seed, _BATCHES_PER_CHUNK)
+    return local.groupBy("node").agg(F.min_by("label", _rank("label", seed)).alias("label"))
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
-    ranked = edges.select("node", "other", rank("node").alias("node_rank"), rank("other").alias("other_rank"))
-    local = ranked.mapInArrow(_local_labeller(), edges.toDF("node", "label").schema)
-    return local.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+def _local_labels(edges: DataFrame, seed: int, chunk_batches: int) -> DataFrame:
+    """For each chunk of a task's edges, each of its nodes once, with the first that they link it to as ``label``."""
+    ranked = edges.withColumns({"node_rank": _rank("node", seed), "other_rank": _rank("other", seed)})
+    return ranked.mapInArrow(_local_labeller(chunk_batches), edges.toDF("node", "label").schema)
 
 
-def _local_labeller() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _local_labeller(chunk_batches: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The work inside a task. As a closure it is shipped by value, so executors need not have this package."""
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        for chunk in batched(batches, chunk_batches):
             columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
             ends, ranks = np.concatenate(columns[:2]), np.concatenate(columns[2:])
             nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)

@@ -14,6 +14,7 @@ from rowtrail.llm.chosen_path import PathSearch
 from rowtrail.llm.jaccard_join import near_duplicate_classes
 from rowtrail.llm.queries import near_duplicates
 from rowtrail.llm.shingles import by_sole_holder, jaccard_matrix, shingle_hashes, similarity_floors
+from rowtrail.sources.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_words_replaced
 from tests.samples import bag
 
@@ -67,6 +68,18 @@ def test_a_large_group_and_a_chain_are_tiled_and_a_common_passage_is_split_until
     assert bag(found) == by_brute_force(texts)
 
 
+def test_deep_trees_are_searched_once_and_a_small_graph_of_links_takes_one_pass(spark, monkeypatch):
+    written, reserve = Counter(), Folder.reserve
+    monkeypatch.setattr(Folder, "reserve", lambda folder, name: written.update([name]) or reserve(folder, name))
+    words = prose(3, 700).split()
+    chain = [" ".join(words[start : start + 104]) for start in range(0, 560, 7)]
+    texts = dict(enumerate([*chain, *[f"{prose(2, 40)} {prose(10 + n // 2, 70 + n % 2)}" for n in range(160)]]))
+    found = near_duplicate_classes(documents(texts.items()), search=PathSearch(bucket_size=24))
+    assert bag(found) == by_brute_force(texts)
+    assert written["buckets"] > 1
+    assert (written["links"], written["edges"], written["merges"]) == (1, 1, 1)
+
+
 def test_the_sets_of_a_core_are_linked_without_meeting_each_other(spark, tiles):
     # Of 90 shingles each variant loses five and gains five, so that most pairs are exactly at the threshold.
     variants = [with_words_replaced(prose(1, 94), [4 + n % 86], f"x{n}") for n in range(200)]

@@ -3,6 +3,7 @@ from itertools import pairwise
 
 import pytest
 
+from rowtrail.operators import components
 from rowtrail.operators.components import connected_components
 from tests.samples import bag, settings, table
 
@@ -13,6 +14,11 @@ def edges_are_spread_over_many_tasks(spark):
         yield
 
 
+@pytest.fixture(autouse=True)
+def graphs_are_contracted_to_the_last_edge(monkeypatch):
+    monkeypatch.setattr(components, "_LAST_PASS_EDGES", 0)
+
+
 def assert_finds(groups, edges):
     nodes = table("node BIGINT", [(node,) for group in groups for node in group])
     found = connected_components(nodes, table("a BIGINT, b BIGINT", edges))
@@ -29,5 +35,12 @@ def test_a_hub_that_holds_most_links(small_keys_are_hot):
     assert_finds([[*spokes, 500, 501]], [*[(spoke, 500) for spoke in spokes], (501, 3)])
 
 
+@pytest.mark.parametrize("last_pass_edges", [30, 1000])
+def test_the_last_pass_links_its_edges_across_all_batches(spark, monkeypatch, last_pass_edges):
+    monkeypatch.setattr(components, "_LAST_PASS_EDGES", last_pass_edges)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_finds([range(150), [200, 201], [300]], [*pairwise(range(150)), (201, 200)])
+
+
 def test_no_links_at_all():
     assert_finds([[1], [2]], [])
