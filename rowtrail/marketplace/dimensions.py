@@ -22,6 +22,7 @@ from rowtrail.marketplace.project import (
     means_another_status,
     with_text_end,
 )
+from rowtrail.operators.skew import bucket_count
 from rowtrail.plans.dimension_job import DimensionJob
 from rowtrail.plans.restatement import restate
 from rowtrail.plans.states import Extracts, quarantine_late
@@ -66,10 +67,12 @@ def listing_daily_cycle(
     """The regular cycle on the existing tables: snapshot the live source and refresh, then the same for each extract.
 
     ``source``, ``history`` and ``dimension`` are names in the catalog, as ``schema.table`` or within the warehouse.
-    Tables that do not exist yet start from the data folder. Extracts that are not after ``run_at`` are quarantined.
+    Tables that do not exist yet start from the data folder, in buckets by listing, so that regular runs do not
+    shuffle their rows. Extracts that are not after ``run_at`` are quarantined.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    job = _on_existing_tables(spark, data_dir, warehouse, history, dimension)
+    buckets = bucket_count([table.read(spark, data_dir) for table in (LISTING_HISTORY, LISTING_DIM)], LISTING.key)
+    job = _on_existing_tables(spark, data_dir, warehouse, history=history, dimension=dimension, buckets=buckets)
     if not source or not spark.catalog.tableExists(source):
         source = warehouse.register(RAW, LISTING_SOURCE, data_dir, source)
     job.run(LISTING_SOURCE.read_table(spark, source), run_at)
@@ -149,14 +152,14 @@ def status_dimension_event_time(spark: SparkSession, data_dir: str, warehouse: W
     return job.dimension.read()
 
 
-def _listing_job(warehouse: Warehouse, history: str | None = None, dimension: str | None = None) -> DimensionJob:
+def _listing_job(warehouse: Warehouse, **options: str | int) -> DimensionJob:
     """The stored history is known to hold clashing keys, so these are quarantined instead of failing the build."""
-    return DimensionJob.open(warehouse, LISTING, quarantine_versions=True, history=history, dimension=dimension)
+    return DimensionJob.open(warehouse, LISTING, quarantine_versions=True, **options)
 
 
-def _on_existing_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse, *names: str) -> DimensionJob:
+def _on_existing_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse, **options: str | int) -> DimensionJob:
     """The job on the warehouse's history and dimension, which start as copies of those in the data folder."""
-    job = _listing_job(warehouse, *names)
+    job = _listing_job(warehouse, **options)
     job.history.seed(LISTING_HISTORY.read(spark, data_dir))
     job.dimension.seed(LISTING_DIM.read(spark, data_dir))
     return job

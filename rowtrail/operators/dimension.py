@@ -21,7 +21,7 @@ from rowtrail.functions.compare import row_changed
 from rowtrail.functions.times import instant, to_local_time
 from rowtrail.functions.validity import has_open_marker, is_open
 from rowtrail.operators.screening import first_row
-from rowtrail.operators.skew import join_lookup
+from rowtrail.operators.skew import join_lookup, stacked_by
 from rowtrail.specs import STAMP_COLUMNS, DimensionSpec
 
 # A row key is ambiguous if it is null or several versions hold it, and stranded if it is open but has no version.
@@ -94,6 +94,25 @@ def dimension_build_recent(
     return _applied(pairs, "published", spec)
 
 
+def dimension_build_within_keys(
+    recent: DataFrame, source: DataFrame, open_rows: DataFrame, spec: DimensionSpec, run_at: datetime
+) -> DataFrame:
+    """``dimension_build`` for row keys that are not null and that each belong to a single business key.
+
+    The tables may be damaged otherwise: a business key may be null or have any number of open versions, and an open
+    row may lack its version. Rows are paired by grouping, so inputs in buckets of the business key are not shuffled.
+    """
+    names, group = dimension_columns(spec), [*spec.key, spec.row_key]
+    versions = recent.select(*names)
+    with_live = join_lookup(versions, _live_values(source, spec, run_at), spec.key)
+    proposed = with_live.select(*group, F.struct(*names).alias("version"), "live", "local_clock")
+    published = open_rows.to(versions.schema.toNullable()).select(*group, F.struct("*").alias("published"))
+    usable = F.when(F.count("version") > 0, F.count("version") == 1).alias("usable")
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("version", "live", "local_clock", "published")]
+    stacked, key = stacked_by(spec.key, proposed, published)
+    return _applied(stacked.groupBy(*key, spec.row_key).agg(usable, *sides), "published", spec)
+
+
 def published_rows(build: DataFrame) -> DataFrame:
     """The dimension that results from a build."""
     return build.where("has_row").select("row.*")

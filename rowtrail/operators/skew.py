@@ -6,6 +6,7 @@ aggregation and never under a window. Histories need all three, so hot keys are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, HOT_KEY_ROWS: 50_000}
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 4096
 _MOST_TASK_ROWS = 20_000_000
+# A task sorts this much of a compressed table without spilling.
+_BUCKET_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,10 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+def hot_keys(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> HotKeys:
     """Find the keys, null included, that exceed one shuffle partition's share of ``rows``, or any task's.
 
-    It runs one job on a thin sample of the key columns.
+    It runs one job on a thin sample of the key columns. ``partitions`` are by default those of the session.
     """
     settings = rows.sparkSession.conf
     small_input, fewest_rows = (int(settings.get(name, str(default))) for name, default in _DEFAULTS.items())
@@ -66,12 +69,22 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     sizes = {found: count / rate for found, count in largest.take(_MOST_HOT_KEYS + 1)}
 
     all_rows = sizes.pop(None, 0)
-    partition_rows = all_rows / int(settings.get("spark.sql.shuffle.partitions"))
+    partition_rows = all_rows / (partitions or int(settings.get("spark.sql.shuffle.partitions")))
     task_rows = max(fewest_rows, min(partition_rows, _MOST_TASK_ROWS))
     hot = {found: size for found, size in sizes.items() if size >= task_rows}
     return HotKeys(fields, sorted(hot), round(sum(hot.values())), round(task_rows))
 
 
+def bucket_count(tables: Sequence[DataFrame], key: Sequence[str]) -> int:
+    """How many buckets by ``key`` suit copies of these tables, going by their files. Every core gets one at least.
+
+    The answer is 0 if a key holds more than a bucket's share of the rows, since no task could share its bucket.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    number = max(cores, math.ceil(max(map(_input_bytes, tables)) / _BUCKET_BYTES))
+    return 0 if any(hot_keys(rows, key, number) for rows in tables) else number
+
+
 def colocated(rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """``rows`` partitioned by ``key``, so that all groupings and windows that include it share one shuffle.
 
@@ -81,6 +94,17 @@ def colocated(rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -
     return rows if hot else rows.repartition(*key)
 
 
+def stacked_by(key: Sequence[str], first: DataFrame, second: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The union of two tables, which keeps a partitioning by ``key`` that they share. Missing columns are null.
+
+    Spark sees that a stored table's buckets match only if the key is renamed on both sides. The second result maps
+    its new names to the old ones, which can be restored after the grouping or window that needs the partitioning.
+    """
+    names = {name: f"_stacked_{name}" for name in key}
+    rows = first.withColumnsRenamed(names).unionByName(second.withColumnsRenamed(names), allowMissingColumns=True)
+    return rows, {new: old for old, new in names.items()}
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtrail.functions.times import instant
 from rowtrail.functions.validity import has_open_marker, is_open
-from rowtrail.operators.skew import join_lookup
+from rowtrail.operators.skew import join_lookup, stacked_by
 from rowtrail.operators.versioning import (
     PROPOSED_AT,
     Comparison,
@@ -102,11 +102,25 @@ def snapshot_merge(
     return close_versions(history, changes, tag).unionByName(added, allowMissingColumns=True)
 
 
-def close_versions(history: DataFrame, changes: DataFrame, tag: str = CHANGE_TYPE) -> DataFrame:
-    """End each version that is open, under either marker, at the earliest of its updates and deletes."""
-    ends = changes.where(_is_closing(tag)).groupBy("scd_id").agg(F.min("valid_to").alias("_ends_at"))
+def close_versions(
+    history: DataFrame, changes: DataFrame, tag: str = CHANGE_TYPE, within: Sequence[str] = ()
+) -> DataFrame:
+    """End each version that is open, under either marker, at the earliest of its updates and deletes.
+
+    ``within`` may name a key that every change shares with the version it ends. If both tables are partitioned
+    alike by that key, neither is shuffled.
+    """
+    closing = changes.where(_is_closing(tag) & F.isnotnull("scd_id"))
+    ends = closing.groupBy(*within, "scd_id").agg(F.min("valid_to").alias("_ends_at"))
+    if within:
+        # A join would shuffle by all its columns, whereas a window accepts a partitioning by some of them.
+        stacked, key = stacked_by(within, history.withColumn("_is_stored", F.lit(True)), ends)
+        end = F.min("_ends_at").over(Window.partitionBy(*key, "scd_id"))
+        paired = stacked.withColumn("_ends_at", end).where("_is_stored").withColumnsRenamed(key)
+    else:
+        paired = history.join(ends, "scd_id", "left")
     valid_to = F.coalesce(F.when(has_open_marker(), F.col("_ends_at")), "valid_to")
-    return history.join(ends, "scd_id", "left").withColumn("valid_to", valid_to).select(*history.columns)
+    return paired.withColumn("valid_to", valid_to).select(*history.columns)
 
 
 def inserted_versions(changes: DataFrame, tag: str = CHANGE_TYPE) -> DataFrame:

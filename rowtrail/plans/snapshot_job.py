@@ -250,10 +250,21 @@ class SnapshotJob:
             added = inserted_versions(changes, PRIVATE_CHANGE_TYPE)
             if not self.spec.event_time:
                 # Event times have been checked against the stored starts; a run clock may have been used before.
-                added = added.join(self.history.read(), "scd_id", "left_anti")
-            stored = close_versions(self.history.read([OPEN]), changes, PRIVATE_CHANGE_TYPE)
+                added = self._without_stored_ids(added)
+            within = self.spec.key if self.history.is_bucketed_by(self.spec.key) else ()
+            if within:
+                changes, added = (rows.repartition(self.history.buckets.number, *within) for rows in (changes, added))
+            stored = close_versions(self.history.read([OPEN]), changes, PRIVATE_CHANGE_TYPE, within)
             merged = stored.unionByName(added, allowMissingColumns=True)
-            return self.history.draft(merged, replacing=[OPEN]).with_summary(**counts.get)
+            return self.history.draft(merged, replacing=[OPEN], in_buckets=bool(within)).with_summary(**counts.get)
+
+    def _without_stored_ids(self, versions: DataFrame) -> DataFrame:
+        """Ids are long and seldom taken, so the stored ones are shuffled only if their far shorter hashes match any."""
+        stored = self.history.read()
+        taken, wanted = (rows.select(F.xxhash64("scd_id").alias("id_hash")) for rows in (stored, versions))
+        if taken.join(wanted, "id_hash", "left_semi").isEmpty():
+            return versions
+        return versions.join(stored, "scd_id", "left_anti")
 
     def _quarantine_stale(self, changes: DataFrame, state: SourceState) -> None:
         rejected = changes.select(*state.rows.columns, F.lit("stale_event_time").alias(REASON))

@@ -101,6 +101,10 @@ class StoredTable:
         """How the table is bucketed, or will be by its first write."""
         return self._buckets if self.is_empty and self._buckets else self.latest and self.latest.buckets
 
+    def is_bucketed_by(self, columns: Sequence[str]) -> bool:
+        buckets = self.buckets
+        return bool(buckets) and list(buckets.columns) == list(columns)
+
     def size(self, revision: Revision | None = None) -> int:
         """The bytes of the table, as published or as of a given revision or draft."""
         return sum(map(self._folder.size, (revision or self.latest).folders()))
